@@ -1,0 +1,24 @@
+"""Weighted k-means on the cells of a bounded grid."""
+
+import numpy as np
+
+
+def weighted_kmeans(points: np.ndarray, weights: np.ndarray, k: int, seed: int, starts: int = 10) -> np.ndarray:
+    """The best of several k-means++ runs: up to `k` centres, in lexical order."""
+    random = np.random.default_rng(seed)
+
+    def squared_distances(centres: np.ndarray) -> np.ndarray:
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    def run() -> np.ndarray:
+        centres = points[[random.choice(len(points), p=weights / weights.sum())]]
+        while len(centres) < k and (pull := weights * squared_distances(centres).min(axis=1)).any():
+            centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
+        members = None
+        while not np.array_equal(members, members := squared_distances(centres).argmin(axis=1)):
+            mass = weights * (members == np.unique(members)[:, None])
+            centres = mass @ points / mass.sum(axis=1, keepdims=True)
+        return centres
+
+    best = min((run() for _ in range(starts)), key=lambda centres: weights @ squared_distances(centres).min(axis=1))
+    return best[np.lexsort(best.T[::-1])]
