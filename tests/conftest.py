@@ -4,6 +4,7 @@ import pytest
 
 from lanewise.session import build_session
 from lanewise.sources.lake import Lake
+from tests import awkward
 
 
 @pytest.fixture(scope="session")
@@ -20,13 +21,13 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return os.environ["TEST_DATA_DIR"]
+def data_dir():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def data_dir(data_root):
-    return f"{data_root}/sf0.01"
+def awkward_dir(tmp_path_factory):
+    return awkward.write_folder(tmp_path_factory.mktemp("awkward"))
 
 
 @pytest.fixture
