@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewise.conventions import FOOTAGE_ROOT, PERIODS
 from lanewise.errors import DataError
 from lanewise.operators.calendar import dates_between
-from lanewise.plans import backfill, checks, intake, preprocess, summaries
+from lanewise.plans import backfill, checks, intake, maintenance, preprocess, summaries
+from lanewise.plans.box_sources import BoxSource, detector_output, tracker_output
 from lanewise.plans.journal import now
 from lanewise.plans.nightly import NightlyRun
 from lanewise.queries.catalogue import all_queries
@@ -33,164 +34,212 @@ log = logging.getLogger(__name__)
 CREDENTIALS = {"user": "LANEWISE_JDBC_USER", "password": "LANEWISE_JDBC_PASSWORD"}
 
 
-class Commands:
-    """The jobs, with their inputs and outputs taken from the parsed arguments."""
-
-    def __init__(self, spark: SparkSession, arguments: argparse.Namespace) -> None:
-        self.spark, self.arguments = spark, arguments
-
-    def announce(self) -> DataFrame:
-        """Publish a message for each recording, and show the recordings that are absent."""
-        return intake.announce(self._lake, self._recordings(), self.arguments.date, root=self._root, periods=self._periods)
-
-    def tail(self) -> DataFrame:
-        """Follow the camera topics and keep their decoded messages in a table."""
-        folder = self._lake.path("streams", "tail")
-        return announcements.tail_topics(self._lake.log.stream(), self._table("cameras"), folder, self.arguments.every)
-
-    def preprocess(self) -> DataFrame:
-        """Turn announced videos into partitions of the detection table."""
-        records, cameras = self._lake.log.read(), self._table("cameras")
-        return preprocess.preprocess_videos(self._lake, records, cameras, self._boxes(), now(), self.arguments.date)
-
-    def follow(self) -> None:
-        """Preprocess each video when it is first announced."""
-        records, cameras = self._lake.log.stream(), self._table("cameras")
-        announcements.preprocess_on_arrival(self._lake, records, cameras, self._boxes(), self.arguments.every)
-
-    def presence(self) -> None:
-        """Check that a day has rows, and warn about absent cameras and periods."""
-        day = checks.check_day_presence(self._lake, self._table("cameras"), self.arguments.date, self._periods)
-        print(f"{day.date}: {day.status}, {day.row_count} rows, next step {day.next_step}")
-
-    def validate(self) -> None:
-        """Check a day's schema, cameras, periods and keys."""
-        day = checks.validate_day(self._lake, self._table("cameras"), self.arguments.date, self._periods)
-        print(f"{day.date}: {day.status}, {day.row_count} rows")
-
-    def report(self) -> DataFrame:
-        """Write a day's quality report."""
-        return checks.write_day_report(self._lake, self._table("cameras"), self.arguments.date, self._periods)
-
-    def aggregate(self) -> DataFrame:
-        """Append the traffic summary."""
-        return summaries.aggregate_traffic(self._lake, now(), self.arguments.date, self._periods)
-
-    def nightly(self) -> DataFrame:
-        """Announce, preprocess, check and summarise; a restart goes on where the run stopped."""
-        run = NightlyRun(
-            self._lake,
-            self._recordings(),
-            self._table("cameras"),
-            self._boxes(),
-            self.arguments.date,
-            run_id=self.arguments.run_id,
-            root=self._root,
-            periods=self._periods,
-            retry_delay=self.arguments.retry_delay,
-        )
-        return run.run(self.arguments.stop_on_failed_check)
-
-    def backfill(self) -> DataFrame:
-        """Check, report on and summarise a range of stored days."""
-        first, last, table = self.arguments.first, self.arguments.last, self._lake.detections
-        dates = dates_between(first, last)
-        inputs = table.read(dates), list_stored_files(table, dates), self._table("cameras")
-        run_id = self.arguments.run_id or "backfill"
-        return backfill.backfill(self._lake, *inputs, first, last, run_id=run_id, periods=self._periods)
-
-    def query(self) -> DataFrame:
-        """Run one of the ready-made queries over the data folder."""
-        result = all_queries()[self.arguments.name](self.spark, self.arguments.data)
-        if not self.arguments.output:
-            return result
-        result.write.parquet(self.arguments.output)
-        return self.spark.read.parquet(self.arguments.output)
+class Site:
+    """The inputs and outputs that a command's arguments name, opened when they are first needed."""
+
+    def __init__(self, spark: SparkSession, args: argparse.Namespace) -> None:
+        self.spark, self.args = spark, args
+
+    def table(self, name: str) -> DataFrame:
+        """An input table of the data folder."""
+        return read_table(self.spark, self.args.data, name)
 
     @cached_property
-    def _lake(self) -> Lake:
-        servers, url = self.arguments.kafka, self.arguments.jdbc
+    def lake(self) -> Lake:
+        """Where the jobs write."""
         credentials = {option: os.environ[name] for option, name in CREDENTIALS.items() if name in os.environ}
         return Lake(
             self.spark,
-            self.arguments.lake,
-            log=KafkaLog(self.spark, servers) if servers else None,
-            summary=DatabaseSummary(self.spark, url, options=credentials) if url else None,
+            self.args.lake,
+            log=KafkaLog(self.spark, self.args.kafka) if self.args.kafka else None,
+            summary=DatabaseSummary(self.spark, self.args.jdbc, options=credentials) if self.args.jdbc else None,
         )
 
-    @property
-    def _root(self) -> str:
-        return (self.arguments.footage or FOOTAGE_ROOT).rstrip("/")
+    @cached_property
+    def cameras(self) -> DataFrame:
+        """The cameras that are expected and subscribed to."""
+        return self.table("cameras")
+
+    @cached_property
+    def footage_root(self) -> str:
+        """The folder that holds the cameras' folders."""
+        return (self.args.footage or FOOTAGE_ROOT).rstrip("/")
+
+    @cached_property
+    def recordings(self) -> DataFrame:
+        """A fresh listing of the footage store if one is named, else the recordings table."""
+        if self.args.footage:
+            return materialise(list_footage(self.spark, self.footage_root))
+        return self.table("recordings")
+
+    @cached_property
+    def boxes(self) -> BoxSource:
+        """The user's network if one is named, else the stored tracker output."""
+        classes = self.table("object_classes")
+        if self.args.model:
+            return detector_output(OpenCvReader(), OnnxDetector(self.args.model), classes)
+        return tracker_output(self.table("tracker_frames"), classes)
+
+
+def _announce(site: Site, args: argparse.Namespace) -> DataFrame:
+    """Publish a message for each recording, and show the recordings that are absent."""
+    return intake.announce(site.lake, site.recordings, args.date, root=site.footage_root, periods=args.periods)
+
+
+def _tail(site: Site, args: argparse.Namespace) -> DataFrame:
+    """Follow the camera topics and keep their decoded messages in a table."""
+    folder = site.lake.path("streams", "tail")
+    return announcements.tail_topics(site.lake.log.stream(), site.cameras, folder, args.every)
+
+
+def _preprocess(site: Site, args: argparse.Namespace) -> DataFrame:
+    """Turn announced videos into partitions of the detection table."""
+    return preprocess.preprocess_videos(site.lake, site.lake.log.read(), site.cameras, site.boxes, now(), args.date)
 
-    @property
-    def _periods(self) -> Sequence[str]:
-        return self.arguments.periods
 
-    def _table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.arguments.data, name)
+def _resume(site: Site, args: argparse.Namespace) -> DataFrame:
+    """Preprocess only the announced videos that are not stored yet."""
+    output = site.table("tracker_frames"), site.table("object_classes")
+    return preprocess.resume_preprocessing(site.lake, site.lake.log.read(), site.cameras, *output, now())
 
-    def _recordings(self) -> DataFrame:
-        return materialise(list_footage(self.spark, self._root)) if self.arguments.footage else self._table("recordings")
 
-    def _boxes(self) -> preprocess.BoxSource:
-        classes = self._table("object_classes")
-        if self.arguments.model:
-            return preprocess.detector_output(OpenCvReader(), OnnxDetector(self.arguments.model), classes)
-        return preprocess.tracker_output(self._table("tracker_frames"), classes)
+def _follow(site: Site, args: argparse.Namespace) -> None:
+    """Preprocess each video when it is first announced."""
+    announcements.preprocess_on_arrival(site.lake, site.lake.log.stream(), site.cameras, site.boxes, args.every)
+
+
+def _presence(site: Site, args: argparse.Namespace) -> None:
+    """Check that a day has rows, and warn about absent cameras and periods."""
+    day = checks.check_day_presence(site.lake, site.cameras, args.date, args.periods)
+    print(f"{day.date}: {day.status}, {day.row_count} rows, next step {day.next_step}")
+
+
+def _validate(site: Site, args: argparse.Namespace) -> None:
+    """Check a day's schema, cameras, periods and keys."""
+    day = checks.validate_day(site.lake, site.cameras, args.date, args.periods)
+    print(f"{day.date}: {day.status}, {day.row_count} rows")
+
+
+def _report(site: Site, args: argparse.Namespace) -> DataFrame:
+    """Write a day's quality report."""
+    return checks.write_day_report(site.lake, site.cameras, args.date, args.periods)
+
+
+def _aggregate(site: Site, args: argparse.Namespace) -> DataFrame:
+    """Append the traffic summary."""
+    return summaries.aggregate_traffic(site.lake, now(), args.date, args.periods)
+
+
+def _refresh(site: Site, args: argparse.Namespace) -> DataFrame:
+    """Summarise the partitions that have no summary yet or got files since their last one."""
+    table = site.lake.detections
+    return summaries.refresh_stale(site.lake.summary, list_stored_files(table), table.read(), now(), args.periods)
+
+
+def _nightly(site: Site, args: argparse.Namespace) -> DataFrame:
+    """Announce, preprocess, check and summarise; a restart goes on where the run stopped."""
+    run = NightlyRun(
+        site.lake,
+        site.recordings,
+        site.cameras,
+        site.boxes,
+        args.date,
+        run_id=args.run_id,
+        root=site.footage_root,
+        periods=args.periods,
+        retry_delay=args.retry_delay,
+    )
+    return run.run(args.stop_on_failed_check)
+
+
+def _backfill(site: Site, args: argparse.Namespace) -> DataFrame:
+    """Check, report on and summarise a range of stored days."""
+    dates, table = dates_between(args.first, args.last), site.lake.detections
+    inputs = table.read(dates), list_stored_files(table, dates), site.cameras
+    run_id = args.run_id or "backfill"
+    return backfill.backfill(site.lake, *inputs, args.first, args.last, run_id=run_id, periods=args.periods)
+
+
+def _compact(site: Site, args: argparse.Namespace) -> None:
+    """Rewrite a stored day in place, without doubled rows and in few files."""
+    maintenance.compact_day(site.lake, args.date)
+
+
+def _quarantine(site: Site, args: argparse.Namespace) -> DataFrame:
+    """Split the stored boxes into a clean table and a quarantine."""
+    return maintenance.quarantine(site.lake, site.lake.detections.read(), site.cameras, args.periods)
+
+
+def _query(site: Site, args: argparse.Namespace) -> DataFrame:
+    """Run one of the ready-made queries over the data folder."""
+    result = all_queries()[args.name](site.spark, args.data)
+    if not args.output:
+        return result
+    result.write.parquet(args.output)
+    return site.spark.read.parquet(args.output)
+
+
+_DAY = {"type": datetime.date.fromisoformat, "metavar": "yyyy-MM-dd"}
+_ARGUMENTS = {
+    "--data": {"required": True, "help": "folder with the input tables, such as cameras.parquet"},
+    "--lake": {"required": True, "help": "root folder of the tables and reports that the jobs write"},
+    "--kafka": {"metavar": "SERVERS", "help": "announce on Kafka instead of in a folder of the lake"},
+    "--jdbc": {"metavar": "URL", "help": "keep the summary in a database instead of in the lake"},
+    "--periods": {"nargs": "+", "default": PERIODS, "metavar": "HH:mm_HH:mm", "help": "the hours to analyse"},
+    "--footage": {"help": "list this footage store instead of reading the recordings table"},
+    "--model": {"help": "detect with this ONNX network instead of reading the tracker_frames table"},
+    "--date": {**_DAY, "help": "the run date; all dates if left out"},
+    "date": _DAY,
+    "first": _DAY,
+    "last": _DAY,
+    "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every so often, such as '1 minute'"},
+    "--run-id": {"help": "runs with the same id continue each other; give a new one to redo finished days"},
+    "--retry-delay": {"type": float, "default": 300, "metavar": "SECONDS", "help": "wait before a step's retry"},
+    "--stop-on-failed-check": {"action": "store_true", "help": "don't summarise unless all checks pass"},
+    "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
+    "--output": {"help": "new folder for the result as Parquet"},
+}
+_SITE = ["--data", "--lake", "--kafka", "--jdbc", "--periods"]
+_COMMANDS = {
+    "announce": (_announce, [*_SITE, "--date", "--footage"]),
+    "tail": (_tail, [*_SITE, "--every"]),
+    "preprocess": (_preprocess, [*_SITE, "--date", "--model"]),
+    "resume": (_resume, _SITE),
+    "follow": (_follow, [*_SITE, "--every", "--model"]),
+    "presence": (_presence, [*_SITE, "date"]),
+    "validate": (_validate, [*_SITE, "date"]),
+    "report": (_report, [*_SITE, "date"]),
+    "aggregate": (_aggregate, [*_SITE, "--date"]),
+    "refresh": (_refresh, _SITE),
+    "nightly": (
+        _nightly,
+        [*_SITE, "--date", "--footage", "--model", "--run-id", "--retry-delay", "--stop-on-failed-check"],
+    ),
+    "backfill": (_backfill, [*_SITE, "first", "last", "--run-id"]),
+    "compact": (_compact, [*_SITE, "date"]),
+    "quarantine": (_quarantine, _SITE),
+    "query": (_query, ["name", "--data", "--output"]),
+}
 
 
 def _parser() -> argparse.ArgumentParser:
-    day = {"type": datetime.date.fromisoformat, "metavar": "yyyy-MM-dd"}
-    options = {
-        "--data": {"required": True, "help": "folder with the input tables, such as cameras.parquet"},
-        "--lake": {"required": True, "help": "root folder of the tables and reports that the jobs write"},
-        "--kafka": {"metavar": "SERVERS", "help": "announce on Kafka instead of in a folder of the lake"},
-        "--jdbc": {"metavar": "URL", "help": "keep the summary in a database instead of in the lake"},
-        "--periods": {"nargs": "+", "default": PERIODS, "metavar": "HH:mm_HH:mm", "help": "the hours to analyse"},
-        "--footage": {"help": "list this footage store instead of reading the recordings table"},
-        "--model": {"help": "detect with this ONNX network instead of reading the tracker_frames table"},
-        "--date": {**day, "help": "the run date; all dates if left out"},
-        "date": day,
-        "first": day,
-        "last": day,
-        "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every so often, such as '1 minute'"},
-        "--run-id": {"help": "runs with the same id continue each other; give a new one to redo finished days"},
-        "--retry-delay": {"type": float, "default": 300, "metavar": "SECONDS"},
-        "--stop-on-failed-check": {"action": "store_true", "help": "don't summarise unless all checks pass"},
-        "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
-        "--output": {"help": "new folder for the result as Parquet"},
-    }
-    site = ["--data", "--lake", "--kafka", "--jdbc", "--periods"]
-    commands = {
-        "announce": [*site, "--date", "--footage"],
-        "tail": [*site, "--every"],
-        "preprocess": [*site, "--date", "--model"],
-        "follow": [*site, "--every", "--model"],
-        "presence": [*site, "date"],
-        "validate": [*site, "date"],
-        "report": [*site, "date"],
-        "aggregate": [*site, "--date"],
-        "nightly": [*site, "--date", "--footage", "--model", "--run-id", "--retry-delay", "--stop-on-failed-check"],
-        "backfill": [*site, "first", "last", "--run-id"],
-        "query": ["name", "--data", "--output"],
-    }
     parser = argparse.ArgumentParser(prog="lanewise", description=__doc__)
-    subparsers = parser.add_subparsers(dest="command", required=True)
-    for command, names in commands.items():
-        summary = getattr(Commands, command).__doc__
-        subparser = subparsers.add_parser(command, help=summary, description=summary)
+    subparsers = parser.add_subparsers(metavar="command", required=True)
+    for command, (job, names) in _COMMANDS.items():
+        subparser = subparsers.add_parser(command, help=job.__doc__, description=job.__doc__)
+        subparser.set_defaults(job=job)
         for name in names:
-            subparser.add_argument(name, **options[name])
+            subparser.add_argument(name, **_ARGUMENTS[name])
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command. The exit code is 1 if the data failed a check or is absent."""
-    arguments = _parser().parse_args(argv)
+    args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("lanewise").setLevel(logging.INFO)
     try:
-        result = getattr(Commands(build_session(), arguments), arguments.command)()
+        result = args.job(Site(build_session(), args), args)
     except DataError as error:
         log.error("%s", error)
         return 1

@@ -30,10 +30,9 @@ def centre(axis: str) -> Column:
     return (F.col(f"{axis}_min").cast("double") + F.col(f"{axis}_max")) / 2
 
 
-def stored_centre(axis: str, box: Column | None = None) -> Column:
+def stored_centre(axis: str) -> Column:
     """The midpoint that stored displacements are based on: the corners are added in 32 bits."""
-    corners = dict(zip(CORNERS, _corners(box)))
-    return (corners[f"{axis}_min"] + corners[f"{axis}_max"]).cast("double") / 2
+    return (F.col(f"{axis}_min") + F.col(f"{axis}_max")).cast("double") / 2
 
 
 def length(dx: Column | str, dy: Column | str) -> Column:

@@ -1,5 +1,9 @@
 """Null, NaN and infinity, which the detector's output uses with three different meanings."""
 
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
@@ -33,14 +37,20 @@ def is_missing(field: StructField) -> Column:
     return ~is_number(field.name) if is_floating(field) else F.col(field.name).isNull()
 
 
+def has_missing_value(fields: Iterable[StructField]) -> Column:
+    """True if any of the columns is missing."""
+    return reduce(operator.or_, map(is_missing, fields))
+
+
 def snap_to_zero(value: Column) -> Column:
     """0 for a value that is only summation noise, so that dividing by it is caught."""
     return F.when(F.abs(value) < NEGLIGIBLE, 0.0).otherwise(value)
 
 
-def canonical(field: StructField) -> Column:
-    """The column with a single bit pattern for NaN and for zero, for comparisons by bytes."""
-    if not is_floating(field):
-        return F.col(field.name)
-    nan, zero = (F.lit(value).cast(field.dataType) for value in (float("nan"), 0.0))
-    return F.nanvl(F.col(field.name) + zero, nan).alias(field.name)
+def fingerprint(*names: str) -> Column:
+    """A 64-bit hash that is equal for equal rows, with null equal to null and NaN to NaN.
+
+    It is meant for telling the few rows of one frame apart, where two differing rows have a
+    chance of one in 2^64 of being confused. The hash skips nulls, so their places are hashed too.
+    """
+    return F.xxhash64(*names, *(F.isnull(name) for name in names)).alias("fingerprint")

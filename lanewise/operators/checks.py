@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lanewise.conventions import CORNERS, PARTITION, PERIODS, PICTURE_SIZE
 from lanewise.operators.calendar import date_rows, expected_videos, on_each_date
-from lanewise.schemas import DETECTION_FILE
+from lanewise.operators.files import has_drifted
 
 VALIDATE, SKIP = "validate_schema", "skip_validation"
 
@@ -54,7 +54,9 @@ def _in_periods(periods: Sequence[str]) -> Column:
 def presence(sizes: DataFrame, cameras: DataFrame, dates: Sequence[str], periods: Sequence[str] = PERIODS) -> DataFrame:
     """For each of the dates: its rows, the cameras and periods present and missing, and the gate."""
     seen = sizes.groupBy("date").agg(
-        F.sum("row_count").alias("row_count"), _sorted_set("camera").alias("cameras"), _sorted_set("period").alias("periods")
+        F.sum("row_count").alias("row_count"),
+        _sorted_set("camera").alias("cameras"),
+        _sorted_set("period").alias("periods"),
     )
     absent = on_each_date(cameras.select("camera"), dates).join(sizes, ["date", "camera"], "left_anti")
     days = (
@@ -70,10 +72,13 @@ def presence(sizes: DataFrame, cameras: DataFrame, dates: Sequence[str], periods
     )
     incomplete = F.size("missing_cameras") + F.size("missing_periods") > 0
     status = F.when(F.col("row_count") == 0, "no_data").when(incomplete, "partial").otherwise("success")
-    return days.select("date", status.alias("status"), *days.columns[1:], next_step(F.col("row_count")).alias("next_step"))
+    gate = next_step(F.col("row_count"))
+    return days.select("date", status.alias("status"), *days.columns[1:], gate.alias("next_step"))
 
 
-def missing_partitions(sizes: DataFrame, cameras: DataFrame, dates: Sequence[str], periods: Sequence[str] = PERIODS) -> DataFrame:
+def missing_partitions(
+    sizes: DataFrame, cameras: DataFrame, dates: Sequence[str], periods: Sequence[str] = PERIODS
+) -> DataFrame:
     """Expected partitions without rows, and whether their camera and period were seen that day."""
     holes = expected_videos(cameras, dates, periods).join(sizes, list(PARTITION), "left_anti")
     for name in ("camera", "period"):
@@ -82,38 +87,36 @@ def missing_partitions(sizes: DataFrame, cameras: DataFrame, dates: Sequence[str
     return holes.fillna(False).select(*PARTITION, "camera_seen", "period_seen")
 
 
-def _expected_fields() -> Column:
-    return F.array(
-        *(
-            F.named_struct(*map(F.lit, ["name", field.name, "type", field.dataType.simpleString(), "nullable", True]))
-            for field in DETECTION_FILE
-        )
-    )
-
-
 def validation(census: DataFrame, files: DataFrame, cameras: DataFrame, periods: Sequence[str] = PERIODS) -> DataFrame:
     """One verdict per date of the census or the files; `problem` describes the first failed check."""
 
     def offenders(name: str, is_fine: Column) -> Column:
         return _sorted_set(F.when(~is_fine, F.coalesce(name, F.lit("(null)")))).alias(f"bad_{name}s")
 
-    contents = _with_listed(census, cameras).groupBy("date").agg(
+    def unexpected(name: str) -> tuple[Column, Column]:
+        found = F.col(f"bad_{name}s")
+        return F.size(found) > 0, F.concat(F.lit(f"unexpected {name}s "), F.array_join(found, ", "))
+
+    def nulls_in(name: str) -> tuple[Column, Column]:
+        return F.col(f"null_{name}") > 0, F.format_string(f"%d rows without a {name}", f"null_{name}")
+
+    days = _with_listed(census, cameras).groupBy("date")
+    contents = days.agg(
         *(F.sum(name).alias(name) for name in ("row_count", "null_track_id", "null_class_name")),
         _sorted_set("camera").alias("cameras"),
         _sorted_set("period").alias("periods"),
         offenders("camera", F.col("listed")),
         offenders("period", _in_periods(periods)),
     )
-    deviating = files.groupBy("date").agg(
-        F.min(F.when(~F.col("fields").eqNullSafe(_expected_fields()), F.col("path"))).alias("bad_file")
-    )
+    deviating = files.groupBy("date").agg(F.min(F.when(has_drifted(), F.col("path"))).alias("bad_file"))
+    # For each check, in the order in which they decide: when it fails, and what to say then.
     checks = {
         "empty": (F.col("row_count").isNull(), F.lit("no rows")),
         "schema": (F.col("bad_file").isNotNull(), F.concat(F.lit("unexpected columns, first in "), "bad_file")),
-        "camera": (F.size("bad_cameras") > 0, F.concat(F.lit("unexpected cameras "), F.array_join("bad_cameras", ", "))),
-        "period": (F.size("bad_periods") > 0, F.concat(F.lit("unexpected periods "), F.array_join("bad_periods", ", "))),
-        "null_track_id": (F.col("null_track_id") > 0, F.format_string("%d rows without a track_id", "null_track_id")),
-        "null_class_name": (F.col("null_class_name") > 0, F.format_string("%d rows without a class_name", "null_class_name")),
+        "camera": unexpected("camera"),
+        "period": unexpected("period"),
+        "null_track_id": nulls_in("track_id"),
+        "null_class_name": nulls_in("class_name"),
     }
     failed_check = F.coalesce(*(F.when(fails, name) for name, (fails, _) in checks.items()))
     return contents.join(deviating, "date", "full").select(
@@ -154,45 +157,6 @@ def violations(detections: DataFrame, cameras: DataFrame, periods: Sequence[str]
     )
 
 
-def schema_differences(files: DataFrame) -> DataFrame:
-    """One row per file, column and way in which the file's footer differs from DETECTION_FILE."""
-    expected_fields, actual_fields = _expected_fields(), F.col("fields")
-    name = F.col("column_name")
-
-    def lookup(fields: Column) -> Column:
-        place = F.array_position(fields["name"], name).cast("int")
-        return F.get(fields, place - 1).withField("position", place)
-
-    expected, actual = F.col("expected"), F.col("actual")
-    # For each problem: when it is there, and the attribute of the two sides that shows it.
-    problems = {
-        "unreadable": (name.isNull(), "type"),
-        "missing": (expected.isNotNull() & actual.isNull(), "type"),
-        "extra": (expected.isNull() & actual.isNotNull(), "type"),
-        "type": (expected["type"] != actual["type"], "type"),
-        "nullability": (expected["nullable"] != actual["nullable"], "nullable"),
-        "position": (expected["position"] != actual["position"], "position"),
-    }
-    found = [
-        F.when(
-            present,
-            F.struct(
-                F.lit(problem).alias("problem"),
-                expected[shown].cast("string").alias("expected"),
-                actual[shown].cast("string").alias("actual"),
-            ),
-        )
-        for problem, (present, shown) in problems.items()
-    ]
-    return (
-        files.where(~actual_fields.eqNullSafe(expected_fields))
-        .withColumn("column_name", F.explode_outer(F.array_union(expected_fields["name"], actual_fields["name"])))
-        .withColumns({"expected": lookup(expected_fields), "actual": lookup(actual_fields)})
-        .select("path", name, "date", F.inline(F.array_compact(F.array(*found))))
-        .select("path", name, "problem", "date", "expected", "actual")
-    )
-
-
 def with_quarantine_reason(detections: DataFrame, cameras: DataFrame, periods: Sequence[str] = PERIODS) -> DataFrame:
     """Add `reason`: the first rule that the row breaks, or null for a clean row."""
     x_min, y_min, x_max, y_max = map(F.col, CORNERS)

@@ -41,7 +41,7 @@ def class_switches(detections: DataFrame, block: int = BLOCK) -> DataFrame:
     doubt = F.struct(confidence.isNull(), -confidence, "class_name")
     frame_classes = (
         detections.where(is_number("track_id") & F.col("class_name").isNotNull())
-        .groupBy(*TRACK, "frame_id")
+        .groupBy("frame_id", *TRACK)
         .agg(F.min(doubt)["class_name"].alias("class_name"))
     )
     return (

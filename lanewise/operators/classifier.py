@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from lanewise.conventions import CORNERS, PICTURE_SIZE, TRACK
 from lanewise.functions.geometry import stored_speed
-from lanewise.operators.tracks import tracked_boxes
+from lanewise.operators.tracks import per_track, tracked_boxes
 
 FEATURES = ["log_width", "log_height", "log_speed"]
 
-# Pixels per unit of stored velocity that stand in for a track which never moves.
+# The stored speed that stands in for that of a track which never moves.
 TYPICAL_SPEED = 0.3
 
 
@@ -24,21 +24,14 @@ def track_features(detections: DataFrame) -> DataFrame:
     """
     x_min, y_min, x_max, y_max = (F.col(name).cast("double") for name in CORNERS)
     is_uncut = (F.least(x_min, y_min) > 0) & (F.greatest(x_max, y_max) < PICTURE_SIZE)
-
-    def typical(side: Column) -> Column:
-        size = F.log1p(F.abs(side))
-        return F.coalesce(F.avg(F.when(is_uncut, size)), F.avg(size))
-
-    speed = F.coalesce(F.avg(F.when(stored_speed() > 0, F.least(stored_speed(), F.lit(PICTURE_SIZE)))), F.lit(TYPICAL_SPEED))
-    return (
-        tracked_boxes(detections)
-        .groupBy(*TRACK)
-        .agg(
-            F.mode("class_name", deterministic=True).alias("label"),
-            typical(x_max - x_min).alias("log_width"),
-            typical(y_max - y_min).alias("log_height"),
-            F.log(speed).alias("log_speed"),
-        )
+    sizes = {"width": F.log1p(F.abs(x_max - x_min)), "height": F.log1p(F.abs(y_max - y_min))}
+    uncut_sizes = {f"uncut_{side}": F.when(is_uncut, size) for side, size in sizes.items()}
+    speed = F.when(stored_speed() > 0, F.least(stored_speed(), F.lit(PICTURE_SIZE)))
+    return per_track(tracked_boxes(detections), **sizes, **uncut_sizes, speed=speed).select(
+        *TRACK,
+        F.col("class_name").alias("label"),
+        *(F.coalesce(f"uncut_{side}", side).alias(f"log_{side}") for side in sizes),
+        F.log(F.coalesce("speed", F.lit(TYPICAL_SPEED))).alias("log_speed"),
     )
 
 

@@ -1,5 +1,7 @@
 """Connected components of the links between the tracks or track fragments of each video."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,26 +19,40 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     """For links (video_id, a, b), rows (video_id, node, root) with each node's smallest relative.
 
     Nodes that are their own root get no row. The links are counted first: videos with few of
-    them are solved in one step each, and the others by joins that spread over the cluster.
+    them are solved in a single step, and the others by joins that spread over the cluster.
     """
     links = materialise(links.where(F.col("a") != F.col("b")))
-    large = links.groupBy("video_id").count().where(F.col("count") > links_per_task)
-    if large.isEmpty():
-        return _solve_per_video(links)
-    solved = _solve_per_video(links.join(large, "video_id", "left_anti"))
+    sizes = links.groupBy("video_id").count()
+    total, most = sizes.agg(F.sum("count"), F.max("count")).first()
+    if not total:
+        return links.select("video_id", F.col("a").alias("node"), F.col("b").alias("root"))
+    bundles = math.ceil(total / links_per_task)
+    if most <= links_per_task:
+        return materialise(_solve_in_bundles(links, bundles))
+    large = sizes.where(F.col("count") > links_per_task)
+    solved = materialise(_solve_in_bundles(links.join(large, "video_id", "left_anti"), bundles))
     return solved.unionByName(_contract_to_stars(links.join(large, "video_id", "left_semi")))
 
 
-def _solve_per_video(links: DataFrame) -> DataFrame:
-    def solve(video: pa.Table) -> pa.Table:
-        ends = np.concatenate([video["a"].to_numpy(), video["b"].to_numpy()])
-        nodes, numbered = np.unique(ends, return_inverse=True)
-        roots = nodes[smallest_connected(len(nodes), *numbered.reshape(2, -1))]
-        solved = pa.table({"video_id": pa.repeat(video["video_id"][0], len(nodes)), "node": nodes, "root": roots})
-        return solved.filter(nodes != roots)
+def _solve_in_bundles(links: DataFrame, bundles: int) -> DataFrame:
+    """Deal the videos out to bundles, and solve each bundle with one call."""
+
+    def solve(bundle: pa.Table) -> pa.Table:
+        videos = bundle["video_id"].combine_chunks().dictionary_encode()
+        names, name_no = np.unique(np.concatenate([bundle["a"], bundle["b"]]), return_inverse=True)
+        video_no = np.tile(videos.indices.to_numpy().astype(np.int64), 2)
+        nodes, ends = np.unique(video_no * len(names) + name_no, return_inverse=True)
+        roots = nodes[smallest_connected(len(nodes), *ends.reshape(2, -1))]
+        solved = {
+            "video_id": videos.dictionary.take(nodes // len(names)),
+            "node": names[nodes % len(names)],
+            "root": names[roots % len(names)],
+        }
+        return pa.table(solved).filter(nodes != roots)
 
     kind = links.schema["a"].dataType
-    return links.groupBy("video_id").applyInArrow(solve, record(video_id=STRING, node=kind, root=kind))
+    bundled = links.withColumn("bundle", F.pmod(F.xxhash64("video_id"), F.lit(bundles)))
+    return bundled.groupBy("bundle").applyInArrow(solve, record(video_id=STRING, node=kind, root=kind))
 
 
 def _contract_to_stars(links: DataFrame) -> DataFrame:
@@ -72,5 +88,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node has one root, and no root has a root of its own."""
     ends = edges.unpivot("video_id", ["node", "root"], "role", "end")
-    roles = ends.groupBy("video_id", "end").agg(F.count("*").alias("uses"), F.bool_or(F.col("role") == "node").alias("hangs"))
+    roles = ends.groupBy("video_id", "end").agg(
+        F.count("*").alias("uses"), F.bool_or(F.col("role") == "node").alias("hangs")
+    )
     return roles.where(F.col("hangs") & (F.col("uses") > 1)).isEmpty()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lanewise.conventions import DETECTOR_BATCH
 from lanewise.operators.sequences import BLOCK
 from lanewise.schemas import TRACKER_FRAMES
+from lanewise.session import task_count
 from lanewise.vision.detectors import Detector
 from lanewise.vision.video import VideoReader
 
@@ -35,9 +36,7 @@ def _ranges(videos: DataFrame, size: int) -> DataFrame:
 
 def _spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use all tasks. Adaptive execution would merge them, as it goes by bytes and not by work."""
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def _raw_frames(video_id: str, start: int, matrices: Sequence[np.ndarray]) -> pa.RecordBatch:
@@ -89,7 +88,8 @@ def detect_in_recordings(
             for piece in batch.to_pylist():
                 frames = reader.frames(piece["video_path"], piece["start"], piece["count"])
                 for number, pictures in enumerate(batched(frames, batch_size)):
-                    yield _raw_frames(piece["video_id"], piece["start"] + number * batch_size, detector(np.stack(pictures)))
+                    start = piece["start"] + number * batch_size
+                    yield _raw_frames(piece["video_id"], start, detector(np.stack(pictures)))
 
     pieces = _ranges(with_frame_total(videos.select("video_id", "video_path"), reader), block)
     return _spread(pieces, "video_id", "start").mapInArrow(detect, TRACKER_FRAMES)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from lanewise.conventions import FRAME, FRAME_RATE, PICTURE_SIZE, TRACK
 from lanewise.functions.geometry import cell, each_cell, length
 from lanewise.functions.numbers import is_number
-from lanewise.operators.sequences import BLOCK, block_of, with_number, with_previous, with_run_start
+from lanewise.operators.sequences import BLOCK, block_of, with_number, with_run_start
 from lanewise.operators.tracks import positions, step_length, steps
+from lanewise.sources.storage import materialise
 
 FRAMES_PER_MINUTE = 60 * FRAME_RATE
 
@@ -37,25 +38,27 @@ def minute_flow(detections: DataFrame) -> DataFrame:
         )
     )
     so_far = Window.partitionBy("video_id").orderBy("minute")
-    return minutes.withColumns(
-        {"new_last_5": F.sum("new_tracks").over(so_far.rowsBetween(-4, 0)), "total_tracks": F.sum("new_tracks").over(so_far)}
+    return minutes.select(
+        "*",
+        F.sum("new_tracks").over(so_far.rowsBetween(-4, 0)).alias("new_last_5"),
+        F.sum("new_tracks").over(so_far).alias("total_tracks"),
     )
 
 
 def line_crossings(detections: DataFrame, line_x: float = PICTURE_SIZE / 2, block: int = BLOCK) -> DataFrame:
     """Each track's first crossing of a vertical line per direction, numbered, with its headway."""
     is_right = F.col("x") >= line_x
-    crossings = (
+    crossings = materialise(
         steps(detections, block=block)
         .where(is_right != (F.col("previous.x") >= line_x))
         .groupBy(*TRACK, F.when(is_right, "right").otherwise("left").alias("direction"))
         .agg(F.min("frame_id").alias("frame_id"))
     )
     flow = ["video_id", "direction"]
-    paired = with_previous(crossings, flow, "frame_id", tiebreak=["track_id"], block=block)
     numbered = with_number(crossings, flow, "frame_id", "crossing_no", tiebreak=["track_id"], block=block)
-    headways = paired.select(*TRACK, "direction", (F.col("frame_id") - F.col("previous.frame_id")).alias("headway_frames"))
-    return numbered.join(headways, [*TRACK, "direction"])
+    before = numbered.select(*flow, (F.col("crossing_no") + 1).alias("crossing_no"), F.col("frame_id").alias("before"))
+    headway = (F.col("frame_id") - F.col("before")).alias("headway_frames")
+    return numbered.join(before, [*flow, "crossing_no"], "left").select(*numbered.columns, headway)
 
 
 def stops(
@@ -66,7 +69,7 @@ def stops(
     block: int = BLOCK,
 ) -> DataFrame:
     """The stretches of at least `min_frames` in which a track made only short, still steps."""
-    still = (
+    still = materialise(
         steps(detections, max_step_frames, block)
         .where(step_length() <= max_step_pixels)
         .select(*TRACK, F.col("previous.frame_id").alias("since"), "frame_id", "previous.x", "previous.y")
@@ -85,9 +88,9 @@ def crowding_episodes(
     detections: DataFrame, min_load: int = 5, max_gap: int = FRAME_RATE, min_frames: int = 10, block: int = BLOCK
 ) -> DataFrame:
     """The stretches of each video in which at least `min_load` tracks are in view at once."""
-    crowded = (
+    crowded = materialise(
         detections.where(is_number("track_id"))
-        .groupBy(*FRAME)
+        .groupBy("frame_id", "video_id")
         .agg(F.collect_set("track_id").alias("in_view"))
         .where(F.size("in_view") >= min_load)
     )
@@ -119,15 +122,14 @@ def close_encounters(detections: DataFrame, radius: float = 30, min_frames: int
     Positions meet through a grid. Each one looks only into the cells that lie within the radius
     and not to its left, so a pair is found once and distant objects are never paired.
     """
-    size = 2 * radius
+    size = 4 * radius
     x, y = F.col("x"), F.col("y")
     points = positions(detections)
     lookers = points.withColumn("cell_x", each_cell(x, x + radius, size)).withColumn(
         "cell_y", each_cell(y - radius, y + radius, size)
     )
-    residents = points.select(
-        *FRAME, cell(x, size).alias("cell_x"), cell(y, size).alias("cell_y"), F.struct("x", "track_id", "y").alias("other")
-    )
+    other = F.struct("track_id", "x", "y").alias("other")
+    residents = points.select(*FRAME, cell(x, size).alias("cell_x"), cell(y, size).alias("cell_y"), other)
     distance = length(x - F.col("other.x"), y - F.col("other.y"))
     is_left_of = (x < F.col("other.x")) | ((x == F.col("other.x")) & (F.col("track_id") < F.col("other.track_id")))
     return (

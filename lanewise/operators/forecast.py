@@ -16,32 +16,36 @@ def fit_forecast(training: DataFrame) -> DataFrame:
     peaks and dips don't move them. How the single weekdays differ within those two kinds is too
     noisy to learn from one series and is pooled over all of them.
     """
-    count = F.col("vehicle_count")
-    days = training.withColumn("weekday", F.weekday("day")).withColumn("is_weekend", F.col("weekday") >= SATURDAY)
-    level = F.median(count).over(Window.partitionBy(*SERIES, "is_weekend"))
-    kind = Window.partitionBy("is_weekend")
-    factors = (
-        days.withColumn("level", level)
-        .groupBy("is_weekend", "weekday")
-        .agg(F.sum(F.least(count, 2 * F.col("level"))).alias("seen"), F.sum("level").alias("expected"))
-        .select(
-            "weekday",
-            F.try_divide(F.col("seen") * F.sum("expected").over(kind), F.col("expected") * F.sum("seen").over(kind)).alias("factor"),
-        )
-    )
+    count, is_weekend = F.col("vehicle_count"), F.col("weekday") >= SATURDAY
+    days = training.withColumn("weekday", F.weekday("day")).withColumn("is_weekend", is_weekend)
+    weekend, working = F.median(F.when(is_weekend, count)), F.median(F.when(~is_weekend, count))
     levels = days.groupBy(*SERIES).agg(
         F.avg(count).alias("mean"),
-        F.median(F.when(F.col("is_weekend"), count)).alias("weekend"),
-        F.median(F.when(~F.col("is_weekend"), count)).alias("working"),
+        F.coalesce(weekend, working).alias("weekend"),
+        F.coalesce(working, weekend).alias("working"),
     )
-    usual = F.when(F.col("weekday") >= SATURDAY, F.coalesce("weekend", "working")).otherwise(F.coalesce("working", "weekend"))
+    level = F.when(is_weekend, F.col("weekend")).otherwise(F.col("working"))
+    forecast = F.greatest(level * F.coalesce("factor", F.lit(1.0)), F.lit(0.0))
     return (
         levels.withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6))))
-        .join(factors, "weekday", "left")
-        .select(*SERIES, "weekday", "mean", F.greatest(usual * F.coalesce("factor", F.lit(1.0)), F.lit(0.0)).alias("forecast"))
+        .join(_weekday_factors(days), "weekday", "left")
+        .select(*SERIES, "weekday", "mean", forecast.alias("forecast"))
     )
 
 
+def _weekday_factors(days: DataFrame) -> DataFrame:
+    """How busy each weekday is relative to its kind of day. A peak counts as twice the level at most."""
+    level = F.median("vehicle_count").over(Window.partitionBy(*SERIES, "is_weekend"))
+    totals = (
+        days.withColumn("level", level)
+        .groupBy("is_weekend", "weekday")
+        .agg(F.sum(F.least("vehicle_count", 2 * F.col("level"))).alias("seen"), F.sum("level").alias("expected"))
+    )
+    kind = Window.partitionBy("is_weekend")
+    of_kind = F.try_divide(F.sum("seen").over(kind), F.sum("expected").over(kind))
+    return totals.select("weekday", F.try_divide(F.try_divide("seen", "expected"), of_kind).alias("factor"))
+
+
 def predict(days: DataFrame, model: DataFrame) -> DataFrame:
     """Add the model's columns to rows of (camera, period, day) whose series it knows."""
     return join_on_key(days.withColumn("weekday", F.weekday("day")), model, [*SERIES, "weekday"]).drop("weekday")
@@ -49,10 +53,10 @@ def predict(days: DataFrame, model: DataFrame) -> DataFrame:
 
 def compare_with_baseline(held_out: DataFrame, training: DataFrame, model: DataFrame) -> DataFrame:
     """Actual and forecast counts beside the count a week earlier, or else the series' mean."""
-    week_before = training.select(*SERIES, F.date_add("day", 7).alias("day"), F.col("vehicle_count").alias("week_before"))
-    return join_on_key(predict(held_out, model), week_before, [*SERIES, "day"], "left").select(
-        *SERIES, "date", F.col("vehicle_count").alias("actual"), F.coalesce("week_before", "mean").alias("baseline"), "forecast"
-    )
+    week_before = training.select(*SERIES, F.date_add("day", 7).alias("day"), F.col("vehicle_count").alias("earlier"))
+    compared = join_on_key(predict(held_out, model), week_before, [*SERIES, "day"], "left")
+    baseline = F.coalesce("earlier", "mean").alias("baseline")
+    return compared.select(*SERIES, "date", F.col("vehicle_count").alias("actual"), baseline, "forecast")
 
 
 def errors(compared: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from lanewise.conventions import CORNERS, FRAME
 from lanewise.schemas import BOX, NESTED_FRAMES
@@ -10,10 +11,20 @@ from lanewise.schemas import BOX, NESTED_FRAMES
 TRACKED_WIDTH = 7
 UNTRACKED_WIDTH = 6
 
+# Room for the boxes of one frame in a `box_key`.
+KEYS_PER_FRAME = 2**31
+
+
+def box_key() -> Column:
+    """One number that identifies a box within its video and orders by frame_id, then box_no."""
+    return F.col("frame_id") * KEYS_PER_FRAME + F.col("box_no")
+
 
 def distinct_frames(frames: DataFrame) -> DataFrame:
-    """One row per frame. Frames that were delivered again are identical, so any copy will do."""
-    return frames.dropDuplicates(list(FRAME))
+    """One row per frame. Frames that were delivered again are identical, so any copy's lists will do."""
+    plain = [field.name for field in frames.schema if not isinstance(field.dataType, ArrayType)]
+    # Spark sorts to keep the lists, which is quickest when the first column tells rows apart.
+    return frames.dropDuplicates(sorted(plain, key=lambda name: name != "frame_id"))
 
 
 def raw_width() -> Column:
@@ -69,10 +80,11 @@ def frame_health(frames: DataFrame, classes: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("copies"))
     )
     # A frame's first box, or its only row if it has no box, stands for the frame itself.
-    boxes = once.select("*", F.posexplode_outer("class_ids").alias("box_no", "class_id")).join(classes, "class_id", "left")
+    boxes = once.select("*", F.posexplode_outer("class_ids").alias("box_no", "class_id"))
+    named = boxes.join(classes, "class_id", "left")
     is_frame = F.coalesce("box_no", F.lit(0)) == 0
     is_box, width = F.col("box_no").isNotNull(), F.col("width")
-    health = boxes.groupBy("video_id").agg(
+    health = named.groupBy("video_id").agg(
         F.count_if(is_frame).alias("frame_count"),
         F.sum(F.when(is_frame, F.col("copies") - 1)).alias("repeated_rows"),
         F.count_if(width.isNull()).alias("empty_frames"),
@@ -100,5 +112,7 @@ def nest_boxes(boxes: DataFrame) -> DataFrame:
         detections = numbered["box"]
     else:
         detections = F.sort_array(F.collect_list(F.struct(*BOX.names)))
-    frames = boxes.groupBy(*FRAME).agg(F.min("timestamp").alias("timestamp"), detections.alias("detections"))
+    frames = boxes.groupBy("frame_id", "video_id").agg(
+        F.min("timestamp").alias("timestamp"), detections.alias("detections")
+    )
     return frames.select(*NESTED_FRAMES.names)

@@ -71,7 +71,8 @@ def congestion_ranking(history: DataFrame, places: int = 3) -> DataFrame:
     """The most congested cameras per date, period and class, whichever way their traffic runs."""
     group = ["date", "period", "class_name"]
     scored = latest_rows(history).where(F.col("camera").isNotNull() & is_finite("congestion_score"))
-    worst_first = Window.partitionBy(*group).orderBy(F.abs("congestion_score").desc(), F.desc("vehicle_count"), "camera")
+    congestion = F.abs("congestion_score")
+    worst_first = Window.partitionBy(*group).orderBy(congestion.desc(), F.desc("vehicle_count"), "camera")
     top = scored.withColumn("place", F.row_number().over(worst_first)).where(F.col("place") <= places)
     # Counted apart, because a count in the same window would make it keep every camera.
     sizes = scored.groupBy(*group).agg(F.count("*").alias("camera_count"))
@@ -105,7 +106,9 @@ def camera_outages(history: DataFrame, cameras: DataFrame) -> DataFrame:
     days = reported.join(cameras, "camera", "left_semi").unionByName(closing).where(F.col("day").isNotNull())
     day_before = F.lag("day").over(Window.partitionBy("camera").orderBy("day"))
     silences = days.select(
-        "camera", F.coalesce(F.date_add(day_before, 1), first).alias("first_day"), F.date_sub("day", 1).alias("last_day")
+        "camera",
+        F.coalesce(F.date_add(day_before, 1), first).alias("first_day"),
+        F.date_sub("day", 1).alias("last_day"),
     )
     return silences.where(F.col("first_day") <= F.col("last_day")).withColumns(
         {"day_count": F.datediff("last_day", "first_day") + 1, "ongoing": F.col("last_day") == last}

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.conventions import CORNERS, FRAME_RATE, PARTITION, TRACK
+from lanewise.conventions import FRAME_RATE, TRACK
 from lanewise.functions import naming
 from lanewise.functions.geometry import centre, has_finite_corners, stored_centre
-from lanewise.functions.numbers import is_number
-from lanewise.operators.frames import decode_boxes, distinct_frames, flatten_frames, has_known_width
+from lanewise.functions.numbers import fingerprint, is_number
+from lanewise.operators.frames import KEYS_PER_FRAME, box_key, distinct_frames, flatten_frames
 from lanewise.operators.sequences import BLOCK, with_previous
 from lanewise.schemas import DETECTIONS, MOTION
 
@@ -32,11 +32,13 @@ def with_motion(
     a video count as one track, or are dropped too with `nan_as_null`.
     """
     has_track = is_number("track_id") if nan_as_null else F.col("track_id").isNotNull()
-    paired = with_previous(boxes.where(has_track), track, "frame_id", CORNERS, tiebreak=["box_no"], block=block)
+    centres = {axis: stored_centre(axis) for axis in AXES}
+    placed = boxes.where(has_track).withColumns({"box_key": box_key(), **centres})
+    paired = with_previous(placed, track, "box_key", AXES, block=block * KEYS_PER_FRAME)
     motion = {}
     for axis in AXES:
-        before = stored_centre(axis, F.col("previous"))
-        motion[f"{axis}_delta"] = F.when(before.isNull(), 0.0).otherwise(stored_centre(axis) - before)
+        before = F.col("previous")[axis]
+        motion[f"{axis}_delta"] = F.when(before.isNull(), 0.0).otherwise(F.col(axis) - before)
         motion[f"{axis}_velocity"] = motion[f"{axis}_delta"] / divisor
     return paired.select(*boxes.columns, *(motion[name].alias(name) for name in MOTION.names))
 
@@ -52,26 +54,22 @@ def detections_from_frames(frames: DataFrame, nan_as_null: bool = False) -> Data
     return as_detections(boxes.withColumns(naming.video_id_parts()))
 
 
-def boxes_of_videos(videos: DataFrame, tracker_frames: DataFrame, classes: DataFrame) -> DataFrame:
-    """The decoded tracker output of the given videos, each box with its video's partition."""
-    frames = tracker_frames.where(has_known_width()).join(videos.select("video_id", *PARTITION), "video_id")
-    return decode_boxes(frames.drop("video_id").dropDuplicates([*PARTITION, "frame_id"]), classes)
-
-
 def audit_motion(detections: DataFrame, divisor: float = FRAME_RATE, block: int = BLOCK) -> DataFrame:
     """Per video, how many stored displacements and velocities disagree with the stored boxes.
 
     Only boxes whose true move is beyond doubt are checked: the box is its track's only one in the
     frame, has finite corners, and so does the one before it, if there is one.
     """
-    rest = F.struct(*(name for name in DETECTIONS.names if name not in (*TRACK, "frame_id")))
+    kept = {"sound": has_finite_corners(), **{axis: centre(axis) for axis in AXES}}
     frames = (
         detections.where(is_number("track_id"))
+        .withColumns({"fingerprint": fingerprint(*DETECTIONS.names), **kept})
         .groupBy(*TRACK, "frame_id")
-        .agg(F.min(rest).alias("row"), F.max(rest).alias("other"))
-        .select(*TRACK, "frame_id", "row.*", (F.col("row") == F.col("other")).alias("alone"))
-        .withColumns({"sound": F.col("alone") & has_finite_corners(), **{axis: centre(axis) for axis in AXES}})
-        .select(*TRACK, "frame_id", "sound", *AXES, *MOTION.names)
+        .agg(
+            (F.min("fingerprint") == F.max("fingerprint")).alias("alone"),
+            *(F.max(name).alias(name) for name in (*kept, *MOTION.names)),
+        )
+        .withColumn("sound", F.col("sound") & F.col("alone"))
     )
     paired = with_previous(frames, TRACK, "frame_id", ["sound", *AXES], block=block)
     checked = paired.where(F.col("sound") & F.coalesce("previous.sound", F.lit(True)))

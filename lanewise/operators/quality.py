@@ -1,42 +1,25 @@
-"""Data quality of the stored detections: profiles, missing values and the daily report."""
-
-import operator
-from functools import reduce
+"""Data quality of the stored detections: missing values, column profiles and video ids."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from lanewise.conventions import PARTITION
-from lanewise.functions.numbers import is_finite, is_missing, snap_to_zero
-from lanewise.schemas import DETECTIONS
-
-PROFILED = [field for field in DETECTIONS if field.name != "date"]
-
-SECTION_TITLES = {
-    "notes": "Coverage",
-    "info": "Columns: type, values present, share of rows",
-    "missing_rows": "Rows with missing values",
-    "class_frequency": "Classes: rows, share of classified rows",
-    "video_id": "Pieces of the first video id",
-}
-
-
-def _has_missing_value(rows: DataFrame) -> Column:
-    return reduce(operator.or_, map(is_missing, rows.schema))
+from lanewise.functions.numbers import has_missing_value, is_finite, is_missing, snap_to_zero
 
 
 def rows_with_missing_values(rows: DataFrame) -> DataFrame:
     """The rows with a null or NaN anywhere, and the names of those columns as `missing_columns`."""
     names = F.array(*(F.when(is_missing(field), field.name) for field in rows.schema))
-    return rows.where(_has_missing_value(rows)).withColumn("missing_columns", F.array_compact(names))
+    return rows.where(has_missing_value(rows.schema)).withColumn("missing_columns", F.array_compact(names))
 
 
 def numeric_profile(detections: DataFrame) -> DataFrame:
     """Nulls, NaN, and exact distinct count, range and mean of each numeric column per date."""
-    types = {field.name: field.dataType.simpleString() for field in detections.schema if isinstance(field.dataType, NumericType)}
-    values = F.array(*(F.col(name).cast("double") for name in types))
-    frequencies = detections.select("date", F.posexplode(values).alias("place", "value")).groupBy("date", "place", "value").count()
+    numeric = [field for field in detections.schema if isinstance(field.dataType, NumericType)]
+    types = {field.name: field.dataType.simpleString() for field in numeric}
+    values = F.posexplode(F.array(*(F.col(name).cast("double") for name in types))).alias("place", "value")
+    frequencies = detections.select("date", values).groupBy("date", "place", "value").count()
     value, count = F.col("value"), F.col("count")
     finite = F.when(is_finite(value), value)
 
@@ -75,92 +58,3 @@ def audit_video_ids(detections: DataFrame) -> DataFrame:
     verdict = F.when(F.col("id_camera").isNull(), "malformed").when(agrees, "ok").otherwise("mismatch")
     sizes = detections.groupBy("video_id", *PARTITION).agg(F.count("*").alias("row_count"))
     return sizes.withColumns(parts).withColumn("verdict", verdict)
-
-
-def report_census(detections: DataFrame) -> DataFrame:
-    """Everything that the report's figures need, per video, partition and class, from one scan."""
-    return detections.groupBy("video_id", *PARTITION, "class_name").agg(
-        F.count("*").alias("row_count"),
-        F.count_if(_has_missing_value(detections)).alias("incomplete"),
-        *(F.count_if(~is_missing(field)).alias(f"{field.name}_present") for field in PROFILED),
-    )
-
-
-def report_entries(census: DataFrame) -> DataFrame:
-    """The figures of each date's report as rows of (date, section, item, n, share)."""
-
-    def entry(section: str, item: Column, n: Column, share: Column) -> Column:
-        return F.struct(F.lit(section).alias("section"), item.alias("item"), n.alias("n"), share.alias("share"))
-
-    def share_of_rows(section: str, item: str, name: str) -> Column:
-        return entry(section, F.lit(item), F.sum(name), F.sum(name) / F.sum("row_count"))
-
-    counted = F.array(
-        *(share_of_rows("info", field.name, f"{field.name}_present") for field in PROFILED),
-        share_of_rows("missing_rows", "rows", "incomplete"),
-    )
-    days = census.groupBy("date").agg(
-        counted.alias("counted"), F.min("video_id").alias("video_id"), F.sum("class_name_present").alias("classified")
-    )
-    pieces = F.transform(
-        F.split("video_id", "_"), lambda piece, i: entry("video_id", piece, (i + 1).cast("long"), F.lit(None).cast("double"))
-    )
-    classes = (
-        census.where(F.col("class_name").isNotNull())
-        .groupBy("date", "class_name")
-        .agg(F.sum("row_count").alias("n"))
-        .join(days.select("date", "classified"), "date")
-        .select("date", entry("class_frequency", F.col("class_name"), F.col("n"), F.col("n") / F.col("classified")).alias("entry"))
-    )
-    return days.select("date", F.inline(F.concat("counted", pieces))).unionByName(classes.select("date", "entry.*"))
-
-
-def report_lines(entries: DataFrame, presence: DataFrame, detections: DataFrame) -> DataFrame:
-    """The text of each date's report as rows of (date, line), in reading order.
-
-    Every row with a missing value is listed, so a report can be large. It is sorted across the
-    cluster, and its parts follow each other in the order of their file names.
-    """
-    section, item = F.col("section"), F.col("item")
-    types = F.create_map(*(F.lit(text) for field in PROFILED for text in (field.name, field.dataType.simpleString())))
-
-    def lines(rows: DataFrame, in_section: Column, place: Column, line: Column) -> DataFrame:
-        number = F.array_position(F.lit(list(SECTION_TITLES)), in_section)
-        return rows.select("date", number.alias("section_no"), place.cast("double").alias("place"), line.alias("line"))
-
-    def listing(name: str) -> Column:
-        return F.when(F.size(name) > 0, F.array_join(name, ", ")).otherwise("none")
-
-    titles = F.create_map(*(F.lit(text) for pair in SECTION_TITLES.items() for text in pair))
-    headings = lines(
-        presence.select("date", F.explode(titles).alias("section", "title")),
-        section,
-        F.lit(float("-inf")),
-        F.format_string("\n== %s (%s) ==", "title", "date"),
-    )
-    notes = lines(
-        presence,
-        F.lit("notes"),
-        F.lit(0),
-        F.format_string(
-            "%d rows; absent cameras: %s; absent periods: %s", "row_count", listing("missing_cameras"), listing("missing_periods")
-        ),
-    )
-    figures = lines(
-        entries,
-        section,
-        F.when(section == "info", F.array_position(F.lit(DETECTIONS.names), item))
-        .when(section == "video_id", F.col("n"))
-        .otherwise(-F.col("n") - 1),
-        F.when(section == "info", F.format_string("%-12s %-7s %14d  %.6f", item, F.try_element_at(types, item), "n", "share"))
-        .when(section == "video_id", F.format_string("%d: %s", "n", item))
-        .otherwise(F.format_string("%-20s %14d  %.6f", item, "n", "share")),
-    )
-    incomplete = lines(
-        detections.where(_has_missing_value(detections)),
-        F.lit("missing_rows"),
-        F.col("frame_id"),
-        F.to_json(F.struct(*(field.name for field in PROFILED)), {"ignoreNullFields": "false"}),
-    )
-    everything = reduce(DataFrame.unionByName, [headings, notes, figures, incomplete])
-    return everything.orderBy("date", "section_no", "place", "line").select("date", "line")

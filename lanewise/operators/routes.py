@@ -37,7 +37,7 @@ def cluster_routes(
     while True:
         nearest = F.array_min(_distances())["route"].alias("route")
         assigned = materialise(_with_centres(points, centres).select(*points.columns, nearest))
-        centres = materialise(assigned.groupBy("camera", "route").agg(*(F.avg(name).alias(name) for name in POINT)))
+        centres = materialise(assigned.groupBy("camera", "route").agg(*_mean_point()))
         own = F.get(F.filter(_distances(), lambda centre: centre["route"] == F.col("route")), 0)["distance"]
         measured = _with_centres(assigned, centres).withColumn("distance", own)
         restless = F.array_min(_distances())["distance"] < F.col("distance")
@@ -45,8 +45,13 @@ def cluster_routes(
             return measured.drop("centres"), centres
 
 
+def _mean_point() -> list[Column]:
+    return [F.avg(name).alias(name) for name in POINT]
+
+
 def _with_centres(points: DataFrame, centres: DataFrame) -> DataFrame:
-    return points.join(centres.groupBy("camera").agg(F.collect_list(F.struct("route", *POINT)).alias("centres")), "camera")
+    per_camera = centres.groupBy("camera").agg(F.collect_list(F.struct("route", *POINT)).alias("centres"))
+    return points.join(per_camera, "camera")
 
 
 def _distances() -> Column:
@@ -66,5 +71,5 @@ def _fit_to_cells(points: DataFrame, routes: int, seed: int) -> DataFrame:
         return pa.table(columns, names=CENTRES.names)
 
     grid = [clamped_cell(name, PICTURE_SIZE / CELLS_PER_SIDE, CELLS_PER_SIDE).alias(f"{name}_cell") for name in POINT]
-    cells = points.groupBy("camera", *grid).agg(F.count("*").alias("weight"), *(F.avg(name).alias(name) for name in POINT))
+    cells = points.groupBy("camera", *grid).agg(F.count("*").alias("weight"), *_mean_point())
     return cells.select("camera", "weight", *POINT).groupBy("camera").applyInArrow(fit, CENTRES)

@@ -45,11 +45,11 @@ def gate_decisions(logs: DataFrame) -> DataFrame:
     """The row count that each run's last presence attempt reported, and the step that follows."""
     digits = {stream: F.nullif(F.regexp_extract(stream, ROW_COUNT, 1), F.lit("")) for stream in ("stdout", "stderr")}
     failed = failure_cause().isNotNull()
-    source = F.coalesce(
-        F.when(failed, "failed"), *(F.when(found.isNotNull(), stream) for stream, found in digits.items()), F.lit("none")
-    )
+    found_in = (F.when(found.isNotNull(), stream) for stream, found in digits.items())
+    source = F.coalesce(F.when(failed, "failed"), *found_in, F.lit("none"))
     row_count = F.when(~failed, F.coalesce(*digits.values(), F.lit("0")).try_cast("long"))
-    reading = F.struct(format_day(parse_iso_day("ds")).alias("date"), row_count.alias("row_count"), source.alias("source"))
+    date = format_day(parse_iso_day("ds"))
+    reading = F.struct(date.alias("date"), row_count.alias("row_count"), source.alias("source"))
     return (
         logs.where(F.col("step") == "presence")
         .select("run_id", "attempt", reading.alias("reading"))

@@ -7,6 +7,7 @@ from lanewise.conventions import PICTURE_SIZE, TRACK
 from lanewise.functions.geometry import cell, centre, clamped_cell, has_finite_corners, stored_speed
 from lanewise.functions.numbers import is_number
 from lanewise.operators.tracks import CAMERA_TRACK, camera_track_ends
+from lanewise.sources.storage import materialise
 
 
 def _share_of_camera(count: str) -> Column:
@@ -22,7 +23,7 @@ def wrong_way_tracks(
 ) -> DataFrame:
     """Tracks that cross the picture against a clear majority of their camera's lane."""
     x_shift = F.col("x_last") - F.col("x_first")
-    crossers = (
+    crossers = materialise(
         camera_track_ends(detections)
         .where(F.abs(x_shift) >= min_shift)
         .select(
@@ -32,12 +33,12 @@ def wrong_way_tracks(
             x_shift.alias("x_shift"),
         )
     )
-    against = F.array(
-        *(
-            F.struct(F.lit(direction).alias("direction"), F.count_if(F.col("direction") != direction).alias("opposing_tracks"))
-            for direction in ("left", "right")
-        )
-    )
+
+    def opposition(direction: str) -> Column:
+        opposing = F.count_if(F.col("direction") != direction)
+        return F.struct(F.lit(direction).alias("direction"), opposing.alias("opposing_tracks"))
+
+    against = F.array(opposition("left"), opposition("right"))
     wrong_ways = (
         crossers.groupBy("camera", "lane")
         .agg(F.count("*").alias("lane_tracks"), against.alias("against"))
@@ -56,11 +57,12 @@ def origin_destination(detections: DataFrame, zones_per_side: int = 3) -> DataFr
         column, row = (clamped_cell(f"{axis}_{end}", PICTURE_SIZE / zones_per_side, zones_per_side) for axis in "xy")
         return row * zones_per_side + column
 
+    duration = F.col("last_frame") - F.col("first_frame")
     movements = (
         camera_track_ends(detections)
         .where(F.col("frames_seen") > 1)
         .groupBy("camera", zone("first").alias("origin"), zone("last").alias("destination"))
-        .agg(F.count("*").alias("track_count"), F.median(F.col("last_frame") - F.col("first_frame")).alias("median_frames"))
+        .agg(F.count("*").alias("track_count"), F.median(duration).alias("median_frames"))
     )
     share = _share_of_camera("track_count").alias("share")
     return movements.select("camera", "origin", "destination", "track_count", share, "median_frames")

@@ -8,7 +8,7 @@ to a second window that connects the blocks. Their results do not depend on the
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lanewise.functions.numbers import column
@@ -19,36 +19,39 @@ BLOCK = 1800
 
 def block_of(position: Column | str, block: int = BLOCK) -> Column:
     """The number of the block that holds a position."""
-    return F.floor(column(position) / block)
+    return F.call_function("div", column(position), F.lit(block))
+
+
+def blocks_within_reach(position: str, reach: int, block: int = BLOCK) -> Column:
+    """One row for a position's own block, and one for each later block that starts within `reach`."""
+    return F.explode(F.sequence(block_of(position, block), block_of(F.col(position).cast("long") + reach, block)))
+
+
+def within(*keys: str) -> WindowSpec:
+    """A window partitioned by the keys, with their hash in front.
+
+    The hash changes no result. Spark sorts by the first eight bytes of the first key before it
+    compares whole rows, and those bytes are the same in nearly all video ids and dates.
+    """
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
 
 
 def with_previous(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    carry: Sequence[str] = (),
-    *,
-    tiebreak: Sequence[str] = (),
-    block: int = BLOCK,
+    rows: DataFrame, keys: Sequence[str], position: str, carry: Sequence[str] = (), *, block: int = BLOCK
 ) -> DataFrame:
     """Add `previous`: the position and `carry` columns of the row before, null for the first.
 
-    The position and the `tiebreak` columns must order the rows of a key without ties.
+    A position may occur only once per key. The last row of every block is found by an aggregate
+    and handed to the next block that has rows, however far away that is.
     """
-    current = F.struct(position, *carry)
-    whole = Window.partitionBy(*keys).orderBy(position, *tiebreak)
-    in_block = Window.partitionBy(*keys, "_block").orderBy(position, *tiebreak)
-    marked = rows.withColumn("_block", block_of(position, block)).withColumns(
-        {"previous": F.lag(current).over(in_block), "_closes": F.lead(F.lit(False), 1, True).over(in_block)}
-    )
-    opens = F.col("previous").isNull()
-    openers = (
-        marked.where(opens | F.col("_closes"))
-        .withColumn("_before", F.lag(current).over(whole))
-        .where(opens)
-        .select(*rows.columns, F.col("_before").alias("previous"))
+    blocked = rows.withColumns({"_block": block_of(position, block), "_leads_in": F.lit(False)})
+    lead_ins = (
+        blocked.groupBy(*keys, "_block")
+        .agg(*(F.max_by(name, position).alias(name) for name in carry), F.max(position).alias(position))
+        .withColumns({"_block": F.lead("_block").over(within(*keys).orderBy("_block")), "_leads_in": F.lit(True)})
+        .where(F.col("_block").isNotNull())
     )
-    return marked.where(~opens).select(*rows.columns, "previous").unionByName(openers)
+    return _lag_in_blocks(blocked.unionByName(lead_ins, allowMissingColumns=True), keys, position, carry)
 
 
 def with_recent(
@@ -58,14 +61,16 @@ def with_recent(
 
     Cheaper than `with_previous`: rows near the end of a block are simply copied into the next.
     """
-    home = block_of(position, block)
-    in_block = Window.partitionBy(*keys, "_block").orderBy(position)
-    return (
-        rows.withColumn("_block", F.explode(F.sequence(home, block_of(F.col(position).cast("long") + reach, block))))
-        .withColumn("previous", F.lag(F.struct(position, *carry)).over(in_block))
-        .where((F.col("_block") == home) & (F.col(position) - F.col("previous")[position] <= reach))
-        .drop("_block")
-    )
+    blocked = rows.withColumn("_block", blocks_within_reach(position, reach, block))
+    marked = blocked.withColumn("_leads_in", F.col("_block") != block_of(position, block))
+    paired = _lag_in_blocks(marked, keys, position, carry)
+    return paired.where(F.col(position) - F.col("previous")[position] <= reach)
+
+
+def _lag_in_blocks(rows: DataFrame, keys: Sequence[str], position: str, carry: Sequence[str]) -> DataFrame:
+    """Look one row back within each block, then drop the rows that only led a block in."""
+    previous = F.lag(F.struct(position, *carry)).over(within(*keys, "_block").orderBy(position))
+    return rows.withColumn("previous", previous).where(~F.col("_leads_in")).drop("_block", "_leads_in")
 
 
 def with_number(
@@ -74,7 +79,8 @@ def with_number(
     """Number the rows of each non-null key from 1, in order of position and then `tiebreak`."""
     blocked = rows.withColumn("_block", block_of(position, block))
     so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("_block"))
-    offsets = blocked.groupBy(*keys, "_block").count().select(*keys, "_block", (so_far - F.col("count")).alias("_offset"))
+    sizes = blocked.groupBy(*keys, "_block").count()
+    offsets = sizes.select(*keys, "_block", (so_far - F.col("count")).alias("_offset"))
     in_block = Window.partitionBy(*keys, "_block").orderBy(position, *tiebreak)
     return (
         blocked.withColumn("_place", F.row_number().over(in_block))
@@ -89,7 +95,8 @@ def with_run_start(
     """Add `run_start`, the first position of the run that each row's interval belongs to.
 
     Intervals of a non-null key, from `first` to `last`, form a run as long as each starts at most
-    `max_gap` after the furthest end so far. They may overlap, and may be single positions.
+    `max_gap` after the furthest end so far. They may overlap, and may be single positions. `rows`
+    is read twice, so materialise it if it is dear to compute.
     """
 
     def breaks(start: str, reached: Column) -> Column:

@@ -9,9 +9,13 @@ from lanewise.conventions import PARTITION, PERIODS, SUMMARY_KEY, TRACK
 from lanewise.functions.geometry import stored_speed
 from lanewise.functions.numbers import is_number, snap_to_zero
 from lanewise.operators.levels import aggregate_levels
-from lanewise.schemas import TRAFFIC
+from lanewise.operators.tracks import per_track
+from lanewise.schemas import DOUBLE, FLOAT, INT, LONG, STRING, TRAFFIC, record
 
-VELOCITY_TOTALS = ("x_sum", "x_count", "y_sum", "y_count")
+# A tally names either a track of a summary key, or a word of 64 neighbouring frames with a bit for
+# each frame that has a box, together with the totals of those boxes' velocities.
+VELOCITY_TOTALS = record(x_sum=DOUBLE, x_count=LONG, y_sum=DOUBLE, y_count=LONG)
+TALLY = record(record(**dict.fromkeys(SUMMARY_KEY, STRING), track_id=FLOAT, word=INT, frames=LONG), VELOCITY_TOTALS)
 
 # Theta sketches keep the 2^13 smallest hashes: exact below that, about 1.1% error above it, and
 # the same for the same set of values however the rows are repeated, ordered or split.
@@ -32,35 +36,41 @@ VEHICLE_LEVELS = {
 def summarise_traffic(detections: DataFrame, periods: Sequence[str] = PERIODS) -> DataFrame:
     """Distinct tracks and frames, mean velocities, density and congestion per summary key.
 
-    The untracked boxes of a group count as one vehicle. Distinct frames are counted exactly in
-    64-bit masks: a class is seen in runs of neighbouring frames, so one shuffled row stands for
-    dozens of boxes, and a large video still spreads over as many keys as it has masks.
+    The untracked boxes of a group count as one vehicle. Density is vehicles per frame in which the
+    class appears. Congestion is vehicles over mean horizontal velocity: its sign tells the
+    direction, and it is null where nothing moves.
     """
-    boxes = detections.where(F.col("period").isin(*periods)).withColumns(
-        {"word": F.shiftright("frame_id", 6), "bit": F.expr("shiftleft(1L, frame_id & 63)")}
-    )
-    by_word, by_track = [*SUMMARY_KEY, "word"], [*SUMMARY_KEY, "track_id"]
-    partial = boxes.groupingSets([by_word, by_track], *SUMMARY_KEY, "word", "track_id").agg(
-        (F.grouping("word") == 0).alias("is_word"),
-        F.bit_count(F.bit_or("bit")).alias("frame_count"),
-        F.sum("x_velocity").alias("x_sum"),
-        F.count("x_velocity").alias("x_count"),
-        F.sum("y_velocity").alias("y_sum"),
-        F.count("y_velocity").alias("y_count"),
-    )
-    totals = partial.groupBy(*SUMMARY_KEY).agg(
-        F.count("track_id").alias("vehicle_count"),
-        *(F.sum(F.when(F.col("is_word"), F.col(name))).alias(name) for name in ("frame_count", *VELOCITY_TOTALS)),
-    )
-    return score_traffic(totals)
+    return merge_tallies(tally_traffic(detections.where(F.col("period").isin(*periods))), are_distinct=True)
 
 
-def score_traffic(totals: DataFrame) -> DataFrame:
-    """TRAFFIC rows from counts and VELOCITY_TOTALS.
+def tally_traffic(detections: DataFrame) -> DataFrame:
+    """Reduce boxes to TALLY rows, from which the summary follows exactly.
 
-    Density is vehicles per frame in which the class appears. Congestion is vehicles over mean
-    horizontal velocity: its sign tells the direction, and it is null where nothing moves.
+    A class is seen in runs of neighbouring frames, so one shuffled row stands for dozens of boxes,
+    and a large video still spreads over as many keys as it has words and tracks.
     """
+    boxes = detections.withColumns({"word": F.shiftright("frame_id", 6), "bit": F.expr("shiftleft(1L, frame_id & 63)")})
+    totals = {
+        "frames": F.bit_or("bit"),
+        "x_sum": F.sum("x_velocity"),
+        "x_count": F.count("x_velocity"),
+        "y_sum": F.sum("y_velocity"),
+        "y_count": F.count("y_velocity"),
+    }
+    by_word, by_track = [*SUMMARY_KEY, "word"], [*SUMMARY_KEY, "track_id"]
+    return boxes.groupingSets([by_word, by_track], *SUMMARY_KEY, "track_id", "word").agg(
+        *(F.when(F.grouping("word") == 0, total).alias(name) for name, total in totals.items())
+    )
+
+
+def merge_tallies(tallies: DataFrame, are_distinct: bool = False) -> DataFrame:
+    """TRAFFIC rows from tallies. `are_distinct` saves a shuffle if no word or track occurs twice."""
+    sums = [F.sum(name).alias(name) for name in VELOCITY_TOTALS.names]
+    if not are_distinct:
+        tallies = tallies.groupBy(*SUMMARY_KEY, "track_id", "word").agg(F.bit_or("frames").alias("frames"), *sums)
+    totals = tallies.groupBy(*SUMMARY_KEY).agg(
+        F.count("track_id").alias("vehicle_count"), F.sum(F.bit_count("frames")).alias("frame_count"), *sums
+    )
     means = {f"avg_{axis}_velocity": snap_to_zero(F.try_divide(f"{axis}_sum", f"{axis}_count")) for axis in "xy"}
     scores = {
         "density_score": F.try_divide("vehicle_count", "frame_count"),
@@ -71,13 +81,13 @@ def score_traffic(totals: DataFrame) -> DataFrame:
 
 def summarise_vehicles(detections: DataFrame, periods: Sequence[str] = PERIODS) -> DataFrame:
     """A stricter summary: tracked vehicles only, each under its commonest class, with unsigned speeds."""
-    vehicles = (
-        detections.where(F.col("period").isin(*periods) & is_number("track_id"))
-        .groupBy(*PARTITION, *TRACK)
-        .agg(F.mode("class_name", deterministic=True).alias("class_name"), F.avg(stored_speed()).alias("speed"))
+    boxes = detections.where(F.col("period").isin(*periods) & is_number("track_id"))
+    return (
+        per_track(boxes, [*TRACK, *PARTITION], speed=stored_speed())
+        .groupBy(*SUMMARY_KEY)
+        .agg(F.count("*").alias("vehicle_count"), F.avg("speed").alias("mean_speed"))
+        .withColumn("congestion_score", F.try_divide("vehicle_count", "mean_speed"))
     )
-    totals = vehicles.groupBy(*SUMMARY_KEY).agg(F.count("*").alias("vehicle_count"), F.avg("speed").alias("mean_speed"))
-    return totals.withColumn("congestion_score", F.try_divide("vehicle_count", "mean_speed"))
 
 
 def _sketch(value: Column | str) -> Column:

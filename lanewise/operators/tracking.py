@@ -1,159 +1,153 @@
-"""Deciding which boxes show the same object: within a frame, across frames and across tracks."""
+"""Giving boxes track ids, for videos of any length.
+
+A tracker has to see frames in order, but only ever looks a few frames back. So videos are cut
+into blocks that are tracked in parallel, each led in by the frames just before it. The piece of a
+track within one block is a fragment. A fragment that holds a lead-in box continues whichever
+fragment holds that box in the earlier block, and these chains are resolved by joins.
+"""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from lanewise.conventions import CORNERS, FRAME, TRACK
-from lanewise.functions.geometry import cell, each_cell, has_area, length, overlap_ratio
+from lanewise.conventions import CORNERS
+from lanewise.functions.geometry import has_area
 from lanewise.functions.numbers import is_number
 from lanewise.operators.components import connected_components
-from lanewise.operators.frames import distinct_frames
-from lanewise.operators.sequences import block_of, with_number
-from lanewise.operators.tracks import track_ends
-from lanewise.schemas import DOUBLE, INT, LONG, record
+from lanewise.operators.frames import box_key
+from lanewise.operators.sequences import BLOCK, block_of, blocks_within_reach, with_number
+from lanewise.schemas import LONG, record
+from lanewise.session import task_count
 from lanewise.sources.storage import materialise
 from lanewise.vision.trackers import NO_TRACK, Tracker
 
-# Five minutes of frames: the most that a tracker is given at once.
-TRACKING_BLOCK = 9000
-
-# A box's key is its frame id in the upper half of a long and its box_no in the lower half.
-_KEY_SHIFT = 32
-
-_JUDGED_BOX = record(doubt=DOUBLE, box_no=INT, **dict.fromkeys(CORNERS, DOUBLE), suppressed_by=INT)
-
-
-def _judge_boxes(boxes: Column, max_overlap: float) -> Column:
-    """A frame's proper boxes in order of falling confidence, each with what suppresses it."""
-
-    def visiting_order(box: Column, box_no: Column) -> Column:
-        doubt = F.when(is_number(box["conf"]), -box["conf"]).otherwise(float("nan"))
-        corners = (box[name].cast("double").alias(name) for name in CORNERS)
-        return F.struct(doubt.alias("doubt"), box_no.alias("box_no"), *corners)
+# Blocks are handed to the tracker together until they have about this many boxes.
+BOXES_PER_CALL = 250_000
 
-    def visit(judged: Column, box: Column) -> Column:
-        rivals = F.filter(judged, lambda other: other["suppressed_by"].isNull() & (overlap_ratio(other, box) > max_overlap))
-        return F.concat(judged, F.array(box.withField("suppressed_by", F.get(rivals, 0)["box_no"])))
 
-    in_order = F.sort_array(F.filter(F.transform(boxes, visiting_order), lambda box: has_area(box)))
-    return F.aggregate(in_order, F.array().cast(ArrayType(_JUDGED_BOX)), visit)
+def assign_tracks(
+    boxes: DataFrame, tracker: Tracker, block: int = BLOCK, boxes_per_call: int = BOXES_PER_CALL
+) -> DataFrame:
+    """Add `new_track_id` to the boxes that have an area: a video's tracks numbered by their first box.
 
+    The id is null for a box that the tracker leaves out.
+    """
+    if tracker.memory > block:
+        raise ValueError("A block must be at least as long as the tracker's memory.")
+    keyed = boxes.where(has_area()).withColumn("key", box_key())
+    fragments = materialise(_track_blocks(keyed, tracker, block, boxes_per_call))
+    roots = connected_components(_links(fragments, tracker.memory, block)).withColumnRenamed("node", "fragment")
 
-def suppress_duplicates(frames: DataFrame, max_overlap: float = 0.5) -> DataFrame:
-    """For every proper box of the nested frames, whether a more confident kept box covers it."""
-    judged = distinct_frames(frames).select(*FRAME, F.inline(_judge_boxes(F.col("detections"), max_overlap)))
-    return judged.select(*FRAME, "box_no", F.col("suppressed_by").isNull().alias("kept"), "suppressed_by")
+    heads = fragments.where(F.col("key") == F.col("fragment")).select("video_id", "fragment", "frame_id")
+    heads = materialise(heads.join(roots, ["video_id", "fragment"], "left"))
+    starts = heads.where(F.col("root").isNull()).select("video_id", F.col("fragment").alias("root"), "frame_id")
+    numbers = with_number(starts, ["video_id"], "frame_id", "new_track_id", tiebreak=["root"], block=block)
+    # Boxes get their id by fragment and not by track, so no key of that join outlasts a block.
+    ids = heads.select("video_id", "fragment", F.coalesce("root", "fragment").alias("root")).join(
+        numbers.drop("frame_id"), ["video_id", "root"]
+    )
+    return fragments.join(ids, ["video_id", "fragment"], "left").select(*boxes.columns, "new_track_id")
 
 
-def without_duplicates(raw_frames: DataFrame, max_overlap: float = 0.5) -> DataFrame:
-    """Raw frames with only the boxes that nothing suppresses, most confident first. No shuffle."""
+def agreement(retracked: DataFrame) -> DataFrame:
+    """Per video, how well `new_track_id` agrees with the stored `track_id`, over boxes that have both.
 
-    def as_box(values: Column) -> Column:
-        corners = (F.get(values, i).alias(name) for i, name in enumerate(CORNERS))
-        return F.struct(*corners, F.try_element_at(values, F.lit(-2)).alias("conf"))
+    `purity` is the share of boxes that are of their new track's main stored track; it falls when
+    objects are mixed up. `completeness` is the reverse, and falls when objects are split.
+    """
+    pairs = materialise(
+        retracked.where(is_number("track_id") & F.col("new_track_id").isNotNull())
+        .groupBy("video_id", "track_id", "new_track_id")
+        .count()
+    )
 
-    kept = F.filter(_judge_boxes(F.transform("raw", as_box), max_overlap), lambda box: box["suppressed_by"].isNull())
-    return raw_frames.withColumn("raw", F.transform(kept, lambda box: F.get("raw", box["box_no"])))
+    def main_share(track: str, count_name: str, share_name: str) -> DataFrame:
+        tracks = pairs.groupBy("video_id", track).agg(F.max("count").alias("main"), F.sum("count").alias("boxes"))
+        return tracks.groupBy("video_id").agg(
+            F.sum("boxes").alias("box_count"),
+            F.count("*").alias(count_name),
+            (F.sum("main") / F.sum("boxes")).alias(share_name),
+        )
 
+    stored = main_share("track_id", "stored_tracks", "completeness")
+    new = main_share("new_track_id", "new_tracks", "purity").drop("box_count")
+    both = stored.join(new, "video_id")
+    return both.select("video_id", "box_count", "stored_tracks", "new_tracks", "purity", "completeness")
 
-def assign_tracks(boxes: DataFrame, tracker: Tracker, block: int = TRACKING_BLOCK) -> DataFrame:
-    """Add `new_track_id` to the proper boxes: a video's tracks numbered by their first box.
 
-    The tracker runs on blocks of frames in parallel, each led in by the frames just before it. A
-    fragment that holds a lead-in box continues whatever holds that box in the earlier block, and
-    the chains that this forms are resolved as connected components. The id is null for a box that
-    the tracker leaves out.
-    """
-    if tracker.memory > block:
-        raise ValueError("A block must be at least as long as the tracker's memory.")
-    fragments = materialise(_track_blocks(boxes.where(has_area()), tracker, block))
-    box_key = F.shiftleft(F.col("frame_id").cast("long"), _KEY_SHIFT) + F.col("box_no")
-
-    leads_in = block_of(F.col("frame_id").cast("long") + tracker.memory, block) > block_of("frame_id", block)
-    owners = fragments.where(leads_in).select("video_id", box_key.alias("continues"), F.col("fragment").alias("a"))
-    # Two fragments may both reach back to one track; it goes on in the one that saw it last.
-    links = (
-        fragments.where(F.col("continues").isNotNull())
-        .join(owners.dropna(), ["video_id", "continues"])
+def _links(fragments: DataFrame, memory: int, block: int) -> DataFrame:
+    """Links from a fragment `a` to the fragment `b` that continues it in the next block."""
+    leads_in = block_of(F.col("frame_id").cast("long") + memory, block) > block_of("frame_id", block)
+    owners = fragments.where(leads_in & F.col("fragment").isNotNull()).select(
+        "video_id", F.col("key").alias("continues"), F.col("fragment").alias("a")
+    )
+    # Two fragments may both reach back to one; it goes on in the one that saw it last.
+    return (
+        fragments.join(owners, ["video_id", "continues"])
         .groupBy("video_id", "a")
         .agg(F.max_by("fragment", "continues").alias("b"))
     )
-    roots = connected_components(links).withColumnRenamed("node", "fragment")
-
-    chained = fragments.join(roots, ["video_id", "fragment"], "left").withColumn("root", F.coalesce("root", "fragment"))
-    starts = chained.where(box_key == F.col("root")).select("video_id", "root", "frame_id")
-    numbers = with_number(starts, ["video_id"], "frame_id", "new_track_id", tiebreak=["root"], block=block)
-    return chained.join(numbers.drop("frame_id"), ["video_id", "root"], "left").select(*boxes.columns, "new_track_id")
 
 
-def _track_blocks(boxes: DataFrame, tracker: Tracker, block: int) -> DataFrame:
-    """Add `fragment`, the key of the first box of a box's track within its block.
+def _track_blocks(boxes: DataFrame, tracker: Tracker, block: int, boxes_per_call: int) -> DataFrame:
+    """Add `fragment`, the key of the first box of a box's fragment.
 
-    That first box also gets `continues`, the key of the track's last lead-in box, if it has one.
+    That first box also gets `continues`, the key of the fragment's last lead-in box, if it has one.
     """
 
-    def track(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        group = group.drop_columns("block").sort_by([("frame_id", "ascending"), ("box_no", "ascending")])
-        frame_ids = group["frame_id"].to_numpy().astype(np.int64)
-        keys = (frame_ids << _KEY_SHIFT) + group["box_no"].to_numpy()
-        lead_in = int(np.searchsorted(frame_ids, key[1].as_py() * block))
-        corners = np.column_stack([group[name].to_numpy() for name in CORNERS]).astype(np.float64)
-        confidences = group["conf"].to_numpy() if "conf" in group.column_names else np.ones(len(group))
-        labels = tracker(frame_ids, corners, confidences)
-
-        own, untracked = labels[lead_in:], labels[lead_in:] == NO_TRACK
-        _, first, inverse = np.unique(own, return_index=True, return_inverse=True)
-        last_lead_in = np.full(len(labels), -1)
-        earlier = np.flatnonzero(labels[:lead_in] != NO_TRACK)
-        np.maximum.at(last_lead_in, labels[earlier], earlier)
-        links_back = ~untracked & (first[inverse] == np.arange(len(own))) & (last_lead_in[own] >= 0)
-        return (
-            group.slice(lead_in)
-            .append_column("fragment", pa.array(keys[lead_in:][first[inverse]], mask=untracked))
-            .append_column("continues", pa.array(keys[last_lead_in[own]], mask=~links_back))
-        )
-
-    frame = F.col("frame_id").cast("long")
-    blocks = boxes.withColumn("block", F.explode(F.sequence(block_of(frame, block), block_of(frame + tracker.memory, block))))
-    return blocks.groupBy("video_id", "block").applyInArrow(track, record(boxes.schema, fragment=LONG, continues=LONG))
+    def track(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for blocks in _whole_blocks(batches, boxes_per_call):
+            yield from _fragments(blocks, tracker, block).to_batches()
 
+    # A fixed number of tasks, because adaptive execution goes by bytes and not by work.
+    return (
+        boxes.withColumn("block", blocks_within_reach("frame_id", tracker.memory, block))
+        .repartition(task_count(boxes.sparkSession), "video_id", "block")
+        .sortWithinPartitions("video_id", "block", "key")
+        .mapInArrow(track, record(boxes.schema, fragment=LONG, continues=LONG))
+    )
 
-def stitch_tracks(detections: DataFrame, max_gap: int = 6, pixels_per_frame: float = 20) -> DataFrame:
-    """Group the tracks of each video into objects, where one takes over shortly after another ends.
 
-    A track's end looks for starts by an equi-join on the few frames and grid cells within its
-    reach. An object is named after its smallest track.
-    """
-    ends = materialise(track_ends(detections))
-    size = max_gap * pixels_per_frame
-    reach = F.col("gap") * pixels_per_frame
-    lookouts = ends.withColumn("gap", F.explode(F.sequence(F.lit(1), F.lit(max_gap))))
-    for axis in "xy":
-        lookouts = lookouts.withColumn(f"cell_{axis}", each_cell(F.col(f"{axis}_last") - reach, F.col(f"{axis}_last") + reach, size))
-    lookouts = lookouts.select(
-        "video_id",
-        F.col("track_id").alias("a"),
-        (F.col("last_frame").cast("long") + F.col("gap")).alias("first_frame"),
-        *("gap", "cell_x", "cell_y", "x_last", "y_last"),
-    )
-    starts = ends.select(
-        "video_id",
-        F.col("track_id").alias("b"),
-        *("first_frame", "x_first", "y_first"),
-        *(cell(f"{axis}_first", size).alias(f"cell_{axis}") for axis in "xy"),
-    )
-    links = (
-        lookouts.join(starts, ["video_id", "first_frame", "cell_x", "cell_y"])
-        .where(length(F.col("x_first") - F.col("x_last"), F.col("y_first") - F.col("y_last")) <= reach)
-        .select("video_id", "a", "b")
-    )
-    roots = connected_components(links).withColumnRenamed("node", "track_id")
-    members = ends.join(roots, list(TRACK), "left").withColumn("object_id", F.coalesce("root", "track_id"))
-    objects = members.groupBy("video_id", "object_id").agg(
-        F.count("*").alias("track_count"), F.min("first_frame").alias("first_frame"), F.max("last_frame").alias("last_frame")
+def _block_numbers(boxes: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Number the (video, block) of sorted boxes from 0."""
+    videos = boxes["video_id"]
+    changes = np.asarray(pc.not_equal(videos[1:], videos[:-1])) | (np.diff(boxes["block"].to_numpy()) != 0)
+    return np.concatenate([[0], np.cumsum(changes)])
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch], min_boxes: int) -> Iterator[pa.Table]:
+    """Regroup sorted batches into tables that never end in the middle of a block."""
+    held = []
+    for batch in batches:
+        if sum(map(len, held)) + len(batch) >= min_boxes and (last_block := int(_block_numbers(batch).argmax())):
+            yield pa.Table.from_batches([*held, batch[:last_block]])
+            held = [batch[last_block:]]
+        else:
+            held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _fragments(boxes: pa.Table, tracker: Tracker, block: int) -> pa.Table:
+    """Track several blocks in one call, by laying them end to end with gaps that no track bridges."""
+    place_in_block = boxes["frame_id"].to_numpy() - boxes["block"].to_numpy() * block
+    timeline = _block_numbers(boxes) * (block + 2 * tracker.memory) + place_in_block
+    corners = np.column_stack([boxes[name].to_numpy() for name in CORNERS]).astype(np.float64)
+    confidences = boxes["conf"].to_numpy() if "conf" in boxes.column_names else np.ones(len(boxes))
+    labels = tracker(timeline, corners, confidences)
+
+    keys, is_own, is_tracked = boxes["key"].to_numpy(), place_in_block >= 0, labels != NO_TRACK
+    first_own, last_lead_in = np.full(len(keys), np.iinfo(np.int64).max), np.full(len(keys), -1)
+    np.minimum.at(first_own, labels[is_tracked & is_own], keys[is_tracked & is_own])
+    np.maximum.at(last_lead_in, labels[is_tracked & ~is_own], keys[is_tracked & ~is_own])
+    fragment, continues = first_own[labels], last_lead_in[labels]
+    return (
+        boxes.drop_columns("block")
+        .append_column("fragment", pa.array(fragment, mask=~is_tracked))
+        .append_column("continues", pa.array(continues, mask=(fragment != keys) | (continues < 0)))
+        .filter(is_own)
     )
-    stitched = members.select(*TRACK, "object_id").join(objects, ["video_id", "object_id"])
-    return stitched.select(*TRACK, "object_id", "track_count", "first_frame", "last_frame")

@@ -1,9 +1,8 @@
 """Where each tracked object was, frame by frame, and what follows from that for the track."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.conventions import FOOTAGE_ROOT, FRAME_RATE, TRACK
@@ -11,7 +10,7 @@ from lanewise.functions import naming
 from lanewise.functions.geometry import centre, has_finite_corners, length
 from lanewise.functions.numbers import is_number
 from lanewise.operators.footage import usable_fps
-from lanewise.operators.sequences import BLOCK, block_of, with_previous, with_recent
+from lanewise.operators.sequences import BLOCK, with_previous, with_recent
 
 CAMERA_TRACK = ("camera", *TRACK)
 
@@ -30,6 +29,20 @@ def positions(detections: DataFrame, track: Sequence[str] = TRACK) -> DataFrame:
     return boxes.groupBy(*track, "frame_id").agg(F.avg(centre("x")).alias("x"), F.avg(centre("y")).alias("y"))
 
 
+def per_track(boxes: DataFrame, track: Sequence[str] = TRACK, **measures: Column) -> DataFrame:
+    """One row per track, with the mean of each measure and its commonest class, ties to the smallest."""
+    by_class = boxes.groupBy(*track, "class_name").agg(
+        F.count("*").alias("boxes"),
+        *(F.sum(measure).alias(f"{name}_sum") for name, measure in measures.items()),
+        *(F.count(measure).alias(f"{name}_count") for name, measure in measures.items()),
+    )
+    rarity = F.when(F.col("class_name").isNotNull(), F.struct(-F.col("boxes"), "class_name"))
+    return by_class.groupBy(*track).agg(
+        F.min(rarity)["class_name"].alias("class_name"),
+        *(F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(name) for name in measures),
+    )
+
+
 def step_frames() -> Column:
     """Frames between a position and the `previous` one."""
     return F.col("frame_id") - F.col("previous.frame_id")
@@ -73,8 +86,7 @@ def summarise_tracks(detections: DataFrame, block: int = BLOCK) -> DataFrame:
         .agg(*_end_aggregates(), F.max(step_frames()).alias("longest_gap"), F.sum(step_length()).alias("path_length"))
         .fillna(0, ["longest_gap", "path_length"])
     )
-    classes = tracked_boxes(detections).groupBy(*TRACK).agg(F.mode("class_name", deterministic=True).alias("class_name"))
-    return paths.join(classes, list(TRACK)).select(
+    return paths.join(per_track(tracked_boxes(detections)), list(TRACK)).select(
         *TRACK,
         "first_frame",
         "last_frame",
@@ -106,72 +118,14 @@ def clock_speeds(detections: DataFrame, recordings: DataFrame, root: str = FOOTA
     )
 
 
-def smooth_positions(
-    detections: DataFrame, weight: float = 0.25, max_gap: int = MAX_STEP_FRAMES, block: int = BLOCK
-) -> DataFrame:
-    """Positions with their exponential moving average, which starts afresh after a long gap.
-
-    The average lags behind the position by the sum of all earlier moves, each faded once per step
-    since. Within a block that is a running sum. What is left of the lag at the end of a block is
-    linear in the lag that it started with, so one row per block is enough to chain the blocks.
-    """
-    fade = 1 - weight
-    # The running sum divides by fade ** step, which has to stay within the range of a double.
-    block = max(1, min(block, int(550 / -math.log(fade))))
-    in_block = Window.partitionBy(*TRACK, "block").orderBy("frame_id")
-    restarts = F.coalesce(F.col("frame_id") - F.lag("frame_id").over(in_block) > max_gap, F.lit(False))
-    stretch = Window.partitionBy(*TRACK, "block", "stretch").orderBy("frame_id")
-    faded = F.pow(fade, "step")
-    local = (
-        positions(detections)
-        .withColumn("block", block_of("frame_id", block))
-        .withColumn("restarts", restarts)
-        .withColumn("stretch", F.count_if("restarts").over(in_block))
-        .withColumn("step", F.row_number().over(stretch))
-        .withColumns({f"{axis}_move": F.col(axis) - F.lag(axis).over(stretch) for axis in "xy"})
-        .fillna(0, ["x_move", "y_move"])
-        .withColumns({f"{axis}_lag": F.sum(F.col(f"{axis}_move") / faded).over(stretch) * faded * fade for axis in "xy"})
-        .withColumn("inherits", F.when(F.col("stretch") == 0, faded).otherwise(0.0))
-    )
-    entry_lags = _lag_on_entry(local, fade, max_gap, block)
-    smooth = [
-        F.col(axis) - F.col(f"{axis}_lag") - F.col("inherits") * F.coalesce(f"{axis}_entry", F.lit(0.0)) for axis in "xy"
-    ]
-    return local.join(entry_lags, [*TRACK, "block"], "left").select(
-        *TRACK, "frame_id", "x", "y", smooth[0].alias("x_smooth"), smooth[1].alias("y_smooth")
-    )
-
-
-def _lag_on_entry(local: DataFrame, fade: float, max_gap: int, block: int) -> DataFrame:
-    """For blocks that continue the one before: their first position minus the average so far."""
-    at_end = ["x", "y", "x_lag", "y_lag", "inherits"]
-    blocks = local.groupBy(*TRACK, "block").agg(
-        F.min("frame_id").alias("first_frame"),
-        F.max("frame_id").alias("last_frame"),
-        *(F.min_by(axis, "frame_id").alias(f"{axis}_first") for axis in "xy"),
-        *(F.max_by(name, "frame_id").alias(name) for name in at_end),
-    )
-    order = Window.partitionBy(*TRACK).orderBy("block")
-    continues = F.col("first_frame") - F.lag("last_frame").over(order) <= max_gap
-
-    def before(name: str) -> Column:
-        return F.when(continues, F.lag(name).over(order))
-
-    link = F.struct(
-        F.coalesce(before("inherits"), F.lit(0.0)).alias("inherits"),
-        *(F.coalesce(F.col(f"{axis}_first") - before(axis) + before(f"{axis}_lag"), F.lit(0.0)).alias(axis) for axis in "xy"),
-    )
-    # Every block in a chain has this many steps or more, so the weight of blocks beyond `memory`
-    # is below the smallest double and leaving them out changes nothing.
-    fewest_steps = max(1, block // max_gap)
-    memory = math.ceil(math.log(math.ulp(0.0)) / (fewest_steps * math.log(fade))) + 1
-    chained = (
-        blocks.withColumns({"link": link, "continues": continues})
-        .withColumn("links", F.collect_list("link").over(order.rowsBetween(-memory, 0)))
-        .where("continues")
+def fill_gaps(detections: DataFrame, max_frames: int = MAX_STEP_FRAMES) -> DataFrame:
+    """Positions for the frames in which a track was briefly lost, on the line between its sightings."""
+    gaps = steps(detections, max_frames).where(step_frames() > 1)
+    lost = gaps.withColumn("elapsed", F.explode(F.sequence(F.lit(1), step_frames() - 1)))
+    before, progress = F.col("previous"), F.col("elapsed") / step_frames()
+    return lost.select(
+        *TRACK,
+        (before["frame_id"] + F.col("elapsed")).alias("frame_id"),
+        *((before[axis] + (F.col(axis) - before[axis]) * progress).alias(axis) for axis in "xy"),
+        (step_frames() - 1).alias("lost_frames"),
     )
-
-    def entry_lag(axis: str) -> Column:
-        return F.aggregate("links", F.lit(0.0), lambda lag, link: link[axis] + link["inherits"] * lag)
-
-    return chained.select(*TRACK, "block", *(entry_lag(axis).alias(f"{axis}_entry") for axis in "xy"))

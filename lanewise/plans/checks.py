@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lanewise.conventions import PERIODS
 from lanewise.errors import NoDataError, ValidationError
 from lanewise.functions.naming import folder_date
-from lanewise.operators import checks, quality
+from lanewise.operators import checks, report
 from lanewise.operators.calendar import dates_of, spanned_dates
 from lanewise.sources.lake import Lake
 from lanewise.sources.listings import list_stored_files
@@ -23,22 +23,26 @@ from lanewise.sources.storage import materialise, save
 log = logging.getLogger(__name__)
 
 
-def check_presence(
-    lake: Lake, detections: DataFrame, cameras: DataFrame, day: datetime.date | None = None, periods: Sequence[str] = PERIODS
+def record_presence(
+    lake: Lake,
+    sizes: DataFrame,
+    cameras: DataFrame,
+    day: datetime.date | None = None,
+    periods: Sequence[str] = PERIODS,
 ) -> DataFrame:
-    """Store the presence of one day, or of every day the rows span, where the next step finds it."""
-    sizes = materialise(checks.partition_sizes(detections))
+    """Store the presence of one day, or of all that the partition sizes span, for the next step."""
     dates = [folder_date(day)] if day else spanned_dates(sizes)
-    result = save(checks.presence(sizes, cameras, dates, periods), lake.findings("presence", day))
-    lacking = result.where(F.col("status") == "partial").select("date", F.size("missing_cameras"), "missing_periods")
-    for date, camera_count, missing_periods in lacking.collect():
-        log.warning("%s is partial: %d cameras and %d periods are absent.", date, camera_count, len(missing_periods))
-    return result
+    days = save(checks.presence(sizes, cameras, dates, periods), lake.findings("presence", day))
+    partial = days.where(F.col("status") == "partial")
+    for row in partial.select("date", F.size("missing_cameras"), F.size("missing_periods")).collect():
+        log.warning("%s is partial: %d cameras and %d periods are absent.", *row)
+    return days
 
 
 def check_day_presence(lake: Lake, cameras: DataFrame, day: datetime.date, periods: Sequence[str] = PERIODS) -> Row:
     """The presence of one day, read from its folder alone. Fails without a folder or rows."""
-    result = check_presence(lake, lake.detections.read_one(folder_date(day)), cameras, day, periods).first()
+    sizes = materialise(checks.partition_sizes(lake.detections.read_one(folder_date(day))))
+    result = record_presence(lake, sizes, cameras, day, periods).first()
     if result.row_count == 0:
         raise NoDataError(f"No rows for {result.date}")
     return result
@@ -47,7 +51,8 @@ def check_day_presence(lake: Lake, cameras: DataFrame, day: datetime.date, perio
 def validate_day(lake: Lake, cameras: DataFrame, day: datetime.date, periods: Sequence[str] = PERIODS) -> Row:
     """Validate one stored day, footers included. Fails naming the check and what offends it."""
     date = folder_date(day)
-    verdict = validate_stored_days(lake, lake.detections.read_one(date), cameras, [date], periods).first()
+    census = checks.partition_census(lake.detections.read_one(date))
+    verdict = checks.validation(census, list_stored_files(lake.detections, [date]), cameras, periods).first()
     if verdict is None:
         raise ValidationError(date, "empty", "no rows")
     if verdict.failed_check:
@@ -55,23 +60,19 @@ def validate_day(lake: Lake, cameras: DataFrame, day: datetime.date, periods: Se
     return verdict
 
 
-def validate_stored_days(
-    lake: Lake, detections: DataFrame, cameras: DataFrame, dates: Sequence[str], periods: Sequence[str] = PERIODS
-) -> DataFrame:
-    """The verdicts of some dates of the lake's detection table, whose rows `detections` has."""
-    census = checks.partition_census(detections.where(F.col("date").isin(*dates)))
-    return checks.validation(census, list_stored_files(lake.detections, dates), cameras, periods)
-
-
 def write_reports(lake: Lake, detections: DataFrame, cameras: DataFrame, periods: Sequence[str] = PERIODS) -> DataFrame:
     """Write the text report of every date in `detections`, replacing its earlier one.
 
-    Returns the reports' figures as rows.
+    Every row with a missing value is listed, so a report can be large. It is sorted across the
+    cluster, and its parts follow each other in the order of their file names. Returns the reports'
+    figures as rows.
     """
-    census = materialise(quality.report_census(detections))
-    entries = materialise(quality.report_entries(census))
+    census = materialise(report.census(detections))
+    entries = materialise(report.entries(census))
     coverage = checks.presence(census, cameras, dates_of(census), periods)
-    writer = quality.report_lines(entries, materialise(coverage), detections).write.partitionBy("date")
+    # Stored before the sort, whose sampling would otherwise scan the detections once more.
+    lines = materialise(report.lines(entries, coverage, detections))
+    writer = lines.orderBy("date", *report.READING_ORDER).select("date", "line").write.partitionBy("date")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(lake.path("reports"))
     return entries
 

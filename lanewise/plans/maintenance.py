@@ -1,31 +1,35 @@
-"""Jobs that rewrite stored detections into a better table. They never change their source."""
+"""Jobs that rewrite stored detections into a better table."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.conventions import PARTITION, PERIODS
+from lanewise.functions.naming import folder_date
 from lanewise.operators.checks import partition_sizes, with_quarantine_reason
 from lanewise.operators.keys import join_on_key
 from lanewise.operators.sequences import block_of
-from lanewise.sources.storage import materialise, save
-from lanewise.sources.tables import PartitionedTable
+from lanewise.sources.lake import Lake
+from lanewise.sources.storage import save, stash
+from lanewise.sources.tables import detection_table
 
 ROWS_PER_FILE = 5_000_000
 
 
-def compact(detections: DataFrame, target: PartitionedTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Write one of each set of identical rows to `target`, and return figures per partition.
+def compact(lake: Lake, detections: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Write one of each set of identical rows to compacted_detections; return figures per partition.
 
-    A partition becomes one file, or one for every `rows_per_file` rows, each written by its own
-    task. As the source is only read, a stop midway loses nothing and the job can simply run again.
+    A partition becomes one file, or one for every `rows_per_file` rows, spread over the tasks.
+    As the source is only read, a stop midway loses nothing and the job can simply run again.
     """
-    before = materialise(partition_sizes(detections).withColumnRenamed("row_count", "rows_before"))
+    target = detection_table(lake.spark, lake.path("compacted_detections"))
+    before = stash(partition_sizes(detections).withColumnRenamed("row_count", "rows_before"), "sizes")
     large = before.where(F.col("rows_before") > rows_per_file)
     file_count = F.coalesce(F.ceil(F.col("rows_before") / rows_per_file), F.lit(1))
     rows = join_on_key(detections.distinct(), large, PARTITION, "left")
-    target.overwrite(rows.withColumn("file_no", F.pmod(block_of("frame_id"), file_count)), spread_by=["file_no"])
+    target.overwrite(rows, file_no=F.pmod(block_of("frame_id"), file_count))
 
     after = (
         target.read()
@@ -41,13 +45,17 @@ def compact(detections: DataFrame, target: PartitionedTable, rows_per_file: int
     return join_on_key(before, after, PARTITION)
 
 
-def quarantine(
-    detections: DataFrame, cameras: DataFrame, clean: PartitionedTable, quarantine_path: str, periods: Sequence[str] = PERIODS
-) -> DataFrame:
-    """Write the good rows to `clean` and the others, with a reason, to a quarantine, which is returned.
+def compact_day(lake: Lake, day: datetime.date) -> None:
+    """Compact one day of the detection table in place. After a stop, running it again finishes it."""
+    lake.detections.revise(lambda: lake.detections.read_one(folder_date(day)).distinct())
 
-    Both outputs are replaced. The rules are cheaper to apply twice than to store in between.
+
+def quarantine(lake: Lake, detections: DataFrame, cameras: DataFrame, periods: Sequence[str] = PERIODS) -> DataFrame:
+    """Write the good rows to clean_detections and the others, with a reason, to the quarantine.
+
+    Both outputs are replaced, and the quarantine is returned. The rules are cheaper to apply twice
+    than to store in between.
     """
     judged = with_quarantine_reason(detections, cameras, periods)
-    clean.overwrite(judged.where(F.col("reason").isNull()))
-    return save(judged.where(F.col("reason").isNotNull()), quarantine_path)
+    detection_table(lake.spark, lake.path("clean_detections")).overwrite(judged.where(F.col("reason").isNull()))
+    return save(judged.where(F.col("reason").isNotNull()), lake.path("quarantine", "detections"))

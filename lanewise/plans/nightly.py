@@ -12,11 +12,13 @@ from lanewise.conventions import FOOTAGE_ROOT, PERIODS
 from lanewise.errors import DataError
 from lanewise.functions.naming import folder_date
 from lanewise.operators.calendar import dates_of
-from lanewise.operators.checks import VALIDATE
+from lanewise.operators.checks import VALIDATE, partition_census, validation
 from lanewise.plans import checks, intake, preprocess, summaries
-from lanewise.plans.journal import SKIPPED, Journal
+from lanewise.plans.box_sources import BoxSource
+from lanewise.plans.journal import FAILED, SKIPPED, Journal
 from lanewise.sources.lake import Lake
-from lanewise.sources.storage import save
+from lanewise.sources.listings import list_stored_files
+from lanewise.sources.storage import materialise, save
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +37,7 @@ class NightlyRun:
         lake: Lake,
         recordings: DataFrame,
         cameras: DataFrame,
-        source: preprocess.BoxSource,
+        source: BoxSource,
         day: datetime.date | None = None,
         *,
         run_id: str | None = None,
@@ -59,6 +61,7 @@ class NightlyRun:
         try:
             self._check()
         except Exception as error:
+            self.journal.record("checks", FAILED, str(error))
             if stop_on_failed_check:
                 raise
             log.warning("Summarising in spite of failed checks: %s", error)
@@ -81,12 +84,17 @@ class NightlyRun:
         else:
             self.journal.record("quality", SKIPPED, "no day passed validation")
         if failed := sorted(set(with_rows) - set(passed)):
-            raise DataError(f"{', '.join(failed)} failed validation; see {self.lake.findings('validation', self.day)}")
+            verdicts = self.lake.findings("validation", self.day)
+            raise DataError(f"{', '.join(failed)} failed validation; see {verdicts}")
 
     @cached_property
     def _detections(self) -> DataFrame:
         return self.lake.detections.read(self.dates)
 
+    @cached_property
+    def _census(self) -> DataFrame:
+        return materialise(partition_census(self._detections))
+
     def _findings(self, name: str) -> DataFrame:
         return self.lake.spark.read.parquet(self.lake.findings(name, self.day))
 
@@ -94,13 +102,14 @@ class NightlyRun:
         intake.announce(self.lake, self.recordings, self.day, root=self.root, periods=self.periods, skip_announced=True)
 
     def _preprocess(self) -> None:
-        preprocess.preprocess_videos(self.lake, self.lake.log.read(), self.cameras, self.source, self.journal.run_time, self.day)
+        records = self.lake.log.read()
+        preprocess.preprocess_videos(self.lake, records, self.cameras, self.source, self.journal.run_time, self.day)
 
     def _presence(self) -> None:
-        checks.check_presence(self.lake, self._detections, self.cameras, self.day, self.periods)
+        checks.record_presence(self.lake, self._census, self.cameras, self.day, self.periods)
 
     def _validate(self, dates: Sequence[str]) -> None:
-        verdicts = checks.validate_stored_days(self.lake, self._detections, self.cameras, dates, self.periods)
+        verdicts = validation(self._census, list_stored_files(self.lake.detections, dates), self.cameras, self.periods)
         save(verdicts, self.lake.findings("validation", self.day))
 
     def _report(self, dates: Sequence[str]) -> None:

@@ -1,51 +1,20 @@
 """Jobs that fill the detection table."""
 
 import datetime
-from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.conventions import PARTITION
+from lanewise.conventions import FRAME, PARTITION
 from lanewise.functions import naming
-from lanewise.operators import detection, frames, manifest, motion, tracking
+from lanewise.operators import manifest, motion
 from lanewise.operators.checks import partition_sizes
+from lanewise.operators.frames import has_known_width
 from lanewise.operators.keys import join_on_key
+from lanewise.plans.box_sources import BoxSource, tracker_output
 from lanewise.plans.intake import snapshot_manifest
 from lanewise.sources.lake import Lake
-from lanewise.sources.storage import materialise, save, save_findings
-from lanewise.vision.detectors import Detector
-from lanewise.vision.trackers import PredictiveTracker, Tracker
-from lanewise.vision.video import VideoReader
-
-# Takes rows of (date, camera, period, video_id, video_path) and returns those videos' boxes,
-# with date, camera, period, frame_id, box_no and the fields of BOX.
-BoxSource = Callable[[DataFrame], DataFrame]
-
-
-def tracker_output(tracker_frames: DataFrame, classes: DataFrame) -> BoxSource:
-    """Boxes from the stored raw output of a detector and tracker that ran elsewhere."""
-    return partial(motion.boxes_of_videos, tracker_frames=tracker_frames, classes=classes)
-
-
-def detector_output(
-    reader: VideoReader, detector: Detector, classes: DataFrame, tracker: Tracker = PredictiveTracker()
-) -> BoxSource:
-    """Boxes from decoding each video's file, detecting objects in it and tracking them."""
-
-    def boxes_of(videos: DataFrame) -> DataFrame:
-        boxes = track_objects(detection.detect_in_recordings(videos, reader, detector), classes, tracker)
-        return boxes.join(videos.select("video_id", *PARTITION), "video_id").drop("video_id")
-
-    return boxes_of
-
-
-def track_objects(raw_frames: DataFrame, classes: DataFrame, tracker: Tracker = PredictiveTracker()) -> DataFrame:
-    """A detector's raw frames as named boxes, one per object, with track ids (NaN if left out)."""
-    boxes = frames.decode_boxes(tracking.without_duplicates(raw_frames), classes).drop("is_tracked")
-    track_id = F.coalesce("new_track_id", F.lit(float("nan"))).cast("float")
-    return tracking.assign_tracks(boxes, tracker).withColumn("track_id", track_id).drop("new_track_id")
+from lanewise.sources.storage import materialise, save, save_findings, stash
 
 
 def store_videos(lake: Lake, videos: DataFrame, source: BoxSource, run_time: datetime.datetime) -> None:
@@ -65,22 +34,33 @@ def preprocess_videos(
 ) -> DataFrame:
     """Process the announced videos of one day, or all, and return the rows that were written.
 
-    Stores the manifest snapshot first and stops there if it is empty. Afterwards it reports the
-    rows per video, and warns about videos that gave none.
+    Stores the manifest snapshot first, and stops there if it is empty.
     """
     snapshot = snapshot_manifest(lake, records, cameras, day or run_time.date())
     if snapshot.isEmpty():
         return lake.detections.read([])
     videos = manifest.videos_of(snapshot.where(F.col("date") == naming.folder_date(day)) if day else snapshot)
-    store_videos(lake, videos, source, run_time)
+    return process_videos(lake, videos, source, run_time, day)
+
 
-    written = lake.detections.read_around(videos).where(F.col("timestamp") == naming.iso_time(run_time))
+def process_videos(
+    lake: Lake, videos: DataFrame, source: BoxSource, run_time: datetime.datetime, day: datetime.date | None = None
+) -> DataFrame:
+    """Store the videos, report the rows of each and warn about those without; return the rows."""
+    store_videos(lake, videos, source, run_time)
+    written = lake.detections.read_around(videos.select("date")).where(F.col("timestamp") == naming.iso_time(run_time))
     counted = videos.join(partition_sizes(written), list(PARTITION), "left").fillna(0, "row_count")
-    counts = save(counted, lake.findings("rows_per_video", day))
-    save_findings(counts.where(F.col("row_count") == 0), lake.findings("videos_without_boxes", day), "videos gave no boxes")
+    _report_rows(lake, counted, day)
     return written
 
 
+def _report_rows(lake: Lake, videos: DataFrame, day: datetime.date | None = None) -> DataFrame:
+    saved = save(videos, lake.findings("rows_per_video", day))
+    without_boxes = saved.where(F.col("row_count") == 0)
+    save_findings(without_boxes, lake.findings("videos_without_boxes", day), "videos gave no boxes")
+    return saved
+
+
 def resume_preprocessing(
     lake: Lake,
     records: DataFrame,
@@ -95,13 +75,13 @@ def resume_preprocessing(
     A partition is either whole or absent, so this can be stopped and started any number of times.
     """
     announced = materialise(manifest.videos_of(manifest.manifest(records, cameras)))
-    stored = partition_sizes(lake.detections.read_around(announced))
-    videos = materialise(announced.join(stored, list(PARTITION), "left"))
+    stored = partition_sizes(lake.detections.read_around(announced.select("date")))
+    videos = stash(announced.join(stored, list(PARTITION), "left"), "videos")
     pending = videos.where(F.col("row_count").isNull())
     store_videos(lake, pending, tracker_output(tracker_frames, classes), run_time)
 
-    boxes = F.when(frames.has_known_width(), F.size("raw")).otherwise(0)
-    per_frame = tracker_frames.join(pending, "video_id", "left_semi").select("video_id", "frame_id", boxes.alias("boxes"))
+    boxes = F.when(has_known_width(), F.size("raw")).otherwise(0)
+    per_frame = tracker_frames.select(*FRAME, boxes.alias("boxes")).join(pending, "video_id", "left_semi")
     output = per_frame.distinct().groupBy("video_id").agg(F.sum("boxes").alias("boxes"))
     state = (
         F.when(F.col("row_count").isNotNull(), "done")
@@ -109,12 +89,10 @@ def resume_preprocessing(
         .when(F.col("boxes") == 0, "no_detections")
         .otherwise("no_output")
     )
-    states = videos.join(output, "video_id", "left").select(
-        "camera", "date", "period", state.alias("state"), F.coalesce("row_count", "boxes", F.lit(0)).alias("row_count")
+    states = videos.join(output, "video_id", "left").withColumns(
+        {"state": state, "row_count": F.coalesce("row_count", "boxes", F.lit(0))}
     )
-    states = save(states, lake.findings("video_states"))
-    save_findings(states.where(F.col("row_count") == 0), lake.findings("videos_without_boxes"), "videos gave no boxes")
-    return states
+    return _report_rows(lake, states.select("camera", "date", "period", "state", "row_count"))
 
 
 def load_frames(lake: Lake, nested_frames: DataFrame) -> DataFrame:
@@ -127,31 +105,3 @@ def load_frames(lake: Lake, nested_frames: DataFrame) -> DataFrame:
     origins = materialise(old.select(*PARTITION, origin.alias("origin")))
     lake.detections.replace_partitions(motion.detections_from_frames(nested_frames))
     return origins
-
-
-def decode_frames(lake: Lake, tracker_frames: DataFrame, classes: DataFrame, run_time: datetime.datetime) -> DataFrame:
-    """Store raw tracker output as flat boxes and as nested frames, and report dropped frames."""
-    decodable = frames.distinct_frames(tracker_frames.where(frames.has_known_width()))
-    boxes = save(frames.decode_boxes(decodable, classes), lake.path("boxes"))
-    save(frames.nest_boxes(boxes.withColumn("timestamp", naming.iso_time(run_time))), lake.path("nested_frames"))
-    save_findings(frames.undecodable_frames(tracker_frames), lake.findings("dropped_frames"), "frames have an unknown width")
-    return boxes
-
-
-def detect_and_track(
-    lake: Lake, clips: DataFrame, detector: Detector, classes: DataFrame, tracker: Tracker = PredictiveTracker()
-) -> DataFrame:
-    """Store and return the classified, tracked boxes of the clips; report clips that gave none."""
-    raw_frames = materialise(detection.detect_in_clips(clips, detector))
-    save_findings(detection.clip_outcomes(clips, raw_frames), lake.findings("skipped_clips"), "clips are unreadable or empty")
-    return save(track_objects(raw_frames, classes, tracker), lake.path("boxes"))
-
-
-def detect_in_clips(
-    lake: Lake, clips: DataFrame, detector: Detector, run_time: datetime.datetime, classes: DataFrame | None = None
-) -> DataFrame:
-    """Store what the detector finds as nested frames and return them; report clips that gave none."""
-    boxes = frames.decode_boxes(detection.detect_in_clips(clips, detector), classes)
-    nested = save(frames.nest_boxes(boxes.withColumn("timestamp", naming.iso_time(run_time))), lake.path("nested_frames"))
-    save_findings(detection.clip_outcomes(clips, nested), lake.findings("skipped_clips"), "clips are unreadable or empty")
-    return nested

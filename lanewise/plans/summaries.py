@@ -14,7 +14,7 @@ from lanewise.operators.checks import partition_sizes
 from lanewise.operators.keys import join_on_key, without_keys
 from lanewise.schemas import SUMMARY
 from lanewise.sources.lake import Lake, SummaryTable
-from lanewise.sources.storage import materialise, save
+from lanewise.sources.storage import materialise, save, stash
 from lanewise.sources.tables import PartitionedTable
 
 
@@ -65,20 +65,25 @@ def upsert_summary(
     table.finish_revision()
     fresh = materialise(_stamped_summary(detections, run_time, periods))
     known = table.read_around(fresh).select(*SUMMARY_KEY, F.lit("updated").alias("origin"))
-    origins = materialise(join_on_key(fresh.select(*SUMMARY_KEY), known, SUMMARY_KEY, "left").fillna("inserted", "origin"))
+    origins = materialise(join_on_key(fresh.select(*SUMMARY_KEY), known, SUMMARY_KEY, "left"))
     table.upsert(fresh, SUMMARY_KEY)
-    return origins
+    return origins.fillna("inserted", "origin")
 
 
 def refresh_stale(
-    table: SummaryTable, files: DataFrame, detections: DataFrame, run_time: datetime.datetime, periods: Sequence[str] = PERIODS
+    table: SummaryTable,
+    files: DataFrame,
+    detections: DataFrame,
+    run_time: datetime.datetime,
+    periods: Sequence[str] = PERIODS,
 ) -> DataFrame:
     """Append summaries for the partitions that are due, and return those with their row counts."""
-    due = materialise(history.due_partitions(files, table.read(), periods))
+    due = stash(history.due_partitions(files, table.read(), periods), "due")
     dates = dates_of(due)
-    rows = join_on_key(detections.where(F.col("date").isin(dates)), due.select(*PARTITION), PARTITION, "left_semi")
+    of_due_dates = detections.where(F.col("date").isin(dates))
+    rows = join_on_key(of_due_dates, due.select(*PARTITION), PARTITION, "left_semi")
     appended = append_summary(table, rows, run_time, dates, periods)
-    counted = join_on_key(due, partition_sizes(detections.where(F.col("date").isin(dates))), PARTITION, "left")
+    counted = join_on_key(due, partition_sizes(of_due_dates), PARTITION, "left")
     summarised = appended.groupBy(*PARTITION).agg(F.count("*").alias("summary_rows"))
     return join_on_key(counted, summarised, PARTITION, "left").fillna(0, ["row_count", "summary_rows"])
 

@@ -30,6 +30,7 @@ def all_statements() -> dict[str, str]:
     They say the same thing in the simplest way, without any care for scale, and the tests compare
     the queries with them. Columns that depend on the time of the run are left out.
     """
-    texts = {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in _SQL.iterdir() if file.name.endswith(".sql")}
+    files = [file for file in _SQL.iterdir() if file.name.endswith(".sql")]
+    texts = {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in files}
     shared = texts.pop(_SHARED)
     return {name: f"{shared}\nSELECT * FROM (\n{text})" for name, text in sorted(texts.items())}

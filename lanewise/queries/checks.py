@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.operators import checks, inspection, motion, quality
 from lanewise.operators.calendar import day_span, spanned_dates
+from lanewise.operators.files import fragmented_partitions, schema_differences
 from lanewise.plans import backfill
 from lanewise.plans import checks as check_jobs
 from lanewise.sources.datasets import read_table, read_tables
@@ -13,7 +14,9 @@ from lanewise.sources.storage import materialise, no_rows
 
 def check_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each calendar day, which cameras and periods have rows, and whether to validate it."""
-    return check_jobs.check_presence(Lake.scratch(spark, "presence"), *read_tables(spark, data_dir, "detections", "cameras"))
+    detections, cameras = read_tables(spark, data_dir, "detections", "cameras")
+    sizes = materialise(checks.partition_sizes(detections))
+    return check_jobs.record_presence(Lake.scratch(spark, "presence"), sizes, cameras)
 
 
 def validate_detections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +27,8 @@ def validate_detections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each day's quality report; its figures on columns, gaps, classes and a video id."""
-    return check_jobs.write_reports(Lake.scratch(spark, "reports"), *read_tables(spark, data_dir, "detections", "cameras"))
+    detections, cameras = read_tables(spark, data_dir, "detections", "cameras")
+    return check_jobs.write_reports(Lake.scratch(spark, "reports"), detections, cameras)
 
 
 def backfill_checks_and_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +49,12 @@ def missing_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way in which a stored file's columns differ from the expected ones."""
-    return checks.schema_differences(read_table(spark, data_dir, "stored_files"))
+    return schema_differences(read_table(spark, data_dir, "stored_files"))
+
+
+def compaction_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored partitions with more files than their size calls for, found without reading a box."""
+    return fragmented_partitions(read_table(spark, data_dir, "stored_files"))
 
 
 def validation_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ def manifest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fate of every log record: accepted into the manifest, or set aside for a reason."""
-    judged = intake.triage_messages(Lake.scratch(spark, "triage"), *read_tables(spark, data_dir, "manifest_log", "cameras"))
+    records, cameras = read_tables(spark, data_dir, "manifest_log", "cameras")
+    judged = intake.triage_messages(Lake.scratch(spark, "triage"), records, cameras)
     return judged.select(*manifest.RECORD, "outcome", "video_path")
 
 

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.conventions import CORNERS, FRAME, PARTITION
+from lanewise.functions.naming import video_id_parts
 from lanewise.operators import frames, motion
 from lanewise.operators.keys import join_on_key
-from lanewise.plans import maintenance, preprocess
+from lanewise.plans import decoding, maintenance, preprocess
+from lanewise.plans.box_sources import clip_output, tracker_output
 from lanewise.plans.journal import now
 from lanewise.plans.nightly import NightlyRun
 from lanewise.sources.datasets import read_table, read_tables
@@ -23,17 +25,25 @@ def _lake_with_detections(spark: SparkSession, data_dir: str, name: str) -> Lake
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole nightly run over all dates, from the footage listing to the traffic summary."""
     recordings, cameras = read_tables(spark, data_dir, "recordings", "cameras")
-    source = preprocess.tracker_output(*read_tables(spark, data_dir, "tracker_frames", "object_classes"))
+    source = tracker_output(*read_tables(spark, data_dir, "tracker_frames", "object_classes"))
     return NightlyRun(Lake.scratch(spark, "nightly"), recordings, cameras, source).run().drop("timestamp")
 
 
 def preprocess_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detection table of all announced videos: their boxes with displacement and velocity."""
     records, cameras = read_tables(spark, data_dir, "manifest_log", "cameras")
-    source = preprocess.tracker_output(*read_tables(spark, data_dir, "tracker_frames", "object_classes"))
+    source = tracker_output(*read_tables(spark, data_dir, "tracker_frames", "object_classes"))
     return preprocess.preprocess_videos(Lake.scratch(spark, "preprocess"), records, cameras, source, now())
 
 
+def preprocess_clips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detection table made from pixels: the clips' bright regions, tracked, with their motion."""
+    clips, classes = read_tables(spark, data_dir, "video_clips", "object_classes")
+    videos = clips.select("video_id").withColumns(video_id_parts()).dropna()
+    source = clip_output(clips, bright_regions, classes)
+    return preprocess.process_videos(Lake.scratch(spark, "clips"), videos, source, now())
+
+
 def resume_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go on from the stored table with the announced videos that it lacks; each video's state."""
     inputs = read_tables(spark, data_dir, "manifest_log", "cameras", "tracker_frames", "object_classes")
@@ -55,27 +65,26 @@ def replace_reprocessed_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the stored table without doubled rows and in few files; figures per partition."""
-    return maintenance.compact(read_table(spark, data_dir, "detections"), Lake.scratch(spark, "compact").detections)
+    return maintenance.compact(Lake.scratch(spark, "compact"), read_table(spark, data_dir, "detections"))
 
 
 def quarantine_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the stored boxes into a clean table and a quarantine; the quarantine with its reasons."""
-    lake = Lake.scratch(spark, "quarantine")
     detections, cameras = read_tables(spark, data_dir, "detections", "cameras")
-    return maintenance.quarantine(detections, cameras, lake.detections, lake.path("quarantine", "detections"))
+    return maintenance.quarantine(Lake.scratch(spark, "quarantine"), detections, cameras)
 
 
 def detect_in_clips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boxes that the bright-region detector finds in every frame of every readable clip."""
     clips = read_table(spark, data_dir, "video_clips")
-    nested = preprocess.detect_in_clips(Lake.scratch(spark, "detect"), clips, bright_regions, now())
+    nested = decoding.detect_in_clips(Lake.scratch(spark, "detect"), clips, bright_regions, now())
     return frames.flatten_frames(nested).select(*FRAME, *CORNERS, "conf")
 
 
 def decode_tracker_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracker's raw matrices as typed boxes with class names, untracked ones included."""
     tracker_frames, classes = read_tables(spark, data_dir, "tracker_frames", "object_classes")
-    return preprocess.decode_frames(Lake.scratch(spark, "decode"), tracker_frames, classes, now())
+    return decoding.decode_frames(Lake.scratch(spark, "decode"), tracker_frames, classes, now())
 
 
 def tracker_frame_health(spark: SparkSession, data_dir: str) -> DataFrame:

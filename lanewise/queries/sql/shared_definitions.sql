@@ -121,10 +121,11 @@ day_contents AS (
                 WHEN bool_or(class_name IS NULL) THEN 'null_class_name' END AS row_fault
     FROM detections GROUP BY date
 ),
-drifted_dates AS (
-    SELECT date FROM stored_files
+drifted_files AS (
+    SELECT path, date FROM stored_files
     WHERE fields IS DISTINCT FROM (SELECT list({'name': name, 'type': type, 'nullable': nullable} ORDER BY place) FROM expected_fields)
 ),
+drifted_dates AS (SELECT date FROM drifted_files),
 day_presence AS (
     SELECT date, coalesce(row_count, 0) AS row_count, coalesce(cameras, []) AS cameras, coalesce(periods, []) AS periods,
            list_filter(listed, lambda c: NOT list_contains(coalesce(cameras, []), c)) AS missing_cameras,

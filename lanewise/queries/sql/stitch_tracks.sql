@@ -7,7 +7,7 @@ links AS (
     SELECT video_id, unnest([a.track_id, b.track_id]) AS here, unnest([b.track_id, a.track_id]) AS there
     FROM ends a JOIN ends b USING (video_id)
     WHERE b.first_frame - a.last_frame BETWEEN 1 AND 6
-      AND sqrt((b.x_first - a.x_last) ** 2 + (b.y_first - a.y_last) ** 2) <= 20 * (b.first_frame - a.last_frame)
+      AND sqrt((b.x_first - a.x_last) ** 2 + (b.y_first - a.y_last) ** 2) <= 20::DOUBLE * (b.first_frame - a.last_frame)
 ),
 reach AS (
     SELECT video_id, track_id, track_id AS here FROM ends

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lanewise.conventions import FRAME
 from lanewise.functions.numbers import is_number
-from lanewise.plans.preprocess import tracker_output
+from lanewise.plans.box_sources import tracker_output
 from lanewise.schemas import MOTION
 from lanewise.sources.datasets import read_table, read_tables, stream_table
 from lanewise.sources.lake import Lake

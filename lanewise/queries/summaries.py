@@ -13,7 +13,8 @@ from lanewise.sources.lake import Lake
 
 def aggregate_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append vehicles, velocities, density and congestion per date, camera, period and class."""
-    return summaries.append_summary(Lake.scratch(spark, "aggregate").summary, read_table(spark, data_dir, "detections"), now())
+    table = Lake.scratch(spark, "aggregate").summary
+    return summaries.append_summary(table, read_table(spark, data_dir, "detections"), now())
 
 
 def upsert_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,8 @@ def refresh_stale_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicate_summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history with only the latest row per key, and show what reruns had added."""
-    return summaries.deduplicate_history(read_table(spark, data_dir, "summary_history"), Lake.scratch(spark, "latest").summary)
+    cleaned = Lake.scratch(spark, "latest").summary
+    return summaries.deduplicate_history(read_table(spark, data_dir, "summary_history"), cleaned)
 
 
 def vehicle_summary_by_track(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +55,8 @@ def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vehicle_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store mergeable vehicle counts, and answer totals per camera, date and class from them."""
-    sketches = summaries.store_vehicle_sketches(Lake.scratch(spark, "sketches"), read_table(spark, data_dir, "detections"))
-    return summary.roll_up_sketches(sketches)
+    detections = read_table(spark, data_dir, "detections")
+    return summary.roll_up_sketches(summaries.store_vehicle_sketches(Lake.scratch(spark, "sketches"), detections))
 
 
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.conventions import CORNERS, FRAME
-from lanewise.operators import classes, events, scene, tracking, tracks
+from lanewise.operators import classes, events, scene, smoothing, stitching, suppression, tracking, tracks
 from lanewise.operators.frames import distinct_frames, flatten_frames
 from lanewise.sources.datasets import read_table, read_tables
-from lanewise.vision.trackers import FrameToFrameTracker, PredictiveTracker
+from lanewise.vision.trackers import OverlapTracker, PredictiveTracker
 
 
 def _boxes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def _boxes(spark: SparkSession, data_dir: str) -> DataFrame:
 def assign_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fresh track ids for the nested frames' boxes, from their overlap in consecutive frames."""
     boxes = _boxes(spark, data_dir).select(*FRAME, "box_no", *CORNERS)
-    return tracking.assign_tracks(boxes, FrameToFrameTracker()).drop(*CORNERS)
+    return tracking.assign_tracks(boxes, OverlapTracker()).drop(*CORNERS)
 
 
 def predictive_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,19 +24,29 @@ def predictive_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.assign_tracks(_boxes(spark, data_dir), PredictiveTracker())
 
 
+def tracking_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per video, how far the predictive tracker agrees with the stored ids, before trusting either."""
+    return tracking.agreement(predictive_tracking(spark, data_dir))
+
+
 def suppress_duplicate_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each box, whether it is a second box on an object, and which box it doubles."""
-    return tracking.suppress_duplicates(read_table(spark, data_dir, "nested_frames"))
+    return suppression.suppress_duplicates(read_table(spark, data_dir, "nested_frames"))
 
 
 def stitch_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole object behind each track, where occlusions broke it into several."""
-    return tracking.stitch_tracks(read_table(spark, data_dir, "detections"))
+    return stitching.stitch_tracks(read_table(spark, data_dir, "detections"))
 
 
 def smooth_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's positions with their jitter smoothed out."""
-    return tracks.smooth_positions(read_table(spark, data_dir, "detections"))
+    return smoothing.smooth_positions(read_table(spark, data_dir, "detections"))
+
+
+def fill_track_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where tracked objects most likely were in the frames in which the detector briefly lost them."""
+    return tracks.fill_gaps(read_table(spark, data_dir, "detections"))
 
 
 def track_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

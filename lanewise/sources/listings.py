@@ -1,19 +1,24 @@
 """Listings of the footage store and of the detection table's files, made by the executors."""
 
 import re
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema, to_arrow_type
 
 from lanewise import schemas
 from lanewise.conventions import PARTITION
+from lanewise.session import task_count
 from lanewise.sources import storage
-from lanewise.sources.tables import PartitionedTable
+from lanewise.sources.tables import PartitionedTable, folder_value
+
+FILES = schemas.record(path=schemas.STRING, modified_at=schemas.TIMESTAMP, size_bytes=schemas.LONG)
+FILES_PER_BATCH = 10_000
 
 
 def open_location(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -25,44 +30,49 @@ def open_location(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return file_system, base.rstrip("/") + path
 
 
-def list_footage(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below the camera folders of `root`, empty ones included, as RECORDINGS rows.
+def list_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
+    """Every file below the named folders of `root`, empty ones included, with its path from `root` on."""
+    location, output = storage.qualified(spark, root), to_arrow_schema(FILES)
 
-    Headers are not opened, so fps and frame_total are null.
-    """
-    output = to_arrow_schema(schemas.RECORDINGS)
-    base = storage.qualified(spark, root)
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = open_location(location)
+        files = (
+            {"path": entry.path.removeprefix(base), "modified_at": entry.mtime, "size_bytes": entry.size}
+            for batch in batches
+            for folder in batch["folder"].to_pylist()
+            for entry in file_system.get_file_info(pyarrow.fs.FileSelector(f"{base}/{folder}", recursive=True))
+            if entry.is_file
+        )
+        for some in batched(files, FILES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), output)
 
-    def list_cameras(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, folder = open_location(base)
-        for batch in batches:
-            for camera in batch["camera"].to_pylist():
-                entries = file_system.get_file_info(pyarrow.fs.FileSelector(f"{folder}/{camera}", recursive=True))
-                files = [
-                    {"path": root + entry.path.removeprefix(folder), "modified_at": entry.mtime, "size_bytes": entry.size}
-                    for entry in entries
-                    if entry.is_file
-                ]
-                yield pa.RecordBatch.from_pylist(files, output)
+    names = spark.createDataFrame(pa.table({"folder": pa.array(folders, pa.string())}))
+    return names.mapInArrow(walk, FILES)
 
-    cameras = spark.createDataFrame([(name,) for name in storage.subfolders(spark, root)], "camera string")
-    return cameras.mapInArrow(list_cameras, schemas.RECORDINGS)
+
+def list_footage(spark: SparkSession, root: str) -> DataFrame:
+    """The files in the camera folders of `root` as RECORDINGS rows, without fps and frame_total."""
+    files = list_files(spark, root, storage.subfolders(spark, root))
+    return files.withColumn("path", F.concat(F.lit(root), "path")).to(schemas.RECORDINGS)
 
 
 def list_stored_files(table: PartitionedTable, dates: Collection[str] | None = None) -> DataFrame:
-    """The data files of a detection table, each with the schema in its own footer.
+    """The data files of a detection table as STORED_FILES rows, each with the schema in its own footer.
 
     Spark's Parquet reader would show one schema for all files and call every column nullable.
     """
-    folders = [path for date, path in table.folders().items() if dates is None or date in dates]
-    if not folders:
-        return storage.no_rows(table.spark, schemas.STORED_FILES)
-    file_columns = schemas.record(path=schemas.STRING, modificationTime=schemas.TIMESTAMP, length=schemas.LONG)
-    listing = schemas.record(file_columns, **dict.fromkeys(PARTITION, schemas.STRING))
-    files = table.spark.read.format("binaryFile").schema(listing).option("basePath", table.path).load(folders)
-    named = files.withColumnsRenamed({"modificationTime": "written_at", "length": "size_bytes"})
-    read_footers = F.arrow_udf(_footer_fields, schemas.FILE_FIELDS)
-    return named.withColumn("fields", read_footers("path")).select(*schemas.STORED_FILES.names)
+    spark = table.spark
+    folders = [path.removeprefix(f"{table.path}/") for path in table.folders(dates).values()]
+    read_footers = F.arrow_udf(_footer_fields, schemas.FILE_FIELDS).asNondeterministic()
+    return (
+        list_files(spark, table.path, folders)
+        .where(~F.col("path").rlike("/[._]"))
+        .repartition(task_count(spark), "path")
+        .withColumns({name: folder_value("path", name) for name in PARTITION})
+        .withColumn("path", F.concat(F.lit(storage.qualified(spark, table.path)), "path"))
+        .withColumns({"written_at": F.col("modified_at"), "fields": read_footers("path")})
+        .select(*schemas.STORED_FILES.names)
+    )
 
 
 def _footer_fields(paths: pa.Array) -> pa.Array:
@@ -77,5 +87,4 @@ def _footer_fields(paths: pa.Array) -> pa.Array:
             for field in footer
         ]
 
-    kind = pa.list_(pa.struct([("name", pa.string()), ("type", pa.string()), ("nullable", pa.bool_())]))
-    return pa.array([fields(location) for location in paths.to_pylist()], kind)
+    return pa.array([fields(location) for location in paths.to_pylist()], to_arrow_type(schemas.FILE_FIELDS))

@@ -49,8 +49,8 @@ class KafkaLog:
 
 def from_kafka(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source as log records."""
-    renamed = records.withColumnsRenamed({"partition": "log_partition", "offset": "log_offset", "timestamp": "logged_at"})
-    return renamed.select(*LOG_RECORDS.names)
+    names = {"partition": "log_partition", "offset": "log_offset", "timestamp": "logged_at"}
+    return records.withColumnsRenamed(names).select(*LOG_RECORDS.names)
 
 
 @dataclass(frozen=True)

@@ -82,6 +82,14 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stash(rows: DataFrame, name: str) -> DataFrame:
+    """Like `materialise`, but as a table, whose size the planner knows before it plans a join.
+
+    Spark then broadcasts the rows if they are few enough, without shuffling the other side first.
+    """
+    return save(rows, new_folder(rows.sparkSession, name))
+
+
 def save_findings(rows: DataFrame, path: str, what: str) -> DataFrame:
     """Save rows that somebody should look at, and warn if there are any."""
     saved = save(rows, path)

@@ -1,22 +1,27 @@
 """Plain partitioned Parquet tables that jobs can add to and change safely."""
 
+import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanewise import schemas
 from lanewise.conventions import PARTITION
 from lanewise.errors import NoDataError
-from lanewise.operators.keys import without_keys
+from lanewise.operators.keys import join_on_key, without_keys
+from lanewise.session import defaults, task_count
 from lanewise.sources import storage
 
 # Folder names for a null value (Spark's own) and for empty text, which Spark would turn into null.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_EMPTY_FOLDER = "__EMPTY__"
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+EMPTY_FOLDER = "__EMPTY__"
+
+# Up to this many partitions are picked out by a filter on literal values; more by a join.
+MAX_NAMED_PARTITIONS = 200
 
 
 @dataclass(frozen=True)
@@ -34,83 +39,94 @@ class PartitionedTable:
     order_by: Sequence[str] = ()
     shuffle_ties: bool = False
 
-    def folders(self) -> dict[str | None, str]:
-        """The path of every top-level partition by its value."""
+    def folders(self, values: Collection[str | None] | None = None) -> dict[str | None, str]:
+        """The paths of all or some top-level partitions, by their value."""
         prefix = f"{self.partition_by[0]}="
-        special = {_NULL_FOLDER: None, _EMPTY_FOLDER: ""}
-        names = [name.removeprefix(prefix) for name in storage.subfolders(self.spark, self.path) if prefix in name]
-        return {special.get(name, unquote(name)): f"{self.path}/{prefix}{name}" for name in names}
+        special = {NULL_FOLDER: None, EMPTY_FOLDER: ""}
+        found = {}
+        for name in storage.subfolders(self.spark, self.path):
+            if name.startswith(prefix):
+                text = name.removeprefix(prefix)
+                found[special.get(text, unquote(text))] = f"{self.path}/{name}"
+        return {value: path for value, path in found.items() if values is None or value in values}
 
     def read(self, values: Collection[str | None] | None = None) -> DataFrame:
         """All rows, or those in the given top-level partitions; no other folder is even listed."""
-        folders = [path for value, path in self.folders().items() if values is None or value in values]
+        folders = self.folders(values)
         if not folders:
             return storage.no_rows(self.spark, self.schema)
-        stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
-        return stored.select(*self._renamed(_EMPTY_FOLDER, ""))
+        # Spark would start a task for every single camera folder that it has to list.
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(self.spark))}
+        with defaults(self.spark, listing):
+            stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders.values())
+        return stored.select(*self._renamed(EMPTY_FOLDER, ""))
 
     def read_one(self, value: str) -> DataFrame:
         """The rows of one top-level partition, which must have a folder."""
-        if value not in self.folders():
+        if not self.folders([value]):
             raise NoDataError(f"No folder for {self.partition_by[0]} {value} in {self.path}")
         return self.read([value])
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
+    def read_around(self, rows: DataFrame, max_named: int = MAX_NAMED_PARTITIONS) -> DataFrame:
         """Whole stored partitions, among them all that agree with one of `rows`.
 
-        Only partition columns that `rows` has are compared. The filter is on literal values,
-        so other partitions are pruned; their number is bounded by the folders being changed.
+        Only partition columns that `rows` has are compared. A few partitions are named in a
+        filter, which prunes all others. Beyond `max_named`, only top-level folders are pruned and
+        a join does the rest, so what is fetched never outgrows the list of those folders.
         """
-        if not self.folders():
+        stored_values = self.folders().keys()
+        if not stored_values:
             return self.read()
-        names = [name for name in self.partition_by if name in rows.columns]
-        touched = rows.select(*names).distinct().collect()
-        stored = self.read({row[self.partition_by[0]] for row in touched})
-        for name in names[1:]:
-            values = {row[name] for row in touched}
-            stored = stored.where(F.col(name).isin(list(values - {None})) | (F.col(name).isNull() & (None in values)))
+        top, *lower = [name for name in self.partition_by if name in rows.columns]
+        touched = rows.where(_is_one_of(top, stored_values)).select(top, *lower).distinct()
+        named = touched.limit(max_named + 1).collect()
+        if len(named) > max_named:
+            values = {value for (value,) in touched.select(top).distinct().collect()}
+            return join_on_key(self.read(values), touched, [top, *lower], "left_semi")
+        stored = self.read({row[top] for row in named})
+        for name in lower:
+            stored = stored.where(_is_one_of(name, {row[name] for row in named}))
         return stored
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave all stored ones as they are."""
-        self._writer(rows).mode("append").parquet(self.path)
+        self._write(self._balanced(rows), "append")
 
-    def overwrite(self, rows: DataFrame, spread_by: Sequence[str] | None = None) -> None:
-        """Make `rows` the whole table; see `_writer` for `spread_by`."""
-        self._writer(rows, spread_by).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+    def overwrite(self, rows: DataFrame, file_no: Column | None = None) -> None:
+        """Make `rows` the whole table. With `file_no`, a partition gets one file per value of it."""
+        placed = self._balanced(rows) if file_no is None else rows.repartition(*self.partition_by, file_no)
+        self._write(placed, "overwrite", partitionOverwriteMode="static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that get rows and leave all others untouched.
 
         Each partition arrives by renaming a finished folder, so after a stop it is whole or absent.
         """
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._write(self._balanced(rows), "overwrite", partitionOverwriteMode="dynamic")
 
     def revise(self, build: Callable[[], DataFrame], change_id: int | None = None) -> None:
         """Replace partitions by rows that `build` derives from the table itself.
 
         The rows are staged beside the table before any partition is touched, and a revision that
         was stopped while publishing is finished first, so no row is ever lost. A revision that
-        must not be applied twice gives a `change_id`; repeating the last id does nothing.
+        must not be applied twice gives a `change_id`; repeating an id does nothing.
         """
         self.finish_revision()
-        if change_id is not None and storage.exists(self.spark, f"{self._staged}/change={change_id}/_PUBLISHED"):
+        change = uuid.uuid4().hex if change_id is None else str(change_id)
+        if storage.exists(self.spark, self._marker(change, "staged")):
             return
-        staged = build().select(*self.schema.names, F.lit(change_id or 0).alias("change"))
-        writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("change").parquet(self._staged)
-        storage.mark(self.spark, f"{self._staged}/_COMPLETE")
+        writer = build().select(*self.schema.names, F.lit(change).alias("change")).write.partitionBy("change")
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._staged_rows)
+        storage.mark(self.spark, self._marker(change, "staged"))
         self.finish_revision()
 
     def finish_revision(self) -> None:
         """Publish rows that were completely staged but not yet completely published."""
-        if not storage.exists(self.spark, f"{self._staged}/_COMPLETE"):
-            return
-        for name in storage.subfolders(self.spark, self._staged):
-            folder = f"{self._staged}/{name}"
-            if not storage.exists(self.spark, f"{folder}/_PUBLISHED"):
-                self.replace_partitions(self.spark.read.schema(self.schema).parquet(folder))
-                storage.mark(self.spark, f"{folder}/_PUBLISHED")
+        for name in storage.subfolders(self.spark, self._staged_rows):
+            staged, published = (self._marker(name.removeprefix("change="), state) for state in ("staged", "published"))
+            if storage.exists(self.spark, staged) and not storage.exists(self.spark, published):
+                self.replace_partitions(self.spark.read.schema(self.schema).parquet(f"{self._staged_rows}/{name}"))
+                storage.mark(self.spark, published)
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Update or insert rows by a key that determines their partition; null matches null.
@@ -118,35 +134,49 @@ class PartitionedTable:
         `changes` is read several times, so it should be stored or materialised.
         """
         changes = changes.select(*self.schema.names)
-        self.revise(lambda: without_keys(self.read_around(changes), changes, key).unionByName(changes))
+        self.finish_revision()
+        if self.folders():
+            self.revise(lambda: without_keys(self.read_around(changes), changes, key).unionByName(changes))
+        else:
+            self.replace_partitions(changes)
 
     @property
-    def _staged(self) -> str:
-        return f"{self.path}.staged"
+    def _staged_rows(self) -> str:
+        return f"{self.path}.revisions/rows"
+
+    def _marker(self, change: str, state: str) -> str:
+        return f"{self.path}.revisions/{state}/{change}"
 
     def _renamed(self, old: str, new: str) -> list[Column]:
-        return [
-            F.when(F.col(name) == old, new).otherwise(F.col(name)).alias(name)
-            if name in self.partition_by
-            else F.col(name)
-            for name in self.schema.names
-        ]
-
-    def _writer(self, rows: DataFrame, spread_by: Sequence[str] | None = None) -> DataFrameWriter:
-        """A writer that gives each small partition one file and spreads large ones over tasks.
-
-        By default adaptive execution splits what is too large. With `spread_by`, a partition gets
-        exactly one file for each value that these further columns of `rows` take in it.
-        """
+        def renamed(name: str) -> Column:
+            return F.when(F.col(name) == old, new).otherwise(F.col(name)).alias(name)
+
+        return [renamed(name) if name in self.partition_by else F.col(name) for name in self.schema.names]
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Each small partition in one task and so in one file; a large one split over several."""
+        return rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
+
+    def _write(self, placed: DataFrame, mode: str, **options: str) -> None:
         # The outer explode changes no value; it makes every column nullable in the footers.
-        columns = F.inline_outer(F.array(F.struct(*self._renamed("", _EMPTY_FOLDER))))
-        if spread_by is None:
-            placed = rows.select(columns).hint("rebalance", *self.partition_by)
-        else:
-            placed = rows.select(columns, *spread_by).repartition(*self.partition_by, *spread_by).drop(*spread_by)
+        rows = placed.select(F.inline_outer(F.array(F.struct(*self._renamed("", EMPTY_FOLDER)))))
         ties = [F.xxhash64(*self.schema.names)] if self.shuffle_ties else []
-        ordered = placed.sortWithinPartitions(*self.partition_by, *self.order_by, *ties)
-        return ordered.write.partitionBy(*self.partition_by)
+        writer = rows.sortWithinPartitions(*self.partition_by, *self.order_by, *ties).write
+        # Every file takes time to create however small it is, so few bytes can still be worth a task.
+        with defaults(self.spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}):
+            writer.partitionBy(*self.partition_by).mode(mode).options(**options).parquet(self.path)
+
+
+def _is_one_of(name: str, values: Collection[str | None]) -> Column:
+    is_listed = F.col(name).isin([value for value in values if value is not None])
+    return is_listed | F.col(name).isNull() if None in values else is_listed
+
+
+def folder_value(path: Column | str, name: str) -> Column:
+    """The value of a partition column, read from the path of one of the table's files."""
+    text = F.regexp_extract(path, f".*/{name}=([^/]*)/", 1)
+    unescaped = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text == EMPTY_FOLDER, "").when(~text.isin("", NULL_FOLDER), F.coalesce(unescaped, text))
 
 
 def detection_table(spark: SparkSession, path: str) -> PartitionedTable:

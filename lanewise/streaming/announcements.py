@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from lanewise.conventions import FRAME, PARTITION
 from lanewise.functions import naming
 from lanewise.operators import manifest
+from lanewise.plans.box_sources import BoxSource
 from lanewise.plans.journal import now
-from lanewise.plans.preprocess import BoxSource, store_videos
+from lanewise.plans.preprocess import store_videos
 from lanewise.schemas import MANIFEST
 from lanewise.sources.lake import Lake
 from lanewise.sources.storage import save
@@ -44,7 +45,8 @@ def preprocess_on_arrival(
 
     def process(announced: DataFrame, _: int) -> None:
         videos = manifest.videos_of(announced)
-        pending = videos.join(lake.detections.read_around(videos).select(*PARTITION).distinct(), list(PARTITION), "left_anti")
+        stored = lake.detections.read_around(videos).select(*PARTITION).distinct()
+        pending = videos.join(stored, list(PARTITION), "left_anti")
         store_videos(lake, save(pending, f"{folder}/pending"), source, now())
 
     runner.for_each_batch(_first_announcements(records, cameras, PARTITION), folder, process, every)
@@ -63,7 +65,8 @@ def processing_delay(
         .select(naming.video_id().alias("video_id"), "logged_at")
         .dropna()
     )
-    processed = frames.select(*FRAME, naming.parse_iso_time("timestamp").alias("frame_at")).dropna().dropDuplicates(list(FRAME))
+    timed = frames.select(*FRAME, naming.parse_iso_time("timestamp").alias("frame_at"))
+    processed = timed.dropna().dropDuplicates(list(FRAME))
     waited = (F.unix_micros("first_frame_at") - F.unix_micros("announced_at")) / 1e6
     videos = (
         announcements.unionByName(processed, allowMissingColumns=True)

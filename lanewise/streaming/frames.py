@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.conventions import FRAME, FRAME_RATE, PARTITION, TRACK
+from lanewise.conventions import CORNERS, FRAME, FRAME_RATE, PARTITION, TRACK
 from lanewise.functions import naming
 from lanewise.functions.numbers import is_finite, is_number
 from lanewise.operators.frames import distinct_frames, flatten_frames
@@ -14,13 +14,20 @@ from lanewise.sources.storage import save
 from lanewise.sources.tables import PartitionedTable
 from lanewise.streaming import runner
 
-FRAMES_PER_HOUR = 3600 * FRAME_RATE
-SECONDS_PER_DAY = 86400
+SECONDS_PER_HOUR = 3600
+FRAMES_PER_HOUR = SECONDS_PER_HOUR * FRAME_RATE
 
 _FOLDER = dict.fromkeys(PARTITION, STRING)
 MOVING_BOXES = record(record(video_id=STRING, frame_id=INT, box_no=INT), BOX, MOTION, **_FOLDER, hour=STRING)
 VISITS = record(
-    video_id=STRING, track_id=FLOAT, first_frame=INT, last_frame=INT, frames_seen=LONG, box_count=LONG, max_conf=FLOAT, **_FOLDER
+    video_id=STRING,
+    track_id=FLOAT,
+    first_frame=INT,
+    last_frame=INT,
+    frames_seen=LONG,
+    box_count=LONG,
+    max_conf=FLOAT,
+    **_FOLDER,
 )
 
 
@@ -33,21 +40,22 @@ def tracking_health(frames: DataFrame, folder: str, window: str = "5 minutes", e
         F.size(boxes).alias("boxes"),
         F.size(F.filter(boxes, lambda box: ~is_number(box["track_id"]))).alias("untracked"),
     )
+    window_start = F.window("time", window)["start"].alias("window_start")
     windows = (
         distinct_frames(counted.where(F.col("time").isNotNull()))
-        .groupBy(naming.first_piece("video_id").alias("camera"), F.window("time", window)["start"].alias("window_start"))
+        .groupBy(naming.first_piece("video_id").alias("camera"), window_start)
         .agg(
             F.count("*").alias("frame_count"),
-            # A camera works on a handful of videos in one window, so this set stays tiny.
+            # A camera makes one video per period, so the calendar bounds this set.
             F.size(F.collect_set("video_id")).cast("long").alias("video_count"),
             F.count_if(F.col("boxes") == 0).alias("empty_frames"),
             F.sum("boxes").alias("box_count"),
             F.sum("untracked").alias("untracked_boxes"),
         )
         .withColumn("untracked_share", F.try_divide("untracked_boxes", "box_count"))
-        .withColumn("day", F.date_from_unix_date(block_of(F.unix_seconds("window_start"), SECONDS_PER_DAY).cast("int")).cast("string"))
+        .withColumn("hour", block_of(F.unix_seconds("window_start"), SECONDS_PER_HOUR).cast("string"))
     )
-    return runner.keep_current(windows, folder, ["camera", "window_start"], "day", every).drop("day")
+    return runner.keep_current(windows, folder, ["camera", "window_start"], "hour", every).drop("hour")
 
 
 def track_motion(frames: DataFrame, folder: str, every: str | None = None) -> DataFrame:
@@ -57,8 +65,9 @@ def track_motion(frames: DataFrame, folder: str, every: str | None = None) -> Da
     the partitions in which a row changed. Partitions hold one hour of frames, so a recording that
     never ends does not get dearer to write to.
     """
-    spark = frames.sparkSession
-    table = PartitionedTable(spark, f"{folder}/table", MOVING_BOXES, [*PARTITION, "hour"], order_by=["frame_id", "box_no"])
+    table = PartitionedTable(
+        frames.sparkSession, f"{folder}/table", MOVING_BOXES, [*PARTITION, "hour"], order_by=["frame_id", "box_no"]
+    )
     key = [*FRAME, "box_no"]
 
     def apply(batch: DataFrame, _: int) -> None:
@@ -108,7 +117,7 @@ def track_visits(frames: DataFrame, folder: str, max_gap: int = FRAME_RATE, ever
             .withColumns(naming.video_id_parts())
         )
 
-    sighted = F.transform("detections", lambda box: F.struct(box["track_id"].alias("track_id"), box["conf"].alias("conf")))
+    sighted = F.transform("detections", lambda box: box.dropFields(*CORNERS, "class_name"))
     new_frames = distinct_frames(frames.select(*FRAME, sighted.alias("detections")))
     runner.for_each_batch(new_frames, folder, lambda batch, number: table.revise(lambda: merge(batch), number), every)
     return table.read().drop(*PARTITION)

@@ -5,24 +5,25 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from lanewise.session import defaults
 from lanewise.sources.storage import read_if_present
 from lanewise.sources.tables import PartitionedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State goes to disk instead of the heap, and a batch uploads only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def _run(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> None:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    # A query copies the session's settings as it starts; a store chosen by the user is respected.
-    use_default = spark.conf.get(_STATE_STORE, None) is None
-    if use_default:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
+    # A query copies the session's settings as it starts.
+    with defaults(spark, STATE_SETTINGS):
         query = writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
-    finally:
-        if use_default:
-            spark.conf.unset(_STATE_STORE)
     query.awaitTermination()
 
 
@@ -34,9 +35,13 @@ def append_to_table(stream: DataFrame, folder: str, every: str | None = None) ->
 
 
 def for_each_batch(
-    stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], every: str | None = None
+    stream: DataFrame,
+    folder: str,
+    apply: Callable[[DataFrame, int], None],
+    every: str | None = None,
+    condense: Callable[[DataFrame], DataFrame] | None = None,
 ) -> None:
-    """Call `apply` with the new or updated rows of each batch and the batch's number.
+    """Call `apply` with the new or updated rows of each batch, after `condense`, and its number.
 
     The rows are written out first. So `apply` may read them often without moving the stream's
     state again, and its joins are planned adaptively from their real size.
@@ -44,8 +49,9 @@ def for_each_batch(
     spark, landing = stream.sparkSession, f"{folder}/batch"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(landing)
-        apply(spark.read.schema(batch.schema).parquet(landing), batch_id)
+        rows = condense(batch) if condense else batch
+        rows.write.mode("overwrite").parquet(landing)
+        apply(spark.read.schema(rows.schema).parquet(landing), batch_id)
 
     _run(spark, stream.writeStream.outputMode("update").foreachBatch(handle), folder, every)
 

@@ -5,10 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.conventions import PERIODS, SUMMARY_KEY
-from lanewise.functions.numbers import canonical
-from lanewise.operators.sequences import block_of
-from lanewise.operators.summary import score_traffic
+from lanewise.conventions import FRAME, PERIODS, SUMMARY_KEY
+from lanewise.functions.numbers import fingerprint
+from lanewise.operators.keys import join_on_key
+from lanewise.operators.summary import TALLY, merge_tallies, tally_traffic
+from lanewise.schemas import STRING, TRAFFIC, record
+from lanewise.sources.storage import save
+from lanewise.sources.tables import PartitionedTable
 from lanewise.streaming import runner
 
 
@@ -17,28 +20,24 @@ def traffic_summary(
 ) -> DataFrame:
     """Keep a table of TRAFFIC rows in which identical detections count once, whenever they come.
 
-    A streaming aggregate cannot count distinct values, and a set per group would grow with the
-    video. Instead each distinct row, frame and track is let through once and then simply counted.
+    The stream remembers a fingerprint of every row of a frame and passes each on once. A streaming
+    aggregate cannot count distinct values, so a batch's rows are reduced to mergeable tallies and
+    stored under the batch's number. Only the keys that the batch touched are merged anew.
     """
-    rows = detections.where(F.col("period").isin(*periods)).select(*map(canonical, detections.schema))
-    details = [name for name in rows.columns if name not in SUMMARY_KEY]
-
-    # A row stands both for itself and, with its details blanked, for its frame.
-    as_row_and_frame = F.explode(F.array(F.struct(*details), F.lit(None))).alias("row")
-    facts = rows.select(*SUMMARY_KEY, "frame_id", as_row_and_frame).dropDuplicates()
-    measures = facts.select(*SUMMARY_KEY, F.col("row").isNull().alias("is_frame"), "row.x_velocity", "row.y_velocity")
-
-    sightings = rows.where(F.col("track_id").isNotNull()).select(*SUMMARY_KEY, "track_id", "frame_id")
-    tracks = runner.first_occurrences(sightings, [*SUMMARY_KEY, "track_id"], block_of("frame_id")).drop("frame_id")
-
-    totals = (
-        measures.unionByName(tracks, allowMissingColumns=True)
-        .groupBy(*SUMMARY_KEY)
-        .agg(
-            F.count("track_id").alias("vehicle_count"),
-            F.count_if("is_frame").alias("frame_count"),
-            *(F.sum(f"{axis}_velocity").alias(f"{axis}_sum") for axis in "xy"),
-            *(F.count(f"{axis}_velocity").alias(f"{axis}_count") for axis in "xy"),
-        )
+    spark = detections.sparkSession
+    tallies = PartitionedTable(spark, f"{folder}/tallies", record(TALLY, batch=STRING), ["date", "period", "batch"])
+    table = PartitionedTable(spark, f"{folder}/table", TRAFFIC, ["date"])
+
+    def apply(arrived: DataFrame, batch_id: int) -> None:
+        tallies.replace_partitions(arrived.withColumn("batch", F.lit(str(batch_id))))
+        keys = arrived.select(*SUMMARY_KEY).distinct()
+        touched = join_on_key(tallies.read_around(arrived), keys, SUMMARY_KEY, "left_semi")
+        table.upsert(save(merge_tallies(touched), f"{folder}/changes"), SUMMARY_KEY)
+
+    new_rows = (
+        detections.where(F.col("period").isin(*periods))
+        .select(*FRAME, fingerprint(*detections.columns), *SUMMARY_KEY, "track_id", "x_velocity", "y_velocity")
+        .dropDuplicates([*FRAME, "fingerprint"])
     )
-    return runner.keep_current(score_traffic(totals), folder, SUMMARY_KEY, "date", every)
+    runner.for_each_batch(new_rows, folder, apply, every, condense=tally_traffic)
+    return table.read()

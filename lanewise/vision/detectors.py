@@ -80,7 +80,7 @@ class OnnxDetector:
     """A pretrained network in an ONNX file on shared storage, loaded once per task.
 
     The network takes (frames, 1 or 3 channels, 480, 480) values from 0 to 1 and returns what
-    `decode_head` reads. Overlapping boxes are left for `tracking.without_duplicates`.
+    `decode_head` reads. Overlapping boxes are left for `suppression.without_duplicates`.
     """
 
     model_path: str

@@ -1,35 +1,48 @@
-"""Pairing the boxes of two frames. Boxes are rows of x_min, y_min, x_max, y_max."""
+"""Pairing earlier with later boxes, for many pairs of frames in one call."""
 
-from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 import numpy as np
 
-# Takes the boxes of an earlier and a later frame and returns (earlier index, later index) pairs
-# in which no box occurs twice.
-Matcher = Callable[[np.ndarray, np.ndarray], Iterable[tuple[int, int]]]
 
+class Boxes(NamedTuple):
+    """Rows of x_min, y_min, x_max, y_max, each with a scene. Only boxes of one scene can pair up."""
 
-def overlapping_pairs(earlier: np.ndarray, later: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Indexes and intersection over union of the pairs that a sweep along x cannot rule out."""
-    by_left = np.argsort(later[:, 0])
-    start = np.searchsorted(np.maximum.accumulate(later[by_left, 2]), earlier[:, 0], side="right")
-    counts = np.maximum(np.searchsorted(later[by_left, 0], earlier[:, 2]) - start, 0)
-    i = np.repeat(np.arange(len(earlier)), counts)
-    j = by_left[np.arange(len(i)) - (np.cumsum(counts) - counts - start)[i]]
-    a, b = earlier[i], later[j]
+    corners: np.ndarray
+    scenes: np.ndarray
+
+    def edges(self) -> tuple[np.ndarray, np.ndarray]:
+        """Left and right edges as complex numbers, which numpy orders by scene and then by x."""
+        return self.scenes + 1j * self.corners[:, 0], self.scenes + 1j * self.corners[:, 2]
+
+
+def overlap_ratios(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Intersection area over union area, row by row."""
     sides = np.maximum(np.minimum(a[:, 2:], b[:, 2:]) - np.maximum(a[:, :2], b[:, :2]), 0)
     shared = sides[:, 0] * sides[:, 1]
     areas = (a[:, 2] - a[:, 0]) * (a[:, 3] - a[:, 1]) + (b[:, 2] - b[:, 0]) * (b[:, 3] - b[:, 1])
-    return i, j, shared / (areas - shared)
+    return shared / (areas - shared)
+
+
+def pairs_along_x(earlier: Boxes, later: Boxes) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes of the pairs whose overlap a sweep from left to right cannot rule out."""
+    (earlier_left, earlier_right), (left, right) = earlier.edges(), later.edges()
+    by_left = np.argsort(left)
+    start = np.searchsorted(np.maximum.accumulate(right[by_left]), earlier_left, side="right")
+    counts = np.maximum(np.searchsorted(left[by_left], earlier_right) - start, 0)
+    i = np.repeat(np.arange(len(counts)), counts)
+    place_in_range = np.arange(len(i)) - (np.cumsum(counts) - counts)[i]
+    return i, by_left[start[i] + place_in_range]
 
 
-def match_by_overlap(earlier: np.ndarray, later: np.ndarray, min_ratio: float = 0.25) -> list[tuple[int, int]]:
+def match_by_overlap(earlier: Boxes, later: Boxes, min_ratio: float) -> tuple[np.ndarray, np.ndarray]:
     """Accept pairs by falling overlap, ties by their indexes, skipping boxes that are taken."""
-    i, j, ratio = overlapping_pairs(earlier, later)
-    enough = ratio >= min_ratio
-    pairs, taken = {}, set()
-    for _, first, second in sorted(zip((-ratio[enough]).tolist(), i[enough].tolist(), j[enough].tolist())):
-        if first not in pairs and second not in taken:
-            pairs[first] = second
+    i, j = pairs_along_x(earlier, later)
+    ratios = overlap_ratios(earlier.corners[i], later.corners[j])
+    best_first = np.lexsort((j, i, -ratios))[: np.count_nonzero(ratios >= min_ratio)]
+    partners, taken = {}, set()
+    for first, second in zip(i[best_first].tolist(), j[best_first].tolist()):
+        if first not in partners and second not in taken:
+            partners[first] = second
             taken.add(second)
-    return list(pairs.items())
+    return np.array(list(partners), dtype=int), np.array(list(partners.values()), dtype=int)

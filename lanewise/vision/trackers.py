@@ -1,101 +1,137 @@
-"""Following objects through one block of frames.
+"""Following objects through short blocks of frames."""
 
-A tracker gets the block's boxes in frame order as arrays of frame ids, corners and confidences.
-It returns a label per box: the index of its track's first box, or NO_TRACK. `memory` is how many
-frames back a track can be continued from.
-"""
-
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import Protocol
 
 import numpy as np
 
-from lanewise.vision.matching import Matcher, match_by_overlap
+from lanewise.vision.labelling import smallest_connected
+from lanewise.vision.matching import Boxes, match_by_overlap
 
 NO_TRACK = -1
 
+# Takes the corners of an earlier and a later frame's boxes and returns (earlier index, later index)
+# pairs in which no box occurs twice.
+MatchingRule = Callable[[np.ndarray, np.ndarray], Iterable[tuple[int, int]]]
+
+
+class Tracker(Protocol):
+    """Runs inside a task. It never continues a track from more than `memory` frames back."""
+
+    memory: int
 
-def _frames(frame_ids: np.ndarray) -> Iterator[tuple[int, int, int]]:
-    """Each frame's id with the start and the end of its boxes."""
-    ids, starts = np.unique(frame_ids, return_index=True)
-    return zip(ids.tolist(), starts.tolist(), [*starts[1:].tolist(), len(frame_ids)])
+    def __call__(self, frames: np.ndarray, corners: np.ndarray, confidences: np.ndarray) -> np.ndarray:
+        """For boxes in frame order, the index of the first box of each one's track, or NO_TRACK."""
 
 
 @dataclass(frozen=True)
-class FrameToFrameTracker:
-    """Continues a box only into the very next frame, by any matching rule."""
+class OverlapTracker:
+    """Continues a box into the very next frame, where the best overlaps choose first."""
 
-    match: Matcher = match_by_overlap
-    memory: int = 1
+    min_overlap: float = 0.25
+    memory = 1
 
-    def __call__(self, frame_ids: np.ndarray, corners: np.ndarray, confidences: np.ndarray) -> np.ndarray:
-        labels = list(range(len(frame_ids)))
-        last_frame = last_start = None
-        for frame, start, end in _frames(frame_ids):
-            if last_frame == frame - 1:
-                for earlier, later in self.match(corners[last_start:start], corners[start:end]):
-                    labels[start + later] = labels[last_start + earlier]
-            last_frame, last_start = frame, start
-        return np.array(labels)
+    def __call__(self, frames: np.ndarray, corners: np.ndarray, confidences: np.ndarray) -> np.ndarray:
+        earlier, later = match_by_overlap(Boxes(corners, frames + 1), Boxes(corners, frames), self.min_overlap)
+        return smallest_connected(len(frames), earlier, later)
+
+
+@dataclass(frozen=True)
+class RuleTracker:
+    """Continues a box into the very next frame by a matching rule of the user's own."""
+
+    match: MatchingRule
+    memory = 1
+
+    def __call__(self, frames: np.ndarray, corners: np.ndarray, confidences: np.ndarray) -> np.ndarray:
+        labels = np.arange(len(frames))
+        by_frame = np.split(np.arange(len(frames)), np.flatnonzero(np.diff(frames)) + 1)
+        for earlier, later in pairwise(by_frame):
+            if frames[later[0]] == frames[earlier[0]] + 1:
+                for i, j in self.match(corners[earlier], corners[later]):
+                    labels[later[j]] = labels[earlier[i]]
+        return labels
 
 
 @dataclass(frozen=True)
 class PredictiveTracker:
     """Predicts where each object will be, and keeps its track through occlusions and weak boxes.
 
-    Centres follow a constant-velocity Kalman filter. Confident boxes are matched first and may
-    start a track; weak ones may only continue a track that is left over (Zhang et al., 2022).
+    Confident boxes are matched first and may start a track; weak ones may only continue a track
+    that is left over (Zhang et al., 2022). Stretches of frames that are further apart than `memory`
+    don't affect each other, so they all advance together, one frame per pass of the loop.
     """
 
     confident: float = 0.5
     min_overlap: float = 0.2
     min_weak_overlap: float = 0.3
     memory: int = 30
-    # Variances relative to that of a measured centre: of a new track's velocity, and of the
-    # change in velocity per frame.
-    initial_variance: float = 100.0
-    drift_variance: float = 0.05
 
-    def __call__(self, frame_ids: np.ndarray, corners: np.ndarray, confidences: np.ndarray) -> np.ndarray:
-        count = len(frame_ids)
-        measured, half_size = (corners[:, :2] + corners[:, 2:]) / 2, (corners[:, 2:] - corners[:, :2]) / 2
+    def __call__(self, frames: np.ndarray, corners: np.ndarray, confidences: np.ndarray) -> np.ndarray:
+        motion = _ConstantVelocity(corners)
         is_confident = confidences >= self.confident
-        labels = np.where(is_confident, np.arange(count), NO_TRACK)
-        # The filter's state is kept with each track's latest box; `live` holds those boxes.
-        centre, velocity = measured.copy(), np.zeros((count, 2))
-        covariance = np.tile([1.0, 0.0, self.initial_variance], (count, 1))
+        labels = np.where(is_confident, np.arange(len(frames)), NO_TRACK)
+        stretch = np.cumsum(np.diff(frames, prepend=frames[0]) > self.memory)
         live = np.empty(0, dtype=int)
-        for frame, start, end in _frames(frame_ids):
-            live = live[frame - frame_ids[live] <= self.memory]
-            boxes = np.arange(start, end)
-            passes = [(boxes[is_confident[boxes]], self.min_overlap), (boxes[~is_confident[boxes]], self.min_weak_overlap)]
-            for candidates, min_overlap in passes:
-                if not (len(live) and len(candidates)):
-                    continue
-                elapsed = (frame - frame_ids[live]).astype(float)
-                expected = centre[live] + velocity[live] * elapsed[:, None]
-                predicted = np.hstack([expected - half_size[live], expected + half_size[live]])
-                if pairs := match_by_overlap(predicted, corners[candidates], min_overlap):
-                    found, chosen = np.array(pairs).T
-                    old, new = live[found], candidates[chosen]
-                    gain, covariance[new] = self._gain(covariance[old], elapsed[found])
-                    surprise = measured[new] - expected[found]
-                    centre[new] = expected[found] + gain[:, :1] * surprise
-                    velocity[new] = velocity[old] + gain[:, 1:] * surprise
-                    labels[new] = labels[old]
+        for boxes in _side_by_side(frames, stretch):
+            now = np.full(stretch[-1] + 1, np.inf)
+            now[stretch[boxes]] = frames[boxes]
+            live = live[now[stretch[live]] - frames[live] <= self.memory]
+            strong = is_confident[boxes]
+            for waiting, min_overlap in (boxes[strong], self.min_overlap), (boxes[~strong], self.min_weak_overlap):
+                if len(live) and len(waiting):
+                    elapsed = now[stretch[live]] - frames[live]
+                    expected = Boxes(motion.predict(live, elapsed), stretch[live])
+                    found, chosen = match_by_overlap(expected, Boxes(corners[waiting], stretch[waiting]), min_overlap)
+                    motion.correct(live[found], waiting[chosen], elapsed[found])
+                    labels[waiting[chosen]] = labels[live[found]]
                     live = np.delete(live, found)
             live = np.concatenate([live, boxes[labels[boxes] != NO_TRACK]])
         return labels
 
-    def _gain(self, covariance: np.ndarray, elapsed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Kalman gains for centre and velocity, and the covariance after the measurement."""
-        of_centre, of_both, of_velocity = covariance.T
-        drift = self.drift_variance * elapsed
+
+def _side_by_side(frames: np.ndarray, stretch: np.ndarray) -> Iterator[np.ndarray]:
+    """The boxes of every stretch's first frame, then those of every second frame, and so on."""
+    frame_no = np.cumsum(np.diff(frames, prepend=frames[0]) > 0)
+    step = frame_no - frame_no[np.searchsorted(stretch, stretch)]
+    yield from np.split(np.argsort(step, kind="stable"), np.cumsum(np.bincount(step))[:-1])
+
+
+class _ConstantVelocity:
+    """A Kalman filter for box centres. A track's state is kept under the index of its latest box."""
+
+    # Variances relative to that of a measured centre: of a new track's velocity, and of the
+    # change in velocity per frame.
+    INITIAL_VARIANCE = 100.0
+    DRIFT_VARIANCE = 0.05
+
+    def __init__(self, corners: np.ndarray) -> None:
+        self.centre = (corners[:, :2] + corners[:, 2:]) / 2
+        self.half_size = (corners[:, 2:] - corners[:, :2]) / 2
+        self.velocity = np.zeros_like(self.centre)
+        self.covariance = np.tile([1.0, 0.0, self.INITIAL_VARIANCE], (len(corners), 1))
+
+    def predict(self, boxes: np.ndarray, elapsed: np.ndarray) -> np.ndarray:
+        """The corners that the objects of `boxes` should have after `elapsed` frames."""
+        centre = self._expected_centre(boxes, elapsed)
+        return np.hstack([centre - self.half_size[boxes], centre + self.half_size[boxes]])
+
+    def correct(self, old: np.ndarray, new: np.ndarray, elapsed: np.ndarray) -> None:
+        """Carry the state of the `old` boxes over to the `new` ones that continue them."""
+        of_centre, of_both, of_velocity = self.covariance[old].T
+        drift = self.DRIFT_VARIANCE * elapsed
         of_centre = of_centre + elapsed * (2 * of_both + elapsed * (of_velocity + drift / 3))
         of_both = of_both + elapsed * (of_velocity + drift / 2)
-        for_centre, for_velocity = of_centre / (of_centre + 1), of_both / (of_centre + 1)
-        updated = np.array([for_centre, for_velocity, of_velocity + drift - for_velocity * of_both]).T
-        return updated[:, :2], updated
+        centre_gain, velocity_gain = of_centre / (of_centre + 1), of_both / (of_centre + 1)
+        of_velocity = of_velocity + drift - velocity_gain * of_both
 
+        expected = self._expected_centre(old, elapsed)
+        surprise = self.centre[new] - expected
+        self.centre[new] = expected + centre_gain[:, None] * surprise
+        self.velocity[new] = self.velocity[old] + velocity_gain[:, None] * surprise
+        self.covariance[new] = np.column_stack([centre_gain, velocity_gain, of_velocity])
 
-Tracker = FrameToFrameTracker | PredictiveTracker
+    def _expected_centre(self, boxes: np.ndarray, elapsed: np.ndarray) -> np.ndarray:
+        return self.centre[boxes] + self.velocity[boxes] * elapsed[:, None]

@@ -4,6 +4,9 @@ import datetime
 import random
 from pathlib import Path
 
+import numpy as np
+
+from lanewise.conventions import CORNERS
 from tests import building
 from tests.building import DATE, EXPECTED_FIELDS, INF, NAN, NINE, NOON, TEN
 
@@ -105,8 +108,12 @@ def detections(chance: random.Random) -> list[dict]:
             rows.append(row)
     clean = [("camera1", NINE), ("caméra 2", TEN), ("silent", TEN)]
     rows += [building.detection(camera=camera, date=CLEAN_DATE, period=period) for camera, period in clean]
-    rows += [building.detection(date="06-03-2026", track_id=None), building.detection(date="07-03-2026", class_name=None)]
-    rows += [building.detection(date="08-03-2026", video_id="a__b_"), building.detection(date="2026-03-09", video_id="")]
+    rows += [
+        building.detection(date="06-03-2026", track_id=None),
+        building.detection(date="07-03-2026", class_name=None),
+        building.detection(date="08-03-2026", video_id="a__b_"),
+        building.detection(date="2026-03-09", video_id=""),
+    ]
     return _with_repeats(chance, rows)
 
 
@@ -125,10 +132,8 @@ def tracker_frames(chance: random.Random) -> list[dict]:
     rows = []
     for number, (camera, date, period) in enumerate([*VIDEOS[:3], ("camera1", "04-03-2026", TEN), VIDEOS[4]]):
         for frame_id, boxes in _by_frame(_paths(chance, [1750, 0][number % 2])).items():
-            matrix = [
-                [b["x_min"], b["y_min"], b["x_max"], b["y_max"], b["track_id"], b["conf"], chance.choice([0, 1.9, -0.5, 99])]
-                for b in boxes
-            ]
+            fields = [*CORNERS, "track_id", "conf"]
+            matrix = [[*(box[name] for name in fields), chance.choice([0, 1.9, -0.5, 99])] for box in boxes]
             untracked = [row[:4] + row[5:] for row in matrix]
             raw = chance.choice([matrix] * 20 + [untracked] * 3 + [None, [], [[]], [[1.0] * 5], [[1.0] * 8]])
             rows.append({**building.raw_frame(frame_id, camera=camera, date=date, period=period), "raw": raw})
@@ -171,8 +176,8 @@ def recordings(chance: random.Random) -> list[dict]:
         for video, fps in zip(named, [25.0, 0.0, NAN, INF, None, -1.0, 29.97, 30.0, 15.0, 30.0, 30.0])
     ]
     path = building.recording()["path"]
-    misnamed = [path + "\n", path + ".part", path.upper(), "/old" + path, "/footage/index.txt", path.replace("/V", "/x/V")]
-    misnamed += ["/footage/silent/Video_06-03-2026/notes.txt", "/footage//Video_09-03-2026/vid.mp4"]
+    misnamed = [path + "\n", path + ".part", path.upper(), "/old" + path, path.replace("/V", "/x/V")]
+    misnamed += ["/footage/index.txt", "/footage/silent/Video_06-03-2026/notes.txt", "/footage//Video_09-03-2026/vid.mp4"]
     return rows + [building.recording(path=other) for other in misnamed]
 
 
@@ -188,8 +193,8 @@ def stored_files() -> list[dict]:
     rows = [building.stored_file(f"/drifted/{i}", fields, date="08-03-2026") for i, fields in enumerate(drifted)]
     rows += [building.stored_file(f"/fine/{i}", camera=c, date=d, period=p) for i, (c, d, p) in enumerate(VIDEOS)]
     late = NOON + datetime.timedelta(microseconds=1)
-    rows += [building.stored_file("/late", period=TEN, written_at=late), building.stored_file("/no-camera", camera=None)]
-    return [*rows, building.stored_file("/rowless", date="04-03-2026")]
+    rows.append(building.stored_file("/late", period=TEN, written_at=late))
+    return [*rows, building.stored_file("/no-camera", camera=None), building.stored_file("/rowless", date="04-03-2026")]
 
 
 def summary_history(chance: random.Random) -> list[dict]:
@@ -212,22 +217,43 @@ def summary_history(chance: random.Random) -> list[dict]:
     return _with_repeats(chance, rows)
 
 
+def video_clips(seed: int) -> list[dict]:
+    noise = np.random.default_rng(seed).choice(np.uint8([0, 127, 128, 255]), (37, 9, 11), p=[0.3, 0.2, 0.3, 0.2])
+    whole = building.clip(noise)
+    return [
+        whole,
+        building.clip(building.passing_square(20), f"camera1_{DATE}_{TEN}"),
+        building.clip(np.full((2, 1, 4), 200), "all bright"),
+        building.clip(np.zeros((3, 5, 5)), "all dark"),
+        {**whole, "video_id": "cut off", "content": whole["content"][:250]},
+        {**whole, "video_id": "too short", "content": whole["content"][:98]},
+        {**whole, "video_id": "no content", "content": None},
+        {**whole, "video_id": "no width", "width": None},
+        {**whole, "video_id": "no height", "height": 0},
+        {**whole, "video_id": "negative", "width": -11, "height": -9},
+        {**whole, "video_id": "huge", "width": 2**20, "height": 2**20},
+    ]
+
+
+def _batch_line(chance: random.Random) -> str:
+    figures = f"detect_s={chance.randrange(40) / 100:.2f} decode_s=0.010 rss_mb={chance.randrange(900)}.5"
+    return f"batch frame=16 {figures}" + chance.choice([""] * 8 + [" ", "\r"])
+
+
 def step_logs(chance: random.Random) -> list[dict]:
     # Made-up log text, some of it cut off or misspelt on purpose.
-    counts = [None, "", "12 345 lignes", "0\tLIGNES, 9 lignes", "7lignes", "9" * 25 + " lignes", "٣ lignes", "42 \n Lignes"]
+    counts = [None, "", "12 345 lignes", "0\tLIGNES, 9 lignes", "7lignes"]
+    counts += ["9" * 25 + " lignes", "٣ lignes", "42 \n Lignes"]
     errors = [None, "", "NoERRORs", "an exception", "IOException", "8 lignes"]
     rows = []
     for run_id in range(60):
         ds = ["2026-03-01", "2026-03-02", "2026-02-30"][run_id % 3]
         for step in ("presence", "preprocess"):
             for attempt in chance.sample([1, 2, 3], chance.randint(0, 3)):
-                lines = [
-                    f"batch frame=16 detect_s={chance.randrange(40) / 100:.2f} decode_s=0.010 rss_mb={chance.randrange(900)}.5"
-                    + chance.choice([""] * 8 + [" ", "\r"])
-                    for _ in range(chance.randrange(4))
-                ]
+                lines = [_batch_line(chance) for _ in range(chance.randrange(4))]
                 lines += ["batch frame=1 detect_s=1 decode_s=0.1 rss_mb=1.0", chance.choice(errors) or ""]
-                output = {"stdout": chance.choice(counts), "stderr": chance.choice(errors) if step == "presence" else "\n".join(lines)}
+                stderr = chance.choice(errors) if step == "presence" else "\n".join(lines)
+                output = {"stdout": chance.choice(counts), "stderr": stderr}
                 identity = {"run_id": run_id, "ds": ds, "step": step, "attempt": attempt, "started_at": NOON}
                 rows.append({**identity, "return_code": chance.choice([0] * 6 + [1, None]), **output})
     return _with_repeats(chance, rows)
@@ -243,6 +269,7 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
         "tracker_frames": tracker_frames(chance),
         "nested_frames": nested_frames(chance),
         "detections": detections(chance),
+        "video_clips": video_clips(seed),
         "stored_files": stored_files(),
         "summary_history": summary_history(chance),
         "step_logs": step_logs(chance),

@@ -4,6 +4,7 @@ import datetime
 import json
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from lanewise.sources.datasets import INPUT_SCHEMAS
 NAN, INF = float("nan"), float("inf")
 NINE, TEN = PERIODS
 DAY, DATE = datetime.date(2026, 3, 2), "02-03-2026"
+VIDEO = f"camera1_{DATE}_{NINE}"
 NOON = datetime.datetime(2026, 3, 2, 12, tzinfo=datetime.UTC)
 EXPECTED_FIELDS = [{"name": f.name, "type": f.dataType.simpleString(), "nullable": True} for f in DETECTION_FILE]
 
@@ -65,10 +67,27 @@ def box(x=100.0, y=100.0, width=40.0, height=20.0, **changes) -> dict:
     return {**corners, "track_id": 1.0, "conf": 0.75, "class_name": "car", **changes}
 
 
-def frame(frame_id: int, boxes: list | None, video_id=f"camera1_{DATE}_{NINE}", timestamp="2026-03-02T12:00:01") -> dict:
+def frame(frame_id: int, boxes: list | None, video_id=VIDEO, timestamp="2026-03-02T12:00:01") -> dict:
     return {"video_id": video_id, "timestamp": timestamp, "frame_id": frame_id, "detections": boxes}
 
 
+def clip(pictures: np.ndarray, video_id=VIDEO) -> dict:
+    _, height, width = pictures.shape
+    return {"video_id": video_id, "width": width, "height": height, "content": pictures.astype(np.uint8).tobytes()}
+
+
+def passing_square(frame_count: int) -> np.ndarray:
+    """Pictures of 48 x 48 pixels in which a bright square moves one pixel to the right per frame."""
+    pictures = np.zeros((frame_count, 48, 48), np.uint8)
+    for frame_id, picture in enumerate(pictures):
+        picture[20:28, frame_id : frame_id + 8] = 255
+    return pictures
+
+
+def raw_box(x=100.0, track_id=1.0, class_id=0.0) -> list[float]:
+    return [x - 20, 90.0, x + 20, 110.0, track_id, 0.75, class_id]
+
+
 def raw_frame(frame_id: int, *rows: list[float], camera="camera1", date=DATE, period=NINE) -> dict:
     return {"video_id": f"{camera}_{date}_{period}", "frame_id": frame_id, "raw": list(rows)}
 

@@ -51,7 +51,8 @@ def _close(a, b) -> bool:
 
 
 def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list[tuple]) -> None:
-    got, wanted = (sorted(map(_plain, rows_of(side) if isinstance(side, DataFrame) else side)) for side in (actual, expected))
+    sides = [rows_of(side) if isinstance(side, DataFrame) else side for side in (actual, expected)]
+    got, wanted = (sorted(map(_plain, side)) for side in sides)
     for mine, theirs in zip(got, wanted):
         assert _close(mine, theirs), f"got {mine}, wanted {theirs} ({len(got)} and {len(wanted)} rows)"
     assert len(got) == len(wanted)
