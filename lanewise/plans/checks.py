@@ -16,6 +16,7 @@ from lanewise.errors import NoDataError, ValidationError
 from lanewise.functions.naming import folder_date
 from lanewise.operators import checks, report
 from lanewise.operators.calendar import dates_of, spanned_dates
+from lanewise.operators.files import has_drifted
 from lanewise.sources.lake import Lake
 from lanewise.sources.listings import list_stored_files
 from lanewise.sources.storage import materialise, save
@@ -51,8 +52,15 @@ def check_day_presence(lake: Lake, cameras: DataFrame, day: datetime.date, perio
 def validate_day(lake: Lake, cameras: DataFrame, day: datetime.date, periods: Sequence[str] = PERIODS) -> Row:
     """Validate one stored day, footers included. Fails naming the check and what offends it."""
     date = folder_date(day)
-    census = checks.partition_census(lake.detections.read_one(date))
-    verdict = checks.validation(census, list_stored_files(lake.detections, [date]), cameras, periods).first()
+    lake.detections.require(date)
+    files = materialise(list_stored_files(lake.detections, [date]))
+    if files.where(has_drifted()).isEmpty():
+        rows = lake.detections.read([date])
+    else:
+        # Only the number of rows can still change the verdict, and reading any column might fail.
+        unread = dict.fromkeys(["track_id", "class_name"], F.lit(None))
+        rows = lake.detections.read([date], ignoreCorruptFiles="true").withColumns(unread)
+    verdict = checks.validation(checks.partition_census(rows), files, cameras, periods).first()
     if verdict is None:
         raise ValidationError(date, "empty", "no rows")
     if verdict.failed_check:

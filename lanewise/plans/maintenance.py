@@ -21,15 +21,15 @@ ROWS_PER_FILE = 5_000_000
 def compact(lake: Lake, detections: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Write one of each set of identical rows to compacted_detections; return figures per partition.
 
-    A partition becomes one file, or one for every `rows_per_file` rows, spread over the tasks.
+    A partition becomes one file, unless it has more than `rows_per_file` rows; then tasks share it.
     As the source is only read, a stop midway loses nothing and the job can simply run again.
     """
     target = detection_table(lake.spark, lake.path("compacted_detections"))
     before = stash(partition_sizes(detections).withColumnRenamed("row_count", "rows_before"), "sizes")
     large = before.where(F.col("rows_before") > rows_per_file)
-    file_count = F.coalesce(F.ceil(F.col("rows_before") / rows_per_file), F.lit(1))
+    shares = F.coalesce(F.ceil(F.col("rows_before") / rows_per_file), F.lit(1))
     rows = join_on_key(detections.distinct(), large, PARTITION, "left")
-    target.overwrite(rows, file_no=F.pmod(block_of("frame_id"), file_count))
+    target.overwrite_in_shares(rows, F.pmod(block_of("frame_id"), shares), rows_per_file)
 
     after = (
         target.read()

@@ -26,8 +26,10 @@ class DatabaseSummary:
 
     def append(self, rows: DataFrame) -> None:
         """Insert rows, creating the table if it is absent."""
-        spread = rows.select(*schemas.SUMMARY.names).repartition(self.connections)
-        spread.write.format("jdbc").options(url=self.url, dbtable=self.table, **self.options).mode("append").save()
+        writer = rows.select(*schemas.SUMMARY.names).repartition(self.connections).write.format("jdbc")
+        # Some databases cannot filter on the large-object type that Spark would pick for text.
+        writer = writer.option("createTableColumnTypes", "date VARCHAR(255)")
+        writer.options(url=self.url, dbtable=self.table, **self.options).mode("append").save()
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
         """The stored rows of some or all dates; filters on them run in the database."""

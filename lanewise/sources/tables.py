@@ -50,21 +50,26 @@ class PartitionedTable:
                 found[special.get(text, unquote(text))] = f"{self.path}/{name}"
         return {value: path for value, path in found.items() if values is None or value in values}
 
-    def read(self, values: Collection[str | None] | None = None) -> DataFrame:
+    def read(self, values: Collection[str | None] | None = None, **options: str) -> DataFrame:
         """All rows, or those in the given top-level partitions; no other folder is even listed."""
         folders = self.folders(values)
         if not folders:
             return storage.no_rows(self.spark, self.schema)
         # Spark would start a task for every single camera folder that it has to list.
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(self.spark))}
+        reader = self.spark.read.schema(self.schema).options(basePath=self.path, **options)
         with defaults(self.spark, listing):
-            stored = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders.values())
+            stored = reader.parquet(*folders.values())
         return stored.select(*self._renamed(EMPTY_FOLDER, ""))
 
-    def read_one(self, value: str) -> DataFrame:
-        """The rows of one top-level partition, which must have a folder."""
+    def require(self, value: str) -> None:
+        """Fail unless a top-level partition has a folder."""
         if not self.folders([value]):
             raise NoDataError(f"No folder for {self.partition_by[0]} {value} in {self.path}")
+
+    def read_one(self, value: str) -> DataFrame:
+        """The rows of one top-level partition, which must have a folder."""
+        self.require(value)
         return self.read([value])
 
     def read_around(self, rows: DataFrame, max_named: int = MAX_NAMED_PARTITIONS) -> DataFrame:
@@ -92,10 +97,14 @@ class PartitionedTable:
         """Add rows and leave all stored ones as they are."""
         self._write(self._balanced(rows), "append")
 
-    def overwrite(self, rows: DataFrame, file_no: Column | None = None) -> None:
-        """Make `rows` the whole table. With `file_no`, a partition gets one file per value of it."""
-        placed = self._balanced(rows) if file_no is None else rows.repartition(*self.partition_by, file_no)
-        self._write(placed, "overwrite", partitionOverwriteMode="static")
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        self._write(self._balanced(rows), "overwrite", partitionOverwriteMode="static")
+
+    def overwrite_in_shares(self, rows: DataFrame, share: Column, rows_per_file: int) -> None:
+        """Like `overwrite`, but a partition is split only by `share` and where a file is full."""
+        placed = rows.repartition(task_count(self.spark), *self.partition_by, share)
+        self._write(placed, "overwrite", partitionOverwriteMode="static", maxRecordsPerFile=str(rows_per_file))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that get rows and leave all others untouched.

@@ -23,13 +23,12 @@ VIDEOS = [
     ("a=b%20", "01-03-2026", NINE),
 ]
 
-# Deliberately broken and unusual message values, made up for the tests.
+# Deliberately broken message values, made up for the tests.
 BROKEN_VALUES = [
     None,
     b"",
     b"null",
     b"ping",
-    b"{}",
     b"\xff\xfe{}",
     b'"text"',
     building.message()[:-1],
@@ -145,6 +144,7 @@ def manifest_log(chance: random.Random) -> list[dict]:
     videos = [*VIDEOS, ("camera1", "04-03-2026", TEN), ("camera1", "03-03-2026", NINE), ("camera1", "03-03-2026", TEN)]
     values = [(f"{camera}_data", building.message(camera, date, period)) for camera, date, period in videos * 3]
     unusual = [
+        b"{}",
         b" \n" + building.message().replace(b"/", b"\\/") + b"\t",
         building.message(status="READY_FOR_PROCESSING"),
         building.message(status=None),

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from lanewise.conventions import PERIODS, READY
 from lanewise.schemas import DETECTION_FILE
 from lanewise.sources.datasets import INPUT_SCHEMAS
+from lanewise.sources.lake import Lake
 
 NAN, INF = float("nan"), float("inf")
 NINE, TEN = PERIODS
@@ -30,6 +31,10 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def store(lake: Lake, detections: list[dict]) -> None:
+    lake.detections.replace_partitions(table(lake.spark, "detections", detections))
+
+
 def add_file(folder: Path, name: str, rows: list[dict]) -> None:
     """Let one more file land in an input table of a data folder."""
     target = Path(folder) / f"{name}.parquet"

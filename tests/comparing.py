@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from lanewise.sources.datasets import INPUT_SCHEMAS
@@ -58,10 +59,23 @@ def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list
     assert len(got) == len(wanted)
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
+def assert_matches_sql(result: DataFrame | pa.Table, statement: str, data_dir: str) -> int:
     """Compare names, order and values of the statement's columns; return the number of rows."""
     expected = run_sql(statement, data_dir)
-    stated = [name for name in result.columns if name != "timestamp" or name in expected.column_names]
+    stated = [name for name in result.schema.names if name != "timestamp" or name in expected.column_names]
     assert stated == expected.column_names
     assert_same_rows(rows_of(result, *stated), rows_of(expected))
     return expected.num_rows
+
+
+def input_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text; once `rows` were collected, the plan that was really run."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def data_files(folder: str | Path) -> list[Path]:
+    return sorted(Path(folder).rglob("part-*"))

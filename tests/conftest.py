@@ -4,16 +4,24 @@ import pytest
 
 from lanewise.session import build_session
 from lanewise.sources.lake import Lake
-from tests import awkward
+from tests import awkward, building
+
+pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("spark")
+    # Tests run many short queries, on which the JVM's optimising compiler only costs time.
+    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
     settings = {
-        "spark.sql.shuffle.partitions": "4",
-        "spark.ui.enabled": "false",
+        "spark.checkpoint.dir": str(folder / "shared"),
+        "spark.driver.extraJavaOptions": java_options,
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "3",
+        "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.default.parallelism": "3",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -25,6 +33,11 @@ def data_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_data_dir():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return awkward.write_folder(tmp_path_factory.mktemp("awkward"))
@@ -33,3 +46,13 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture(scope="session")
+def cameras(spark):
+    return building.table(spark, "cameras", building.cameras("camera1", "camera2"))
+
+
+@pytest.fixture(scope="session")
+def classes(spark):
+    return building.table(spark, "object_classes", building.classes("car", "bus"))

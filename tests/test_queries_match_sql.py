@@ -1,18 +1,37 @@
-"""Every query that plain SQL can state returns what that SQL returns."""
+"""Every query that plain SQL can state returns what that SQL returns, and does so with a sound plan."""
+
+import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from lanewise.queries.catalogue import all_queries, all_statements
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 
 QUERIES, STATEMENTS = all_queries(), all_statements()
 
+# Pairing all rows, gathering all rows in one task, and Python that runs row by row.
+DOES_NOT_SCALE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|Exchange SinglePartition|BatchEvalPython")
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, data_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir) > 0
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, awkward_dir):
+    """Starts the selected queries a few at a time; one alone would leave most cores idle."""
+    folders = {"sample": data_dir, "awkward": awkward_dir}
+
+    def run(name, tables):
+        result = QUERIES[name](spark, folders[tables])
+        return plan_of(result), result.toArrow(), folders[tables]
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert assert_matches_sql(QUERIES[name](spark, awkward_dir), STATEMENTS[name], awkward_dir) > 0
+def test_query_returns_what_its_sql_returns(results, name, tables):
+    plan, rows, folder = results[name, tables].result()
+    assert assert_matches_sql(rows, STATEMENTS[name], folder) > 0
+    assert not DOES_NOT_SCALE.search(plan)
