@@ -155,9 +155,9 @@ def _nightly(site: Site, args: argparse.Namespace) -> DataFrame:
 def _backfill(site: Site, args: argparse.Namespace) -> DataFrame:
     """Check, report on and summarise a range of stored days."""
     dates, table = dates_between(args.first, args.last), site.lake.detections
-    inputs = table.read(dates), list_stored_files(table, dates), site.cameras
-    run_id = args.run_id or "backfill"
-    return backfill.backfill(site.lake, *inputs, args.first, args.last, run_id=run_id, periods=args.periods)
+    inputs = table.read(dates), materialise(list_stored_files(table, dates)), site.cameras
+    options = {"run_id": args.run_id or "backfill", "periods": args.periods, "days_at_once": args.days_at_once}
+    return backfill.backfill(site.lake, *inputs, args.first, args.last, **options)
 
 
 def _compact(site: Site, args: argparse.Namespace) -> None:
@@ -194,6 +194,7 @@ _ARGUMENTS = {
     "last": _DAY,
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every so often, such as '1 minute'"},
     "--run-id": {"help": "runs with the same id continue each other; give a new one to redo finished days"},
+    "--days-at-once": {"type": int, "default": 31, "metavar": "N", "help": "the most days that a stop can cost"},
     "--retry-delay": {"type": float, "default": 300, "metavar": "SECONDS", "help": "wait before a step's retry"},
     "--stop-on-failed-check": {"action": "store_true", "help": "don't summarise unless all checks pass"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
@@ -215,7 +216,7 @@ _COMMANDS = {
         _nightly,
         [*_SITE, "--date", "--footage", "--model", "--run-id", "--retry-delay", "--stop-on-failed-check"],
     ),
-    "backfill": (_backfill, [*_SITE, "first", "last", "--run-id"]),
+    "backfill": (_backfill, [*_SITE, "first", "last", "--run-id", "--days-at-once"]),
     "compact": (_compact, [*_SITE, "date"]),
     "quarantine": (_quarantine, _SITE),
     "query": (_query, ["name", "--data", "--output"]),

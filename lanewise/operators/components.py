@@ -69,10 +69,11 @@ def _contract_to_stars(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("video_id", "node").agg(F.min("root").alias("lowest"))
+    return materialise(edges.groupBy("video_id", "node").agg(F.min("root").alias("lowest")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
+    """Point each edge past its lower end, to that end's lowest neighbour."""
     above = _lowest_neighbour(edges).withColumnRenamed("node", "root")
     return edges.join(above, ["video_id", "root"], "left").select(
         "video_id", "node", F.coalesce("lowest", "root").alias("root")
@@ -80,6 +81,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
+    """Hang a node and all of its lower neighbours on the lowest of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     paired = edges.join(_lowest_neighbour(edges), ["video_id", "node"])
     return paired.select("video_id", moved.alias("node"), F.col("lowest").alias("root")).distinct()

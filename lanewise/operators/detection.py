@@ -5,7 +5,7 @@ shared by many tasks and none of them holds more than one batch of pictures at a
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import batched
+from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from lanewise.conventions import DETECTOR_BATCH
 from lanewise.operators.sequences import BLOCK
 from lanewise.schemas import TRACKER_FRAMES
-from lanewise.session import task_count
+from lanewise.session import spread, task_count
 from lanewise.vision.detectors import Detector
 from lanewise.vision.video import VideoReader
 
+# Settings for jobs that scan clips. Spark's usual 4096 rows at a time could be gigabytes of pixels.
+CLIP_READING = {"spark.sql.parquet.columnarReaderBatchSize": "32"}
+
 
 def whole_frames() -> Column:
     """The number of complete frames in a clip; 0 for a clip that cannot be read."""
@@ -34,11 +37,6 @@ def _ranges(videos: DataFrame, size: int) -> DataFrame:
     return ranges.withColumn("count", F.least(F.lit(size), F.col("frame_total") - F.col("start")))
 
 
-def _spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Use all tasks. Adaptive execution would merge them, as it goes by bytes and not by work."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
-
-
 def _raw_frames(video_id: str, start: int, matrices: Sequence[np.ndarray]) -> pa.RecordBatch:
     found = {start + i: np.asarray(matrix).tolist() for i, matrix in enumerate(matrices) if len(matrix)}
     return pa.record_batch(
@@ -64,7 +62,10 @@ def detect_in_clips(clips: DataFrame, detector: Detector, batch_size: int = DETE
     pieces = _ranges(clips.withColumn("frame_total", whole_frames()), batch_size).select(
         "video_id", "start", "width", "height", pixels.alias("pixels")
     )
-    return _spread(pieces, "video_id", "start").mapInArrow(detect, TRACKER_FRAMES)
+    # Pixels are shuffled only if the scan has too few files to keep the cluster busy by itself.
+    if len(clips.inputFiles()) < task_count(clips.sparkSession):
+        pieces = spread(pieces, "video_id", "start")
+    return pieces.mapInArrow(detect, TRACKER_FRAMES)
 
 
 def with_frame_total(videos: DataFrame, reader: VideoReader) -> DataFrame:
@@ -75,7 +76,7 @@ def with_frame_total(videos: DataFrame, reader: VideoReader) -> DataFrame:
 
     # Marked so that filters on the total don't open every file a second time.
     read_headers = F.arrow_udf(frame_totals, "int").asNondeterministic()
-    return _spread(videos, "video_path").withColumn("frame_total", read_headers("video_path"))
+    return spread(videos, "video_path").withColumn("frame_total", read_headers("video_path"))
 
 
 def detect_in_recordings(
@@ -86,16 +87,19 @@ def detect_in_recordings(
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in batch.to_pylist():
-                frames = reader.frames(piece["video_path"], piece["start"], piece["count"])
+                # A header may understate the length, so the last range runs to the real end.
+                is_last = piece["start"] + piece["count"] == piece["frame_total"]
+                frames = islice(reader.frames(piece["video_path"], piece["start"]), None if is_last else piece["count"])
                 for number, pictures in enumerate(batched(frames, batch_size)):
                     start = piece["start"] + number * batch_size
                     yield _raw_frames(piece["video_id"], start, detector(np.stack(pictures)))
 
     pieces = _ranges(with_frame_total(videos.select("video_id", "video_path"), reader), block)
-    return _spread(pieces, "video_id", "start").mapInArrow(detect, TRACKER_FRAMES)
+    return spread(pieces, "video_id", "start").mapInArrow(detect, TRACKER_FRAMES)
 
 
 def clip_outcomes(clips: DataFrame, frames: DataFrame) -> DataFrame:
     """The clips that gave no frame, with the reason unreadable or no_detections."""
     reason = F.when(whole_frames() == 0, "unreadable").otherwise("no_detections")
-    return clips.select("video_id", reason.alias("reason")).join(frames, "video_id", "left_anti")
+    fruitful = frames.select("video_id").distinct()
+    return clips.select("video_id", reason.alias("reason")).join(fruitful, "video_id", "left_anti")

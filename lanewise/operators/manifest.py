@@ -4,6 +4,7 @@
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from lanewise.operators.sequences import with_previous
 from lanewise.schemas import MANIFEST, MESSAGE
 
 RECORD = ("topic", "log_partition", "log_offset")
-OFFSETS_PER_BLOCK = 100_000
+OFFSETS_PER_BLOCK = 5_000
 
 
 def with_message(records: DataFrame) -> DataFrame:
@@ -46,7 +47,9 @@ def ready_messages(records: DataFrame) -> DataFrame:
 
 def manifest(records: DataFrame, cameras: DataFrame) -> DataFrame:
     """The distinct ready announcements of the listed cameras."""
-    return ready_messages(subscribed(records, cameras)).select(*MANIFEST.names).distinct()
+    # Repeats go before the join, in which a talkative topic would be a hot key.
+    once_per_topic = ready_messages(records).select("topic", *MANIFEST.names).distinct()
+    return subscribed(once_per_topic, cameras).drop("topic").distinct()
 
 
 def videos_of(announced: DataFrame) -> DataFrame:
@@ -71,7 +74,7 @@ def triage(records: DataFrame, cameras: DataFrame) -> DataFrame:
     judged = (
         with_message(records)
         .withColumns({name: message[name] for name in MANIFEST.names})
-        .join(cameras.select("topic", F.lit(True).alias("listed")).distinct(), "topic", "left")
+        .join(cameras.select("topic", F.lit(True).alias("listed")), "topic", "left")
         .withColumn("fault", fault)
     )
     # The limit of one is applied before the shuffle, and the join back is on the unique record,
@@ -134,9 +137,8 @@ def funnel(
         "summarised": summaries,
     }
     video = ["camera", "date", "period"]
-    sightings, *others = [rows.select(*video, F.lit(name).alias("stage")) for name, rows in stages.items()]
-    for other in others:
-        sightings = sightings.unionByName(other)
+    labelled = [rows.select(*video, F.lit(name).alias("stage")) for name, rows in stages.items()]
+    sightings = reduce(DataFrame.unionByName, labelled)
     return (
         sightings.dropna(subset=video)
         .where(F.col("period").isin(*periods))

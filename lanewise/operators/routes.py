@@ -9,8 +9,8 @@ from lanewise.conventions import PICTURE_SIZE
 from lanewise.functions.geometry import clamped_cell
 from lanewise.operators.tracks import CAMERA_TRACK, camera_track_ends
 from lanewise.schemas import DOUBLE, INT, STRING, record
+from lanewise.session import spread
 from lanewise.sources.storage import materialise
-from lanewise.vision.clustering import weighted_kmeans
 
 POINT = ("x_first", "y_first", "x_last", "y_last")
 CENTRES = record(camera=STRING, route=INT, **dict.fromkeys(POINT, DOUBLE))
@@ -33,25 +33,25 @@ def cluster_routes(
     until at most `tolerance` of them would rather belong to another route.
     """
     points = materialise(points)
-    centres = _fit_to_cells(points, routes, seed)
+    centres = _by_camera(_fit_to_cells(points, routes, seed))
+    nearest = F.array_min(_distances())
+    own = F.get(F.filter(_distances(), lambda centre: centre["route"] == F.col("route")), 0)
+    is_restless = nearest["distance"] < F.col("distance")
     while True:
-        nearest = F.array_min(_distances())["route"].alias("route")
-        assigned = materialise(_with_centres(points, centres).select(*points.columns, nearest))
-        centres = materialise(assigned.groupBy("camera", "route").agg(*_mean_point()))
-        own = F.get(F.filter(_distances(), lambda centre: centre["route"] == F.col("route")), 0)["distance"]
-        measured = _with_centres(assigned, centres).withColumn("distance", own)
-        restless = F.array_min(_distances())["distance"] < F.col("distance")
-        if (measured.agg(F.avg(restless.cast("int"))).first()[0] or 0) <= tolerance:
-            return measured.drop("centres"), centres
+        assigned = materialise(points.join(centres, "camera").select(*points.columns, nearest["route"].alias("route")))
+        centres = _by_camera(assigned.groupBy("camera", "route").agg(*_mean_point()))
+        measured = assigned.join(centres, "camera").withColumn("distance", own["distance"])
+        restless, total = measured.agg(F.count_if(is_restless), F.count("*")).first()
+        if restless <= tolerance * total:
+            return measured.drop("centres"), centres.select("camera", F.inline("centres"))
 
 
 def _mean_point() -> list[Column]:
     return [F.avg(name).alias(name) for name in POINT]
 
 
-def _with_centres(points: DataFrame, centres: DataFrame) -> DataFrame:
-    per_camera = centres.groupBy("camera").agg(F.collect_list(F.struct("route", *POINT)).alias("centres"))
-    return points.join(per_camera, "camera")
+def _by_camera(centres: DataFrame) -> DataFrame:
+    return materialise(centres.groupBy("camera").agg(F.collect_list(F.struct("route", *POINT)).alias("centres")))
 
 
 def _distances() -> Column:
@@ -66,10 +66,34 @@ def _fit_to_cells(points: DataFrame, routes: int, seed: int) -> DataFrame:
     def fit(cells: pa.Table) -> pa.Table:
         cells = cells.sort_by([(name, "ascending") for name in POINT])
         means = np.column_stack([cells[name].to_numpy() for name in POINT])
-        centres = weighted_kmeans(means, cells["weight"].to_numpy(), routes, seed)
+        centres = _weighted_kmeans(means, cells["weight"].to_numpy(), routes, seed)
         columns = [pa.repeat(cells["camera"][0], len(centres)), np.arange(len(centres), dtype=np.int32), *centres.T]
         return pa.table(columns, names=CENTRES.names)
 
     grid = [clamped_cell(name, PICTURE_SIZE / CELLS_PER_SIDE, CELLS_PER_SIDE).alias(f"{name}_cell") for name in POINT]
     cells = points.groupBy("camera", *grid).agg(F.count("*").alias("weight"), *_mean_point())
-    return cells.select("camera", "weight", *POINT).groupBy("camera").applyInArrow(fit, CENTRES)
+    return spread(cells.select("camera", "weight", *POINT), "camera").groupBy("camera").applyInArrow(fit, CENTRES)
+
+
+def _weighted_kmeans(points: np.ndarray, weights: np.ndarray, k: int, seed: int, starts: int = 10) -> np.ndarray:
+    """The best of several k-means++ runs: up to `k` centres, in lexical order."""
+    random = np.random.default_rng(seed)
+
+    def squared_distances(centres: np.ndarray) -> np.ndarray:
+        return ((points[:, None] - centres) ** 2).sum(axis=2)
+
+    def run() -> np.ndarray:
+        centres = points[[random.choice(len(points), p=weights / weights.sum())]]
+        while len(centres) < k and (pull := weights * squared_distances(centres).min(axis=1)).any():
+            centres = np.vstack([centres, points[random.choice(len(points), p=pull / pull.sum())]])
+        members = None
+        while True:
+            nearest = squared_distances(centres).argmin(axis=1)
+            if np.array_equal(nearest, members):
+                return centres
+            members = nearest
+            mass = weights * (members == np.unique(members)[:, None])
+            centres = mass @ points / mass.sum(axis=1, keepdims=True)
+
+    best = min((run() for _ in range(starts)), key=lambda centres: weights @ squared_distances(centres).min(axis=1))
+    return best[np.lexsort(best.T[::-1])]

@@ -23,7 +23,6 @@ def stitch_tracks(detections: DataFrame, max_gap: int = 6, pixels_per_frame: flo
         F.min("first_frame").alias("first_frame"),
         F.max("last_frame").alias("last_frame"),
     )
-    # Stored first, so that both sides are plain shuffles and Spark may split a very large object.
     stitched = members.select(*TRACK, "object_id").join(materialise(objects), ["video_id", "object_id"])
     return stitched.select(*TRACK, "object_id", "track_count", "first_frame", "last_frame")
 

@@ -21,7 +21,7 @@ from lanewise.operators.components import connected_components
 from lanewise.operators.frames import box_key
 from lanewise.operators.sequences import BLOCK, block_of, blocks_within_reach, with_number
 from lanewise.schemas import LONG, record
-from lanewise.session import task_count
+from lanewise.session import spread
 from lanewise.sources.storage import materialise
 from lanewise.vision.trackers import NO_TRACK, Tracker
 
@@ -103,13 +103,9 @@ def _track_blocks(boxes: DataFrame, tracker: Tracker, block: int, boxes_per_call
         for blocks in _whole_blocks(batches, boxes_per_call):
             yield from _fragments(blocks, tracker, block).to_batches()
 
-    # A fixed number of tasks, because adaptive execution goes by bytes and not by work.
-    return (
-        boxes.withColumn("block", blocks_within_reach("frame_id", tracker.memory, block))
-        .repartition(task_count(boxes.sparkSession), "video_id", "block")
-        .sortWithinPartitions("video_id", "block", "key")
-        .mapInArrow(track, record(boxes.schema, fragment=LONG, continues=LONG))
-    )
+    blocked = boxes.withColumn("block", blocks_within_reach("frame_id", tracker.memory, block))
+    in_order = spread(blocked, "video_id", "block").sortWithinPartitions("video_id", "block", "key")
+    return in_order.mapInArrow(track, record(boxes.schema, fragment=LONG, continues=LONG))
 
 
 def _block_numbers(boxes: pa.Table | pa.RecordBatch) -> np.ndarray:

@@ -3,6 +3,7 @@
 import datetime
 import logging
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,12 +33,14 @@ def backfill(
     *,
     run_id: str = "backfill",
     periods: Sequence[str] = PERIODS,
+    days_at_once: int | None = None,
 ) -> DataFrame:
     """Check, report on and summarise each day from `first` to `last`; return the days' outcomes.
 
-    All open days share one set of Spark jobs. If that breaks, say on an unreadable file, they are
-    done one by one; a day that still breaks is noted in the journal and stays open. A day counts
-    as finished once its outcome is recorded, and a restart with the same `run_id` skips it.
+    All open days, or groups of `days_at_once`, share one set of Spark jobs. If that breaks, say on
+    an unreadable file, its days are done one by one; a day that still breaks is noted in the journal
+    and stays open. A day counts as finished once its outcome is recorded, and a restart with the
+    same `run_id` skips it.
     """
     journal = Journal(lake.spark, lake.path("runs", run_id, "steps"))
     outcomes_path = lake.path("runs", run_id, "days")
@@ -46,25 +49,28 @@ def backfill(
     def outcomes() -> DataFrame:
         return read_if_present(lake.spark, outcomes_path, OUTCOME)
 
-    def open_dates() -> list[str]:
+    def still_open(chosen: Sequence[str]) -> list[str]:
         finished = set(dates_of(outcomes()))
-        return [date for date in dates if date not in finished]
+        return [date for date in chosen if date not in finished]
 
     def finish(chosen: Sequence[str]) -> None:
-        done = _run_days(lake, detections, files, cameras, chosen, journal.run_time, periods)
+        done = _run_days(lake, detections, files, cameras, list(chosen), journal.run_time, periods)
         done.write.mode("append").parquet(outcomes_path)
 
-    try:
-        if pending := open_dates():
-            finish(pending)
-    except Exception as error:
-        log.warning("Going on day by day after: %s", error)
-        for date in open_dates():
-            try:
-                finish([date])
-            except Exception as day_error:
-                log.error("%s stays open: %s", date, day_error)
-                journal.record(date, FAILED, str(day_error))
+    def finish_or_note(date: str) -> None:
+        try:
+            finish([date])
+        except Exception as error:
+            log.error("%s stays open: %s", date, error)
+            journal.record(date, FAILED, str(error))
+
+    for group in batched(still_open(dates), days_at_once or max(len(dates), 1)):
+        try:
+            finish(group)
+        except Exception as error:
+            log.warning("Going on day by day after: %s", error)
+            for date in still_open(group):
+                finish_or_note(date)
     return outcomes().where(F.col("date").isin(dates))
 
 

@@ -10,6 +10,8 @@ from lanewise.operators import detection
 from lanewise.operators.frames import decode_boxes, distinct_frames, has_known_width
 from lanewise.operators.suppression import without_duplicates
 from lanewise.operators.tracking import assign_tracks
+from lanewise.session import defaults
+from lanewise.sources.storage import materialise
 from lanewise.vision.detectors import Detector
 from lanewise.vision.trackers import PredictiveTracker, Tracker
 from lanewise.vision.video import VideoReader
@@ -48,7 +50,8 @@ def clip_output(
     """Boxes from detecting and tracking objects in clips that are decoded already."""
 
     def boxes_of(videos: DataFrame) -> DataFrame:
-        raw_frames = detection.detect_in_clips(clips.join(videos, "video_id", "left_semi"), detector)
+        with defaults(clips.sparkSession, detection.CLIP_READING):
+            raw_frames = materialise(detection.detect_in_clips(clips.join(videos, "video_id", "left_semi"), detector))
         return _in_partitions(track_objects(raw_frames, classes, tracker), videos)
 
     return boxes_of

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from lanewise.functions.naming import iso_time
 from lanewise.operators import detection, frames
 from lanewise.plans.box_sources import DEFAULT_TRACKER, track_objects
+from lanewise.session import defaults
 from lanewise.sources.lake import Lake
 from lanewise.sources.storage import materialise, save, save_findings
 from lanewise.vision.detectors import Detector
@@ -27,24 +28,23 @@ def detect_in_clips(
     lake: Lake, clips: DataFrame, detector: Detector, run_time: datetime.datetime, classes: DataFrame | None = None
 ) -> DataFrame:
     """Store what the detector finds as nested frames, and return them."""
-    nested = _store_nested(lake, frames.decode_boxes(detection.detect_in_clips(clips, detector), classes), run_time)
-    _report_skipped(lake, clips, nested)
-    return nested
+    return _store_nested(lake, frames.decode_boxes(_detect(lake, clips, detector), classes), run_time)
 
 
 def detect_and_track(
     lake: Lake, clips: DataFrame, detector: Detector, classes: DataFrame, tracker: Tracker = DEFAULT_TRACKER
 ) -> DataFrame:
     """Store and return the classified, tracked boxes of the clips."""
-    raw_frames = materialise(detection.detect_in_clips(clips, detector))
-    _report_skipped(lake, clips, raw_frames)
-    return save(track_objects(raw_frames, classes, tracker), lake.path("boxes"))
+    return save(track_objects(_detect(lake, clips, detector), classes, tracker), lake.path("boxes"))
 
 
-def _store_nested(lake: Lake, boxes: DataFrame, run_time: datetime.datetime) -> DataFrame:
-    return save(frames.nest_boxes(boxes.withColumn("timestamp", iso_time(run_time))), lake.path("nested_frames"))
+def _detect(lake: Lake, clips: DataFrame, detector: Detector) -> DataFrame:
+    with defaults(lake.spark, detection.CLIP_READING):
+        raw_frames = materialise(detection.detect_in_clips(clips, detector))
+        skipped = detection.clip_outcomes(clips, raw_frames)
+        save_findings(skipped, lake.findings("skipped_clips"), "clips are unreadable or empty")
+    return raw_frames
 
 
-def _report_skipped(lake: Lake, clips: DataFrame, found: DataFrame) -> None:
-    skipped = detection.clip_outcomes(clips, found)
-    save_findings(skipped, lake.findings("skipped_clips"), "clips are unreadable or empty")
+def _store_nested(lake: Lake, boxes: DataFrame, run_time: datetime.datetime) -> DataFrame:
+    return save(frames.nest_boxes(boxes.withColumn("timestamp", iso_time(run_time))), lake.path("nested_frames"))

@@ -13,6 +13,7 @@ from lanewise.plans.journal import now
 from lanewise.plans.nightly import NightlyRun
 from lanewise.sources.datasets import read_table, read_tables
 from lanewise.sources.lake import Lake
+from lanewise.sources.storage import stash
 from lanewise.vision.detectors import bright_regions
 
 
@@ -39,7 +40,7 @@ def preprocess_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_clips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detection table made from pixels: the clips' bright regions, tracked, with their motion."""
     clips, classes = read_tables(spark, data_dir, "video_clips", "object_classes")
-    videos = clips.select("video_id").withColumns(video_id_parts()).dropna()
+    videos = stash(clips.select("video_id").withColumns(video_id_parts()).dropna(), "videos")
     source = clip_output(clips, bright_regions, classes)
     return preprocess.process_videos(Lake.scratch(spark, "clips"), videos, source, now())
 

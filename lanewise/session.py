@@ -1,13 +1,14 @@
-"""A Spark session with the settings that the jobs are written for."""
+"""The Spark session: the settings that the jobs are written for, and the tasks that it offers."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -36,3 +37,8 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage needs to keep the cluster busy."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal rows out to all tasks. Adaptive execution would merge them, as it goes by bytes and not by work."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)

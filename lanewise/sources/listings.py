@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema, to_arrow_
 
 from lanewise import schemas
 from lanewise.conventions import PARTITION
-from lanewise.session import task_count
+from lanewise.session import spread
 from lanewise.sources import storage
 from lanewise.sources.tables import PartitionedTable, folder_value
 
@@ -63,11 +63,11 @@ def list_stored_files(table: PartitionedTable, dates: Collection[str] | None = N
     """
     spark = table.spark
     folders = [path.removeprefix(f"{table.path}/") for path in table.folders(dates).values()]
+    # Marked so that filters on the fields don't read every footer a second time.
     read_footers = F.arrow_udf(_footer_fields, schemas.FILE_FIELDS).asNondeterministic()
+    data_files = list_files(spark, table.path, folders).where(~F.col("path").rlike("/[._]"))
     return (
-        list_files(spark, table.path, folders)
-        .where(~F.col("path").rlike("/[._]"))
-        .repartition(task_count(spark), "path")
+        spread(data_files, "path")
         .withColumns({name: folder_value("path", name) for name in PARTITION})
         .withColumn("path", F.concat(F.lit(storage.qualified(spark, table.path)), "path"))
         .withColumns({"written_at": F.col("modified_at"), "fields": read_footers("path")})

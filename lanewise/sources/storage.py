@@ -61,7 +61,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialise(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
+    """Compute `rows` once into the shared folder, where they outlive any executor.
+
+    This also lets Spark split a hot key in a later join, which it cannot do while one side of the
+    join still ends in an aggregate on that key.
+    """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -13,7 +13,7 @@ from lanewise import schemas
 from lanewise.conventions import PARTITION
 from lanewise.errors import NoDataError
 from lanewise.operators.keys import join_on_key, without_keys
-from lanewise.session import defaults, task_count
+from lanewise.session import defaults, spread, task_count
 from lanewise.sources import storage
 
 # Folder names for a null value (Spark's own) and for empty text, which Spark would turn into null.
@@ -103,7 +103,7 @@ class PartitionedTable:
 
     def overwrite_in_shares(self, rows: DataFrame, share: Column, rows_per_file: int) -> None:
         """Like `overwrite`, but a partition is split only by `share` and where a file is full."""
-        placed = rows.repartition(task_count(self.spark), *self.partition_by, share)
+        placed = spread(rows, *self.partition_by, share)
         self._write(placed, "overwrite", partitionOverwriteMode="static", maxRecordsPerFile=str(rows_per_file))
 
     def replace_partitions(self, rows: DataFrame) -> None:

@@ -20,8 +20,14 @@ SALTS = 32
 
 
 def _first_announcements(records: DataFrame, cameras: DataFrame, key: Sequence[str]) -> DataFrame:
-    ready = manifest.ready_messages(manifest.subscribed(records, cameras)).select(*MANIFEST.names, "log_offset")
-    return runner.first_occurrences(ready, key, F.pmod("log_offset", F.lit(SALTS))).drop("log_offset")
+    """One ready announcement per key, ever, although a key may be repeated very often.
+
+    Streams drop duplicates only after the shuffle. A salt spreads a key's repeats over tasks, so
+    that the later steps get at most one row for each of its values.
+    """
+    salt = F.pmod("log_offset", F.lit(SALTS)).alias("salt")
+    thinned = manifest.ready_messages(records).select("topic", *MANIFEST.names, salt).dropDuplicates()
+    return manifest.subscribed(thinned, cameras).select(*MANIFEST.names).dropDuplicates(list(key))
 
 
 def tail_topics(records: DataFrame, cameras: DataFrame, folder: str, every: str | None = None) -> DataFrame:

@@ -10,10 +10,10 @@ class VideoReader(Protocol):
     """Opens recordings inside a task. Implement it for codecs or stores of your own."""
 
     def frame_total(self, path: str) -> int:
-        """The number of frames; 0 for a file that cannot be opened."""
+        """About how many frames there are, to share them out; 0 only if the file cannot be opened."""
 
-    def frames(self, path: str, start: int, count: int) -> Iterator[np.ndarray]:
-        """Up to `count` pictures from frame `start` on."""
+    def frames(self, path: str, start: int) -> Iterator[np.ndarray]:
+        """The pictures from frame `start` to the end, each decoded only when it is asked for."""
 
 
 class OpenCvReader:
@@ -24,18 +24,20 @@ class OpenCvReader:
 
         video = cv2.VideoCapture(path)
         try:
-            return max(int(video.get(cv2.CAP_PROP_FRAME_COUNT)), 0)
+            return max(int(video.get(cv2.CAP_PROP_FRAME_COUNT)), 1) if video.isOpened() else 0
         finally:
             video.release()
 
-    def frames(self, path: str, start: int, count: int) -> Iterator[np.ndarray]:
+    def frames(self, path: str, start: int) -> Iterator[np.ndarray]:
         import cv2
 
         video = cv2.VideoCapture(path)
         try:
             video.set(cv2.CAP_PROP_POS_FRAMES, start)
-            while count > 0 and video.grab():
-                yield video.retrieve()[1][:, :, ::-1]
-                count -= 1
+            while True:
+                was_read, picture = video.read()
+                if not was_read:
+                    return
+                yield picture[:, :, ::-1]
         finally:
             video.release()

@@ -103,7 +103,8 @@ def detections(chance: random.Random) -> list[dict]:
             motion = {"x_delta": chance.choice([9.0, 0.0, None]), "x_velocity": velocity, "confiance": box["conf"]}
             row = building.detection(frame_id, camera=camera, date=date, period=period, **box, **motion)
             if chance.random() < 0.02:
-                row |= chance.choice([{"camera": None}, {"camera": ""}, {"period": None}, {"video_id": "stray"}])
+                stray = {"video_id": f"stray{frame_id // 10**6}"}
+                row |= chance.choice([{"camera": None}, {"camera": ""}, {"period": None}, stray])
             rows.append(row)
     clean = [("camera1", NINE), ("caméra 2", TEN), ("silent", TEN)]
     rows += [building.detection(camera=camera, date=CLEAN_DATE, period=period) for camera, period in clean]
@@ -177,7 +178,8 @@ def recordings(chance: random.Random) -> list[dict]:
     ]
     path = building.recording()["path"]
     misnamed = [path + "\n", path + ".part", path.upper(), "/old" + path, path.replace("/V", "/x/V")]
-    misnamed += ["/footage/index.txt", "/footage/silent/Video_06-03-2026/notes.txt", "/footage//Video_09-03-2026/vid.mp4"]
+    strays = ["index.txt", "silent/Video_06-03-2026/notes.txt", "/Video_09-03-2026/vid.mp4"]
+    misnamed += [f"/footage/{name}" for name in strays]
     return rows + [building.recording(path=other) for other in misnamed]
 
 

@@ -8,18 +8,21 @@ from tests import awkward, building
 
 pytest.register_assert_rewrite("tests.comparing")
 
+# Tests run many short queries, on which the optimising compiler and concurrent collection only cost time.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
-    # Tests run many short queries, on which the JVM's optimising compiler only costs time.
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={folder}"
     settings = {
         "spark.checkpoint.dir": str(folder / "shared"),
-        "spark.driver.extraJavaOptions": java_options,
+        "spark.driver.extraJavaOptions": f"{JAVA_OPTIONS} -Dderby.system.home={folder}",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.sql.codegen.cache.maxEntries": "3000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.default.parallelism": "3",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -9,7 +9,8 @@ from lanewise.operators.components import connected_components
 from lanewise.operators.sequences import with_number, with_previous, with_recent, with_run_start
 from lanewise.queries.catalogue import all_statements
 from lanewise.sources.datasets import read_table
-from tests import brute_force
+from tests import brute_force, building
+from tests.awkward import LARGEST_FRAME
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 BLOCKS = [1, 7, 1000]
@@ -76,6 +77,13 @@ def test_track_operators_give_the_same_with_tiny_blocks(spark, awkward_dir, name
     assert_matches_sql(result, all_statements()[name], awkward_dir)
 
 
+def test_minute_flow_fills_the_longest_possible_gap(spark):
+    ends = building.table(spark, "detections", [building.detection(0), building.detection(LARGEST_FRAME)])
+    totals = "count(*)", "max(minute)", "sum(active_tracks)", "sum(new_last_5)", "min(total_tracks)"
+    last_minute = LARGEST_FRAME // 1800
+    assert_same_rows(events.minute_flow(ends).selectExpr(*totals), [(last_minute + 1, last_minute, 2, 5, 1)])
+
+
 @pytest.mark.parametrize("links_per_task", [10, 10_000], ids=["by joins", "in one step"])
 def test_components_follow_chains_of_any_length(spark, links_per_task):
     chance = random.Random(3)
