@@ -71,7 +71,8 @@ def audit_motion(detections: DataFrame, divisor: float = FRAME_RATE, block: int
         )
         .withColumn("sound", F.col("sound") & F.col("alone"))
     )
-    paired = with_previous(frames, TRACK, "frame_id", ["sound", *AXES], block=block)
+    # With every column carried, both reads of `frames` are the same and share one scan and shuffle.
+    paired = with_previous(frames, TRACK, "frame_id", [*kept, *MOTION.names], block=block)
     checked = paired.where(F.col("sound") & F.coalesce("previous.sound", F.lit(True)))
 
     def bad_rows(quantity: str, scale: float, tolerance: float) -> Column:

@@ -8,7 +8,7 @@ to a second window that connects the blocks. Their results do not depend on the
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lanewise.functions.numbers import column
@@ -27,7 +27,7 @@ def blocks_within_reach(position: str, reach: int, block: int = BLOCK) -> Column
     return F.explode(F.sequence(block_of(position, block), block_of(F.col(position).cast("long") + reach, block)))
 
 
-def within(*keys: str) -> WindowSpec:
+def _partitioned_by(*keys: str) -> WindowSpec:
     """A window partitioned by the keys, with their hash in front.
 
     The hash changes no result. Spark sorts by the first eight bytes of the first key before it
@@ -45,10 +45,11 @@ def with_previous(
     and handed to the next block that has rows, however far away that is.
     """
     blocked = rows.withColumns({"_block": block_of(position, block), "_leads_in": F.lit(False)})
+    next_block = F.lead("_block").over(_partitioned_by(*keys).orderBy("_block"))
     lead_ins = (
         blocked.groupBy(*keys, "_block")
         .agg(*(F.max_by(name, position).alias(name) for name in carry), F.max(position).alias(position))
-        .withColumns({"_block": F.lead("_block").over(within(*keys).orderBy("_block")), "_leads_in": F.lit(True)})
+        .withColumns({"_block": next_block, "_leads_in": F.lit(True)})
         .where(F.col("_block").isNotNull())
     )
     return _lag_in_blocks(blocked.unionByName(lead_ins, allowMissingColumns=True), keys, position, carry)
@@ -69,7 +70,7 @@ def with_recent(
 
 def _lag_in_blocks(rows: DataFrame, keys: Sequence[str], position: str, carry: Sequence[str]) -> DataFrame:
     """Look one row back within each block, then drop the rows that only led a block in."""
-    previous = F.lag(F.struct(position, *carry)).over(within(*keys, "_block").orderBy(position))
+    previous = F.lag(F.struct(position, *carry)).over(_partitioned_by(*keys, "_block").orderBy(position))
     return rows.withColumn("previous", previous).where(~F.col("_leads_in")).drop("_block", "_leads_in")
 
 
@@ -89,6 +90,26 @@ def with_number(
     )
 
 
+def _breaks(start: str, reached: Column, max_gap: int) -> Column:
+    return reached.isNull() | (F.col(start) - reached > max_gap)
+
+
+def _with_piece(rows: DataFrame, keys: Sequence[str], first: str, last: str, max_gap: int, block: int) -> DataFrame:
+    """Add `_block` and `_piece`: where a row's run starts if only its own block is looked at."""
+    in_block = Window.partitionBy(*keys, "_block").orderBy(first)
+    reached = F.max(last).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        rows.withColumn("_block", block_of(first, block))
+        .withColumn("_opening", F.when(_breaks(first, reached, max_gap), F.col(first)))
+        .withColumn("_piece", F.max("_opening").over(in_block))
+    )
+
+
+def run_pieces(rows: DataFrame, keys: Sequence[str], position: str, *, max_gap: int, block: int = BLOCK) -> GroupedData:
+    """Group rows by the part of a run that lies in one block, to shrink them before `with_run_start`."""
+    return _with_piece(rows, keys, position, position, max_gap, block).groupBy(*keys, "_block", "_piece")
+
+
 def with_run_start(
     rows: DataFrame, keys: Sequence[str], first: str, last: str, *, max_gap: int, block: int = BLOCK
 ) -> DataFrame:
@@ -98,26 +119,20 @@ def with_run_start(
     `max_gap` after the furthest end so far. They may overlap, and may be single positions. `rows`
     is read twice, so materialise it if it is dear to compute.
     """
+    pieces = _with_piece(rows, keys, first, last, max_gap, block)
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
 
-    def breaks(start: str, reached: Column) -> Column:
-        return reached.isNull() | (F.col(start) - reached > max_gap)
+    def opens_run(start: str) -> Column:
+        return _breaks(start, F.col("_reached"), max_gap)
 
-    in_block = Window.partitionBy(*keys, "_block").orderBy(first)
-    reached_in_block = F.max(last).over(in_block.rowsBetween(Window.unboundedPreceding, -1))
-    pieces = (
-        rows.withColumn("_block", block_of(first, block))
-        .withColumn("_opening", F.when(breaks(first, reached_in_block), F.col(first)))
-        .withColumn("_piece", F.max("_opening").over(in_block))
-    )
-    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    reached = F.col("_reached")
+    # For each block that earlier ones reach into: how far they reach, and where that run started.
     continued = (
         pieces.groupBy(*keys, "_block")
         .agg(F.min("_piece").alias("_head"), F.max("_piece").alias("_tail"), F.max(last).alias("_end"))
         .withColumn("_reached", F.max("_end").over(earlier))
-        .withColumn("_open_run", F.max(F.when(breaks("_tail", reached), F.col("_tail"))).over(earlier))
-        .where(~breaks("_head", reached))
+        .withColumn("_open_run", F.max(F.when(opens_run("_tail"), F.col("_tail"))).over(earlier))
+        .where(~opens_run("_head"))
         .select(*keys, "_block", "_reached", "_open_run")
     )
-    run_start = F.when(breaks("_piece", reached), F.col("_piece")).otherwise(F.col("_open_run"))
+    run_start = F.when(opens_run("_piece"), F.col("_piece")).otherwise(F.col("_open_run"))
     return pieces.join(continued, [*keys, "_block"], "left").select(*rows.columns, run_start.alias("run_start"))

@@ -1,4 +1,5 @@
-SELECT *, validation = 'passed' AS report_written, (SELECT count(*) FROM traffic WHERE traffic.date = days.date) AS summary_rows
+SELECT *, validation = 'passed' AS report_written,
+       (SELECT count(*) FROM traffic WHERE traffic.date = days.date) AS summary_rows
 FROM (
     SELECT date, status AS presence,
            CASE WHEN row_count = 0 THEN 'skipped'

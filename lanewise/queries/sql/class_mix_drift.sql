@@ -1,5 +1,6 @@
 WITH counts AS (
-    SELECT camera, date, class_name, count(*) AS n FROM detections WHERE camera IS NOT NULL AND class_name IS NOT NULL GROUP BY ALL
+    SELECT camera, date, class_name, count(*) AS n FROM detections WHERE camera IS NOT NULL AND class_name IS NOT NULL
+    GROUP BY ALL
 ),
 sides AS (
     SELECT camera, days.date, class_name, coalesce(sum(n) FILTER (counts.date = days.date), 0) AS today,
@@ -11,5 +12,6 @@ shares AS (
     FROM sides WINDOW day AS (PARTITION BY camera, date)
 )
 SELECT camera, date, sum(today)::BIGINT AS box_count, first(class_name ORDER BY today DESC, class_name) AS top_class,
-       max(share) AS top_share, CASE WHEN sum(abs(share - usual)) / 2 < 1e-12 THEN 0 ELSE sum(abs(share - usual)) / 2 END AS drift
+       max(share) AS top_share,
+       CASE WHEN sum(abs(share - usual)) / 2 < 1e-12 THEN 0 ELSE sum(abs(share - usual)) / 2 END AS drift
 FROM shares GROUP BY camera, date

@@ -1,6 +1,7 @@
 SELECT topic, log_partition, log_offset,
        coalesce(fault, if(row_number() OVER (PARTITION BY fault, video_path, period, camera, date
-                                             ORDER BY logged_at, log_partition, log_offset) = 1, 'accepted', 'repeat')) AS outcome,
+                                             ORDER BY logged_at, log_partition, log_offset) = 1, 'accepted', 'repeat'))
+                                                 AS outcome,
        video_path
 FROM (
     SELECT *, CASE

@@ -3,7 +3,8 @@ WITH versions AS (
     UNION ALL SELECT date, camera, period, frame_id, track_id, true FROM nested_moves
 ),
 final AS (
-    SELECT *, CASE WHEN bool_and(is_new) OVER folder THEN 'added' WHEN bool_or(is_new) OVER folder THEN 'replaced' ELSE 'kept' END AS origin
+    SELECT *, CASE WHEN bool_and(is_new) OVER folder THEN 'added' WHEN bool_or(is_new) OVER folder THEN 'replaced'
+                   ELSE 'kept' END AS origin
     FROM versions WINDOW folder AS (PARTITION BY date, camera, period)
     QUALIFY is_new = bool_or(is_new) OVER folder
 )

@@ -3,7 +3,8 @@ WITH actual AS (
 ),
 expected AS (SELECT path, date, expected_fields.* FROM stored_files, expected_fields WHERE fields IS NOT NULL),
 matched AS (SELECT path, name, date, e, a FROM expected e JOIN actual a USING (path, name, date))
-SELECT path, name AS column_name, 'missing' AS problem, date, type AS expected, NULL AS actual FROM expected ANTI JOIN actual USING (path, name)
+SELECT path, name AS column_name, 'missing' AS problem, date, type AS expected, NULL AS actual
+FROM expected ANTI JOIN actual USING (path, name)
 UNION ALL SELECT path, name, 'extra', date, NULL, type FROM actual ANTI JOIN expected USING (path, name)
 UNION ALL SELECT path, name, 'type', date, e.type, a.type FROM matched WHERE e.type <> a.type
 UNION ALL SELECT path, name, 'nullability', date, 'true', 'false' FROM matched WHERE NOT a.nullable

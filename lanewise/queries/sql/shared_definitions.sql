@@ -12,7 +12,8 @@ stored_days AS (
 recording_names AS (
     SELECT * EXCLUDE (parts), parts.camera, parts.date, parts.period
     FROM (
-        SELECT *, regexp_extract(path, '^/footage/([^/]+)/Video_([^/]+)/vid_([^/]+)\.mp4$', ['camera', 'date', 'period']) AS parts
+        SELECT *, regexp_extract(path, '^/footage/([^/]+)/Video_([^/]+)/vid_([^/]+)\.mp4$',
+                                 ['camera', 'date', 'period']) AS parts
         FROM recordings
     )
 ),
@@ -21,7 +22,8 @@ messages AS (
            body ->> 'video_path' AS video_path, body ->> 'period' AS period, body ->> 'camera' AS camera,
            body ->> 'date' AS date, body ->> 'timestamp' AS timestamp, body ->> 'status' AS status
     FROM (
-        SELECT *, CASE WHEN encode(text) = value AND json_valid(text) AND regexp_matches(text, '^\s*\{') THEN text END AS body
+        SELECT *, CASE WHEN encode(text) = value AND json_valid(text) AND regexp_matches(text, '^\s*\{') THEN text END
+                   AS body
         FROM (SELECT *, decode(value, 'ignore') AS text FROM manifest_log)
     )
 ),
@@ -64,13 +66,15 @@ nested_moves AS (
            pieces[2] AS date, pieces[1] AS camera,
            CASE WHEN len(pieces) > 2 THEN array_to_string(pieces[3:], '_') END AS period
     FROM (
-        SELECT *, (x_min + x_max)::DOUBLE / 2 AS x, (y_min + y_max)::DOUBLE / 2 AS y, string_split(video_id, '_') AS pieces
+        SELECT *, (x_min + x_max)::DOUBLE / 2 AS x, (y_min + y_max)::DOUBLE / 2 AS y,
+               string_split(video_id, '_') AS pieces
         FROM nested_boxes WHERE track_id IS NOT NULL
     )
     WINDOW track AS (PARTITION BY video_id, track_id ORDER BY frame_id, box_no)
 ),
 tracked AS (
-    SELECT *, CASE WHEN isfinite(x_velocity) AND isfinite(y_velocity) THEN sqrt(x_velocity ** 2 + y_velocity ** 2) END AS speed
+    SELECT *, CASE WHEN isfinite(x_velocity) AND isfinite(y_velocity) THEN sqrt(x_velocity ** 2 + y_velocity ** 2) END
+               AS speed
     FROM detections WHERE NOT isnan(track_id)
 ),
 placed AS (
@@ -88,7 +92,8 @@ camera_tracks AS (
     SELECT camera, video_id, track_id, count(*) AS frames_seen, max(frame_id) - min(frame_id) AS frames,
            arg_min(x, frame_id) AS x_first, arg_min(y, frame_id) AS y_first,
            arg_max(x, frame_id) AS x_last, arg_max(y, frame_id) AS y_last
-    FROM (SELECT camera, video_id, track_id, frame_id, avg(x) AS x, avg(y) AS y FROM placed WHERE camera IS NOT NULL GROUP BY ALL)
+    FROM (SELECT camera, video_id, track_id, frame_id, avg(x) AS x, avg(y) AS y FROM placed WHERE camera IS NOT NULL
+          GROUP BY ALL)
     GROUP BY ALL
 ),
 traffic AS (
@@ -123,17 +128,21 @@ day_contents AS (
 ),
 drifted_files AS (
     SELECT path, date FROM stored_files
-    WHERE fields IS DISTINCT FROM (SELECT list({'name': name, 'type': type, 'nullable': nullable} ORDER BY place) FROM expected_fields)
+    WHERE fields IS DISTINCT FROM (SELECT list({'name': name, 'type': type, 'nullable': nullable} ORDER BY place)
+                                   FROM expected_fields)
 ),
 drifted_dates AS (SELECT date FROM drifted_files),
 day_presence AS (
-    SELECT date, coalesce(row_count, 0) AS row_count, coalesce(cameras, []) AS cameras, coalesce(periods, []) AS periods,
+    SELECT date, coalesce(row_count, 0) AS row_count, coalesce(cameras, []) AS cameras,
+           coalesce(periods, []) AS periods,
            list_filter(listed, lambda c: NOT list_contains(coalesce(cameras, []), c)) AS missing_cameras,
-           list_filter(['09:00_10:00', '10:00_11:00'], lambda p: NOT list_contains(coalesce(periods, []), p)) AS missing_periods,
+           list_filter(['09:00_10:00', '10:00_11:00'], lambda p: NOT list_contains(coalesce(periods, []), p))
+               AS missing_periods,
            CASE WHEN row_count IS NULL THEN 'no_data'
                 WHEN len(missing_cameras) + len(missing_periods) > 0 THEN 'partial' ELSE 'success' END AS status,
            row_fault
-    FROM stored_days LEFT JOIN day_contents USING (date), (SELECT coalesce(list(camera ORDER BY camera), []) AS listed FROM cameras)
+    FROM stored_days LEFT JOIN day_contents USING (date),
+         (SELECT coalesce(list(camera ORDER BY camera), []) AS listed FROM cameras)
 ),
 cells AS (
     SELECT date, unnest([
@@ -151,7 +160,8 @@ cells AS (
 ),
 gaps AS (
     SELECT *, list_filter([
-        if(video_id IS NULL, 'video_id', NULL), if(timestamp IS NULL, 'timestamp', NULL), if(frame_id IS NULL, 'frame_id', NULL),
+        if(video_id IS NULL, 'video_id', NULL), if(timestamp IS NULL, 'timestamp', NULL),
+        if(frame_id IS NULL, 'frame_id', NULL),
         if(NOT isnan(x_min), NULL, 'x_min'), if(NOT isnan(y_min), NULL, 'y_min'),
         if(NOT isnan(x_max), NULL, 'x_max'), if(NOT isnan(y_max), NULL, 'y_max'),
         if(NOT isnan(track_id), NULL, 'track_id'), if(NOT isnan(confiance), NULL, 'confiance'),

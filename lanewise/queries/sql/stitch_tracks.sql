@@ -1,6 +1,7 @@
 WITH RECURSIVE ends AS (
     SELECT video_id, track_id, min(frame_id) AS first_frame, max(frame_id) AS last_frame,
-           arg_min(x, frame_id) AS x_first, arg_min(y, frame_id) AS y_first, arg_max(x, frame_id) AS x_last, arg_max(y, frame_id) AS y_last
+           arg_min(x, frame_id) AS x_first, arg_min(y, frame_id) AS y_first, arg_max(x, frame_id) AS x_last,
+           arg_max(y, frame_id) AS y_last
     FROM positions GROUP BY ALL
 ),
 links AS (

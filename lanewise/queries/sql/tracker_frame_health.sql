@@ -5,5 +5,6 @@ SELECT video_id, count(*) AS frame_count, sum(copies - 1)::BIGINT AS repeated_ro
        coalesce(any_value(boxes), 0) AS box_count, coalesce(any_value(unnamed), 0) AS unknown_class_boxes,
        untracked_frames / nullif(tracked_frames + untracked_frames, 0) AS untracked_share
 FROM (SELECT *, count(*) AS copies FROM tracker_frames GROUP BY ALL)
-LEFT JOIN (SELECT video_id, count(*) AS boxes, count(*) - count(class_name) AS unnamed FROM raw_boxes GROUP BY ALL) USING (video_id)
+LEFT JOIN (SELECT video_id, count(*) AS boxes, count(*) - count(class_name) AS unnamed FROM raw_boxes GROUP BY ALL)
+    USING (video_id)
 GROUP BY video_id

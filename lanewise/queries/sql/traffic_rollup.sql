@@ -5,5 +5,6 @@ SELECT CASE grouping(week_start, camera, class_name) WHEN 0 THEN 'week_camera_cl
        sum(abs(avg_x_velocity) * frame_count) FILTER (isfinite(avg_x_velocity))
            / nullif(sum(frame_count) FILTER (isfinite(avg_x_velocity)), 0) AS abs_x_velocity
 FROM (SELECT *, date_trunc('week', day)::DATE AS week_start FROM latest JOIN calendar USING (date))
-GROUP BY GROUPING SETS ((week_start, camera, class_name), (week_start, camera), (week_start, class_name), (week_start), ())
+GROUP BY GROUPING SETS ((week_start, camera, class_name), (week_start, camera), (week_start, class_name), (week_start),
+                        ())
 HAVING count(*) > 0

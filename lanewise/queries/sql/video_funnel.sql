@@ -7,9 +7,12 @@ SELECT *, CASE WHEN NOT recorded THEN 'recorded' WHEN NOT announced THEN 'announ
                WHEN NOT "stored" THEN 'stored' WHEN NOT summarised THEN 'summarised' END AS stuck_at
 FROM (
     SELECT *,
-           EXISTS (FROM recording_names s WHERE s.camera = v.camera AND s.date = v.date AND s.period = v.period) AS recorded,
-           EXISTS (FROM ready_messages s WHERE s.camera = v.camera AND s.date = v.date AND s.period = v.period) AS announced,
+           EXISTS (FROM recording_names s WHERE s.camera = v.camera AND s.date = v.date AND s.period = v.period)
+               AS recorded,
+           EXISTS (FROM ready_messages s WHERE s.camera = v.camera AND s.date = v.date AND s.period = v.period)
+               AS announced,
            EXISTS (FROM detections s WHERE s.camera = v.camera AND s.date = v.date AND s.period = v.period) AS "stored",
-           EXISTS (FROM summary_history s WHERE s.camera = v.camera AND s.date = v.date AND s.period = v.period) AS summarised
+           EXISTS (FROM summary_history s WHERE s.camera = v.camera AND s.date = v.date AND s.period = v.period)
+               AS summarised
     FROM videos v WHERE camera IS NOT NULL AND date IS NOT NULL AND period IN (FROM periods)
 )

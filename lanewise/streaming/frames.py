@@ -8,7 +8,7 @@ from lanewise.functions import naming
 from lanewise.functions.numbers import is_finite, is_number
 from lanewise.operators.frames import distinct_frames, flatten_frames
 from lanewise.operators.motion import with_motion
-from lanewise.operators.sequences import block_of, with_run_start
+from lanewise.operators.sequences import block_of, run_pieces, with_run_start
 from lanewise.schemas import BOX, FLOAT, INT, LONG, MOTION, STRING, record
 from lanewise.sources.storage import save
 from lanewise.sources.tables import PartitionedTable
@@ -91,33 +91,44 @@ def track_motion(frames: DataFrame, folder: str, every: str | None = None) -> Da
 def track_visits(frames: DataFrame, folder: str, max_gap: int = FRAME_RATE, every: str | None = None) -> DataFrame:
     """Keep a table of visits: the runs of frames in which a track never pauses more than `max_gap`.
 
-    The stream passes each frame on once. Its sightings are then merged with the stored visits as
-    intervals, so a late frame can extend a visit or join two, and no box has to be kept.
+    The stream passes each frame on once. A batch's sightings are condensed into short visits and
+    merged with the stored ones as intervals, so a late frame can extend a visit or join two, and
+    no box has to be kept.
     """
-    table = PartitionedTable(frames.sparkSession, f"{folder}/table", VISITS, PARTITION)
-
-    def merge(new_frames: DataFrame) -> DataFrame:
-        sightings = (
-            flatten_frames(new_frames)
-            .where(is_number("track_id"))
-            .groupBy(*TRACK, F.col("frame_id").alias("first_frame"))
-            .agg(F.count("*").alias("box_count"), F.max(F.when(is_finite("conf"), F.col("conf"))).alias("max_conf"))
-            .withColumns({"last_frame": F.col("first_frame"), "frames_seen": F.lit(1)})
-        )
-        stored = table.read_around(new_frames.withColumns(naming.video_id_parts())).drop(*PARTITION)
-        return (
-            with_run_start(stored.unionByName(sightings), TRACK, "first_frame", "last_frame", max_gap=max_gap)
-            .groupBy(*TRACK, F.col("run_start").alias("first_frame"))
-            .agg(
-                F.max("last_frame").alias("last_frame"),
-                F.sum("frames_seen").alias("frames_seen"),
-                F.sum("box_count").alias("box_count"),
-                F.max("max_conf").alias("max_conf"),
-            )
-            .withColumns(naming.video_id_parts())
-        )
+    table = PartitionedTable(frames.sparkSession, f"{folder}/table", VISITS, ["date", "period"], order_by=["video_id"])
+
+    def merge(batch: DataFrame) -> DataFrame:
+        arrived = save(_short_visits(batch, max_gap), f"{folder}/arrived")
+        stored, videos = table.read_around(arrived), arrived.select("video_id").distinct()
+        intervals = stored.join(videos, "video_id", "left_semi").unionByName(arrived)
+        return _merge_visits(intervals, max_gap).unionByName(stored.join(videos, "video_id", "left_anti"))
 
     sighted = F.transform("detections", lambda box: box.dropFields(*CORNERS, "class_name"))
     new_frames = distinct_frames(frames.select(*FRAME, sighted.alias("detections")))
     runner.for_each_batch(new_frames, folder, lambda batch, number: table.revise(lambda: merge(batch), number), every)
     return table.read().drop(*PARTITION)
+
+
+def _short_visits(frames: DataFrame, max_gap: int) -> DataFrame:
+    sightings = flatten_frames(frames).where(is_number("track_id"))
+    visits = run_pieces(sightings, ["track_id", "video_id"], "frame_id", max_gap=max_gap).agg(
+        F.min("frame_id").alias("first_frame"),
+        F.max("frame_id").alias("last_frame"),
+        F.count_distinct("frame_id").alias("frames_seen"),
+        F.count("*").alias("box_count"),
+        F.max(F.when(is_finite("conf"), F.col("conf"))).alias("max_conf"),
+    )
+    return visits.withColumns(naming.video_id_parts()).select(*VISITS.names)
+
+
+def _merge_visits(visits: DataFrame, max_gap: int) -> DataFrame:
+    return (
+        with_run_start(visits, TRACK, "first_frame", "last_frame", max_gap=max_gap)
+        .groupBy(*TRACK, *PARTITION, F.col("run_start").alias("first_frame"))
+        .agg(
+            F.max("last_frame").alias("last_frame"),
+            F.sum("frames_seen").alias("frames_seen"),
+            F.sum("box_count").alias("box_count"),
+            F.max("max_conf").alias("max_conf"),
+        )
+    )

@@ -26,7 +26,8 @@ def spark(tmp_path_factory):
         "spark.default.parallelism": "3",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    # Two attempts per task, so that tests can make tasks die.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

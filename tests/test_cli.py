@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lanewise.cli import main
+from lanewise.queries.catalogue import all_queries
 from tests import building
 from tests.building import DATE, NINE
 
@@ -59,3 +60,8 @@ def test_absent_data_gives_exit_code_one(run, caplog):
 def test_a_query_by_name_is_written_as_parquet(spark, awkward_dir, tmp_path):
     assert main(["query", "step_outcomes", "--data", awkward_dir, "--output", f"{tmp_path}/result"]) == 0
     assert "recovered" in pq.read_table(tmp_path / "result")["status"].to_pylist()
+
+
+def test_the_readme_lists_every_query():
+    readme = Path(__file__).parents[1].joinpath("README.md").read_text("utf-8")
+    assert [name for name in all_queries() if f"| `{name}` |" not in readme] == []

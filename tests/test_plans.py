@@ -2,10 +2,15 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from lanewise.operators.checks import partition_sizes
+from lanewise.operators.frames import flatten_frames
+from lanewise.operators.motion import with_motion
 from lanewise.operators.summary import summarise_traffic
 from lanewise.queries import checks, processing, summaries
-from tests.building import detection, store
+from lanewise.session import defaults
+from tests.building import box, detection, frame, store, table
 from tests.comparing import plan_of
 
 
@@ -37,3 +42,13 @@ def test_motion_reads_its_frames_once_and_never_sorts_a_whole_track(spark, awkwa
 def test_first_rows_per_group_are_picked_before_the_shuffle(spark, awkward_dir):
     for query in checks.inspect_first_rows, checks.inspect_video_ends, summaries.congestion_ranking:
         assert re.search("WindowGroupLimit.*Partial", plan_of(query(spark, awkward_dir)))
+
+
+def test_one_endless_track_is_shared_by_all_tasks(spark):
+    parked = flatten_frames(table(spark, "nested_frames", [frame(0, [box()])]))
+    for_hours = parked.withColumn("frame_id", F.explode(F.sequence(F.lit(0), F.lit(500_000), F.lit(10))))
+    with defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        per_task = with_motion(for_hours).groupBy(F.spark_partition_id()).agg(F.count("x_delta")).collect()
+    loads = [boxes for _, boxes in per_task]
+    assert len(loads) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(loads) < 1.5 * min(loads)

@@ -1,7 +1,9 @@
+import os
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from lanewise.operators.frames import flatten_frames
 from lanewise.operators.tracking import agreement, assign_tracks
@@ -62,6 +64,20 @@ def test_a_matching_rule_of_ones_own_decides(spark):
     assert pairings(assigned) == {(1, 1): 3, (2, 2): 3, (1, 3): 1, (2, 4): 1}
 
 
+def test_tasks_that_die_and_are_run_again_change_nothing(spark, awkward_dir):
+    class DiesOnce:
+        memory = 1
+
+        def __call__(self, *boxes):
+            if TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+            return OverlapTracker()(*boxes)
+
+    frames = input_rows(awkward_dir, "nested_frames")
+    assigned = assign_tracks(boxes_of(spark, frames).distinct(), DiesOnce())
+    assert_same_rows(assigned.select(*ASSIGNED), brute_force.tracks_by_overlap(frames))
+
+
 @pytest.mark.parametrize("block", [30, 1800])
 def test_prediction_keeps_ids_through_occlusions_crossings_and_weak_boxes(spark, block):
     frames = []
