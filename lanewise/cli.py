@@ -23,7 +23,7 @@ from lanewise.sources.datasets import read_table
 from lanewise.sources.lake import Lake
 from lanewise.sources.listings import list_footage, list_stored_files
 from lanewise.sources.message_log import KafkaLog
-from lanewise.sources.storage import materialise
+from lanewise.sources.storage import stash
 from lanewise.streaming import announcements
 from lanewise.vision.detectors import OnnxDetector
 from lanewise.vision.video import OpenCvReader
@@ -69,7 +69,7 @@ class Site:
     def recordings(self) -> DataFrame:
         """A fresh listing of the footage store if one is named, else the recordings table."""
         if self.args.footage:
-            return materialise(list_footage(self.spark, self.footage_root))
+            return stash(list_footage(self.spark, self.footage_root), "recordings")
         return self.table("recordings")
 
     @cached_property
@@ -155,7 +155,7 @@ def _nightly(site: Site, args: argparse.Namespace) -> DataFrame:
 def _backfill(site: Site, args: argparse.Namespace) -> DataFrame:
     """Check, report on and summarise a range of stored days."""
     dates, table = dates_between(args.first, args.last), site.lake.detections
-    inputs = table.read(dates), materialise(list_stored_files(table, dates)), site.cameras
+    inputs = table.read(dates), stash(list_stored_files(table, dates), "files"), site.cameras
     options = {"run_id": args.run_id or "backfill", "periods": args.periods, "days_at_once": args.days_at_once}
     return backfill.backfill(site.lake, *inputs, args.first, args.last, **options)
 

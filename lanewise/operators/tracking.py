@@ -22,7 +22,7 @@ from lanewise.operators.frames import box_key
 from lanewise.operators.sequences import BLOCK, block_of, blocks_within_reach, with_number
 from lanewise.schemas import LONG, record
 from lanewise.session import spread
-from lanewise.sources.storage import materialise
+from lanewise.sources.storage import materialise, stash
 from lanewise.vision.trackers import NO_TRACK, Tracker
 
 # Blocks are handed to the tracker together until they have about this many boxes.
@@ -39,7 +39,7 @@ def assign_tracks(
     if tracker.memory > block:
         raise ValueError("A block must be at least as long as the tracker's memory.")
     keyed = boxes.where(has_area()).withColumn("key", box_key())
-    fragments = materialise(_track_blocks(keyed, tracker, block, boxes_per_call))
+    fragments = stash(_track_blocks(keyed, tracker, block, boxes_per_call), "fragments")
     roots = connected_components(_links(fragments, tracker.memory, block)).withColumnRenamed("node", "fragment")
 
     heads = fragments.where(F.col("key") == F.col("fragment")).select("video_id", "fragment", "frame_id")

@@ -12,10 +12,9 @@ from lanewise.operators import history, summary
 from lanewise.operators.calendar import dates_of
 from lanewise.operators.checks import partition_sizes
 from lanewise.operators.keys import join_on_key, without_keys
-from lanewise.schemas import SUMMARY
 from lanewise.sources.lake import Lake, SummaryTable
 from lanewise.sources.storage import materialise, save, stash
-from lanewise.sources.tables import PartitionedTable
+from lanewise.sources.tables import PartitionedTable, summary_table
 
 
 def _stamped_summary(detections: DataFrame, run_time: datetime.datetime, periods: Sequence[str]) -> DataFrame:
@@ -88,10 +87,10 @@ def refresh_stale(
     return join_on_key(counted, summarised, PARTITION, "left").fillna(0, ["row_count", "summary_rows"])
 
 
-def deduplicate_history(appended: DataFrame, cleaned: PartitionedTable) -> DataFrame:
-    """Write the newest row of each key as a new table; return them with what they replace."""
+def deduplicate_history(lake: Lake, appended: DataFrame) -> DataFrame:
+    """Write the newest row of each key to latest_summary; return them with what they replace."""
     latest = materialise(history.latest_with_versions(appended))
-    cleaned.overwrite(latest.select(*SUMMARY.names))
+    summary_table(lake.spark, lake.path("latest_summary")).overwrite(latest)
     return latest
 
 

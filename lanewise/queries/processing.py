@@ -19,7 +19,7 @@ from lanewise.vision.detectors import bright_regions
 
 def _lake_with_detections(spark: SparkSession, data_dir: str, name: str) -> Lake:
     lake = Lake.scratch(spark, name)
-    lake.detections.overwrite(read_table(spark, data_dir, "detections"))
+    lake.detections.append(read_table(spark, data_dir, "detections"))
     return lake
 
 

@@ -20,7 +20,7 @@ def aggregate_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge fresh summaries into the history's latest rows by key; each row with its origin."""
     table = Lake.scratch(spark, "upsert").summary
-    table.overwrite(history.latest_rows(read_table(spark, data_dir, "summary_history")))
+    table.append(history.latest_rows(read_table(spark, data_dir, "summary_history")))
     origins = summaries.upsert_summary(table, read_table(spark, data_dir, "detections"), now())
     return join_on_key(table.read().drop("timestamp"), origins, SUMMARY_KEY, "left").fillna("kept", "origin")
 
@@ -28,14 +28,13 @@ def upsert_traffic_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_stale_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise only the partitions with no summary or with newer files; those partitions."""
     table = Lake.scratch(spark, "refresh").summary
-    table.overwrite(read_table(spark, data_dir, "summary_history"))
+    table.append(read_table(spark, data_dir, "summary_history"))
     return summaries.refresh_stale(table, *read_tables(spark, data_dir, "stored_files", "detections"), now())
 
 
 def deduplicate_summary_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the history with only the latest row per key, and show what reruns had added."""
-    cleaned = Lake.scratch(spark, "latest").summary
-    return summaries.deduplicate_history(read_table(spark, data_dir, "summary_history"), cleaned)
+    return summaries.deduplicate_history(Lake.scratch(spark, "latest"), read_table(spark, data_dir, "summary_history"))
 
 
 def vehicle_summary_by_track(spark: SparkSession, data_dir: str) -> DataFrame:

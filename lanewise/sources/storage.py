@@ -87,11 +87,14 @@ def save(rows: DataFrame, path: str) -> DataFrame:
 
 
 def stash(rows: DataFrame, name: str) -> DataFrame:
-    """Like `materialise`, but as a table, whose size the planner knows before it plans a join.
+    """Like `materialise`, but as a table, whose real size the planner knows before it plans a join.
 
-    Spark then broadcasts the rows if they are few enough, without shuffling the other side first.
+    Few rows are then broadcast without shuffling the other side first. And many rows that Python
+    made from a short list are not mistaken for few, as they would be behind a checkpoint.
     """
-    return save(rows, new_folder(rows.sparkSession, name))
+    path = new_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def save_findings(rows: DataFrame, path: str, what: str) -> DataFrame:

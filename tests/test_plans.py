@@ -2,14 +2,19 @@
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lanewise.operators.checks import partition_sizes
 from lanewise.operators.frames import flatten_frames
 from lanewise.operators.motion import with_motion
 from lanewise.operators.summary import summarise_traffic
+from lanewise.operators.tracking import assign_tracks
 from lanewise.queries import checks, processing, summaries
+from lanewise.schemas import BOX, INT, STRING, record
 from lanewise.session import defaults
+from lanewise.vision.trackers import OverlapTracker
 from tests.building import box, detection, frame, store, table
 from tests.comparing import plan_of
 
@@ -52,3 +57,12 @@ def test_one_endless_track_is_shared_by_all_tasks(spark):
     loads = [boxes for _, boxes in per_task]
     assert len(loads) == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert max(loads) < 1.5 * min(loads)
+
+
+def test_many_boxes_from_a_small_manifest_are_not_taken_for_few(spark):
+    schema = record(BOX, video_id=STRING, frame_id=INT, box_no=INT)
+    rows = [{"video_id": "v", "frame_id": 2 * n, "box_no": 0, **box()} for n in range(50_000)]
+    found = pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
+    boxes = spark.range(1).mapInArrow(lambda videos: (found for _ in videos), schema)
+    with defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        assert "BroadcastExchange" not in plan_of(assign_tracks(boxes, OverlapTracker()))

@@ -10,7 +10,7 @@ from lanewise.plans.journal import now
 from lanewise.sources.database import DatabaseSummary
 from lanewise.sources.lake import Lake
 from lanewise.sources.listings import list_stored_files
-from lanewise.sources.tables import PartitionedTable
+from lanewise.sources.tables import PartitionedTable, summary_table
 from tests import building
 from tests.building import DATE, DAY, NOON, detection, store, summary
 from tests.comparing import assert_same_rows, rows_of
@@ -72,5 +72,6 @@ def test_only_new_and_rewritten_partitions_are_refreshed(lake):
 
 def test_the_cleaned_history_is_written_with_the_latest_rows(spark, lake):
     history = building.table(spark, "summary_history", [summary(), summary(timestamp=LATER, avg_x_velocity=None)] * 2)
-    summaries.deduplicate_history(history, lake.summary)
-    assert_same_rows(lake.summary.read(), history.where(F.col("timestamp") == LATER).distinct())
+    summaries.deduplicate_history(lake, history)
+    cleaned = summary_table(spark, lake.path("latest_summary")).read()
+    assert_same_rows(cleaned, history.where(F.col("timestamp") == LATER).distinct())
