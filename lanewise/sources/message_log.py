@@ -73,6 +73,7 @@ class FolderLog:
 
     def stream(self) -> DataFrame:
         """All records, and those still to come."""
+        # The marker creates the folder, which a stream needs even before the first record.
         storage.mark(self.spark, f"{self.path}/_LOG")
         return self.spark.readStream.schema(LOG_RECORDS).parquet(self.path)
 

@@ -42,6 +42,14 @@ def mark(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken yet."""
+    file_system, location = _locate(spark, path)
+    _, new_location = _locate(spark, new_path)
+    if file_system.exists(new_location) or not file_system.rename(location, new_location):
+        raise OSError(f"Cannot rename {path} to {new_path}")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may go without one."""
     context = spark.sparkContext

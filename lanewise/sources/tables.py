@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -110,8 +110,14 @@ class PartitionedTable:
         """Replace the partitions that get rows and leave all others untouched.
 
         Each partition arrives by renaming a finished folder, so after a stop it is whole or absent.
+        Spark does that one partition at a time; a table's first load needs only a single renaming.
         """
-        self._write(self._balanced(rows), "overwrite", partitionOverwriteMode="dynamic")
+        if storage.exists(self.spark, self.path):
+            self._write(self._balanced(rows), "overwrite", partitionOverwriteMode="dynamic")
+        else:
+            draft = replace(self, path=f"{self.path}.draft-{uuid.uuid4().hex}")
+            draft.append(rows)
+            storage.rename(self.spark, draft.path, self.path)
 
     def revise(self, build: Callable[[], DataFrame], change_id: int | None = None) -> None:
         """Replace partitions by rows that `build` derives from the table itself.

@@ -4,6 +4,6 @@ Each job keeps its progress in a folder and can be stopped and restarted at any
 it handles what has arrived and returns; with `every`, such as "1 minute", it keeps running.
 
 No job drops data for being late, so there are no watermarks and what a job must remember grows
-with the distinct keys that it has seen. That state lives in RocksDB or in the output table, never
-on the heap, and a batch only looks up the keys and rewrites the partitions that it touches.
+with the distinct keys that it has seen. Videos and frames are remembered in RocksDB, and anything
+per box in partitioned tables, of which a batch reads and rewrites only what it touches.
 """

@@ -15,19 +15,12 @@ from lanewise.schemas import MANIFEST
 from lanewise.sources.lake import Lake
 from lanewise.sources.storage import save
 from lanewise.streaming import runner
-
-SALTS = 32
+from lanewise.streaming.repeats import first_occurrences, thin_out
 
 
 def _first_announcements(records: DataFrame, cameras: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One ready announcement per key, ever, although a key may be repeated very often.
-
-    Streams drop duplicates only after the shuffle. A salt spreads a key's repeats over tasks, so
-    that the later steps get at most one row for each of its values.
-    """
-    salt = F.pmod("log_offset", F.lit(SALTS)).alias("salt")
-    thinned = manifest.ready_messages(records).select("topic", *MANIFEST.names, salt).dropDuplicates()
-    return manifest.subscribed(thinned, cameras).select(*MANIFEST.names).dropDuplicates(list(key))
+    ready = manifest.ready_messages(records).select("topic", *MANIFEST.names)
+    return manifest.subscribed(thin_out(ready, ready.columns), cameras).drop("topic").dropDuplicates(list(key))
 
 
 def tail_topics(records: DataFrame, cameras: DataFrame, folder: str, every: str | None = None) -> DataFrame:
@@ -72,7 +65,7 @@ def processing_delay(
         .dropna()
     )
     timed = frames.select(*FRAME, naming.parse_iso_time("timestamp").alias("frame_at"))
-    processed = timed.dropna().dropDuplicates(list(FRAME))
+    processed = first_occurrences(timed.dropna(), FRAME)
     waited = (F.unix_micros("first_frame_at") - F.unix_micros("announced_at")) / 1e6
     videos = (
         announcements.unionByName(processed, allowMissingColumns=True)

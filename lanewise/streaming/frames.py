@@ -13,6 +13,7 @@ from lanewise.schemas import BOX, FLOAT, INT, LONG, MOTION, STRING, record
 from lanewise.sources.storage import save
 from lanewise.sources.tables import PartitionedTable
 from lanewise.streaming import runner
+from lanewise.streaming.repeats import first_occurrences
 
 SECONDS_PER_HOUR = 3600
 FRAMES_PER_HOUR = SECONDS_PER_HOUR * FRAME_RATE
@@ -42,7 +43,7 @@ def tracking_health(frames: DataFrame, folder: str, window: str = "5 minutes", e
     )
     window_start = F.window("time", window)["start"].alias("window_start")
     windows = (
-        distinct_frames(counted.where(F.col("time").isNotNull()))
+        first_occurrences(counted.where(F.col("time").isNotNull()), FRAME)
         .groupBy(naming.first_piece("video_id").alias("camera"), window_start)
         .agg(
             F.count("*").alias("frame_count"),
@@ -65,9 +66,8 @@ def track_motion(frames: DataFrame, folder: str, every: str | None = None) -> Da
     the partitions in which a row changed. Partitions hold one hour of frames, so a recording that
     never ends does not get dearer to write to.
     """
-    table = PartitionedTable(
-        frames.sparkSession, f"{folder}/table", MOVING_BOXES, [*PARTITION, "hour"], order_by=["frame_id", "box_no"]
-    )
+    layout = ["date", "period", "hour", "camera"]
+    table = PartitionedTable(frames.sparkSession, f"{folder}/table", MOVING_BOXES, layout, order_by=["frame_id"])
     key = [*FRAME, "box_no"]
 
     def apply(batch: DataFrame, _: int) -> None:
@@ -104,7 +104,7 @@ def track_visits(frames: DataFrame, folder: str, max_gap: int = FRAME_RATE, ever
         return _merge_visits(intervals, max_gap).unionByName(stored.join(videos, "video_id", "left_anti"))
 
     sighted = F.transform("detections", lambda box: box.dropFields(*CORNERS, "class_name"))
-    new_frames = distinct_frames(frames.select(*FRAME, sighted.alias("detections")))
+    new_frames = first_occurrences(frames.select(*FRAME, sighted.alias("detections")), FRAME)
     runner.for_each_batch(new_frames, folder, lambda batch, number: table.revise(lambda: merge(batch), number), every)
     return table.read().drop(*PARTITION)
 

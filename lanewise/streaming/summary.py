@@ -8,36 +8,45 @@ from pyspark.sql import functions as F
 from lanewise.conventions import FRAME, PERIODS, SUMMARY_KEY
 from lanewise.functions.numbers import fingerprint
 from lanewise.operators.keys import join_on_key
+from lanewise.operators.sequences import block_of
 from lanewise.operators.summary import TALLY, merge_tallies, tally_traffic
-from lanewise.schemas import STRING, TRAFFIC, record
+from lanewise.schemas import INT, LONG, STRING, TRAFFIC, record
 from lanewise.sources.storage import save
 from lanewise.sources.tables import PartitionedTable
 from lanewise.streaming import runner
 
+ROW = (*FRAME, "fingerprint")
+BATCH_FOLDER = ("date", "period", "batch")
+SEEN = record(video_id=STRING, frame_id=INT, fingerprint=LONG, **dict.fromkeys(BATCH_FOLDER, STRING))
+
 
 def traffic_summary(
     detections: DataFrame, folder: str, periods: Sequence[str] = PERIODS, every: str | None = None
 ) -> DataFrame:
     """Keep a table of TRAFFIC rows in which identical detections count once, whenever they come.
 
-    The stream remembers a fingerprint of every row of a frame and passes each on once. A streaming
-    aggregate cannot count distinct values, so a batch's rows are reduced to mergeable tallies and
-    stored under the batch's number. Only the keys that the batch touched are merged anew.
+    Remembering every box would outgrow any state store. So each batch stores its new rows'
+    fingerprints and mergeable tallies in tables, under its own number, which makes it safe to
+    repeat. Only the hours that a batch has rows of are read, and only its keys are merged anew.
     """
     spark = detections.sparkSession
-    tallies = PartitionedTable(spark, f"{folder}/tallies", record(TALLY, batch=STRING), ["date", "period", "batch"])
+    seen = PartitionedTable(spark, f"{folder}/seen", SEEN, BATCH_FOLDER)
+    tallies = PartitionedTable(spark, f"{folder}/tallies", record(TALLY, batch=STRING), BATCH_FOLDER)
     table = PartitionedTable(spark, f"{folder}/table", TRAFFIC, ["date"])
 
     def apply(arrived: DataFrame, batch_id: int) -> None:
-        tallies.replace_partitions(arrived.withColumn("batch", F.lit(str(batch_id))))
-        keys = arrived.select(*SUMMARY_KEY).distinct()
-        touched = join_on_key(tallies.read_around(arrived), keys, SUMMARY_KEY, "left_semi")
+        batch, minute = F.lit(str(batch_id)), block_of("frame_id").alias("minute")
+        # Stored, so that Spark knows if it is small enough to filter the tables without a shuffle.
+        reach = save(arrived.select(*SUMMARY_KEY, "video_id", minute).distinct(), f"{folder}/reach")
+        earlier = seen.read_around(reach).where(F.col("batch") != batch).select(*ROW, minute)
+        new_rows = arrived.join(earlier.join(reach, ["video_id", "minute"], "left_semi"), list(ROW), "left_anti")
+        seen.replace_partitions(new_rows.withColumn("batch", batch))
+        tallies.replace_partitions(tally_traffic(new_rows).withColumn("batch", batch))
+        touched = join_on_key(tallies.read_around(reach), reach.select(*SUMMARY_KEY), SUMMARY_KEY, "left_semi")
         table.upsert(save(merge_tallies(touched), f"{folder}/changes"), SUMMARY_KEY)
 
-    new_rows = (
-        detections.where(F.col("period").isin(*periods))
-        .select(*FRAME, fingerprint(*detections.columns), *SUMMARY_KEY, "track_id", "x_velocity", "y_velocity")
-        .dropDuplicates([*FRAME, "fingerprint"])
+    rows = detections.where(F.col("period").isin(*periods)).select(
+        *FRAME, fingerprint(*detections.columns), *SUMMARY_KEY, "track_id", "x_velocity", "y_velocity"
     )
-    runner.for_each_batch(new_rows, folder, apply, every, condense=tally_traffic)
+    runner.for_each_batch(rows, folder, apply, every, condense=lambda batch: batch.distinct())
     return table.read()

@@ -147,3 +147,11 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_first_load_that_is_stopped_leaves_no_rows(lake):
+    with stopping_at(storage, "rename"):
+        store(lake, [detection(1)])
+    assert lake.detections.read().isEmpty()
+    store(lake, [detection(2)])
+    assert rows_of(lake.detections.read(), "frame_id") == [(2,)]
