@@ -1,4 +1,4 @@
-"""Connected components of the links between the tracks or track fragments of each video."""
+"""Connected components of links, such as those between the track fragments of each video."""
 
 import math
 
@@ -34,6 +34,11 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     return solved.unionByName(_contract_to_stars(links.join(large, "video_id", "left_semi")))
 
 
+def roots_of(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """`connected_components` for links (a, b) that form one graph; rows (node, root)."""
+    return connected_components(links.withColumn("video_id", F.lit("")), links_per_task).drop("video_id")
+
+
 def _solve_in_bundles(links: DataFrame, bundles: int) -> DataFrame:
     """Deal the videos out to bundles, and solve each bundle with one call."""
 

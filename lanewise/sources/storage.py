@@ -3,6 +3,9 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +13,9 @@ from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
+# The folders stashed so far in each open `released_stashes` block, innermost first.
+_open_blocks: ContextVar[tuple[list[str], ...]] = ContextVar("open_blocks", default=())
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -94,17 +100,35 @@ def save(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stash(rows: DataFrame, name: str) -> DataFrame:
+def stash(rows: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """Like `materialise`, but as a table, whose real size the planner knows before it plans a join.
 
     Few rows are then broadcast without shuffling the other side first. And many rows that Python
     made from a short list are not mistaken for few, as they would be behind a checkpoint.
+
+    The table lasts until the innermost `released_stashes` block ends, or with `keep` the one around it.
     """
     path = new_folder(rows.sparkSession, name)
+    if owners := _open_blocks.get()[1 if keep else 0 :]:
+        owners[0].append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def released_stashes(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that `stash` makes within the block once it ends, and nothing else."""
+    made: list[str] = []
+    outside = _open_blocks.set((made, *_open_blocks.get()))
+    try:
+        yield
+    finally:
+        _open_blocks.reset(outside)
+        for path in made:
+            file_system, location = _locate(spark, path)
+            file_system.delete(location, True)
+
+
 def save_findings(rows: DataFrame, path: str, what: str) -> DataFrame:
     """Save rows that somebody should look at, and warn if there are any."""
     saved = save(rows, path)
