@@ -153,14 +153,14 @@ def calibrate(
 
 
 def apply_cutoffs(measured: DataFrame, cutoffs: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
-    """Per measured row: doc_id, the MEASURES, base_failed, kept, and the names of the `failed_rules`."""
+    """The measured rows with `kept` and the names of their `failed_rules`."""
     by_stratum = cutoffs.groupBy(group_key("stratum").alias("key")).agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")
     )
     rows = look_up(measured.withColumn("key", group_key("stratum")), settle(by_stratum, "cutoffs"), ["key"], "doc_id")
     failed = F.map_keys(F.map_filter(_levels(rules), lambda rule, level: level > F.try_element_at("cutoffs", rule)))
     kept = ~F.col("base_failed") & (F.size(failed) == 0)
-    return rows.select("doc_id", *MEASURES, "base_failed", kept.alias("kept"), failed.alias("failed_rules"))
+    return rows.select(*measured.columns, kept.alias("kept"), failed.alias("failed_rules"))
 
 
 def judge_quality(
@@ -174,3 +174,11 @@ def judge_quality(
     """
     measured = settle(measure(docs, stratum), "measures")
     return apply_cutoffs(measured, calibrate(measured, labels, risk, confidence))
+
+
+def kept_rows(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
+    """The rows of `docs` that `judge_quality` keeps, with all their columns."""
+    rejected = judge_quality(docs, labels, stratum).where(~F.col("kept"))
+    keys = settle(rejected.select(F.struct("doc_id", "stratum", "text_hash").alias("key")), "rejected")
+    key = F.struct("doc_id", F.col(stratum).alias("stratum"), F.xxhash64(whole_text()).alias("text_hash"))
+    return docs.select(key.alias("key"), F.struct("*").alias("row")).join(keys, "key", "left_anti").select("row.*")

@@ -3,10 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.llm import mixing, personal_data, quality, secret_scan, spans
-from lanewise.llm.tables import read_table
+from lanewise.llm import (
+    jaccard,
+    licences,
+    mixing,
+    personal_data,
+    pieces,
+    quality,
+    search,
+    secret_scan,
+    spans,
+    token_files,
+    toxicity,
+)
+from lanewise.llm.tables import read_table, tokenizer_file
+from lanewise.sources.storage import new_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
+PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_PAIR_MODEL = "byte_bpe_50k.json"
+END_ID = 2
+TOXIC_FROM = 0.7
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +42,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether the rules calibrated for its language keep it."""
-    return quality.judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    judged = quality.judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return judged.select("doc_id", *quality.MEASURES, "base_failed", "kept", "failed_rules")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +65,47 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
     plan = mixing.plan_mix(docs, mixing.repeating_weights(docs, SOURCE_WEIGHTS))
     return plan.select("row.doc_id", "size", "source_size", "target", "taken")
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class under a Jaccard similarity of 0.85 on four-word shingles."""
+    return jaccard.similarity_classes(read_table(spark, data_dir, "documents"), width=4, percent=85)
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text that they decode to."""
+    model = tokenizer_file(PIECE_MODEL)
+    return pieces.decode(pieces.encode(read_table(spark, data_dir, "documents"), model), model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, from a model that has not seen the labels of a held-out third."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    scores = toxicity.train(docs, labels.where(~held_out)).score(docs)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token files; each document's place, length and checksum as read back."""
+    folder = new_folder(spark, "tokens")
+    token_files.write_tokens(read_table(spark, data_dir, "documents"), folder, tokenizer_file(BYTE_PAIR_MODEL), END_ID)
+    stored = token_files.read_documents(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def licence_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's canonical digest, the licence that it is, if any, and the licence notices among its lines."""
+    return licences.scan_licences(read_table(spark, data_dir, "documents"), licences.built_in_catalogue(spark))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest quantised inner products of every fiftieth embedding with all others."""
+    vectors = search.quantise(read_table(spark, data_dir, "embeddings"))
+    return search.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
