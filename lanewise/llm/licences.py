@@ -47,7 +47,7 @@ _COPYRIGHT_LINE = (
     r"(?:copyright\b(?!\W*?$|\W*+(?:notice|holder|owner|and|or|law|licen|interest|statement))|©|\(c\)\h*+\d).*+"
     r"(?:\W*+all rights reserved)?"
 )
-_LIST_MARKER = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\h"
+_LIST_MARKER = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\h(?!\d)"
 
 
 def canonical_lines(text: Column) -> Column:

@@ -25,6 +25,22 @@ BYTE_PAIR_MODEL = "byte_bpe_50k.json"
 END_ID = 2
 TOXIC_FROM = 0.7
 
+# What `nearest_embeddings` returns, for DuckDB and vectors of one length.
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS levels
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT query.vec_id AS query_id, other.vec_id, list_inner_product(query.levels, other.levels)::BIGINT AS score
+    FROM vectors query JOIN vectors other ON query.vec_id <> other.vec_id
+    WHERE query.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scored
+QUALIFY rank <= 5
+"""
+
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's credentials and how many look live; a document is a repository and its source the owner."""

@@ -14,7 +14,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from lanewise.llm.byte_pairs import BatchTokenizer
 from lanewise.llm.expressions import whole_text
 from lanewise.llm.steps import look_up, settle, with_sum_before
 from lanewise.session import spread, task_count
+from lanewise.sources.listings import open_location
 from lanewise.sources.storage import exists, qualified, released_stashes
 
 SHARD_TEXT_BYTES = 20 * 2**20
@@ -74,7 +74,7 @@ def write_tokens(
 
 
 def _store(shards_uri: str, content: bytes) -> str:
-    file_system, path = FileSystem.from_uri(shards_uri)
+    file_system, path = open_location(shards_uri)
     file_system.create_dir(path)
     name = f"{uuid.uuid4().hex}.dac"
     with file_system.open_output_stream(f"{path}/{name}") as file:
@@ -85,7 +85,7 @@ def _store(shards_uri: str, content: bytes) -> str:
 @contextmanager
 def open_shard(shards_uri: str, name: str) -> Iterator[CodeReader]:
     """One shard for random access. This needs no Spark, so a training loader can use it too."""
-    file_system, path = FileSystem.from_uri(shards_uri)
+    file_system, path = open_location(shards_uri)
     with file_system.open_input_file(f"{path}/{name}") as file:
         yield CodeReader(file.read_at)
 
