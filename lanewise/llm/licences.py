@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from lanewise.llm.expressions import let, whole_text
 from lanewise.llm.known_licences import wordings
-from lanewise.llm.steps import look_up, settle
+from lanewise.llm.steps import settle
+from lanewise.operators.lookups import look_up
 
 # Spellings that mean the same in a licence, after the SPDX matching guidelines; stems cover their derived words.
 EQUIVALENT_SPELLINGS = {

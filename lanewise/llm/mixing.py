@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm.expressions import SPACE, WORD, matches, whole_text
-from lanewise.llm.steps import group_key, look_up, settle, with_sum_before
+from lanewise.llm.steps import group_key, settle, with_sum_before
+from lanewise.operators.lookups import look_up
 from lanewise.sources.storage import released_stashes
 
 

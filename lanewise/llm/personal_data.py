@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from lanewise.llm import spans
 from lanewise.llm.expressions import let, matches, running, whole_text
-from lanewise.llm.steps import fits_broadcast, look_up, settle
+from lanewise.llm.steps import settle
+from lanewise.operators.lookups import fits_broadcast, look_up
 from lanewise.sources.storage import released_stashes
 
 _MAILBOX = "[A-Za-z0-9._%+-]"

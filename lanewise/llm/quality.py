@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.llm.expressions import WORD, matches, whole_text
-from lanewise.llm.steps import group_key, look_up, settle
+from lanewise.llm.steps import group_key, settle
+from lanewise.operators.lookups import look_up
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50

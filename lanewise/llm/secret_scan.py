@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from lanewise.llm import spans
 from lanewise.llm.expressions import let, whole_text
-from lanewise.llm.steps import look_up, settle
+from lanewise.llm.steps import settle
+from lanewise.operators.lookups import look_up
 
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*+[:=]\x20*+["']?"""
 _TOKEN_CHARACTER = "[A-Za-z0-9+_-]"

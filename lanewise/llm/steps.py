@@ -1,4 +1,4 @@
-"""Steps that the corpus operators share: stored intermediates, skew-proof lookups and prefix sums."""
+"""Steps that the corpus operators share: stored intermediates, keys for groups and prefix sums."""
 
 from collections.abc import Sequence
 
@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from lanewise.session import defaults, task_count
 from lanewise.sources.storage import stash
 
-# No table is broadcast that is larger than this when written out as JSON.
-BROADCAST_BYTES = 8 * 2**20
-
 
 def settle(rows: DataFrame, name: str, keep: bool = False) -> DataFrame:
     """`stash` the rows and free the shuffle files that led to them, which nothing will read again."""
@@ -24,25 +21,6 @@ def group_key(value: Column | str) -> Column:
     return F.coalesce(F.concat(F.lit("0"), value.cast("string")), F.lit("1"))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a stored table against BROADCAST_BYTES."""
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= BROADCAST_BYTES
-
-
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "left") -> DataFrame:
-    """Join `rows` to a stored table with one row per key, however many of them share a key.
-
-    A table that is measured to be small is broadcast. Otherwise the rows are salted by `spread_by`,
-    and each row of the table is copied only for the salts with which its key occurs.
-    """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(task_count(rows.sparkSession))))
-    copies = salted.select(*keys, "salt").distinct().join(table, list(keys))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
-
-
 def with_sum_before(rows: DataFrame, value: str, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Add `sum_before`: the sum of `value` over the earlier rows of the same group. `order` must be unique.
 

@@ -22,7 +22,8 @@ from lanewise.llm.addressable_codes import CodeReader, encode
 from lanewise.llm.batches import binaries, offsets_of, slabs
 from lanewise.llm.byte_pairs import BatchTokenizer
 from lanewise.llm.expressions import whole_text
-from lanewise.llm.steps import look_up, settle, with_sum_before
+from lanewise.llm.steps import settle, with_sum_before
+from lanewise.operators.lookups import look_up
 from lanewise.session import spread, task_count
 from lanewise.sources.listings import open_location
 from lanewise.sources.storage import exists, qualified, released_stashes

@@ -30,7 +30,7 @@ ODD_TEXTS = [
     "one",
     "  two   words ",
     "ONE",
-    "Ärger İstanbul ΟΔΟΣ ß \U0001f600 中文 ﻿  no break \x00 \x85 end",
+    "Ärger İstanbul ΟΔΟΣ ß \U0001f600 中文 \ufeff\u00a0 no\u2003break \x00 \x85 end",
     "a▁b ▁ ▁▁c Á x <s> <|endoftext|>\n <|endoftext|> it's  'll \r\n",
     "same " * 300,
     "x" * 70_000,

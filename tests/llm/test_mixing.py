@@ -44,7 +44,7 @@ def test_every_source_of_the_sample_corpus_meets_its_target_to_the_word_on_every
 
 
 def test_full_sources_pass_their_excess_on_and_the_mix_holds_what_was_planned(spark):
-    counts = {"B": 1, "a": 9, "hot": 120, "￿": 30, "\U0001f600": 20, None: 20}
+    counts = {"B": 1, "a": 9, "hot": 120, "\uffff": 30, "\U0001f600": 20, None: 20}
     sources = [source for source, count in counts.items() for _ in range(count)]
     rows = [(number, f" {prose(number, 5 + number % 20)}\n", "en", source) for number, source in enumerate(sources)]
     planned = plan(spark, [*rows, (999, "", "en", "wordless")])

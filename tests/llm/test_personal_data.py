@@ -7,7 +7,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lanewise.llm import personal_data, queries, spans, steps
+from lanewise.llm import personal_data, queries, spans
+from lanewise.operators import lookups
 from tests.llm.corpora import ODD_ROWS, documents, prose, stored, unordered
 
 
@@ -68,9 +69,9 @@ def test_very_long_runs_neither_overflow_the_stack_nor_take_quadratic_time(spark
     assert dict(listed(spark, rows)) == {1: "", 2: "", 3: "", 4: "email:0:200003"}
 
 
-@pytest.mark.parametrize("limit", [0, steps.BROADCAST_BYTES])
+@pytest.mark.parametrize("limit", [0, lookups.BROADCAST_BYTES])
 def test_terms_that_give_an_entity_away_are_generalised_or_else_removed(spark, monkeypatch, limit):
-    monkeypatch.setattr(steps, "BROADCAST_BYTES", limit)
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", limit)
     others = [(100 + number, f"write to the market {prose(number, 10)}") for number in range(60)]
     rows = [
         (1, "Write to Marlowe Qzyx at MQ@mail.example today. One two three four five six, says qzyx."),

@@ -1,7 +1,6 @@
 import operator
 from itertools import accumulate
 
-import pytest
 from pyspark.sql import functions as F
 
 from lanewise.llm import spans, steps
@@ -9,17 +8,6 @@ from lanewise.llm.expressions import running
 from tests.llm.corpora import unordered
 
 
-@pytest.mark.parametrize("limit", [0, steps.BROADCAST_BYTES])
-def test_a_lookup_gives_the_same_rows_salted_as_broadcast(spark, monkeypatch, limit):
-    monkeypatch.setattr(steps, "BROADCAST_BYTES", limit)
-    rows = spark.range(90).select("id", F.when(F.col("id") < 60, 0).when(F.col("id") < 89, F.col("id")).alias("key"))
-    table = spark.createDataFrame([(0, "hot"), (61, "rare"), (999, "unused")], "key long, name string")
-    joined = steps.look_up(rows, table, ["key"], "id")
-    assert ("salt" in joined._jdf.queryExecution().analyzed().toString()) == (limit == 0)
-    expected = [(number, "hot" if number < 60 else {61: "rare"}.get(number)) for number in range(90)]
-    assert unordered(joined.select("id", "name").collect()) == unordered(expected)
-
-
 def test_prefix_sums_run_across_ranges_but_not_across_groups(spark):
     rows = spark.range(200).select("id", (F.col("id") % 10 == 0).alias("rare"), (F.col("id") % 7).alias("size"))
     for row in steps.with_sum_before(rows, "size", ["id"], ["rare"]).collect():
@@ -33,11 +21,11 @@ def test_running_sums_are_right_at_every_length(spark):
 
 
 def test_overlapping_spans_are_replaced_once_and_counted_in_code_points(spark):
-    text = F.lit("﻿\U0001f600 abcd ﻿bc!")
+    text = F.lit("\ufeff\U0001f600 abcd \ufeffbc!")
     found = F.sort_array(F.concat(spans.find(text, "x", "abc"), spans.find(text, "y", "bcd?")))
     results = spans.listing(found, "xy", False), spans.replace(text, found, lambda s: s.kind), spans.blank(text, found)
     assert tuple(spark.range(1).select(*results).first()) == (
         "x:3:6,y:4:7,y:9:11",
-        "﻿\U0001f600 x ﻿y!",
-        "﻿\U0001f600      ﻿  !",
+        "\ufeff\U0001f600 x \ufeffy!",
+        "\ufeff\U0001f600      \ufeff  !",
     )

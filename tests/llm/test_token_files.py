@@ -63,7 +63,7 @@ def test_random_spacing_gets_the_ids_of_the_library_with_and_without_chunks(mode
     definition["pre_tokenizer"]["add_prefix_space"] = prefix_space
     library, tokenize = Tokenizer.from_str(json.dumps(definition)), BatchTokenizer(json.dumps(definition))
     draw = random.Random(0)
-    fragments = [*"   \n\n\t\x1c\x85\xa0  　<.é1\U0001f600", "'s", "the", "<|endoftext|>"]
+    fragments = [*"   \n\n\t\x1c\x85\xa0\u1680\u2003\u3000<.é1\U0001f600", "'s", "the", "<|endoftext|>"]
     texts = ["".join(draw.choices(fragments, k=number % 15)) for number in range(5000)]
     ids, offsets = tokenize(pa.array(texts))
     assert tokenize.splits_at_words != prefix_space
