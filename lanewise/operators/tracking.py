@@ -4,15 +4,20 @@ A tracker has to see frames in order, but only ever looks a few frames back. So
 into blocks that are tracked in parallel, each led in by the frames just before it. The piece of a
 track within one block is a fragment. A fragment that holds a lead-in box continues whichever
 fragment holds that box in the earlier block, and these chains are resolved by joins.
+
+A stateful tracker can only guess from the lead-in which tracks are live and how they move. Each guess
+is held against the state in which the earlier block really ended, and a block that guessed wrong is
+tracked again from that state, until none did. The result is that of tracking the video in one go.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from lanewise.conventions import CORNERS
 from lanewise.functions.geometry import has_area
@@ -20,14 +25,22 @@ from lanewise.functions.numbers import is_number
 from lanewise.operators.components import connected_components
 from lanewise.operators.frames import box_key
 from lanewise.operators.sequences import BLOCK, block_of, blocks_within_reach, with_number
-from lanewise.schemas import LONG, record
+from lanewise.schemas import DOUBLE, LONG, record
 from lanewise.session import spread
 from lanewise.sources.storage import materialise, stash
-from lanewise.vision.trackers import NO_TRACK, Tracker
+from lanewise.vision.trackers import NO_TRACK, StatefulTracker, Tracker
 
 # Blocks are handed to the tracker together until they have about this many boxes.
 BOXES_PER_CALL = 250_000
 
+# A stateful tracker's lead-in is this many times its memory, in which a filter forgets where it started.
+WARM_UP = 5
+# States that differ by less than this differ only by rounding.
+STATE_TOLERANCE = 1e-9
+
+_VIDEO_BLOCK = ["video_id", "block"]
+_STATE = ArrayType(DOUBLE)
+
 
 def assign_tracks(
     boxes: DataFrame, tracker: Tracker, block: int = BLOCK, boxes_per_call: int = BOXES_PER_CALL
@@ -39,7 +52,7 @@ def assign_tracks(
     if tracker.memory > block:
         raise ValueError("A block must be at least as long as the tracker's memory.")
     keyed = boxes.where(has_area()).withColumn("key", box_key())
-    fragments = stash(_track_blocks(keyed, tracker, block, boxes_per_call), "fragments")
+    fragments = _fragments_of(keyed, tracker, block, boxes_per_call)
     roots = connected_components(_links(fragments, tracker.memory, block)).withColumnRenamed("node", "fragment")
 
     heads = fragments.where(F.col("key") == F.col("fragment")).select("video_id", "fragment", "frame_id")
@@ -93,19 +106,63 @@ def _links(fragments: DataFrame, memory: int, block: int) -> DataFrame:
     )
 
 
-def _track_blocks(boxes: DataFrame, tracker: Tracker, block: int, boxes_per_call: int) -> DataFrame:
+def _is_own(block: int) -> Column:
+    """False for the copy of a box that leads a later block in."""
+    return F.col("block") == block_of("frame_id", block)
+
+
+def _fragments_of(boxes: DataFrame, tracker: Tracker, block: int, boxes_per_call: int) -> DataFrame:
     """Add `fragment`, the key of the first box of a box's fragment.
 
     That first box also gets `continues`, the key of the fragment's last lead-in box, if it has one.
     """
-
-    def track(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for blocks in _whole_blocks(batches, boxes_per_call):
-            yield from _fragments(blocks, tracker, block).to_batches()
-
-    blocked = boxes.withColumn("block", blocks_within_reach("frame_id", tracker.memory, block))
-    in_order = spread(blocked, "video_id", "block").sortWithinPartitions("video_id", "block", "key")
-    return in_order.mapInArrow(track, record(boxes.schema, fragment=LONG, continues=LONG))
+    is_stateful = isinstance(tracker, StatefulTracker)
+    reach = min(WARM_UP * tracker.memory, block) if is_stateful else tracker.memory
+    blocked = boxes.withColumn("block", blocks_within_reach("frame_id", reach, block))
+    blocked = blocked.withColumn("state", F.lit(None).cast(_STATE))
+
+    def track(rows: DataFrame, guess: bool) -> DataFrame:
+        def track_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for blocks in _whole_blocks(batches, boxes_per_call):
+                blocks = _with_guessed_states(blocks, tracker, block) if guess else blocks
+                if len(blocks):
+                    yield from _fragments(blocks, tracker, block).to_batches()
+
+        in_order = spread(rows, *_VIDEO_BLOCK).sortWithinPartitions(*_VIDEO_BLOCK, "key")
+        tracked = in_order.mapInArrow(track_partition, record(rows.schema, fragment=LONG, continues=LONG))
+        return stash(tracked, "fragments")
+
+    first_pass = track(blocked, guess=is_stateful)
+    if not is_stateful:
+        return first_pass.where(_is_own(block))
+    return _corrected(first_pass, lambda rows: track(rows.select(*blocked.columns), guess=False), block)
+
+
+def _corrected(first_pass: DataFrame, track_again: Callable[[DataFrame], DataFrame], block: int) -> DataFrame:
+    """The blocks' own boxes, after redoing those that started wrong. Each pass settles at least one per video."""
+    has_state, is_own = F.col("state").isNotNull(), _is_own(block)
+    own = first_pass.where(is_own).withColumn("state", F.lit(None).cast(_STATE))
+    borders, corrections = first_pass.where(has_state), own.limit(0)
+
+    def replaced(rows: DataFrame, blocks: DataFrame, by: DataFrame) -> DataFrame:
+        return rows.join(blocks, _VIDEO_BLOCK, "left_anti").unionByName(by)
+
+    while True:
+        handed_on = borders.where(is_own).withColumn("block", F.col("block") + 1)
+        wrong = stash(_wrong_starts(handed_on, borders.where(~is_own)), "wrong-starts")
+        if wrong.isEmpty():
+            return replaced(own, corrections.select(*_VIDEO_BLOCK).distinct(), corrections)
+        redone = track_again(own.unionByName(handed_on).join(wrong, _VIDEO_BLOCK, "left_semi"))
+        borders = materialise(replaced(borders, wrong, redone.where(has_state)))
+        corrections = materialise(replaced(corrections, wrong, redone.where(is_own)))
+
+
+def _wrong_starts(handed_on: DataFrame, assumed: DataFrame) -> DataFrame:
+    """The blocks that did not start from the live tracks and states that the block before them handed on."""
+    key = [*_VIDEO_BLOCK, "key"]
+    both = handed_on.select(*key, "state").join(assumed.select(*key, F.col("state").alias("assumed")), key, "full")
+    deviation = F.array_max(F.zip_with("state", "assumed", lambda real, guessed: F.abs(real - guessed)))
+    return both.where(deviation.isNull() | (deviation > STATE_TOLERANCE)).select(*_VIDEO_BLOCK).distinct()
 
 
 def _block_numbers(boxes: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -128,22 +185,54 @@ def _whole_blocks(batches: Iterator[pa.RecordBatch], min_boxes: int) -> Iterator
         yield pa.Table.from_batches(held)
 
 
-def _fragments(boxes: pa.Table, tracker: Tracker, block: int) -> pa.Table:
-    """Track several blocks in one call, by laying them end to end with gaps that no track bridges."""
-    place_in_block = boxes["frame_id"].to_numpy() - boxes["block"].to_numpy() * block
-    timeline = _block_numbers(boxes) * (block + 2 * tracker.memory) + place_in_block
+def _place_in_block(boxes: pa.Table, block: int) -> np.ndarray:
+    return boxes["frame_id"].to_numpy() - boxes["block"].to_numpy() * block
+
+
+def _end_to_end(boxes: pa.Table, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A tracker's arguments for several blocks, laid on one timeline with gaps that no track bridges."""
+    timeline = _block_numbers(boxes) * 3 * block + _place_in_block(boxes, block)
     corners = np.column_stack([boxes[name].to_numpy() for name in CORNERS]).astype(np.float64)
-    confidences = boxes["conf"].to_numpy() if "conf" in boxes.column_names else np.ones(len(boxes))
-    labels = tracker(timeline, corners, confidences)
+    return timeline, corners, boxes["conf"].to_numpy() if "conf" in boxes.column_names else np.ones(len(boxes))
 
-    keys, is_own, is_tracked = boxes["key"].to_numpy(), place_in_block >= 0, labels != NO_TRACK
+
+def _states(boxes: pa.Table, size: int) -> np.ndarray:
+    states = np.full((len(boxes), size), np.nan)
+    states[boxes["state"].is_valid().to_numpy()] = pc.list_flatten(boxes["state"]).to_numpy().reshape(-1, size)
+    return states
+
+
+def _with_states(boxes: pa.Table, states: np.ndarray, wanted: np.ndarray) -> pa.Table:
+    offsets = np.arange(0, states.size + 1, states.shape[1])
+    lists = pa.ListArray.from_arrays(offsets, states.ravel(), mask=pa.array(~wanted | np.isnan(states[:, 0])))
+    return boxes.set_column(boxes.column_names.index("state"), "state", lists)
+
+
+def _with_guessed_states(boxes: pa.Table, tracker: StatefulTracker, block: int) -> pa.Table:
+    """Track the lead-ins alone, and keep of them only the ends of the tracks that are still live."""
+    place, states = _place_in_block(boxes, block), _states(boxes, tracker.state_size)
+    if (leads_in := place < 0).any():
+        _, states[leads_in] = tracker.resume(*_end_to_end(boxes.filter(leads_in), block), states[leads_in])
+    guessed = _with_states(boxes, states, place >= -tracker.memory)
+    return guessed.filter(~leads_in | guessed["state"].is_valid().to_numpy())
+
+
+def _fragments(boxes: pa.Table, tracker: Tracker, block: int) -> pa.Table:
+    """Track several blocks in one call. Lead-in boxes keep their state, and tracks that outlive a block get theirs."""
+    place = _place_in_block(boxes, block)
+    is_own = place >= 0
+    if isinstance(tracker, StatefulTracker):
+        entering = _states(boxes, tracker.state_size)
+        labels, leaving = tracker.resume(*_end_to_end(boxes, block), entering)
+        at_border = ~is_own | (place >= block - tracker.memory)
+        boxes = _with_states(boxes, np.where(is_own[:, None], leaving, entering), at_border)
+    else:
+        labels = tracker(*_end_to_end(boxes, block))
+
+    keys, is_tracked = boxes["key"].to_numpy(), labels != NO_TRACK
     first_own, last_lead_in = np.full(len(keys), np.iinfo(np.int64).max), np.full(len(keys), -1)
     np.minimum.at(first_own, labels[is_tracked & is_own], keys[is_tracked & is_own])
     np.maximum.at(last_lead_in, labels[is_tracked & ~is_own], keys[is_tracked & ~is_own])
     fragment, continues = first_own[labels], last_lead_in[labels]
-    return (
-        boxes.drop_columns("block")
-        .append_column("fragment", pa.array(fragment, mask=~is_tracked))
-        .append_column("continues", pa.array(continues, mask=(fragment != keys) | (continues < 0)))
-        .filter(is_own)
-    )
+    labelled = boxes.append_column("fragment", pa.array(fragment, mask=~is_tracked))
+    return labelled.append_column("continues", pa.array(continues, mask=(fragment != keys) | (continues < 0)))

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 import numpy as np
 
@@ -18,7 +18,7 @@ MatchingRule = Callable[[np.ndarray, np.ndarray], Iterable[tuple[int, int]]]
 
 
 class Tracker(Protocol):
-    """Runs inside a task. It never continues a track from more than `memory` frames back."""
+    """Runs inside a task. How it continues tracks depends only on the boxes of the last `memory` frames."""
 
     memory: int
 
@@ -26,6 +26,21 @@ class Tracker(Protocol):
         """For boxes in frame order, the index of the first box of each one's track, or NO_TRACK."""
 
 
+@runtime_checkable
+class StatefulTracker(Tracker, Protocol):
+    """A tracker that also knows something of each track's whole past, as `state_size` numbers on its latest box."""
+
+    state_size: int
+
+    def resume(
+        self, frames: np.ndarray, corners: np.ndarray, confidences: np.ndarray, states: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Go on from the boxes that have `states`, each the end of a track so far; all other rows are NaN.
+
+        Returns the labels, and the states of the boxes that then end their tracks.
+        """
+
+
 @dataclass(frozen=True)
 class OverlapTracker:
     """Continues a box into the very next frame, where the best overlaps choose first."""
@@ -68,28 +83,39 @@ class PredictiveTracker:
     min_overlap: float = 0.2
     min_weak_overlap: float = 0.3
     memory: int = 30
+    state_size = 7
 
     def __call__(self, frames: np.ndarray, corners: np.ndarray, confidences: np.ndarray) -> np.ndarray:
+        return self.resume(frames, corners, confidences, np.full((len(frames), self.state_size), np.nan))[0]
+
+    def resume(
+        self, frames: np.ndarray, corners: np.ndarray, confidences: np.ndarray, states: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        is_new, is_confident = np.isnan(states[:, 0]), confidences >= self.confident
         motion = _ConstantVelocity(corners)
-        is_confident = confidences >= self.confident
-        labels = np.where(is_confident, np.arange(len(frames)), NO_TRACK)
+        motion.states[~is_new] = states[~is_new]
+        labels = np.where(is_confident | ~is_new, np.arange(len(frames)), NO_TRACK)
+        is_continued = np.zeros(len(frames), bool)
         stretch = np.cumsum(np.diff(frames, prepend=frames[0]) > self.memory)
         live = np.empty(0, dtype=int)
         for boxes in _side_by_side(frames, stretch):
             now = np.full(stretch[-1] + 1, np.inf)
             now[stretch[boxes]] = frames[boxes]
             live = live[now[stretch[live]] - frames[live] <= self.memory]
-            strong = is_confident[boxes]
-            for waiting, min_overlap in (boxes[strong], self.min_overlap), (boxes[~strong], self.min_weak_overlap):
+            new = boxes[is_new[boxes]]
+            strong = is_confident[new]
+            for waiting, min_overlap in (new[strong], self.min_overlap), (new[~strong], self.min_weak_overlap):
                 if len(live) and len(waiting):
                     elapsed = now[stretch[live]] - frames[live]
                     expected = Boxes(motion.predict(live, elapsed), stretch[live])
                     found, chosen = match_by_overlap(expected, Boxes(corners[waiting], stretch[waiting]), min_overlap)
                     motion.correct(live[found], waiting[chosen], elapsed[found])
                     labels[waiting[chosen]] = labels[live[found]]
+                    is_continued[live[found]] = True
                     live = np.delete(live, found)
             live = np.concatenate([live, boxes[labels[boxes] != NO_TRACK]])
-        return labels
+        motion.states[is_continued | (labels == NO_TRACK)] = np.nan
+        return labels, motion.states
 
 
 def _side_by_side(frames: np.ndarray, stretch: np.ndarray) -> Iterator[np.ndarray]:
@@ -108,10 +134,10 @@ class _ConstantVelocity:
     DRIFT_VARIANCE = 0.05
 
     def __init__(self, corners: np.ndarray) -> None:
-        self.centre = (corners[:, :2] + corners[:, 2:]) / 2
         self.half_size = (corners[:, 2:] - corners[:, :2]) / 2
-        self.velocity = np.zeros_like(self.centre)
-        self.covariance = np.tile([1.0, 0.0, self.INITIAL_VARIANCE], (len(corners), 1))
+        self.states = np.tile([0.0, 0.0, 0.0, 0.0, 1.0, 0.0, self.INITIAL_VARIANCE], (len(corners), 1))
+        self.centre, self.velocity, self.covariance = np.split(self.states, [2, 4], axis=1)
+        self.centre[:] = (corners[:, :2] + corners[:, 2:]) / 2
 
     def predict(self, boxes: np.ndarray, elapsed: np.ndarray) -> np.ndarray:
         """The corners that the objects of `boxes` should have after `elapsed` frames."""

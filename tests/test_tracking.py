@@ -5,11 +5,12 @@ import numpy as np
 import pytest
 from pyspark import TaskContext
 
+from lanewise.conventions import CORNERS
 from lanewise.operators.frames import flatten_frames
 from lanewise.operators.tracking import agreement, assign_tracks
 from lanewise.queries import tracks
 from lanewise.session import defaults
-from lanewise.vision.trackers import OverlapTracker, PredictiveTracker, RuleTracker
+from lanewise.vision.trackers import NO_TRACK, OverlapTracker, PredictiveTracker, RuleTracker
 from tests import brute_force, building
 from tests.building import NAN, box, frame
 from tests.comparing import assert_same_rows, input_rows, rows_of
@@ -91,6 +92,42 @@ def test_prediction_keeps_ids_through_occlusions_crossings_and_weak_boxes(spark,
     assert pairings(assigned) == {(1, 1): 58, (2, 2): 70, (3, None): 1, (4, 3): 1}
 
 
+def test_an_object_that_is_weak_across_a_block_border_keeps_one_id_at_any_offset(spark):
+    frames = [
+        frame(start + n, [box(20 + 4 * n, conf=0.3 if 20 <= n < 80 else 0.9)], f"from {start}")
+        for start in (100, *range(1700, 1801, 10))
+        for n in range(100)
+    ]
+    assert pairings(assign_tracks(boxes_of(spark, frames), PredictiveTracker())) == {(1, 1): len(frames)}
+
+
+def random_scene(seed: int, first: int, length: int) -> list[dict]:
+    """Objects that wander through one another, with long weak stretches and with occlusions."""
+    draw, seen = np.random.default_rng(seed), [[] for _ in range(length)]
+    for _ in range(8):
+        velocity = draw.normal(0, 0.7, 2) + draw.normal(0, 0.05, (length, 2)).cumsum(axis=0)
+        path = draw.uniform(150, 300, 2) + velocity.cumsum(axis=0) + draw.normal(0, 1, (length, 2))
+        confidences = np.repeat(draw.choice([0.9, 0.3, 0.3, 0.0], length), draw.integers(1, 45, length))
+        for boxes, centre, confidence in zip(seen, (path * 4).round() / 4, confidences):
+            boxes += [box(*centre, conf=confidence)] * bool(confidence)
+    return [frame(first + n, boxes, f"scene {seed}") for n, boxes in enumerate(seen)]
+
+
+def tracked_in_one_go(frames: list[dict]) -> list[tuple]:
+    boxes = [(row["video_id"], row["frame_id"], no, one) for row in frames for no, one in enumerate(row["detections"])]
+    values = np.array([[frame_id, *(one[name] for name in CORNERS), one["conf"]] for _, frame_id, _, one in boxes])
+    labels = PredictiveTracker()(values[:, 0].astype(int), values[:, 1:5], values[:, 5])
+    numbers = {label: number for number, label in enumerate(sorted(set(labels) - {NO_TRACK}), 1)}
+    return [(*key, numbers.get(label)) for (*key, _), label in zip(boxes, labels)]
+
+
+@pytest.mark.parametrize("block", [30, 1800, 10**6])
+def test_random_scenes_get_the_same_predicted_tracks_however_they_are_cut(spark, block):
+    scenes = [random_scene(seed, 1600 + seed, 260) for seed in range(6)]
+    assigned = assign_tracks(boxes_of(spark, sum(scenes, [])), PredictiveTracker(), block)
+    assert_same_rows(assigned.select(*ASSIGNED), sum(map(tracked_in_one_go, scenes), []))
+
+
 def test_predicted_tracks_cover_every_box_and_never_hold_two_of_a_frame(spark, folder):
     rows = rows_of(tracks.predictive_tracking(spark, folder), *ASSIGNED)
     proper = brute_force.proper_boxes(input_rows(folder, "nested_frames"))
