@@ -174,9 +174,9 @@ def sanitise(
     def removed(span: Column) -> Column:
         return span.dropFields("value").withField("substitute", F.concat(F.lit("["), F.upper(span.kind), F.lit("]")))
 
-    nothing, text = F.array().cast(_FINDINGS), F.col("row.text")
+    nothing = F.array().cast(_FINDINGS)
     findings = F.sort_array(F.concat(F.transform("found", removed), F.coalesce("added", nothing)))
-    listed = marked.join(added, "row_no", "left").select("row", findings.alias("findings"))
-    sanitised = spans.replace(text, F.col("findings"), lambda span: span.substitute)
-    clean = scanned.where(F.size("found") == 0).select("row.*", nothing, text)
-    return listed.select("row.*", "findings", sanitised.alias("sanitised")).union(clean)
+    listed = marked.join(added, "row_no", "left").withColumn("findings", findings).select("row.*", "findings")
+    sanitised = spans.replace(F.col("text"), F.col("findings"), lambda span: span.substitute)
+    clean = scanned.where(F.size("found") == 0).select("row.*").select("*", nothing, "text")
+    return listed.withColumn("sanitised", sanitised).union(clean)

@@ -97,6 +97,6 @@ def scan_secrets(
 
     live = F.filter("secrets", lambda one: one.verdict == "live")
     values = F.sort_array(F.transform(live, lambda one: F.struct(one.value_start.alias("start"), one.end.alias("end"))))
-    redacted = let(values, lambda ordered: spans.replace(row.text, ordered, lambda _: F.lit("[SECRET]")))
-    clean = scanned.where(F.size("found") == 0).select("row.*", F.array().cast(_SECRETS), row.text)
-    return suspects.join(judged, "row_no").select("row.*", "secrets", redacted.alias("redacted")).union(clean)
+    redacted = let(values, lambda ordered: spans.replace(F.col("text"), ordered, lambda _: F.lit("[SECRET]")))
+    clean = scanned.where(F.size("found") == 0).select("row.*").select("*", F.array().cast(_SECRETS), "text")
+    return suspects.join(judged, "row_no").select("row.*", "secrets").withColumn("redacted", redacted).union(clean)
