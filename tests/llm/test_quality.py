@@ -1,4 +1,3 @@
-import math
 import random
 import re
 from collections import Counter
@@ -47,20 +46,23 @@ def test_no_rows_give_no_rows(spark):
     assert quality.judge_quality(documents(spark, []), labels(spark, [])).count() == 0
 
 
-def test_allowed_errors_follow_the_exact_binomial_distribution(spark):
-    def exact(trials):
-        tail = 0
-        for errors in range(trials + 1):
-            tail += Fraction(math.comb(trials, errors) * 19 ** (trials - errors), 20**trials)
-            if tail > Fraction(1, 40):
-                return errors - 1
+def exact_errors(trials, odds, significance):
+    """The errors that a risk of one in `odds` allows, in whole-number arithmetic."""
+    limit, tail, term = significance * odds**trials, 0, (odds - 1) ** trials
+    for errors in range(trials + 1):
+        tail += term
+        if tail > limit:
+            return errors - 1
+        term = term * (trials - errors) // ((errors + 1) * (odds - 1))
+
 
+def test_allowed_errors_follow_the_exact_binomial_distribution(spark):
     sizes = spark.createDataFrame([(n,) for n in (0, 1, 71, 72, 109, 110, 500, 20_000)], "n long")
     for trials, allowed in sizes.select("n", quality.allowed_errors(F.col("n"), 0.05, F.lit(0.025))).collect():
-        assert allowed == exact(trials)
+        assert allowed == exact_errors(trials, 20, Fraction(1, 40))
 
 
-def test_the_true_rejection_rate_stays_below_the_risk_in_all_strata_where_labels_overlap(spark):
+def test_the_true_rejection_rate_is_controlled_across_strata_where_labels_overlap(spark):
     # Good documents are uniform on both rules, so a stratum's true rate follows from its cutoffs.
     draw, rules = random.Random(0), {"x": "x", "y": "y"}
     sizes = {**{f"s{number}": 1200 for number in range(12)}, "small": 60, None: 1200}
@@ -70,6 +72,9 @@ def test_the_true_rejection_rate_stays_below_the_risk_in_all_strata_where_labels
     verdicts = labels(spark, [(number, good, 0) for number, (_, good) in enumerate(rows)])
     surviving = {}
     for cutoff in quality.calibrate(spark.createDataFrame(values, schema), verdicts, 0.1, 0.9, rules).collect():
+        assert cutoff.good_rejected <= cutoff.allowed == (exact_errors(600, 10, Fraction(1, 10 * len(sizes))) - 1) // 2
         surviving[cutoff.stratum] = surviving.get(cutoff.stratum, 1) * cutoff.cutoff / quality.LEVELS
     assert surviving.keys() == sizes.keys() - {"small"}
-    assert all(0.9 <= share < 0.98 for share in surviving.values())
+    # A confidence of 0.9 lets one draw in ten miss in some stratum; a miss in two has a chance below one in 200.
+    assert sum(share < 0.9 for share in surviving.values()) <= 1
+    assert 0.92 < sum(surviving.values()) / len(surviving) < 0.95
