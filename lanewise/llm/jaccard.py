@@ -1,8 +1,8 @@
 """An exact Jaccard join on word shingles by adaptive prefixes (Wang, Li and Feng, 2012).
 
 With shingles ordered by rarity, two similar sets share k of their first size - overlap + k shingles.
-Each document picks its own k by estimated cost (see `prefixes`), and a pair is verified only if it has
-as many prefix matches as the smaller k asks for.
+Candidates are the pairs that pass for k = 1. Each document lengthens its prefix to a k of its own by
+estimated cost (see `prefixes`), and a pair's whole sets are fetched only if it passes for the smaller k.
 
 A group of n near copies has n * n links, but n of them connect it. So documents are first compared
 with one hub each, and after that only pairs that still lie in different components are looked at.
@@ -29,61 +29,58 @@ MAX_TILES = 4096
 PAIRS_PER_TOKEN = 64
 
 
-def _postings(sets: DataFrame) -> DataFrame:
-    """A row per prefix token, with its `position` in the set from 1, and its `tile` of the token's `tiles`."""
+def _postings(sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """A row per token of the shortest prefix, with its `position` in the set from 1 and its `tile` of `tiles`."""
     entries = sets.select("*", F.posexplode(F.arrays_zip("tokens", "frequencies")).alias("index", "entry"))
     tiles = F.least(F.ceil(F.col("entry.frequencies") / TILE_DOCUMENTS), F.lit(MAX_TILES))
     return entries.select(
         "doc_id",
         "component",
         "size",
-        "matches",
         "commonness",
         F.col("entry.tokens").alias("token"),
         (F.col("unshared") + F.col("index") + 1).alias("position"),
         tiles.alias("tiles"),
         F.pmod(F.xxhash64("doc_id"), tiles).alias("tile"),
-    )
+    ).where(100 * (F.col("size") - F.col("position") + 1) >= threshold.percent * F.col("size"))
 
 
 def _in_every_tile(rows: DataFrame) -> DataFrame:
     return rows.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).drop("tiles")
 
 
-def _meetings(probes: DataFrame, postings: DataFrame, threshold: Threshold, wanted: Column) -> DataFrame:
-    """Per pair (a, b) of a probe and a posting in different components, its prefix matches: `found` and `needed`."""
+def _spare(side: str, threshold: Threshold) -> Column:
+    """How many shingles of the side `a` or `b` the other may lack if the two are to link."""
     overlap = F.ceil(threshold.percent * (F.col("a.size") + F.col("b.size")) / (100 + threshold.percent))
-    needed = F.least("a.matches", "b.matches")
+    return F.col(f"{side}.size") - overlap
 
-    def in_reach(side: str) -> Column:
-        spare = F.col(f"{side}.size") - overlap
-        return (spare >= 0) & (F.col(f"{side}.position") <= spare + needed)
 
+def _meetings(probes: DataFrame, postings: DataFrame, threshold: Threshold) -> DataFrame:
+    """Probes `a` and postings `b` of different components, on a token that can be the first that two linked sets share."""
     met = _in_every_tile(probes).alias("a").join(postings.alias("b"), ["token", "tile"])
-    met = met.where((F.col("a.component") != F.col("b.component")) & in_reach("a") & in_reach("b") & wanted)
-    pairs = met.groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"))
-    return pairs.agg(F.count("*").alias("found"), F.min(needed).alias("needed"))
+    early_a, early_b = (F.col(f"{side}.position") <= _spare(side, threshold) + 1 for side in "ab")
+    return met.where((F.col("a.component") != F.col("b.component")) & early_a & early_b)
 
 
 def _hub_candidates(eligible: DataFrame, postings: DataFrame, threshold: Threshold, merit: Column) -> DataFrame:
-    """Each token elects a hub by `merit`, and each document is paired with the hub that it matches most."""
-    elected = eligible.groupBy("token").agg(F.max_by(F.struct("*"), F.struct(merit, "doc_id")).alias("hub"))
-    pairs = _meetings(elected.select("hub.*"), postings, threshold, F.lit(True))
-    return pairs.where("found >= needed").groupBy("b").agg(F.max_by("a", F.struct("found", "a")).alias("a"))
+    """Pairs (a, b, tile). Each token elects a hub by `merit`, and each document `b` gets the best hub that it meets."""
+    ranked = eligible.withColumn("merit", F.struct(merit, "doc_id"))
+    hubs = ranked.groupBy("token").agg(F.max_by(F.struct("*"), "merit").alias("hub")).select("hub.*")
+    met = _meetings(hubs, postings, threshold).groupBy(F.col("b.doc_id").alias("b"))
+    return met.agg(F.max_by("a.doc_id", "merit").alias("a"), F.max("tile").alias("tile"))
 
 
 def _all_candidates(contested: DataFrame, threshold: Threshold) -> DataFrame:
-    """Every pair across components with enough prefix matches. On each token, one of the two is an outsider."""
-    once = ~F.col("b.outsider") | (F.col("a.doc_id") < F.col("b.doc_id"))
-    directed = _meetings(contested.where("outsider"), contested, threshold, once)
-    pairs = directed.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return pairs.agg((F.sum("found") >= F.min("needed")).alias("enough")).where("enough").drop("enough")
+    """All pairs (a, b, tile) across components. On each token, at least one of the two is an outsider."""
+    ids = "a.doc_id", "b.doc_id"
+    met = _meetings(contested.where("outsider"), contested, threshold).where("NOT b.outsider OR a.doc_id < b.doc_id")
+    return met.groupBy(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).agg(F.max("tile").alias("tile"))
 
 
-def _contested(sets: DataFrame, roots: DataFrame) -> DataFrame:
+def _contested(sets: DataFrame, roots: DataFrame, threshold: Threshold) -> DataFrame:
     """The postings of tokens that span components. An `outsider` is not in its token's largest component."""
     placed = sets.join(roots, sets.doc_id == roots.node, "left").withColumn("component", F.coalesce("root", "doc_id"))
-    postings = _postings(placed)
+    postings = _postings(placed, threshold)
     shares = postings.groupBy("token", "tiles", "component").agg(F.count("*").alias("members"))
     tokens = shares.groupBy("token", "tiles").agg(
         F.max(F.struct("members", "component")).alias("largest"), F.sum("members").alias("holders")
@@ -93,8 +90,21 @@ def _contested(sets: DataFrame, roots: DataFrame) -> DataFrame:
     return postings.join(split, ["token", "tile"]).withColumn("outsider", outsider).drop("largest")
 
 
-def _verified(pairs: DataFrame, shingles: DataFrame, threshold: Threshold) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough. A hub's set is copied to each tile of its partners."""
+def _with_both(pairs: DataFrame, table: DataFrame, value: Column) -> DataFrame:
+    """Add the `value` of each side as `of_a` and `of_b`. That of a hub is copied once per tile of its partners."""
+    of_a, of_b = (table.select(F.col("doc_id").alias(side), value.alias(f"of_{side}")) for side in "ab")
+    return pairs.join(of_b, "b").join(pairs.select("a", "tile").distinct().join(of_a, "a"), ["a", "tile"])
+
+
+def _with_enough_matches(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """The pairs whose prefixes share a token for each that both have beyond the shingles they can spare."""
+    both = _with_both(pairs, sets, F.struct("doc_id", "size", "unshared", "tokens")).selectExpr("of_a a", "of_b b", "tile")
+    needed = F.least(*(F.col(f"{side}.unshared") + F.size(f"{side}.tokens") - _spare(side, threshold) for side in "ab"))
+    return both.where(F.size(F.array_intersect("a.tokens", "b.tokens")) >= needed).selectExpr("a.doc_id a", "b.doc_id b", "tile")
+
+
+def _verified(pairs: DataFrame, profiled: DataFrame, threshold: Threshold) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough."""
 
     def keep_links(batches):
         for batch in batches:
@@ -102,17 +112,7 @@ def _verified(pairs: DataFrame, shingles: DataFrame, threshold: Threshold) -> Da
             linked = [threshold.links(*(np.frombuffer(side.as_buffer(), np.uint64) for side in both)) for both in sides]
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    def sets_as(side: str) -> DataFrame:
-        return shingles.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"of_{side}"))
-
-    # A document has no more partners than its most frequent prefix token has documents, times a small factor.
-    tiles = F.least(F.ceil(F.array_max("frequencies") / TILE_DOCUMENTS), F.lit(MAX_TILES))
-    partners = shingles.select(
-        F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"), F.pmod(F.xxhash64("doc_id"), tiles).alias("tile")
-    )
-    pairs = settle(pairs, "candidates")
-    copies = pairs.join(partners.drop("of_b"), "b").select("a", "tile").distinct().join(sets_as("a"), "a")
-    return pairs.join(partners, "b").join(copies, ["a", "tile"]).mapInArrow(keep_links, "a long, b long")
+    return _with_both(pairs, profiled, F.col("shingles")).mapInArrow(keep_links, "a long, b long")
 
 
 def _components(profiled: DataFrame, threshold: Threshold) -> DataFrame:
@@ -125,13 +125,14 @@ def _components(profiled: DataFrame, threshold: Threshold) -> DataFrame:
     copies = first.select("doc_id", "copy_of").union(profiled.select("doc_id", "copy_of").dropna())
 
     def merged(known: DataFrame, candidates: DataFrame) -> DataFrame:
-        return roots_of(settle(known.toDF("a", "b").union(_verified(candidates, joinable, threshold)), "links"))
+        promising = settle(_with_enough_matches(candidates, sets, threshold), "candidates")
+        return roots_of(settle(known.toDF("a", "b").union(_verified(promising, joinable, threshold)), "links"))
 
-    postings = _postings(sets.withColumn("component", F.col("doc_id")))
+    postings = _postings(sets.withColumn("component", F.col("doc_id")), threshold)
     roots = merged(copies, _hub_candidates(postings, postings, threshold, F.col("commonness")))
     pairs_before = math.inf
     for attempt in count():
-        contested = settle(_contested(sets, roots), "contested")
+        contested = settle(_contested(sets, roots, threshold), "contested")
         tokens, pairs = contested.agg(F.count("*"), F.sum(F.when(F.col("outsider"), F.col("holders") * 1.0))).first()
         if not tokens:
             return roots

@@ -34,7 +34,6 @@ PROFILE = pa.schema(
         "digest": pa.binary(),
         "shingles": pa.binary(),
         "unshared": pa.int64(),
-        "matches": pa.int64(),
         "commonness": pa.float64(),
         "tokens": pa.list_(pa.int64()),
         "frequencies": pa.list_(pa.int64()),
@@ -59,7 +58,6 @@ def _prefix(shingles: np.ndarray, frequencies: np.ndarray, threshold: Threshold)
         "digest": xxhash.xxh3_128_digest(shingles.tobytes()),
         "shingles": shingles.tobytes(),
         "unshared": unshared,
-        "matches": matches,
         "commonness": np.log(frequencies).mean(),
         "tokens": shingles[prefix].view(np.int64),
         "frequencies": frequencies[prefix].astype(np.int64),
@@ -69,8 +67,9 @@ def _prefix(shingles: np.ndarray, frequencies: np.ndarray, threshold: Threshold)
 def profiles(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
     """A PROFILE for each row of (doc_id, text). Only doc_id and size are filled where no link is possible.
 
-    The prefix has size - least overlap + `matches` shingles. Its first `unshared` ones occur nowhere
-    else; the others are the `tokens`. A set that its block has seen before only names that document in `copy_of`.
+    The prefix has size - least overlap + `matches_to_require` shingles. Its first `unshared` ones occur
+    nowhere else, and the others are the `tokens`. A set that its block has had before only names that
+    document in `copy_of`.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     block_bytes = np.clip(math.sqrt(total * BYTES_PER_LIST), *BLOCK_BYTES)

@@ -10,10 +10,6 @@ import xxhash
 
 from lanewise.llm.batches import words_of
 
-MAX_MATCHES = 16
-# Comparing one shingle of two sets, in units of shuffling and counting one prefix match.
-VERIFICATION_COST = 0.05
-
 # The multipliers of the SplitMix64 finaliser.
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -66,11 +62,11 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 def matches_to_require(frequencies: np.ndarray, threshold: Threshold) -> int:
     """The cheapest number of prefix matches for a set, given its shingles' ascending corpus frequencies.
 
-    Each further match lengthens the prefix by a shingle and adds that shingle's documents to the
-    filter's work. In return a candidate must then turn up once more, so fewer need to be verified.
+    Each further match lengthens the prefix by a shingle, which then travels with every candidate. In
+    return a candidate must hold one more of them, which bounds how many need their whole set compared.
     """
-    overlap = threshold.least_overlap(len(frequencies))
-    spare = len(frequencies) - overlap
-    filtered = np.cumsum(frequencies[: spare + min(MAX_MATCHES, overlap)] - 1.0)[spare:]
-    candidates = np.minimum.accumulate(filtered / np.arange(1, len(filtered) + 1))
-    return int(np.argmin(filtered + VERIFICATION_COST * len(frequencies) * candidates)) + 1
+    size = len(frequencies)
+    spare = size - threshold.least_overlap(size)
+    holders = np.cumsum(frequencies - 1.0)[spare:]
+    matches = np.arange(1, len(holders) + 1)
+    return int(np.argmin(holders[0] * matches + size * np.minimum.accumulate(holders / matches))) + 1
