@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -79,7 +79,7 @@ def profiles(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
         cells, counts = np.unique(_cells(shingle_sets(block["text"].combine_chunks(), width), parts), return_counts=True)
         buckets, lengths = np.unique(cells >> np.uint64(32), return_counts=True)
         lists = {
-            "bucket": buckets.astype(np.int64),
+            "bucket": buckets.astype(np.int32),
             "sender": pa.repeat(block["block"][0], len(buckets)),
             "fingerprints": binaries(cells.astype(np.uint32), offsets_of(lengths)),
             "counts": binaries(counts.astype(np.uint32), offsets_of(lengths)),
@@ -109,9 +109,12 @@ def profiles(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
             rows.append({"doc_id": doc_id, "size": len(shingles), **fields})
         return pa.Table.from_pylist(rows, PROFILE)
 
-    block_no = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts))
+    def one_per_task(rows: DataFrame, number: str) -> GroupedData:
+        return rows.repartitionById(parts, number).groupBy(number)
+
+    block_no = F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int")
     dealt = docs.select(block_no.alias("block"), F.col("doc_id").cast("long"), whole_text().alias("text"))
-    blocks = dealt.repartition(task_count(docs.sparkSession), "block").groupBy("block")
-    sent = blocks.applyInArrow(count_block, "bucket long, sender long, fingerprints binary, counts binary")
-    answered = sent.groupBy("bucket").applyInArrow(total_bucket, "bucket long, sender long, totals binary")
-    return blocks.cogroup(answered.groupBy("sender")).applyInArrow(profile_block, from_arrow_schema(PROFILE))
+    blocks = one_per_task(dealt, "block")
+    sent = blocks.applyInArrow(count_block, "bucket int, sender int, fingerprints binary, counts binary")
+    answered = one_per_task(sent, "bucket").applyInArrow(total_bucket, "bucket int, sender int, totals binary")
+    return blocks.cogroup(one_per_task(answered, "sender")).applyInArrow(profile_block, from_arrow_schema(PROFILE))
