@@ -9,6 +9,10 @@ class NoDataError(DataError):
     """A day that was asked for has no folder or no rows."""
 
 
+class NoModelError(DataError):
+    """The file of a network that was named does not exist."""
+
+
 class ValidationError(DataError):
     """A stored day failed validation; `check` names the first check that it failed."""
 

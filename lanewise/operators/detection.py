@@ -1,33 +1,52 @@
-"""Running a detector over footage. The result is raw frames in the schema TRACKER_FRAMES.
+"""Running a detector over footage. The result has a row per batch of pictures, in the schema BATCHES.
 
 Footage is cut into short ranges of frames before the detector sees it, so a long recording is
-shared by many tasks and none of them holds more than one batch of pictures at a time.
+shared by many tasks and none of them holds more than one batch of pictures at a time. An error in
+reading or detecting becomes a row too, so that a broken video stops no other.
 """
 
-from collections.abc import Iterator, Sequence
+import resource
+import sys
+import time
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType
 
-from lanewise.conventions import DETECTOR_BATCH
+from lanewise.conventions import DETECTOR_BATCH, FRAME_RATE
 from lanewise.operators.sequences import BLOCK
-from lanewise.schemas import TRACKER_FRAMES
+from lanewise.schemas import DOUBLE, INT, LONG, STRING, TRACKER_FRAMES, record
 from lanewise.session import spread, task_count
 from lanewise.vision.detectors import Detector
+from lanewise.vision.matching import without_doubles
 from lanewise.vision.video import VideoReader
 
 # Settings for jobs that scan clips. Spark's usual 4096 rows at a time could be gigabytes of pixels.
 CLIP_READING = {"spark.sql.parquet.columnarReaderBatchSize": "32"}
 
+# A header gives the length only roughly, so a recording may end this many frames early and still be complete.
+HEADER_TOLERANCE = FRAME_RATE
+
+COMPLETE, CUT_OFF, UNREADABLE, FAILED = "complete", "cut_off", "unreadable", "failed"
+
+# Seconds in the detector, in turning its output into boxes and in all, and the process's peak memory.
+MEASUREMENTS = record(detect_s=DOUBLE, decode_s=DOUBLE, total_s=DOUBLE, rss_mb=DOUBLE)
+_FIGURES = record(record(video_id=STRING, start=INT, frame_count=INT, box_count=LONG), MEASUREMENTS, error=STRING)
+BATCHES = record(_FIGURES, matrices=ArrayType(TRACKER_FRAMES["raw"].dataType))
+
+
+def _frame_bytes() -> Column:
+    return F.when((F.col("width") > 0) & (F.col("height") > 0), F.col("width").cast("long") * F.col("height"))
+
 
 def whole_frames() -> Column:
     """The number of complete frames in a clip; 0 for a clip that cannot be read."""
-    has_size = (F.col("width") > 0) & (F.col("height") > 0)
-    frames = F.when(has_size, F.floor(F.octet_length("content") / (F.col("width").cast("long") * F.col("height"))))
-    return F.coalesce(frames, F.lit(0)).cast("int")
+    return F.coalesce(F.floor(F.octet_length("content") / _frame_bytes()), F.lit(0)).cast("int")
 
 
 def _ranges(videos: DataFrame, size: int) -> DataFrame:
@@ -37,25 +56,69 @@ def _ranges(videos: DataFrame, size: int) -> DataFrame:
     return ranges.withColumn("count", F.least(F.lit(size), F.col("frame_total") - F.col("start")))
 
 
-def _raw_frames(video_id: str, start: int, matrices: Sequence[np.ndarray]) -> pa.RecordBatch:
-    found = {start + i: np.asarray(matrix).tolist() for i, matrix in enumerate(matrices) if len(matrix)}
-    return pa.record_batch(
-        {
-            "video_id": pa.array([video_id] * len(found), pa.string()),
-            "frame_id": pa.array(list(found), pa.int32()),
-            "raw": pa.array(list(found.values()), pa.list_(pa.list_(pa.float32()))),
-        }
-    )
-
-
-def detect_in_clips(clips: DataFrame, detector: Detector, batch_size: int = DETECTOR_BATCH) -> DataFrame:
-    """Run the detector over decoded grey clips. Frames in which it finds nothing give no row."""
+def _nested(matrices: Sequence[np.ndarray]) -> pa.Array:
+    """The matrices as one Arrow value, built from offsets instead of Python lists."""
+    boxes = np.array([len(matrix) for matrix in matrices], int)
+    widths = np.array([matrix.shape[-1] for matrix in matrices], int)
+    nested = pa.array(np.concatenate([np.zeros(0, np.float32), *(matrix.ravel() for matrix in matrices)]))
+    for lengths in np.repeat(widths, boxes), boxes, [len(matrices)]:
+        nested = pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)), nested)
+    return nested
+
+
+def _peak_memory_mb() -> float:
+    return resource.getrusage(resource.RUSAGE_SELF).ru_maxrss / (2**20 if sys.platform == "darwin" else 2**10)
+
+
+def _detect_range(
+    video_id: str, start: int, stacks: Iterable[np.ndarray], detector: Detector, max_overlap: float | None
+) -> Iterator[pa.RecordBatch]:
+    """A row for each stack of pictures. The first error ends the range, with a row that names it."""
+
+    def row(matrices: pa.Array, **figures) -> pa.RecordBatch:
+        described = pa.RecordBatch.from_pylist([{"video_id": video_id, **figures}], to_arrow_schema(_FIGURES))
+        return described.append_column("matrices", matrices)
+
+    began = time.perf_counter()
+    try:
+        for pictures in stacks:
+            read_at = time.perf_counter()
+            output = detector(pictures)
+            detected_at = time.perf_counter()
+            matrices = [np.asarray(matrix, np.float32) for matrix in output]
+            if max_overlap is not None:
+                matrices = [without_doubles(matrix, max_overlap) for matrix in matrices]
+            nested, decoded_at = _nested(matrices), time.perf_counter()
+            yield row(
+                nested,
+                start=start,
+                frame_count=len(pictures),
+                box_count=sum(map(len, matrices)),
+                detect_s=detected_at - read_at,
+                decode_s=decoded_at - detected_at,
+                total_s=decoded_at - began,
+                rss_mb=_peak_memory_mb(),
+            )
+            start, began = start + len(pictures), time.perf_counter()
+    except (ImportError, MemoryError):
+        # These say something about the executor and nothing about the video.
+        raise
+    except Exception as error:
+        yield row(_nested([]), start=start, frame_count=0, box_count=0, error=f"{type(error).__name__}: {error}")
+
+
+def detect_in_clips(
+    clips: DataFrame, detector: Detector, max_overlap: float | None = None, batch_size: int = DETECTOR_BATCH
+) -> DataFrame:
+    """Run the detector over decoded grey clips. With `max_overlap`, second boxes on an object are suppressed."""
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows = []
             for piece, pixels in zip(batch.drop_columns("pixels").to_pylist(), batch["pixels"]):
                 pictures = np.frombuffer(pixels.as_buffer(), np.uint8).reshape(-1, piece["height"], piece["width"])
-                yield _raw_frames(piece["video_id"], piece["start"], detector(pictures))
+                rows += _detect_range(piece["video_id"], piece["start"], [pictures], detector, max_overlap)
+            yield pa.concat_batches(rows)
 
     frame_bytes = F.col("width") * F.col("height")
     pixels = F.substring("content", F.col("start") * frame_bytes + 1, F.col("count") * frame_bytes)
@@ -65,14 +128,22 @@ def detect_in_clips(clips: DataFrame, detector: Detector, batch_size: int = DETE
     # Pixels are shuffled only if the scan has too few files to keep the cluster busy by itself.
     if len(clips.inputFiles()) < task_count(clips.sparkSession):
         pieces = spread(pieces, "video_id", "start")
-    return pieces.mapInArrow(detect, TRACKER_FRAMES)
+    return pieces.mapInArrow(detect, BATCHES)
 
 
 def with_frame_total(videos: DataFrame, reader: VideoReader) -> DataFrame:
     """Add `frame_total` from the header of each `video_path`; 0 where it cannot be opened."""
 
+    def frame_total(path: str | None) -> int:
+        try:
+            return reader.frame_total(path) if path else 0
+        except (ImportError, MemoryError):
+            raise
+        except Exception:
+            return 0
+
     def frame_totals(paths: pa.Array) -> pa.Array:
-        return pa.array([reader.frame_total(path) if path else 0 for path in paths.to_pylist()], pa.int32())
+        return pa.array(map(frame_total, paths.to_pylist()), pa.int32())
 
     # Marked so that filters on the total don't open every file a second time.
     read_headers = F.arrow_udf(frame_totals, "int").asNondeterministic()
@@ -80,26 +151,57 @@ def with_frame_total(videos: DataFrame, reader: VideoReader) -> DataFrame:
 
 
 def detect_in_recordings(
-    videos: DataFrame, reader: VideoReader, detector: Detector, batch_size: int = DETECTOR_BATCH, block: int = BLOCK
+    videos: DataFrame,
+    reader: VideoReader,
+    detector: Detector,
+    max_overlap: float | None = None,
+    batch_size: int = DETECTOR_BATCH,
+    block: int = BLOCK,
 ) -> DataFrame:
-    """Run the detector over recording files. Tasks decode their own ranges; no pixel is shuffled."""
+    """Run the detector over the files of videos `with_frame_total`. Tasks decode their own ranges."""
+
+    def stacks(piece: dict) -> Iterator[np.ndarray]:
+        # A header may understate the length, so the last range runs to the real end.
+        is_last = piece["start"] + piece["count"] == piece["frame_total"]
+        frames = islice(reader.frames(piece["video_path"], piece["start"]), None if is_last else piece["count"])
+        yield from map(np.stack, batched(frames, batch_size))
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in batch.to_pylist():
-                # A header may understate the length, so the last range runs to the real end.
-                is_last = piece["start"] + piece["count"] == piece["frame_total"]
-                frames = islice(reader.frames(piece["video_path"], piece["start"]), None if is_last else piece["count"])
-                for number, pictures in enumerate(batched(frames, batch_size)):
-                    start = piece["start"] + number * batch_size
-                    yield _raw_frames(piece["video_id"], start, detector(np.stack(pictures)))
-
-    pieces = _ranges(with_frame_total(videos.select("video_id", "video_path"), reader), block)
-    return spread(pieces, "video_id", "start").mapInArrow(detect, TRACKER_FRAMES)
-
-
-def clip_outcomes(clips: DataFrame, frames: DataFrame) -> DataFrame:
-    """The clips that gave no frame, with the reason unreadable or no_detections."""
-    reason = F.when(whole_frames() == 0, "unreadable").otherwise("no_detections")
-    fruitful = frames.select("video_id").distinct()
-    return clips.select("video_id", reason.alias("reason")).join(fruitful, "video_id", "left_anti")
+                yield from _detect_range(piece["video_id"], piece["start"], stacks(piece), detector, max_overlap)
+
+    pieces = _ranges(videos.select("video_id", "video_path", "frame_total"), block)
+    return spread(pieces, "video_id", "start").mapInArrow(detect, BATCHES)
+
+
+def raw_frames(batches: DataFrame) -> DataFrame:
+    """The frames in which the detector found something, as TRACKER_FRAMES."""
+    frames = batches.select("video_id", "start", F.posexplode("matrices").alias("place", "raw"))
+    return frames.where(F.size("raw") > 0).select("video_id", (F.col("start") + F.col("place")).alias("frame_id"), "raw")
+
+
+def _outcomes(videos: DataFrame, batches: DataFrame, is_cut_off: Column) -> DataFrame:
+    totals = batches.groupBy("video_id").agg(
+        F.sum("frame_count").alias("frames_read"), F.sum("box_count").alias("boxes"), F.min("error").alias("error")
+    )
+    outcome = (
+        F.when(F.col("error").isNotNull(), FAILED)
+        .when(F.col("frames_read") == 0, UNREADABLE)
+        .when(is_cut_off, CUT_OFF)
+        .otherwise(COMPLETE)
+    )
+    counted = videos.join(totals, "video_id", "left").fillna(0, ["frames_read", "boxes"])
+    return counted.select("video_id", outcome.alias("outcome"), "frame_total", "frames_read", "boxes", "error")
+
+
+def clip_outcomes(clips: DataFrame, batches: DataFrame) -> DataFrame:
+    """Each clip's outcome, frames, boxes and error. It is cut off if bytes follow its last whole frame."""
+    spare = F.octet_length("content") % _frame_bytes()
+    sizes = clips.select("video_id", whole_frames().alias("frame_total"), spare.alias("spare"))
+    return _outcomes(sizes, batches, F.col("spare") > 0)
+
+
+def recording_outcomes(videos: DataFrame, batches: DataFrame) -> DataFrame:
+    """Each recording's outcome, frames, boxes and error. It is cut off if it has fewer frames than its header says."""
+    return _outcomes(videos, batches, F.col("frames_read") < F.col("frame_total") - HEADER_TOLERANCE)

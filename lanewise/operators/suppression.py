@@ -10,6 +10,8 @@ from lanewise.functions.numbers import is_number
 from lanewise.operators.frames import distinct_frames
 from lanewise.schemas import DOUBLE, INT, record
 
+MAX_OVERLAP = 0.5
+
 _JUDGED_BOX = record(doubt=DOUBLE, box_no=INT, **dict.fromkeys(CORNERS, DOUBLE), suppressed_by=INT)
 
 
@@ -30,18 +32,7 @@ def _judge_boxes(boxes: Column, max_overlap: float) -> Column:
     return F.aggregate(in_order, F.array().cast(ArrayType(_JUDGED_BOX)), visit)
 
 
-def suppress_duplicates(frames: DataFrame, max_overlap: float = 0.5) -> DataFrame:
+def suppress_duplicates(frames: DataFrame, max_overlap: float = MAX_OVERLAP) -> DataFrame:
     """For every proper box of the nested frames, whether a more confident kept box covers it."""
     judged = distinct_frames(frames).select(*FRAME, F.inline(_judge_boxes(F.col("detections"), max_overlap)))
     return judged.select(*FRAME, "box_no", F.col("suppressed_by").isNull().alias("kept"), "suppressed_by")
-
-
-def without_duplicates(raw_frames: DataFrame, max_overlap: float = 0.5) -> DataFrame:
-    """Raw frames with only the boxes that nothing suppresses, most confident first. No shuffle."""
-
-    def as_box(values: Column) -> Column:
-        corners = (F.get(values, i).alias(name) for i, name in enumerate(CORNERS))
-        return F.struct(*corners, F.try_element_at(values, F.lit(-2)).alias("conf"))
-
-    kept = F.filter(_judge_boxes(F.transform("raw", as_box), max_overlap), lambda box: box["suppressed_by"].isNull())
-    return raw_frames.withColumn("raw", F.transform(kept, lambda box: F.get("raw", box["box_no"])))

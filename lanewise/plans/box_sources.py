@@ -1,69 +1,84 @@
 """Where preprocessing gets the boxes of its videos from."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.conventions import PARTITION
-from lanewise.operators import detection
+from lanewise.operators.detection import COMPLETE, CUT_OFF
 from lanewise.operators.frames import decode_boxes, distinct_frames, has_known_width
-from lanewise.operators.suppression import without_duplicates
-from lanewise.operators.tracking import assign_tracks
-from lanewise.session import defaults
-from lanewise.sources.storage import materialise
+from lanewise.operators.lookups import look_up
+from lanewise.operators.suppression import MAX_OVERLAP
+from lanewise.plans.decoding import DEFAULT_TRACKER, DetectorRun, run_on_clips, run_on_recordings, track_objects
+from lanewise.sources.lake import Lake
 from lanewise.vision.detectors import Detector
-from lanewise.vision.trackers import PredictiveTracker, Tracker
+from lanewise.vision.trackers import Tracker
 from lanewise.vision.video import VideoReader
 
-# Takes rows of (date, camera, period, video_id, video_path) and returns those videos' boxes,
-# with date, camera, period, frame_id, box_no and the fields of BOX.
-BoxSource = Callable[[DataFrame], DataFrame]
 
-DEFAULT_TRACKER = PredictiveTracker()
+class Delivery(NamedTuple):
+    """Boxes with date, camera, period, frame_id, box_no and the fields of BOX, and the ids of the videos with frames."""
+
+    boxes: DataFrame
+    video_ids: DataFrame
+
+
+# Takes the lake, for what it has to report, and stored rows of (date, camera, period, video_id, video_path).
+BoxSource = Callable[[Lake, DataFrame], Delivery]
 
 
 def tracker_output(tracker_frames: DataFrame, classes: DataFrame) -> BoxSource:
     """Boxes from the stored raw output of a detector and tracker that ran elsewhere."""
 
-    def boxes_of(videos: DataFrame) -> DataFrame:
-        return decode_boxes(distinct_frames(_in_partitions(tracker_frames.where(has_known_width()), videos)), classes)
+    def deliver(lake: Lake, videos: DataFrame) -> Delivery:
+        frames = distinct_frames(_in_partitions(tracker_frames.where(has_known_width()), videos))
+        return Delivery(decode_boxes(frames, classes), tracker_frames.select("video_id").distinct())
 
-    return boxes_of
+    return deliver
 
 
 def detector_output(
-    reader: VideoReader, detector: Detector, classes: DataFrame, tracker: Tracker = DEFAULT_TRACKER
+    reader: VideoReader,
+    detector: Detector,
+    classes: DataFrame,
+    tracker: Tracker = DEFAULT_TRACKER,
+    keep_cut_off: bool = False,
 ) -> BoxSource:
-    """Boxes from decoding each video's file, detecting objects in it and tracking them."""
+    """Boxes from decoding each video's file, detecting objects in it and tracking them.
+
+    A video that fails is reported and gives no boxes, so it never counts as done. The same goes for one
+    that ends before its header says, as it may still be uploading, unless `keep_cut_off` is set.
+    """
 
-    def boxes_of(videos: DataFrame) -> DataFrame:
-        raw_frames = detection.detect_in_recordings(videos, reader, detector)
-        return _in_partitions(track_objects(raw_frames, classes, tracker), videos)
+    def deliver(lake: Lake, videos: DataFrame) -> Delivery:
+        found = run_on_recordings(lake, videos, reader, detector, MAX_OVERLAP)
+        return _tracked(found, [COMPLETE, CUT_OFF] if keep_cut_off else [COMPLETE], videos, classes, tracker)
 
-    return boxes_of
+    return deliver
 
 
 def clip_output(
     clips: DataFrame, detector: Detector, classes: DataFrame, tracker: Tracker = DEFAULT_TRACKER
 ) -> BoxSource:
-    """Boxes from detecting and tracking objects in clips that are decoded already."""
+    """Boxes from detecting and tracking objects in the whole frames of clips that are decoded already."""
 
-    def boxes_of(videos: DataFrame) -> DataFrame:
-        with defaults(clips.sparkSession, detection.CLIP_READING):
-            raw_frames = materialise(detection.detect_in_clips(clips.join(videos, "video_id", "left_semi"), detector))
-        return _in_partitions(track_objects(raw_frames, classes, tracker), videos)
+    def deliver(lake: Lake, videos: DataFrame) -> Delivery:
+        found = run_on_clips(lake, clips.join(videos, "video_id", "left_semi"), detector, MAX_OVERLAP)
+        return _tracked(found, [COMPLETE, CUT_OFF], videos, classes, tracker)
 
-    return boxes_of
+    return deliver
 
 
-def track_objects(raw_frames: DataFrame, classes: DataFrame, tracker: Tracker = DEFAULT_TRACKER) -> DataFrame:
-    """A detector's raw frames as named boxes, one per object, with track ids (NaN if left out)."""
-    boxes = decode_boxes(without_duplicates(raw_frames), classes).drop("is_tracked")
-    track_id = F.coalesce("new_track_id", F.lit(float("nan"))).cast("float")
-    return assign_tracks(boxes, tracker).withColumn("track_id", track_id).drop("new_track_id")
+def _tracked(
+    found: DetectorRun, accepted: Collection[str], videos: DataFrame, classes: DataFrame, tracker: Tracker
+) -> Delivery:
+    video_ids = found.outcomes.where(F.col("outcome").isin(*accepted)).select("video_id")
+    boxes = track_objects(found.raw_frames, classes, tracker)
+    return Delivery(_in_partitions(boxes, videos.join(video_ids, "video_id", "left_semi")), video_ids)
 
 
 def _in_partitions(rows: DataFrame, videos: DataFrame) -> DataFrame:
     """The rows of the videos, with each video's partition in place of its id."""
-    return rows.join(videos.select("video_id", *PARTITION), "video_id").drop("video_id")
+    return look_up(rows, videos.select("video_id", *PARTITION), ["video_id"], "frame_id", "inner").drop("video_id")

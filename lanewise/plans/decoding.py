@@ -1,17 +1,69 @@
 """Jobs that turn pictures and raw matrices into boxes, and report the input that they had to skip."""
 
 import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lanewise.functions.naming import iso_time
 from lanewise.operators import detection, frames
-from lanewise.plans.box_sources import DEFAULT_TRACKER, track_objects
+from lanewise.operators.lookups import look_up
+from lanewise.operators.suppression import MAX_OVERLAP
+from lanewise.operators.tracking import assign_tracks
+from lanewise.plans.journal import now
 from lanewise.session import defaults
 from lanewise.sources.lake import Lake
-from lanewise.sources.storage import materialise, save, save_findings
+from lanewise.sources.storage import released_stashes, save, save_findings, stash
 from lanewise.vision.detectors import Detector
-from lanewise.vision.trackers import Tracker
+from lanewise.vision.trackers import PredictiveTracker, Tracker
+from lanewise.vision.video import VideoReader
+
+DEFAULT_TRACKER = PredictiveTracker()
+
+
+class DetectorRun(NamedTuple):
+    """What a detector found, how each video fared, and the stored log with a row per batch."""
+
+    raw_frames: DataFrame
+    outcomes: DataFrame
+    log: DataFrame
+
+
+def run_on_clips(lake: Lake, clips: DataFrame, detector: Detector, max_overlap: float | None = None) -> DetectorRun:
+    """Run the detector over decoded clips, log its batches, and report the clips that are not complete or empty."""
+    with defaults(lake.spark, detection.CLIP_READING):
+        batches = stash(detection.detect_in_clips(clips, detector, max_overlap), "batches")
+        return _logged(lake, batches, detection.clip_outcomes(clips, batches))
+
+
+def run_on_recordings(
+    lake: Lake, videos: DataFrame, reader: VideoReader, detector: Detector, max_overlap: float | None = None
+) -> DetectorRun:
+    """Like `run_on_clips`, for rows (video_id, video_path) whose files the tasks decode."""
+    opened = stash(detection.with_frame_total(videos.select("video_id", "video_path"), reader), "headers")
+    batches = stash(detection.detect_in_recordings(opened, reader, detector, max_overlap), "batches")
+    return _logged(lake, batches, detection.recording_outcomes(opened, batches))
+
+
+def _logged(lake: Lake, batches: DataFrame, outcomes: DataFrame) -> DetectorRun:
+    """Add a folder to the lake's detector_log. A video without any batch gets one row with nothing measured."""
+    outcomes = stash(outcomes, "outcomes")
+    verdicts = outcomes.select("video_id", "outcome")
+    unread = verdicts.where(F.col("outcome") == detection.UNREADABLE)
+    entries = look_up(batches.drop("matrices"), verdicts, ["video_id"], "start")
+    entries = entries.unionByName(unread, allowMissingColumns=True).fillna(0, ["start", "frame_count", "box_count"])
+    log = save(entries, lake.path("detector_log", f"run={now():%Y%m%dT%H%M%S%f}"))
+    doubtful = outcomes.where((F.col("outcome") != detection.COMPLETE) | (F.col("boxes") == 0))
+    save_findings(doubtful, lake.findings("doubtful_videos"), "videos are unreadable, cut off, failed or empty")
+    return DetectorRun(detection.raw_frames(batches), outcomes, log)
+
+
+def track_objects(raw_frames: DataFrame, classes: DataFrame, tracker: Tracker = DEFAULT_TRACKER) -> DataFrame:
+    """A detector's raw frames as named boxes with track ids (NaN if left out)."""
+    boxes = frames.decode_boxes(raw_frames, classes).drop("is_tracked")
+    track_id = F.coalesce("new_track_id", F.lit(float("nan"))).cast("float")
+    return assign_tracks(boxes, tracker).withColumn("track_id", track_id).drop("new_track_id")
 
 
 def decode_frames(lake: Lake, tracker_frames: DataFrame, classes: DataFrame, run_time: datetime.datetime) -> DataFrame:
@@ -28,22 +80,24 @@ def detect_in_clips(
     lake: Lake, clips: DataFrame, detector: Detector, run_time: datetime.datetime, classes: DataFrame | None = None
 ) -> DataFrame:
     """Store what the detector finds as nested frames, and return them."""
-    return _store_nested(lake, frames.decode_boxes(_detect(lake, clips, detector), classes), run_time)
+    with released_stashes(lake.spark):
+        boxes = frames.decode_boxes(run_on_clips(lake, clips, detector).raw_frames, classes)
+        return _store_nested(lake, boxes, run_time)
 
 
 def detect_and_track(
     lake: Lake, clips: DataFrame, detector: Detector, classes: DataFrame, tracker: Tracker = DEFAULT_TRACKER
 ) -> DataFrame:
-    """Store and return the classified, tracked boxes of the clips."""
-    return save(track_objects(_detect(lake, clips, detector), classes, tracker), lake.path("boxes"))
+    """Store and return the classified, tracked boxes of the clips, one per object."""
+    with released_stashes(lake.spark):
+        found = run_on_clips(lake, clips, detector, MAX_OVERLAP)
+        return save(track_objects(found.raw_frames, classes, tracker), lake.path("boxes"))
 
 
-def _detect(lake: Lake, clips: DataFrame, detector: Detector) -> DataFrame:
-    with defaults(lake.spark, detection.CLIP_READING):
-        raw_frames = materialise(detection.detect_in_clips(clips, detector))
-        skipped = detection.clip_outcomes(clips, raw_frames)
-        save_findings(skipped, lake.findings("skipped_clips"), "clips are unreadable or empty")
-    return raw_frames
+def log_detector_run(lake: Lake, clips: DataFrame, detector: Detector) -> DataFrame:
+    """Run the detector over the clips only to measure it, and return the stored log."""
+    with released_stashes(lake.spark):
+        return run_on_clips(lake, clips, detector).log
 
 
 def _store_nested(lake: Lake, boxes: DataFrame, run_time: datetime.datetime) -> DataFrame:

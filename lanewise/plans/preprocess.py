@@ -5,22 +5,27 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.conventions import FRAME, PARTITION
+from lanewise.conventions import PARTITION
 from lanewise.functions import naming
 from lanewise.operators import manifest, motion
 from lanewise.operators.checks import partition_sizes
-from lanewise.operators.frames import has_known_width
 from lanewise.operators.keys import join_on_key
-from lanewise.plans.box_sources import BoxSource, tracker_output
+from lanewise.plans.box_sources import BoxSource, clip_output
 from lanewise.plans.intake import snapshot_manifest
 from lanewise.sources.lake import Lake
-from lanewise.sources.storage import materialise, save, save_findings, stash
+from lanewise.sources.storage import materialise, released_stashes, save, save_findings, stash
+from lanewise.vision.detectors import Detector
 
 
 def store_videos(lake: Lake, videos: DataFrame, source: BoxSource, run_time: datetime.datetime) -> None:
-    """Write the videos' boxes with their motion, replacing only these videos' partitions."""
-    boxes = motion.with_motion(source(videos), [*PARTITION, "track_id"])
-    stamped = boxes.withColumns({"video_id": naming.video_id(), "timestamp": naming.iso_time(run_time)})
+    """Write the boxes of the stored `videos` with their motion, replacing only these videos' partitions."""
+    with released_stashes(lake.spark):
+        _store_boxes(lake, source(lake, videos).boxes, run_time)
+
+
+def _store_boxes(lake: Lake, boxes: DataFrame, run_time: datetime.datetime) -> None:
+    moving = motion.with_motion(boxes, [*PARTITION, "track_id"])
+    stamped = moving.withColumns({"video_id": naming.video_id(), "timestamp": naming.iso_time(run_time)})
     lake.detections.replace_partitions(motion.as_detections(stamped))
 
 
@@ -40,7 +45,20 @@ def preprocess_videos(
     if snapshot.isEmpty():
         return lake.detections.read([])
     videos = manifest.videos_of(snapshot.where(F.col("date") == naming.folder_date(day)) if day else snapshot)
-    return process_videos(lake, videos, source, run_time, day)
+    return process_videos(lake, materialise(videos), source, run_time, day)
+
+
+def preprocess_clips(
+    lake: Lake, clips: DataFrame, detector: Detector, classes: DataFrame, run_time: datetime.datetime
+) -> DataFrame:
+    """Store decoded clips in the partitions that their ids name, and return the rows that were written.
+
+    Every clip is either stored or reported: as misnamed, as doubtful, or as having no boxes.
+    """
+    named = materialise(clips.select("video_id").withColumns(naming.video_id_parts()))
+    misnamed = named.where(F.col("period").isNull()).select("video_id")
+    save_findings(misnamed, lake.findings("misnamed_clips"), "clips have an id that names no partition")
+    return process_videos(lake, named.where(F.col("period").isNotNull()), clip_output(clips, detector, classes), run_time)
 
 
 def process_videos(
@@ -62,37 +80,34 @@ def _report_rows(lake: Lake, videos: DataFrame, day: datetime.date | None = None
 
 
 def resume_preprocessing(
-    lake: Lake,
-    records: DataFrame,
-    cameras: DataFrame,
-    tracker_frames: DataFrame,
-    classes: DataFrame,
-    run_time: datetime.datetime,
+    lake: Lake, records: DataFrame, cameras: DataFrame, source: BoxSource, run_time: datetime.datetime
 ) -> DataFrame:
-    """Process only the announced videos that are not stored yet; return each one's state and rows.
+    """Process only the announced videos that are not stored yet; return each one's state and rows as read back.
 
     The state is done, processed, no_detections (frames without boxes) or no_output (no frames).
     A partition is either whole or absent, so this can be stopped and started any number of times.
     """
     announced = materialise(manifest.videos_of(manifest.manifest(records, cameras)))
-    stored = partition_sizes(lake.detections.read_around(announced.select("date")))
-    videos = stash(announced.join(stored, list(PARTITION), "left"), "videos")
-    pending = videos.where(F.col("row_count").isNull())
-    store_videos(lake, pending, tracker_output(tracker_frames, classes), run_time)
-
-    boxes = F.when(has_known_width(), F.size("raw")).otherwise(0)
-    per_frame = tracker_frames.select(*FRAME, boxes.alias("boxes")).join(pending, "video_id", "left_semi")
-    output = per_frame.distinct().groupBy("video_id").agg(F.sum("boxes").alias("boxes"))
-    state = (
-        F.when(F.col("row_count").isNotNull(), "done")
-        .when(F.col("boxes") > 0, "processed")
-        .when(F.col("boxes") == 0, "no_detections")
-        .otherwise("no_output")
-    )
-    states = videos.join(output, "video_id", "left").withColumns(
-        {"state": state, "row_count": F.coalesce("row_count", "boxes", F.lit(0))}
-    )
-    return _report_rows(lake, states.select("camera", "date", "period", "state", "row_count"))
+
+    def with_stored_rows(videos: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+        sizes = partition_sizes(lake.detections.read_around(wanted.select("date")))
+        return videos.join(sizes.withColumnRenamed("row_count", name), list(PARTITION), "left")
+
+    with released_stashes(lake.spark):
+        videos = stash(with_stored_rows(announced, announced, "rows_before"), "videos")
+        pending = videos.where(F.col("rows_before").isNull())
+        delivery = source(lake, pending)
+        _store_boxes(lake, delivery.boxes, run_time)
+        state = (
+            F.when(F.col("rows_before").isNotNull(), "done")
+            .when(F.col("rows_after").isNotNull(), "processed")
+            .when(F.col("has_frames"), "no_detections")
+            .otherwise("no_output")
+        )
+        with_frames = delivery.video_ids.withColumn("has_frames", F.lit(True))
+        counted = with_stored_rows(videos, pending, "rows_after").join(with_frames, "video_id", "left")
+        row_count = F.coalesce("rows_before", "rows_after", F.lit(0)).alias("row_count")
+        return _report_rows(lake, counted.select("camera", "date", "period", state.alias("state"), row_count))
 
 
 def load_frames(lake: Lake, nested_frames: DataFrame) -> DataFrame:

@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.conventions import CORNERS, FRAME, PARTITION
-from lanewise.functions.naming import video_id_parts
+from lanewise.conventions import CORNERS, DETECTOR_BATCH, FRAME, PARTITION
 from lanewise.operators import frames, motion
+from lanewise.operators.detection import MEASUREMENTS
 from lanewise.operators.keys import join_on_key
+from lanewise.operators.sequences import block_of
 from lanewise.plans import decoding, maintenance, preprocess
-from lanewise.plans.box_sources import clip_output, tracker_output
+from lanewise.plans.box_sources import tracker_output
 from lanewise.plans.journal import now
 from lanewise.plans.nightly import NightlyRun
 from lanewise.sources.datasets import read_table, read_tables
 from lanewise.sources.lake import Lake
-from lanewise.sources.storage import stash
 from lanewise.vision.detectors import bright_regions
 
 
@@ -40,15 +40,15 @@ def preprocess_videos(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_clips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detection table made from pixels: the clips' bright regions, tracked, with their motion."""
     clips, classes = read_tables(spark, data_dir, "video_clips", "object_classes")
-    videos = stash(clips.select("video_id").withColumns(video_id_parts()).dropna(), "videos")
-    source = clip_output(clips, bright_regions, classes)
-    return preprocess.process_videos(Lake.scratch(spark, "clips"), videos, source, now())
+    return preprocess.preprocess_clips(Lake.scratch(spark, "clips"), clips, bright_regions, classes, now())
 
 
 def resume_preprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go on from the stored table with the announced videos that it lacks; each video's state."""
-    inputs = read_tables(spark, data_dir, "manifest_log", "cameras", "tracker_frames", "object_classes")
-    return preprocess.resume_preprocessing(_lake_with_detections(spark, data_dir, "resume"), *inputs, now())
+    records, cameras = read_tables(spark, data_dir, "manifest_log", "cameras")
+    source = tracker_output(*read_tables(spark, data_dir, "tracker_frames", "object_classes"))
+    lake = _lake_with_detections(spark, data_dir, "resume")
+    return preprocess.resume_preprocessing(lake, records, cameras, source, now())
 
 
 def replace_reprocessed_videos(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +82,14 @@ def detect_in_clips(spark: SparkSession, data_dir: str) -> DataFrame:
     return frames.flatten_frames(nested).select(*FRAME, *CORNERS, "conf")
 
 
+def detector_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frames, boxes, times and memory of each of the detector's batches, with how its clip fared."""
+    clips = read_table(spark, data_dir, "video_clips")
+    log = decoding.log_detector_run(Lake.scratch(spark, "detector"), clips, bright_regions)
+    batch_no = block_of("start", DETECTOR_BATCH).cast("int").alias("batch_no")
+    return log.select("video_id", batch_no, "outcome", "frame_count", "box_count", *MEASUREMENTS.names)
+
+
 def decode_tracker_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tracker's raw matrices as typed boxes with class names, untracked ones included."""
     tracker_frames, classes = read_tables(spark, data_dir, "tracker_frames", "object_classes")

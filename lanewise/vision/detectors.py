@@ -1,5 +1,6 @@
 """Detectors: a simple one for bright regions, and one that runs the user's own network."""
 
+import ast
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -7,6 +8,7 @@ from functools import cached_property
 import numpy as np
 
 from lanewise.conventions import PICTURE_SIZE
+from lanewise.errors import NoModelError
 from lanewise.sources.listings import open_location
 from lanewise.vision.labelling import smallest_connected
 
@@ -15,15 +17,15 @@ from lanewise.vision.labelling import smallest_connected
 # in a picture of PICTURE_SIZE. It is pickled into the tasks, so it should load weights lazily.
 Detector = Callable[[np.ndarray], Sequence[np.ndarray]]
 
-NO_CLASS = -1
-
 
 def _per_frame(frames: np.ndarray, rows: np.ndarray, frame_count: int) -> list[np.ndarray]:
     return np.split(rows, np.searchsorted(frames, np.arange(1, frame_count)))
 
 
-def bright_regions(pictures: np.ndarray, threshold: int = 128, min_pixels: int = 4) -> list[np.ndarray]:
-    """Boxes around the edge-connected bright regions of grey pictures; confidence is brightness."""
+def bright_regions(
+    pictures: np.ndarray, threshold: int = 128, min_pixels: int = 4, class_id: int = 0
+) -> list[np.ndarray]:
+    """Boxes of one class around the edge-connected bright regions of grey pictures; confidence is brightness."""
     frame_count, height, width = pictures.shape
     bright = pictures >= threshold
     starts_run = bright.copy()
@@ -43,7 +45,7 @@ def bright_regions(pictures: np.ndarray, threshold: int = 128, min_pixels: int =
             (np.maximum.reduceat(column, first) + 1) * PICTURE_SIZE / width,
             (np.maximum.reduceat(row, first) + 1) * PICTURE_SIZE / height,
             np.add.reduceat(pictures[bright][order].astype(np.int64), first) / pixels / 255,
-            np.full(len(first), NO_CLASS),
+            np.full(len(first), class_id),
         ]
     )
     large = pixels >= min_pixels
@@ -80,15 +82,24 @@ class OnnxDetector:
     """A pretrained network in an ONNX file on shared storage, loaded once per task.
 
     The network takes (frames, 1 or 3 channels, 480, 480) values from 0 to 1 and returns what
-    `decode_head` reads. Overlapping boxes are left for `suppression.without_duplicates`.
+    `decode_head` reads. An absent file is an error at once, before any footage is read.
     """
 
     model_path: str
     min_confidence: float = 0.1
     providers: Sequence[str] = ("CPUExecutionProvider",)
 
-    @cached_property
-    def _session(self):
+    def __post_init__(self) -> None:
+        file_system, path = open_location(self.model_path)
+        if not file_system.get_file_info(path).is_file:
+            raise NoModelError(f"No model at {self.model_path}")
+
+    def class_names(self) -> dict[int, str]:
+        """The names by class id from the model's `names` metadata, a list or a mapping; none if it has none."""
+        names = ast.literal_eval(self._load().get_modelmeta().custom_metadata_map.get("names", "{}"))
+        return {int(number): name for number, name in (names.items() if isinstance(names, dict) else enumerate(names))}
+
+    def _load(self):
         import onnxruntime
 
         file_system, path = open_location(self.model_path)
@@ -98,13 +109,19 @@ class OnnxDetector:
         with file_system.open_input_stream(path) as model:
             return onnxruntime.InferenceSession(model.read(), options, providers=list(self.providers))
 
+    @cached_property
+    def _session(self):
+        return self._load()
+
     def __call__(self, pictures: np.ndarray) -> list[np.ndarray]:
         model_input = self._session.get_inputs()[0]
-        fixed_batch, channels = model_input.shape[:2]
+        batch, channels = model_input.shape[:2]
         planes = pictures[:, None] if pictures.ndim == 3 else pictures.transpose(0, 3, 1, 2)
         if planes.shape[1] > channels:
             planes = planes.mean(axis=1, keepdims=True)
-        resized = np.broadcast_to(resize(planes / 255), (len(pictures), channels, PICTURE_SIZE, PICTURE_SIZE))
-        feeds = np.split(resized, len(resized)) if fixed_batch == 1 else [resized]
-        outputs = [self._session.run(None, {model_input.name: np.ascontiguousarray(feed)})[0] for feed in feeds]
-        return decode_head(np.concatenate(outputs), self.min_confidence)
+        # A network with a fixed batch size gets black pictures to fill its last batch.
+        batch = batch if isinstance(batch, int) else len(pictures)
+        padded = np.zeros((len(pictures) + -len(pictures) % batch, channels, PICTURE_SIZE, PICTURE_SIZE), np.float32)
+        padded[: len(pictures)] = resize(planes / 255)
+        outputs = [self._session.run(None, {model_input.name: feed})[0] for feed in np.split(padded, len(padded) // batch)]
+        return decode_head(np.concatenate(outputs)[: len(pictures)], self.min_confidence)

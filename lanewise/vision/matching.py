@@ -1,4 +1,4 @@
-"""Pairing earlier with later boxes, for many pairs of frames in one call."""
+"""Comparing boxes by overlap: within a frame, and between many pairs of frames in one call."""
 
 from typing import NamedTuple
 
@@ -24,6 +24,20 @@ def overlap_ratios(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return shared / (areas - shared)
 
 
+def without_doubles(matrix: np.ndarray, max_overlap: float) -> np.ndarray:
+    """A frame's raw boxes that have an area and that no more confident kept box covers, most confident first."""
+    if not len(matrix):
+        return matrix
+    corners = matrix[:, :4].astype(np.float64)
+    has_area = np.isfinite(corners).all(axis=1) & (corners[:, 2:] > corners[:, :2]).all(axis=1)
+    by_confidence = np.argsort(-matrix[:, -2], kind="stable")
+    waiting, kept = by_confidence[has_area[by_confidence]], []
+    while len(waiting):
+        kept.append(waiting[0])
+        waiting = waiting[1:][overlap_ratios(corners[waiting[:1]], corners[waiting[1:]]) <= max_overlap]
+    return matrix[kept]
+
+
 def pairs_along_x(earlier: Boxes, later: Boxes) -> tuple[np.ndarray, np.ndarray]:
     """Indexes of the pairs whose overlap a sweep from left to right cannot rule out."""
     (earlier_left, earlier_right), (left, right) = earlier.edges(), later.edges()
