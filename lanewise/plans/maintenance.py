@@ -2,6 +2,7 @@
 
 import datetime
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from lanewise.functions.naming import folder_date
 from lanewise.operators.checks import partition_sizes, with_quarantine_reason
 from lanewise.operators.keys import join_on_key
 from lanewise.operators.sequences import block_of
+from lanewise.session import spread
 from lanewise.sources.lake import Lake
-from lanewise.sources.storage import save, stash
+from lanewise.sources.storage import materialise, released_stashes, save, stash
 from lanewise.sources.tables import detection_table
 
 ROWS_PER_FILE = 5_000_000
@@ -22,14 +24,26 @@ def compact(lake: Lake, detections: DataFrame, rows_per_file: int = ROWS_PER_FIL
     """Write one of each set of identical rows to compacted_detections; return figures per partition.
 
     A partition becomes one file, unless it has more than `rows_per_file` rows; then tasks share it.
-    As the source is only read, a stop midway loses nothing and the job can simply run again.
+    Partitions that are there already are replaced only once all rows are staged, so a stop midway loses
+    nothing, even where `detections` is the compacted table itself.
     """
     target = detection_table(lake.spark, lake.path("compacted_detections"))
-    before = stash(partition_sizes(detections).withColumnRenamed("row_count", "rows_before"), "sizes")
-    large = before.where(F.col("rows_before") > rows_per_file)
-    shares = F.coalesce(F.ceil(F.col("rows_before") / rows_per_file), F.lit(1))
-    rows = join_on_key(detections.distinct(), large, PARTITION, "left")
-    target.overwrite_in_shares(rows, F.pmod(block_of("frame_id"), shares), rows_per_file)
+    is_own = bool(target.folders()) and set(detections.inputFiles()) == set(target.read().inputFiles())
+    if target.finish_revision() and is_own:
+        detections = target.read()
+    before = materialise(partition_sizes(detections).withColumnRenamed("row_count", "rows_before"))
+
+    def deal(rows: DataFrame) -> DataFrame:
+        large = stash(before.where(F.col("rows_before") > rows_per_file), "large")
+        shares = F.coalesce(F.ceil(F.col("rows_before") / rows_per_file), F.lit(1))
+        return spread(join_on_key(rows, large, PARTITION, "left"), *PARTITION, F.pmod(block_of("frame_id"), shares))
+
+    in_few_files = replace(target, deal=deal, rows_per_file=rows_per_file)
+    with released_stashes(lake.spark):
+        if target.folders():
+            in_few_files.revise(detections.distinct)
+        else:
+            in_few_files.replace_partitions(detections.distinct())
 
     after = (
         target.read()

@@ -13,7 +13,7 @@ from lanewise import schemas
 from lanewise.conventions import PARTITION
 from lanewise.errors import NoDataError
 from lanewise.operators.keys import join_on_key, without_keys
-from lanewise.session import defaults, spread, task_count
+from lanewise.session import defaults, task_count
 from lanewise.sources import storage
 
 # Folder names for a null value (Spark's own) and for empty text, which Spark would turn into null.
@@ -29,7 +29,8 @@ class PartitionedTable:
     """A Parquet table in key=value folders whose partition columns hold text.
 
     Rows in a file follow `order_by`; with `shuffle_ties`, rows that tie on it are in a
-    pseudo-random order that is the same on every run.
+    pseudo-random order that is the same on every run. A job can `deal` the rows out to the
+    writing tasks itself, and limit the `rows_per_file`.
     """
 
     spark: SparkSession
@@ -38,6 +39,8 @@ class PartitionedTable:
     partition_by: Sequence[str]
     order_by: Sequence[str] = ()
     shuffle_ties: bool = False
+    deal: Callable[[DataFrame], DataFrame] | None = None
+    rows_per_file: int | None = None
 
     def folders(self, values: Collection[str | None] | None = None) -> dict[str | None, str]:
         """The paths of all or some top-level partitions, by their value."""
@@ -73,7 +76,7 @@ class PartitionedTable:
         return self.read([value])
 
     def read_around(self, rows: DataFrame, max_named: int = MAX_NAMED_PARTITIONS) -> DataFrame:
-        """Whole stored partitions, among them all that agree with one of `rows`.
+        """The whole stored partitions that agree with one of `rows`.
 
         Only partition columns that `rows` has are compared. A few partitions are named in a
         filter, which prunes all others. Beyond `max_named`, only top-level folders are pruned and
@@ -84,14 +87,16 @@ class PartitionedTable:
             return self.read()
         top, *lower = [name for name in self.partition_by if name in rows.columns]
         touched = rows.where(_is_one_of(top, stored_values)).select(top, *lower).distinct()
-        named = touched.limit(max_named + 1).collect()
+        label = F.to_json(F.array(top, *lower))
+        named = touched.withColumn("label", label).limit(max_named + 1).collect()
         if len(named) > max_named:
             values = {value for (value,) in touched.select(top).distinct().collect()}
             return join_on_key(self.read(values), touched, [top, *lower], "left_semi")
         stored = self.read({row[top] for row in named})
         for name in lower:
             stored = stored.where(_is_one_of(name, {row[name] for row in named}))
-        return stored
+        # The filters above are the ones that prune quickly; this one rules out their other combinations.
+        return stored.where(label.isin([row.label for row in named])) if lower else stored
 
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave all stored ones as they are."""
@@ -101,11 +106,6 @@ class PartitionedTable:
         """Make `rows` the whole table."""
         self._write(self._balanced(rows), "overwrite", partitionOverwriteMode="static")
 
-    def overwrite_in_shares(self, rows: DataFrame, share: Column, rows_per_file: int) -> None:
-        """Like `overwrite`, but a partition is split only by `share` and where a file is full."""
-        placed = spread(rows, *self.partition_by, share)
-        self._write(placed, "overwrite", partitionOverwriteMode="static", maxRecordsPerFile=str(rows_per_file))
-
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that get rows and leave all others untouched.
 
@@ -135,13 +135,15 @@ class PartitionedTable:
         storage.mark(self.spark, self._marker(change, "staged"))
         self.finish_revision()
 
-    def finish_revision(self) -> None:
-        """Publish rows that were completely staged but not yet completely published."""
+    def finish_revision(self) -> bool:
+        """Publish rows that were completely staged but not yet completely published; whether there were any."""
         for name in storage.subfolders(self.spark, self._staged_rows):
             staged, published = (self._marker(name.removeprefix("change="), state) for state in ("staged", "published"))
             if storage.exists(self.spark, staged) and not storage.exists(self.spark, published):
                 self.replace_partitions(self.spark.read.schema(self.schema).parquet(f"{self._staged_rows}/{name}"))
                 storage.mark(self.spark, published)
+                return True
+        return False
 
     def upsert(self, changes: DataFrame, key: Sequence[str]) -> None:
         """Update or insert rows by a key that determines their partition; null matches null.
@@ -170,13 +172,15 @@ class PartitionedTable:
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Each small partition in one task and so in one file; a large one split over several."""
-        return rows.select(*self.schema.names).hint("rebalance", *self.partition_by)
+        rows = rows.select(*self.schema.names)
+        return self.deal(rows) if self.deal else rows.hint("rebalance", *self.partition_by)
 
     def _write(self, placed: DataFrame, mode: str, **options: str) -> None:
         # The outer explode changes no value; it makes every column nullable in the footers.
         rows = placed.select(F.inline_outer(F.array(F.struct(*self._renamed("", EMPTY_FOLDER)))))
         ties = [F.xxhash64(*self.schema.names)] if self.shuffle_ties else []
         writer = rows.sortWithinPartitions(*self.partition_by, *self.order_by, *ties).write
+        writer = writer.option("maxRecordsPerFile", self.rows_per_file) if self.rows_per_file else writer
         # Every file takes time to create however small it is, so few bytes can still be worth a task.
         with defaults(self.spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}):
             writer.partitionBy(*self.partition_by).mode(mode).options(**options).parquet(self.path)

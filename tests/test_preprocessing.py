@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lanewise.plans import maintenance, preprocess
 from lanewise.plans.box_sources import tracker_output
@@ -50,9 +51,9 @@ def test_resuming_after_a_stop_leaves_stored_videos_alone(lake, records, cameras
     store(lake, [detection(7)])
     [stored_before] = data_files(lake.detections.path)
     with stopping_at(PartitionedTable, "replace_partitions", after=True):
-        preprocess.resume_preprocessing(lake, records, cameras, frames, classes, NOON)
+        preprocess.resume_preprocessing(lake, records, cameras, tracker_output(frames, classes), NOON)
     files = data_files(lake.detections.path)
-    states = preprocess.resume_preprocessing(lake, records, cameras, frames, classes, LATER)
+    states = preprocess.resume_preprocessing(lake, records, cameras, tracker_output(frames, classes), LATER)
     assert stored_before in files and data_files(lake.detections.path) == files
     expected = [("done", 1), ("done", 2), ("no_detections", 0), ("no_output", 0)]
     assert_same_rows(states.select("state", "row_count"), expected)
@@ -60,6 +61,13 @@ def test_resuming_after_a_stop_leaves_stored_videos_alone(lake, records, cameras
     assert_same_rows(stored, [(NINE, 7, "car", 0), (TEN, 0, "car", 0), (TEN, 1, "car", 0.1)])
 
 
+def test_resuming_counts_the_rows_that_really_reached_the_table(lake, records, cameras, frames, classes, monkeypatch):
+    write = PartitionedTable.replace_partitions
+    monkeypatch.setattr(PartitionedTable, "replace_partitions", lambda table, rows: write(table, rows.where("frame_id = 0")))
+    states = preprocess.resume_preprocessing(lake, records, cameras, tracker_output(frames, classes), NOON)
+    assert rows_of(states.where("state = 'processed'"), "row_count") == [(1,), (1,)]
+
+
 def test_loading_frames_twice_leaves_the_same_table(spark, lake):
     store(lake, [detection(7, camera="001"), detection(8)])
     rows = [frame(n, [box(100 + 6 * n)], f"001_{DATE}_{NINE}") for n in range(2)] + [frame(0, [box(track_id=None)])]
@@ -85,6 +93,18 @@ def test_compaction_splits_only_large_partitions_and_keeps_frame_order(spark, la
     assert_same_rows(detection_table(spark, lake.path("compacted_detections")).read(), rows.distinct())
 
 
+def test_a_write_that_fails_while_the_result_is_compacted_again_loses_no_partition(spark, lake, monkeypatch):
+    rows = building.table(spark, "detections", [detection(n, camera=f"camera{n % 3}") for n in range(6)])
+    compacted = detection_table(spark, lake.path("compacted_detections"))
+    maintenance.compact(lake, rows.union(rows))
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="disk is full"):
+        patched.setattr(maintenance, "spread", lambda rows, *_: rows.withColumn("frame_id", F.raise_error("disk is full").cast("int")))
+        maintenance.compact(lake, compacted.read())
+    assert_same_rows(compacted.read(), rows)
+    assert rows_of(maintenance.compact(lake, compacted.read()), "rows_before", "rows_after", "file_count") == [(2, 2, 1)] * 3
+    assert_same_rows(compacted.read(), rows)
+
+
 def test_compacting_a_day_in_place_survives_a_stop(spark, lake):
     for _ in range(2):
         lake.detections.append(building.table(spark, "detections", [detection(), detection(date="03-03-2026")]))

@@ -135,6 +135,18 @@ def test_kafka_is_read_from_the_start_and_gives_log_records(spark):
     assert rows_of(records) == [("camera1_data", 2, 7, NOON, b"{}")]
 
 
+def test_a_block_releases_its_own_stashes_and_hands_kept_ones_outwards(spark):
+    def stashed(**options) -> Path:
+        return Path(storage.stash(spark.range(1), "test", **options).inputFiles()[0].removeprefix("file://"))
+
+    outside = stashed()
+    with storage.released_stashes(spark):
+        with storage.released_stashes(spark):
+            inner, kept = stashed(), stashed(keep=True)
+        assert (inner.exists(), kept.exists()) == (False, True)
+    assert (kept.exists(), outside.exists()) == (False, True)
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert storage.new_folder(spark, "anything").startswith(folder)
