@@ -10,12 +10,9 @@ from lanewise.functions.geometry import stored_speed
 from lanewise.functions.numbers import is_number, snap_to_zero
 from lanewise.operators.levels import aggregate_levels
 from lanewise.operators.tracks import per_track
-from lanewise.schemas import DOUBLE, FLOAT, INT, LONG, STRING, TRAFFIC, record
+from lanewise.schemas import DOUBLE, LONG, TRAFFIC, record
 
-# A tally names either a track of a summary key, or a word of 64 neighbouring frames with a bit for
-# each frame that has a box, together with the totals of those boxes' velocities.
 VELOCITY_TOTALS = record(x_sum=DOUBLE, x_count=LONG, y_sum=DOUBLE, y_count=LONG)
-TALLY = record(record(**dict.fromkeys(SUMMARY_KEY, STRING), track_id=FLOAT, word=INT, frames=LONG), VELOCITY_TOTALS)
 
 # Theta sketches keep the 2^13 smallest hashes: exact below that, about 1.1% error above it, and
 # the same for the same set of values however the rows are repeated, ordered or split.
@@ -40,11 +37,17 @@ def summarise_traffic(detections: DataFrame, periods: Sequence[str] = PERIODS) -
     class appears. Congestion is vehicles over mean horizontal velocity: its sign tells the
     direction, and it is null where nothing moves.
     """
-    return merge_tallies(tally_traffic(detections.where(F.col("period").isin(*periods))), are_distinct=True)
+    tallies = _tally(detections.where(F.col("period").isin(*periods)))
+    totals = tallies.groupBy(*SUMMARY_KEY).agg(
+        F.count("track_id").alias("vehicle_count"),
+        F.sum(F.bit_count("frames")).alias("frame_count"),
+        *(F.sum(name).alias(name) for name in VELOCITY_TOTALS.names),
+    )
+    return traffic_from_totals(totals).select(*TRAFFIC.names)
 
 
-def tally_traffic(detections: DataFrame) -> DataFrame:
-    """Reduce boxes to TALLY rows, from which the summary follows exactly.
+def _tally(detections: DataFrame) -> DataFrame:
+    """Per summary key, a row for each track, and one for each word of 64 frames with their bits and VELOCITY_TOTALS.
 
     A class is seen in runs of neighbouring frames, so one shuffled row stands for dozens of boxes,
     and a large video still spreads over as many keys as it has words and tracks.
@@ -63,20 +66,14 @@ def tally_traffic(detections: DataFrame) -> DataFrame:
     )
 
 
-def merge_tallies(tallies: DataFrame, are_distinct: bool = False) -> DataFrame:
-    """TRAFFIC rows from tallies. `are_distinct` saves a shuffle if no word or track occurs twice."""
-    sums = [F.sum(name).alias(name) for name in VELOCITY_TOTALS.names]
-    if not are_distinct:
-        tallies = tallies.groupBy(*SUMMARY_KEY, "track_id", "word").agg(F.bit_or("frames").alias("frames"), *sums)
-    totals = tallies.groupBy(*SUMMARY_KEY).agg(
-        F.count("track_id").alias("vehicle_count"), F.sum(F.bit_count("frames")).alias("frame_count"), *sums
-    )
+def traffic_from_totals(totals: DataFrame) -> DataFrame:
+    """Add the means and scores to rows with vehicle_count, frame_count and VELOCITY_TOTALS."""
     means = {f"avg_{axis}_velocity": snap_to_zero(F.try_divide(f"{axis}_sum", f"{axis}_count")) for axis in "xy"}
     scores = {
         "density_score": F.try_divide("vehicle_count", "frame_count"),
         "congestion_score": F.try_divide("vehicle_count", "avg_x_velocity"),
     }
-    return totals.withColumns(means).withColumns(scores).select(*TRAFFIC.names)
+    return totals.withColumns(means).withColumns(scores)
 
 
 def summarise_vehicles(detections: DataFrame, periods: Sequence[str] = PERIODS) -> DataFrame:

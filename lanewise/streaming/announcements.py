@@ -1,6 +1,6 @@
 """Streams over the message log."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +23,15 @@ def _first_announcements(records: DataFrame, cameras: DataFrame, key: Sequence[s
     return manifest.subscribed(thin_out(ready, ready.columns), cameras).drop("topic").dropDuplicates(list(key))
 
 
-def tail_topics(records: DataFrame, cameras: DataFrame, folder: str, every: str | None = None) -> DataFrame:
-    """Append every record of the subscribed topics, decoded, to a table as it arrives."""
-    return runner.append_to_table(manifest.decoded_records(manifest.subscribed(records, cameras)), folder, every)
+def tail_topics(
+    records: DataFrame,
+    cameras: DataFrame,
+    folder: str,
+    every: str | None = None,
+    watch: Callable[[DataFrame], None] | None = None,
+) -> DataFrame:
+    """Append every record of the subscribed topics, decoded, to a table as it arrives, and hand it to `watch`."""
+    return runner.append_and_watch(manifest.decoded_records(manifest.subscribed(records, cameras)), folder, watch, every)
 
 
 def take_in_manifest(records: DataFrame, cameras: DataFrame, folder: str, every: str | None = None) -> DataFrame:
@@ -59,11 +65,8 @@ def processing_delay(
     Both streams feed one aggregate per video, so either may come first and no rows are buffered
     for a join.
     """
-    announcements = (
-        manifest.ready_messages(manifest.subscribed(records, cameras))
-        .select(naming.video_id().alias("video_id"), "logged_at")
-        .dropna()
-    )
+    ready = manifest.ready_messages(records).select("topic", naming.video_id().alias("video_id"), "logged_at").dropna()
+    announcements = manifest.subscribed(thin_out(ready, ["topic", "video_id"], least="logged_at"), cameras)
     timed = frames.select(*FRAME, naming.parse_iso_time("timestamp").alias("frame_at"))
     processed = first_occurrences(timed.dropna(), FRAME)
     waited = (F.unix_micros("first_frame_at") - F.unix_micros("announced_at")) / 1e6

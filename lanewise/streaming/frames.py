@@ -1,6 +1,6 @@
 """Streams over nested frames as the detector delivers them: late, out of order, or twice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.conventions import CORNERS, FRAME, FRAME_RATE, PARTITION, TRACK
@@ -12,14 +12,13 @@ from lanewise.operators.sequences import block_of, run_pieces, with_run_start
 from lanewise.schemas import BOX, FLOAT, INT, LONG, MOTION, STRING, record
 from lanewise.sources.storage import save
 from lanewise.sources.tables import PartitionedTable
-from lanewise.streaming import runner
+from lanewise.streaming import layout, runner
 from lanewise.streaming.repeats import first_occurrences
 
-SECONDS_PER_HOUR = 3600
-FRAMES_PER_HOUR = SECONDS_PER_HOUR * FRAME_RATE
-
 _FOLDER = dict.fromkeys(PARTITION, STRING)
 MOVING_BOXES = record(record(video_id=STRING, frame_id=INT, box_no=INT), BOX, MOTION, **_FOLDER, hour=STRING)
+_BY_TRACK = ("date", "period", "bucket", "tracks")
+TRACK_HOURS = record(video_id=STRING, track_id=FLOAT, hour=LONG, **dict.fromkeys(_BY_TRACK, STRING))
 VISITS = record(
     video_id=STRING,
     track_id=FLOAT,
@@ -28,7 +27,7 @@ VISITS = record(
     frames_seen=LONG,
     box_count=LONG,
     max_conf=FLOAT,
-    **_FOLDER,
+    **dict.fromkeys(_BY_TRACK, STRING),
 )
 
 
@@ -54,77 +53,97 @@ def tracking_health(frames: DataFrame, folder: str, window: str = "5 minutes", e
             F.sum("untracked").alias("untracked_boxes"),
         )
         .withColumn("untracked_share", F.try_divide("untracked_boxes", "box_count"))
-        .withColumn("hour", block_of(F.unix_seconds("window_start"), SECONDS_PER_HOUR).cast("string"))
+        .withColumn("hour", block_of(F.unix_seconds("window_start"), layout.SECONDS_PER_HOUR).cast("string"))
     )
     return runner.keep_current(windows, folder, ["camera", "window_start"], "hour", every).drop("hour")
 
 
-def track_motion(frames: DataFrame, folder: str, every: str | None = None) -> DataFrame:
+def _with_track_place(rows: DataFrame, bucket: Column) -> DataFrame:
+    place = {"bucket": bucket, "tracks": layout.track_range().cast("string")}
+    return rows.withColumns(naming.video_id_parts()).withColumns(place).drop("camera")
+
+
+def track_motion(frames: DataFrame, folder: str, every: str | None = None, buckets: int | None = None) -> DataFrame:
     """Keep a table of boxes with their displacement and velocity; a late frame corrects later ones.
 
-    The table is the job's only state. A batch recomputes the tracks that it adds to and rewrites
-    the partitions in which a row changed. Partitions hold one hour of frames, so a recording that
-    never ends does not get dearer to write to.
+    Partitions hold one hour of a camera, and a small second table says in which hours each track has
+    boxes. A batch reads the hours that it adds to and each track's nearest hour before and after, and
+    rewrites those in which a row changed. So a recording that never ends does not get dearer.
     """
-    layout = ["date", "period", "hour", "camera"]
-    table = PartitionedTable(frames.sparkSession, f"{folder}/table", MOVING_BOXES, layout, order_by=["frame_id"])
-    key = [*FRAME, "box_no"]
+    spark, key = frames.sparkSession, [*FRAME, "box_no"]
+    bucket = layout.camera_bucket(spark, folder, buckets)
+    table = PartitionedTable(spark, f"{folder}/table", MOVING_BOXES, ["date", "period", "hour", "camera"], ["frame_id"])
+    track_hours = PartitionedTable(spark, f"{folder}/track_hours", TRACK_HOURS, _BY_TRACK)
+    in_partition = {**naming.video_id_parts(), "hour": F.col("hour").cast("string")}
 
     def apply(batch: DataFrame, _: int) -> None:
         table.finish_revision()
-        arrived = flatten_frames(distinct_frames(batch)).where(F.col("track_id").isNotNull())
-        videos = batch.select("video_id").withColumns(naming.video_id_parts())
-        known = table.read_around(videos).join(arrived.select(*TRACK).distinct(), list(TRACK), "left_semi")
-        known = known.select(*key, *BOX.names, F.struct(*MOTION.names).alias("stored"))
+        arrived = flatten_frames(batch).where(F.col("track_id").isNotNull())
+        touched = _with_track_place(arrived.select(*TRACK, layout.frame_hour().alias("hour")).distinct(), bucket)
+        needed = save(_hours_needed(touched, track_hours.read_around(touched)), f"{folder}/needed")
+        track_hours.append(needed.where("is_new"))
+
+        stored = table.read_around(needed.withColumns(in_partition)).withColumn("hour", layout.frame_hour())
+        known = stored.join(needed.select(*TRACK, "hour", "only_leads_in"), [*TRACK, "hour"])
+        known = known.select(*key, *BOX.names, F.struct(*MOTION.names).alias("stored"), "only_leads_in")
         boxes = arrived.join(known, key, "left_anti").unionByName(known, allowMissingColumns=True)
-        changed = (
-            with_motion(boxes)
-            .where(~F.col("stored").eqNullSafe(F.struct(*MOTION.names)))
-            .withColumns({**naming.video_id_parts(), "hour": block_of("frame_id", FRAMES_PER_HOUR).cast("string")})
-        )
-        table.upsert(save(changed.drop("stored"), f"{folder}/changes"), key)
+        is_settled = F.col("only_leads_in").eqNullSafe(True) | F.col("stored").eqNullSafe(F.struct(*MOTION.names))
+        changed = with_motion(boxes).where(~is_settled).withColumn("hour", layout.frame_hour()).withColumns(in_partition)
+        table.upsert(save(changed.select(*MOVING_BOXES.names), f"{folder}/changes"), key)
 
-    runner.for_each_batch(frames.drop("timestamp"), folder, apply, every)
+    runner.for_each_batch(frames.drop("timestamp"), folder, apply, every, condense=distinct_frames)
     return table.read()
 
 
-def track_visits(frames: DataFrame, folder: str, max_gap: int = FRAME_RATE, every: str | None = None) -> DataFrame:
+def _hours_needed(touched: DataFrame, listed: DataFrame) -> DataFrame:
+    """Of each track's hours, the touched ones and their neighbours. One that `only_leads_in` cannot change."""
+    both = touched.withColumn("touched", F.lit(True)).unionByName(listed.withColumn("touched", F.lit(False)))
+    hours = both.groupBy(*TRACK_HOURS.names).agg(F.bool_or("touched").alias("touched"), F.every("touched").alias("is_new"))
+    in_order = Window.partitionBy(*TRACK).orderBy("hour")
+    may_change = F.col("touched") | F.lag("touched", default=False).over(in_order)
+    marked = hours.withColumns({"only_leads_in": ~may_change, "leads_in": F.lead("touched", default=False).over(in_order)})
+    return marked.where(F.col("leads_in") | ~F.col("only_leads_in"))
+
+
+def track_visits(
+    frames: DataFrame, folder: str, max_gap: int = FRAME_RATE, every: str | None = None, buckets: int | None = None
+) -> DataFrame:
     """Keep a table of visits: the runs of frames in which a track never pauses more than `max_gap`.
 
     The stream passes each frame on once. A batch's sightings are condensed into short visits and
     merged with the stored ones as intervals, so a late frame can extend a visit or join two, and
-    no box has to be kept.
+    no box has to be kept. Only the touched camera buckets and ranges of tracks are rewritten.
     """
-    table = PartitionedTable(frames.sparkSession, f"{folder}/table", VISITS, ["date", "period"], order_by=["video_id"])
+    bucket = layout.camera_bucket(frames.sparkSession, folder, buckets)
+    table = PartitionedTable(frames.sparkSession, f"{folder}/table", VISITS, _BY_TRACK, order_by=["video_id"])
 
     def merge(batch: DataFrame) -> DataFrame:
-        arrived = save(_short_visits(batch, max_gap), f"{folder}/arrived")
-        stored, videos = table.read_around(arrived), arrived.select("video_id").distinct()
-        intervals = stored.join(videos, "video_id", "left_semi").unionByName(arrived)
-        return _merge_visits(intervals, max_gap).unionByName(stored.join(videos, "video_id", "left_anti"))
+        arrived = save(_with_track_place(_short_visits(batch, max_gap), bucket).select(*VISITS.names), f"{folder}/arrived")
+        stored, tracks = table.read_around(arrived), arrived.select(*TRACK).distinct()
+        intervals = stored.join(tracks, list(TRACK), "left_semi").unionByName(arrived)
+        return _merge_visits(intervals, max_gap).unionByName(stored.join(tracks, list(TRACK), "left_anti"))
 
     sighted = F.transform("detections", lambda box: box.dropFields(*CORNERS, "class_name"))
     new_frames = first_occurrences(frames.select(*FRAME, sighted.alias("detections")), FRAME)
     runner.for_each_batch(new_frames, folder, lambda batch, number: table.revise(lambda: merge(batch), number), every)
-    return table.read().drop(*PARTITION)
+    return table.read().drop(*_BY_TRACK)
 
 
 def _short_visits(frames: DataFrame, max_gap: int) -> DataFrame:
     sightings = flatten_frames(frames).where(is_number("track_id"))
-    visits = run_pieces(sightings, ["track_id", "video_id"], "frame_id", max_gap=max_gap).agg(
+    return run_pieces(sightings, ["track_id", "video_id"], "frame_id", max_gap=max_gap).agg(
         F.min("frame_id").alias("first_frame"),
         F.max("frame_id").alias("last_frame"),
         F.count_distinct("frame_id").alias("frames_seen"),
         F.count("*").alias("box_count"),
         F.max(F.when(is_finite("conf"), F.col("conf"))).alias("max_conf"),
     )
-    return visits.withColumns(naming.video_id_parts()).select(*VISITS.names)
 
 
 def _merge_visits(visits: DataFrame, max_gap: int) -> DataFrame:
     return (
         with_run_start(visits, TRACK, "first_frame", "last_frame", max_gap=max_gap)
-        .groupBy(*TRACK, *PARTITION, F.col("run_start").alias("first_frame"))
+        .groupBy(*TRACK, *_BY_TRACK, F.col("run_start").alias("first_frame"))
         .agg(
             F.max("last_frame").alias("last_frame"),
             F.sum("frames_seen").alias("frames_seen"),

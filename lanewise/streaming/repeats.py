@@ -12,8 +12,8 @@ def first_occurrences(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return thin_out(stream, key).dropDuplicates(list(key))
 
 
-def thin_out(stream: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep one row per key among every few thousand, without a shuffle or state.
+def thin_out(stream: DataFrame, key: Sequence[str], least: str | None = None) -> DataFrame:
+    """Keep one row per key among every few thousand, without a shuffle or state; if named, that of the `least` value.
 
     Unlike a batch query, a stream drops duplicates only after the shuffle. Without this step, all
     copies of a row would travel to the same task.
@@ -22,6 +22,7 @@ def thin_out(stream: DataFrame, key: Sequence[str]) -> DataFrame:
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.sort_by(least) if least else batch
             numbered = pa.table(batch.select(names)).append_column("row", pa.array(np.arange(len(batch))))
             firsts = numbered.group_by(names, use_threads=False).aggregate([("row", "min")])
             yield batch.take(firsts["row_min"].combine_chunks())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from lanewise.session import defaults
-from lanewise.sources.storage import read_if_present
+from lanewise.sources.storage import read_if_present, save
 from lanewise.sources.tables import PartitionedTable
 
 # State goes to disk instead of the heap, and a batch uploads only what it changed.
@@ -34,6 +34,21 @@ def append_to_table(stream: DataFrame, folder: str, every: str | None = None) ->
     return read_if_present(stream.sparkSession, path, stream.schema)
 
 
+def append_and_watch(
+    stream: DataFrame, folder: str, watch: Callable[[DataFrame], None] | None, every: str | None = None
+) -> DataFrame:
+    """Like `append_to_table`, but with a folder per batch, whose rows go to `watch` once they are stored."""
+    path = f"{folder}/table"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        stored = save(batch, f"{path}/batch={batch_id}")
+        if watch:
+            watch(stored)
+
+    _run(stream.sparkSession, stream.writeStream.foreachBatch(handle), folder, every)
+    return read_if_present(stream.sparkSession, path, stream.schema).select(*stream.columns)
+
+
 def for_each_batch(
     stream: DataFrame,
     folder: str,

@@ -2,51 +2,92 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.conventions import FRAME, PERIODS, SUMMARY_KEY
+from lanewise.conventions import PERIODS, SUMMARY_KEY
 from lanewise.functions.numbers import fingerprint
-from lanewise.operators.keys import join_on_key
-from lanewise.operators.sequences import block_of
-from lanewise.operators.summary import TALLY, merge_tallies, tally_traffic
+from lanewise.operators.keys import without_keys
+from lanewise.operators.summary import VELOCITY_TOTALS, traffic_from_totals
 from lanewise.schemas import INT, LONG, STRING, TRAFFIC, record
-from lanewise.sources.storage import save
+from lanewise.sources.storage import no_rows, save
 from lanewise.sources.tables import PartitionedTable
-from lanewise.streaming import runner
+from lanewise.streaming import layout, runner
 
-ROW = (*FRAME, "fingerprint")
-BATCH_FOLDER = ("date", "period", "batch")
-SEEN = record(video_id=STRING, frame_id=INT, fingerprint=LONG, **dict.fromkeys(BATCH_FOLDER, STRING))
+_KEY = record(**dict.fromkeys(SUMMARY_KEY, STRING))
+_PLACE = ("date", "period", "bucket", "span")
+
+# A mark stands for something that counts once per summary key: a row, a frame or a track.
+MARK = record(_KEY, kind=STRING, frame_id=INT, identity=LONG)
+TOTALS = record(_KEY, record(bucket=STRING, vehicle_count=LONG, frame_count=LONG), VELOCITY_TOTALS)
+
+
+def _marks(rows: DataFrame) -> DataFrame:
+    """The distinct MARKs of rows, each with its place. Those of rows carry the velocities."""
+
+    def mark(kind: str, span: Column, frame_id: Column, identity: Column) -> Column:
+        velocities = (F.when(F.lit(kind == "row"), F.col(name)).alias(name) for name in ("x_velocity", "y_velocity"))
+        fields = {"kind": F.lit(kind), "span": span.cast("string"), "frame_id": frame_id, "identity": identity}
+        return F.struct(*(value.alias(name) for name, value in fields.items()), *velocities)
+
+    track = F.col("track_id")
+    marks = F.array(
+        mark("row", layout.frame_hour(), F.col("frame_id"), F.col("fingerprint")),
+        mark("frame", layout.frame_hour(), F.col("frame_id"), F.lit(0).cast("long")),
+        F.when(track.isNotNull(), mark("track", layout.track_range(), F.lit(-1), F.xxhash64(track))),
+    )
+    return rows.select(*SUMMARY_KEY, "bucket", F.inline(marks)).where(F.col("kind").isNotNull()).distinct()
+
+
+def _totals(marks: DataFrame) -> DataFrame:
+    return marks.groupBy(*SUMMARY_KEY, "bucket").agg(
+        F.count_if(F.col("kind") == "track").alias("vehicle_count"),
+        F.count_if(F.col("kind") == "frame").alias("frame_count"),
+        *(F.sum(f"{axis}_velocity").alias(f"{axis}_sum") for axis in "xy"),
+        *(F.count(f"{axis}_velocity").alias(f"{axis}_count") for axis in "xy"),
+    )
 
 
 def traffic_summary(
-    detections: DataFrame, folder: str, periods: Sequence[str] = PERIODS, every: str | None = None
+    detections: DataFrame,
+    folder: str,
+    periods: Sequence[str] = PERIODS,
+    every: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keep a table of TRAFFIC rows in which identical detections count once, whenever they come.
 
-    Remembering every box would outgrow any state store. So each batch stores its new rows'
-    fingerprints and mergeable tallies in tables, under its own number, which makes it safe to
-    repeat. Only the hours that a batch has rows of are read, and only its keys are merged anew.
+    Remembering every box would outgrow any state store. So each batch stores the marks that are new
+    under its own number, which makes it safe to repeat, and adds them to running totals exactly once.
+    It reads only the marks of its own camera buckets, hours and range of frames.
     """
     spark = detections.sparkSession
-    seen = PartitionedTable(spark, f"{folder}/seen", SEEN, BATCH_FOLDER)
-    tallies = PartitionedTable(spark, f"{folder}/tallies", record(TALLY, batch=STRING), BATCH_FOLDER)
-    table = PartitionedTable(spark, f"{folder}/table", TRAFFIC, ["date"])
+    stored_mark = record(MARK, bucket=STRING, span=STRING, batch=STRING)
+    seen = PartitionedTable(spark, f"{folder}/seen", stored_mark, [*_PLACE, "batch"], order_by=["frame_id"])
+    figures = traffic_from_totals(no_rows(spark, TOTALS))
+    table = PartitionedTable(spark, f"{folder}/table", figures.schema, ["date", "bucket"])
+
+    def with_added(totals: DataFrame, places: DataFrame) -> DataFrame:
+        both = table.read_around(places).select(*TOTALS.names).unionByName(totals)
+        sums = (F.sum(name).alias(name) for name in ("vehicle_count", "frame_count", *VELOCITY_TOTALS.names))
+        return traffic_from_totals(both.groupBy(*SUMMARY_KEY, "bucket").agg(*sums))
 
     def apply(arrived: DataFrame, batch_id: int) -> None:
-        batch, minute = F.lit(str(batch_id)), block_of("frame_id").alias("minute")
-        # Stored, so that Spark knows if it is small enough to filter the tables without a shuffle.
-        reach = save(arrived.select(*SUMMARY_KEY, "video_id", minute).distinct(), f"{folder}/reach")
-        earlier = seen.read_around(reach).where(F.col("batch") != batch).select(*ROW, minute)
-        new_rows = arrived.join(earlier.join(reach, ["video_id", "minute"], "left_semi"), list(ROW), "left_anti")
-        seen.replace_partitions(new_rows.withColumn("batch", batch))
-        tallies.replace_partitions(tally_traffic(new_rows).withColumn("batch", batch))
-        touched = join_on_key(tallies.read_around(reach), reach.select(*SUMMARY_KEY), SUMMARY_KEY, "left_semi")
-        table.upsert(save(merge_tallies(touched), f"{folder}/changes"), SUMMARY_KEY)
+        batch, frame_id = F.lit(str(batch_id)), F.col("frame_id")
+        new = arrived
+        if seen.folders():
+            first, last = arrived.where(frame_id >= 0).agg(F.min(frame_id), F.max(frame_id)).first()
+            earlier = seen.read_around(arrived).where(F.col("batch") != batch)
+            nearby = earlier.where((frame_id < 0) | frame_id.between(first, last))
+            new = save(without_keys(arrived, nearby, MARK.names), f"{folder}/new")
+        seen.replace_partitions(new.withColumn("batch", batch))
+        table.revise(lambda: with_added(_totals(new), new), batch_id)
 
     rows = detections.where(F.col("period").isin(*periods)).select(
-        *FRAME, fingerprint(*detections.columns), *SUMMARY_KEY, "track_id", "x_velocity", "y_velocity"
+        *SUMMARY_KEY,
+        layout.camera_bucket(spark, folder, buckets).alias("bucket"),
+        fingerprint(*detections.columns),
+        *("frame_id", "track_id", "x_velocity", "y_velocity"),
     )
-    runner.for_each_batch(rows, folder, apply, every, condense=lambda batch: batch.distinct())
-    return table.read()
+    runner.for_each_batch(rows, folder, apply, every, condense=_marks)
+    return table.read().select(*TRAFFIC.names)

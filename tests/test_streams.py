@@ -1,8 +1,10 @@
 """However rows arrive, and wherever a stream is stopped, it ends with what SQL gives for all rows."""
 
+from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lanewise.conventions import CORNERS, PARTITION
 from lanewise.plans.box_sources import tracker_output
@@ -10,8 +12,9 @@ from lanewise.queries.catalogue import all_statements
 from lanewise.sources.datasets import read_table, stream_table
 from lanewise.sources.tables import PartitionedTable
 from lanewise.streaming import announcements, frames, summary
+from lanewise.streaming.layout import FRAMES_PER_HOUR, TRACKS_PER_RANGE
 from tests import awkward, building
-from tests.building import NINE, TEN, message, raw_box, raw_frame
+from tests.building import DATE, NINE, TEN, box, detection, frame, message, raw_box, raw_frame
 from tests.comparing import assert_matches_sql, assert_same_rows, data_files
 from tests.failures import stopping_at
 
@@ -71,6 +74,48 @@ def test_a_late_frame_joins_two_visits_even_if_its_batch_is_stopped(spark, tmp_p
     assert_same_rows(visits(), [(0, 60, 3), (91, 91, 1)])
 
 
+def test_a_late_frame_corrects_the_next_box_however_many_hours_lie_between(spark, tmp_path):
+    def deliver(*hours):
+        building.add_file(tmp_path, "nested_frames", [frame(n * FRAMES_PER_HOUR, [box(n * n)]) for n in hours])
+        table = frames.track_motion(stream_table(spark, str(tmp_path), "nested_frames"), str(tmp_path / "state"))
+        return table.select(F.col("hour").cast("int"), "x_delta")
+
+    deliver(0, 2, 9, 12, 20)
+    with stopping_at(PartitionedTable, "upsert", error=OSError):
+        deliver(5)
+    assert_same_rows(deliver(30), [(0, 0), (2, 4), (5, 21), (9, 56), (12, 63), (20, 256), (30, 500)])
+
+
+@pytest.mark.parametrize("name", ["stream_track_motion", "stream_track_visits", "stream_traffic_summary"])
+def test_one_new_frame_costs_the_same_whatever_other_cameras_and_earlier_hours_hold(spark, tmp_path, monkeypatch, name):
+    job, [table] = STREAMS[name]
+    state, read_around, rows_read, offsets = tmp_path / "state", PartitionedTable.read_around, [], count()
+
+    def counting(*arguments):
+        rows = read_around(*arguments)
+        rows_read.append(rows.count())
+        return rows
+
+    def deliver(*sightings) -> tuple[int, int]:
+        """Runs a batch of (camera, hour) with one box each; the stored rows that it read and the files that it wrote."""
+        offset = next(offsets)
+        rows = [
+            detection(hour * FRAMES_PER_HOUR + offset, camera=camera, track_id=float(hour * TRACKS_PER_RANGE))
+            for camera, hour in sightings
+        ]
+        building.add_file(tmp_path, table, [{**row, "detections": [row]} for row in rows])
+        files_before, reads_before = set(state.glob("*/date=*/**/part-*")), len(rows_read)
+        job(stream_table(spark, str(tmp_path), table), str(state), buckets=1000)
+        return sum(rows_read[reads_before:]), len(set(state.glob("*/date=*/**/part-*")) - files_before)
+
+    monkeypatch.setattr(PartitionedTable, "read_around", counting)
+    deliver(("camera1", 9))
+    alone = deliver(("camera1", 9))
+    deliver(*((f"camera{number}", hour) for number in range(2, 6) for hour in range(10)))
+    assert deliver(("camera2", 9)) == alone
+    assert min(alone) > 0
+
+
 def test_a_finished_video_is_never_processed_again(spark, tmp_path, lake, cameras, classes):
     output = [raw_frame(n, raw_box(100 + 3 * n), period=period) for n in range(2) for period in (NINE, TEN)]
     source = tracker_output(building.table(spark, "tracker_frames", output), classes)
