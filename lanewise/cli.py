@@ -17,13 +17,14 @@ from lanewise.plans.box_sources import BoxSource, detector_output, tracker_outpu
 from lanewise.plans.journal import now
 from lanewise.plans.nightly import NightlyRun
 from lanewise.queries.catalogue import all_queries
+from lanewise.schemas import OBJECT_CLASSES
 from lanewise.session import build_session
 from lanewise.sources.database import DatabaseSummary
 from lanewise.sources.datasets import read_table
 from lanewise.sources.lake import Lake
 from lanewise.sources.listings import list_footage, list_stored_files
 from lanewise.sources.message_log import KafkaLog
-from lanewise.sources.storage import stash
+from lanewise.sources.storage import qualified, released_stashes, stash
 from lanewise.streaming import announcements
 from lanewise.vision.detectors import OnnxDetector
 from lanewise.vision.video import OpenCvReader
@@ -69,16 +70,21 @@ class Site:
     def recordings(self) -> DataFrame:
         """A fresh listing of the footage store if one is named, else the recordings table."""
         if self.args.footage:
-            return stash(list_footage(self.spark, self.footage_root), "recordings")
+            return stash(list_footage(self.spark, self.footage_root, self.args.date), "recordings")
         return self.table("recordings")
 
     @cached_property
     def boxes(self) -> BoxSource:
-        """The user's network if one is named, else the stored tracker output."""
-        classes = self.table("object_classes")
-        if self.args.model:
-            return detector_output(OpenCvReader(), OnnxDetector(self.args.model), classes)
-        return tracker_output(self.table("tracker_frames"), classes)
+        """The user's network if one is named, with its own class names if it has any; else the stored tracker output."""
+        if not self.args.model:
+            return tracker_output(self.table("tracker_frames"), self.table("object_classes"))
+        detector = OnnxDetector(qualified(self.spark, self.args.model))
+        if names := detector.class_names():
+            classes = stash(self.spark.createDataFrame(list(names.items()), OBJECT_CLASSES).coalesce(1), "classes")
+        else:
+            log.warning("The model names no classes, so its class ids are looked up in object_classes.")
+            classes = self.table("object_classes")
+        return detector_output(OpenCvReader(), detector, classes, keep_cut_off=self.args.keep_cut_off)
 
 
 def _announce(site: Site, args: argparse.Namespace) -> DataFrame:
@@ -86,10 +92,13 @@ def _announce(site: Site, args: argparse.Namespace) -> DataFrame:
     return intake.announce(site.lake, site.recordings, args.date, root=site.footage_root, periods=args.periods)
 
 
-def _tail(site: Site, args: argparse.Namespace) -> DataFrame:
-    """Follow the camera topics and keep their decoded messages in a table."""
-    folder = site.lake.path("streams", "tail")
-    return announcements.tail_topics(site.lake.log.stream(), site.cameras, folder, args.every)
+def _tail(site: Site, args: argparse.Namespace) -> None:
+    """Follow the camera topics, print each batch of decoded messages, and keep them in a table."""
+
+    def show(batch: DataFrame) -> None:
+        batch.show(args.rows, truncate=False)
+
+    announcements.tail_topics(site.lake.log.stream(), site.cameras, site.lake.path("streams", "tail"), args.every, show)
 
 
 def _preprocess(site: Site, args: argparse.Namespace) -> DataFrame:
@@ -99,8 +108,7 @@ def _preprocess(site: Site, args: argparse.Namespace) -> DataFrame:
 
 def _resume(site: Site, args: argparse.Namespace) -> DataFrame:
     """Preprocess only the announced videos that are not stored yet."""
-    output = site.table("tracker_frames"), site.table("object_classes")
-    return preprocess.resume_preprocessing(site.lake, site.lake.log.read(), site.cameras, *output, now())
+    return preprocess.resume_preprocessing(site.lake, site.lake.log.read(), site.cameras, site.boxes, now())
 
 
 def _follow(site: Site, args: argparse.Namespace) -> None:
@@ -152,12 +160,15 @@ def _nightly(site: Site, args: argparse.Namespace) -> DataFrame:
     return run.run(args.stop_on_failed_check)
 
 
-def _backfill(site: Site, args: argparse.Namespace) -> DataFrame:
+def _backfill(site: Site, args: argparse.Namespace) -> None:
     """Check, report on and summarise a range of stored days."""
     dates, table = dates_between(args.first, args.last), site.lake.detections
     inputs = table.read(dates), stash(list_stored_files(table, dates), "files"), site.cameras
-    options = {"run_id": args.run_id or "backfill", "periods": args.periods, "days_at_once": args.days_at_once}
-    return backfill.backfill(site.lake, *inputs, args.first, args.last, **options)
+    options = {"run_id": args.run_id, "periods": args.periods, "days_at_once": args.days_at_once}
+    outcomes, open_dates = backfill.backfill(site.lake, *inputs, args.first, args.last, **options)
+    outcomes.show(len(dates), truncate=False)
+    if open_dates:
+        raise DataError(f"These days stay open: {', '.join(open_dates)}")
 
 
 def _compact(site: Site, args: argparse.Namespace) -> None:
@@ -188,6 +199,8 @@ _ARGUMENTS = {
     "--periods": {"nargs": "+", "default": PERIODS, "metavar": "HH:mm_HH:mm", "help": "the hours to analyse"},
     "--footage": {"help": "list this footage store instead of reading the recordings table"},
     "--model": {"help": "detect with this ONNX network instead of reading the tracker_frames table"},
+    "--keep-cut-off": {"action": "store_true", "help": "store recordings that end before their header says"},
+    "--rows": {"type": int, "default": 100, "metavar": "N", "help": "the most messages to print of a batch"},
     "--date": {**_DAY, "help": "the run date; all dates if left out"},
     "date": _DAY,
     "first": _DAY,
@@ -201,12 +214,13 @@ _ARGUMENTS = {
     "--output": {"help": "new folder for the result as Parquet"},
 }
 _SITE = ["--data", "--lake", "--kafka", "--jdbc", "--periods"]
+_MODEL = ["--model", "--keep-cut-off"]
 _COMMANDS = {
     "announce": (_announce, [*_SITE, "--date", "--footage"]),
-    "tail": (_tail, [*_SITE, "--every"]),
-    "preprocess": (_preprocess, [*_SITE, "--date", "--model"]),
-    "resume": (_resume, _SITE),
-    "follow": (_follow, [*_SITE, "--every", "--model"]),
+    "tail": (_tail, [*_SITE, "--every", "--rows"]),
+    "preprocess": (_preprocess, [*_SITE, "--date", *_MODEL]),
+    "resume": (_resume, [*_SITE, *_MODEL]),
+    "follow": (_follow, [*_SITE, "--every", *_MODEL]),
     "presence": (_presence, [*_SITE, "date"]),
     "validate": (_validate, [*_SITE, "date"]),
     "report": (_report, [*_SITE, "date"]),
@@ -214,7 +228,7 @@ _COMMANDS = {
     "refresh": (_refresh, _SITE),
     "nightly": (
         _nightly,
-        [*_SITE, "--date", "--footage", "--model", "--run-id", "--retry-delay", "--stop-on-failed-check"],
+        [*_SITE, "--date", "--footage", *_MODEL, "--run-id", "--retry-delay", "--stop-on-failed-check"],
     ),
     "backfill": (_backfill, [*_SITE, "first", "last", "--run-id", "--days-at-once"]),
     "compact": (_compact, [*_SITE, "date"]),
@@ -239,11 +253,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("lanewise").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        result = args.job(Site(build_session(), args), args)
+        with released_stashes(spark):
+            if (result := args.job(Site(spark, args), args)) is not None:
+                result.show(truncate=False)
     except DataError as error:
         log.error("%s", error)
         return 1
-    if result is not None:
-        result.show(truncate=False)
     return 0

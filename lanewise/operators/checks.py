@@ -11,9 +11,14 @@ from pyspark.sql import functions as F
 from lanewise.conventions import CORNERS, PARTITION, PERIODS, PICTURE_SIZE
 from lanewise.operators.calendar import date_rows, expected_videos, on_each_date
 from lanewise.operators.files import has_drifted
+from lanewise.operators.lookups import look_up
 
 VALIDATE, SKIP = "validate_schema", "skip_validation"
 
+# The only columns of the checks that grow with the number of cameras. No verdict depends on them, so a
+# job that drops them never gathers them.
+CAMERA_LISTS = ("cameras", "missing_cameras")
+
 
 def next_step(row_count: Column) -> Column:
     """The gate after the presence check: only a day with rows is validated."""
@@ -51,29 +56,32 @@ def _in_periods(periods: Sequence[str]) -> Column:
     return F.col("period").isNotNull() & F.col("period").isin(*periods)
 
 
+def absent_cameras(sizes: DataFrame, cameras: DataFrame, dates: Sequence[str]) -> DataFrame:
+    """A row (date, camera) for each listed camera without rows on one of the dates."""
+    return on_each_date(cameras.select("camera"), dates).join(sizes, ["date", "camera"], "left_anti")
+
+
 def presence(sizes: DataFrame, cameras: DataFrame, dates: Sequence[str], periods: Sequence[str] = PERIODS) -> DataFrame:
-    """For each of the dates: its rows, the cameras and periods present and missing, and the gate."""
+    """For each of the dates: its rows, the cameras and periods present and missing, the gate, and `absent_count`."""
     seen = sizes.groupBy("date").agg(
         F.sum("row_count").alias("row_count"),
         _sorted_set("camera").alias("cameras"),
         _sorted_set("period").alias("periods"),
     )
-    absent = on_each_date(cameras.select("camera"), dates).join(sizes, ["date", "camera"], "left_anti")
-    days = (
-        date_rows(sizes.sparkSession, dates)
-        .join(seen, "date", "left")
-        .join(absent.groupBy("date").agg(_sorted_set("camera").alias("missing_cameras")), "date", "left")
-        .select(
-            "date",
-            F.coalesce("row_count", F.lit(0)).alias("row_count"),
-            *map(_or_empty, ["cameras", "periods", "missing_cameras"]),
-        )
-        .withColumn("missing_periods", F.array_except(F.lit(sorted(periods)), "periods"))
+    absent = absent_cameras(sizes, cameras, dates).groupBy("date")
+    absent = absent.agg(_sorted_set("camera").alias("missing_cameras"), F.count("*").alias("absent_count"))
+    days = date_rows(sizes.sparkSession, dates).join(seen, "date", "left").join(absent, "date", "left").fillna(0)
+    missing_periods = F.array_except(F.lit(sorted(periods)), _or_empty("periods"))
+    incomplete = F.col("absent_count") + F.size(missing_periods) > 0
+    return days.select(
+        "date",
+        F.when(F.col("row_count") == 0, "no_data").when(incomplete, "partial").otherwise("success").alias("status"),
+        "row_count",
+        *map(_or_empty, ["cameras", "periods", "missing_cameras"]),
+        missing_periods.alias("missing_periods"),
+        next_step(F.col("row_count")).alias("next_step"),
+        "absent_count",
     )
-    incomplete = F.size("missing_cameras") + F.size("missing_periods") > 0
-    status = F.when(F.col("row_count") == 0, "no_data").when(incomplete, "partial").otherwise("success")
-    gate = next_step(F.col("row_count"))
-    return days.select("date", status.alias("status"), *days.columns[1:], gate.alias("next_step"))
 
 
 def missing_partitions(
@@ -91,11 +99,13 @@ def validation(census: DataFrame, files: DataFrame, cameras: DataFrame, periods:
     """One verdict per date of the census or the files; `problem` describes the first failed check."""
 
     def offenders(name: str, is_fine: Column) -> Column:
-        return _sorted_set(F.when(~is_fine, F.coalesce(name, F.lit("(null)")))).alias(f"bad_{name}s")
+        bad = F.when(~is_fine, F.coalesce(name, F.lit("(null)")))
+        ends = F.array_join(F.array_distinct(F.array(F.min(bad), F.max(bad))), " to ")
+        text = F.format_string(f"%d partitions with unexpected {name}s: %s", F.count(bad), ends)
+        return F.when(F.count(bad) > 0, text).alias(f"bad_{name}s")
 
     def unexpected(name: str) -> tuple[Column, Column]:
-        found = F.col(f"bad_{name}s")
-        return F.size(found) > 0, F.concat(F.lit(f"unexpected {name}s "), F.array_join(found, ", "))
+        return F.col(f"bad_{name}s").isNotNull(), F.col(f"bad_{name}s")
 
     def nulls_in(name: str) -> tuple[Column, Column]:
         return F.col(f"null_{name}") > 0, F.format_string(f"%d rows without a {name}", f"null_{name}")
@@ -171,4 +181,5 @@ def with_quarantine_reason(detections: DataFrame, cameras: DataFrame, periods: S
         "bad_confidence": F.col("confiance").between(0, 1),
     }
     reason = F.coalesce(*(F.when(~holds.eqNullSafe(True), name) for name, holds in rules.items()))
-    return _with_listed(detections, cameras).select(*detections.columns, reason.alias("reason"))
+    listed = look_up(detections, cameras.select("camera", F.lit(True).alias("listed")), ["camera"], "frame_id")
+    return listed.select(*detections.columns, reason.alias("reason"))

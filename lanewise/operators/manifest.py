@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lanewise.conventions import FOOTAGE_ROOT, PARTITION, PERIODS, READY
 from lanewise.functions import naming
 from lanewise.functions.messages import open_envelope, parse_envelope
+from lanewise.operators.lookups import look_up
 from lanewise.operators.sequences import with_previous
 from lanewise.schemas import MANIFEST, MESSAGE
 
@@ -71,12 +72,9 @@ def triage(records: DataFrame, cameras: DataFrame) -> DataFrame:
         .when(~naming.is_period("period"), "bad_period")
         .when(F.col("camera") != naming.first_piece("topic"), "camera_mismatch")
     )
-    judged = (
-        with_message(records)
-        .withColumns({name: message[name] for name in MANIFEST.names})
-        .join(cameras.select("topic", F.lit(True).alias("listed")), "topic", "left")
-        .withColumn("fault", fault)
-    )
+    parsed = with_message(records).withColumns({name: message[name] for name in MANIFEST.names})
+    topics = cameras.select("topic", F.lit(True).alias("listed"))
+    judged = look_up(parsed, topics, ["topic"], "log_offset").withColumn("fault", fault)
     # The limit of one is applied before the shuffle, and the join back is on the unique record,
     # so a message that is sent over and over never piles up in one task.
     by_age = Window.partitionBy(*MANIFEST.names).orderBy("logged_at", "log_partition", "log_offset", "topic")

@@ -61,9 +61,9 @@ def entries(counts: DataFrame) -> DataFrame:
     return of_days.unionByName(of_classes).withColumn("share", share).drop("whole")
 
 
-def lines(figures: DataFrame, presence: DataFrame, detections: DataFrame) -> DataFrame:
+def lines(figures: DataFrame, presence: DataFrame, absent_cameras: DataFrame, detections: DataFrame) -> DataFrame:
     """The text of each date's report, as rows with a `date` and the columns of READING_ORDER."""
-    parts = [_headings(figures), _coverage(presence), _figures(figures), _incomplete_rows(detections)]
+    parts = [_headings(figures), _coverage(presence, absent_cameras), _figures(figures), _incomplete_rows(detections)]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -80,13 +80,11 @@ def _headings(figures: DataFrame) -> DataFrame:
     return _placed(sections, F.col("section"), F.lit(float("-inf")), heading)
 
 
-def _coverage(presence: DataFrame) -> DataFrame:
-    absent = (
-        F.when(F.size(name) > 0, F.array_join(name, ", ")).otherwise("none")
-        for name in ("missing_cameras", "missing_periods")
-    )
-    note = F.format_string("%d rows; absent cameras: %s; absent periods: %s", "row_count", *absent)
-    return _placed(presence, F.lit("notes"), F.lit(0), note)
+def _coverage(presence: DataFrame, absent_cameras: DataFrame) -> DataFrame:
+    periods = F.when(F.size("missing_periods") > 0, F.array_join("missing_periods", ", ")).otherwise("none")
+    note = F.format_string("%d rows; absent periods: %s; absent cameras: %d", "row_count", periods, "absent_count")
+    names = _placed(absent_cameras, F.lit("notes"), F.lit(1), F.concat(F.lit("  "), "camera"))
+    return _placed(presence, F.lit("notes"), F.lit(0), note).union(names)
 
 
 def _figures(figures: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 import datetime
 import logging
 from collections.abc import Sequence
+from functools import reduce
 from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +13,9 @@ from pyspark.sql import functions as F
 from lanewise.conventions import PERIODS
 from lanewise.operators import checks
 from lanewise.operators.calendar import dates_between, dates_of
-from lanewise.plans.checks import write_reports
-from lanewise.plans.journal import FAILED, Journal
-from lanewise.plans.summaries import append_summary
+from lanewise.plans.checks import census_despite_drift, write_reports
+from lanewise.plans.journal import FAILED, RunFolder, together_or_day_by_day
+from lanewise.plans.summaries import append_summary, rows_of_run
 from lanewise.schemas import BOOLEAN, LONG, STRING, record
 from lanewise.sources.lake import Lake
 from lanewise.sources.storage import materialise, read_if_present
@@ -23,6 +25,13 @@ log = logging.getLogger(__name__)
 OUTCOME = record(date=STRING, presence=STRING, validation=STRING, report_written=BOOLEAN, summary_rows=LONG)
 
 
+class Backfilled(NamedTuple):
+    """An OUTCOME for every day, and the dates whose report or summary could not be written."""
+
+    outcomes: DataFrame
+    open_dates: list[str]
+
+
 def backfill(
     lake: Lake,
     detections: DataFrame,
@@ -31,47 +40,37 @@ def backfill(
     first: datetime.date,
     last: datetime.date,
     *,
-    run_id: str = "backfill",
+    run_id: str | None = None,
     periods: Sequence[str] = PERIODS,
     days_at_once: int | None = None,
-) -> DataFrame:
-    """Check, report on and summarise each day from `first` to `last`; return the days' outcomes.
+) -> Backfilled:
+    """Check, report on and summarise each day from `first` to `last`.
 
-    All open days, or groups of `days_at_once`, share one set of Spark jobs. If that breaks, say on
-    an unreadable file, its days are done one by one; a day that still breaks is noted in the journal
-    and stays open. A day counts as finished once its outcome is recorded, and a restart with the
-    same `run_id` skips it.
+    All open days, or groups of `days_at_once`, share one set of Spark jobs. A day whose files cannot
+    be read still gets its verdict, but is noted in the journal and stays open. A call resumes the
+    unfinished run of the same range, or the run of `run_id`, and skips its finished days. Any other
+    call is a new run with its own time, whose summary rows supersede earlier ones.
     """
-    journal = Journal(lake.spark, lake.path("runs", run_id, "steps"))
-    outcomes_path = lake.path("runs", run_id, "days")
+    run = RunFolder.named(lake, run_id) if run_id else RunFolder.next_of(lake, f"backfill-{first}-{last}")
+    journal, outcomes_path = run.journal(), f"{run.path}/days"
     dates = dates_between(first, last)
 
-    def outcomes() -> DataFrame:
-        return read_if_present(lake.spark, outcomes_path, OUTCOME)
-
-    def still_open(chosen: Sequence[str]) -> list[str]:
-        finished = set(dates_of(outcomes()))
-        return [date for date in chosen if date not in finished]
+    def recorded() -> DataFrame:
+        return read_if_present(lake.spark, outcomes_path, OUTCOME).where(F.col("date").isin(dates))
 
-    def finish(chosen: Sequence[str]) -> None:
-        done = _run_days(lake, detections, files, cameras, list(chosen), journal.run_time, periods)
-        done.write.mode("append").parquet(outcomes_path)
-
-    def finish_or_note(date: str) -> None:
-        try:
-            finish([date])
-        except Exception as error:
+    finished, unfinished, open_dates = set(dates_of(recorded())), [], []
+    for group in batched([date for date in dates if date not in finished], days_at_once or max(len(dates), 1)):
+        days, errors = _run_days(lake, detections, files, cameras, list(group), journal.run_time, periods)
+        stays_open = F.col("date").isin(list(errors))
+        days.where(~stays_open).write.mode("append").parquet(outcomes_path)
+        unfinished.append(days.where(stays_open))
+        for date, error in errors.items():
             log.error("%s stays open: %s", date, error)
-            journal.record(date, FAILED, str(error))
-
-    for group in batched(still_open(dates), days_at_once or max(len(dates), 1)):
-        try:
-            finish(group)
-        except Exception as error:
-            log.warning("Going on day by day after: %s", error)
-            for date in still_open(group):
-                finish_or_note(date)
-    return outcomes().where(F.col("date").isin(dates))
+            journal.record(date, FAILED, error)
+            open_dates.append(date)
+    if not open_dates:
+        run.finish()
+    return Backfilled(reduce(DataFrame.unionByName, unfinished, recorded()), open_dates)
 
 
 def _run_days(
@@ -82,19 +81,23 @@ def _run_days(
     dates: Sequence[str],
     run_time: datetime.datetime,
     periods: Sequence[str],
-) -> DataFrame:
+) -> tuple[DataFrame, dict[str, str]]:
     is_chosen = F.col("date").isin(dates)
-    census = materialise(checks.partition_census(detections.where(is_chosen)))
+    census = census_despite_drift(detections.where(is_chosen), files.where(is_chosen))
     verdicts = checks.validation(census, files.where(is_chosen), cameras, periods).select("date", "failed_check")
     validation = F.when(F.col("next_step") == checks.SKIP, "skipped").when(F.col("failed_check").isNull(), "passed")
     days = materialise(
         checks.presence(census, cameras, dates, periods)
         .join(verdicts, "date", "left")
         .select("date", F.col("status").alias("presence"), validation.otherwise("failed").alias("validation"))
-        .withColumn("report_written", F.col("validation") == "passed")
     )
-    if passed := dates_of(days.where("report_written")):
-        write_reports(lake, detections.where(F.col("date").isin(passed)), cameras, periods)
-    appended = append_summary(lake.summary, detections, run_time, dates, periods)
-    counts = appended.groupBy("date").agg(F.count("*").alias("summary_rows"))
-    return days.join(counts, "date", "left").fillna(0, "summary_rows")
+
+    def report(some: Sequence[str]) -> None:
+        write_reports(lake, detections.where(F.col("date").isin(some)), cameras, periods)
+
+    passed = F.col("validation") == "passed"
+    unreported = together_or_day_by_day(dates_of(days.where(passed)), report)
+    unsummed = together_or_day_by_day(dates, lambda some: append_summary(lake.summary, detections, run_time, some, periods))
+    counts = rows_of_run(lake.summary, run_time, dates).groupBy("date").agg(F.count("*").alias("summary_rows"))
+    days = days.withColumn("report_written", passed & ~F.col("date").isin(list(unreported)))
+    return days.join(counts, "date", "left").fillna(0, "summary_rows"), unreported | unsummed

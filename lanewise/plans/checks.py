@@ -17,6 +17,7 @@ from lanewise.functions.naming import folder_date
 from lanewise.operators import checks, report
 from lanewise.operators.calendar import dates_of, spanned_dates
 from lanewise.operators.files import has_drifted
+from lanewise.session import defaults
 from lanewise.sources.lake import Lake
 from lanewise.sources.listings import list_stored_files
 from lanewise.sources.storage import materialise, save
@@ -30,37 +31,53 @@ def record_presence(
     cameras: DataFrame,
     day: datetime.date | None = None,
     periods: Sequence[str] = PERIODS,
+    name_cameras: bool = True,
 ) -> DataFrame:
-    """Store the presence of one day, or of all that the partition sizes span, for the next step."""
+    """Store the presence of one day, or of all that the partition sizes span, for the next step.
+
+    A gate needs only counts, and without `name_cameras` no row grows with the number of cameras.
+    """
     dates = [folder_date(day)] if day else spanned_dates(sizes)
-    days = save(checks.presence(sizes, cameras, dates, periods), lake.findings("presence", day))
+    days = checks.presence(sizes, cameras, dates, periods)
+    days = save(days if name_cameras else days.drop(*checks.CAMERA_LISTS), lake.findings("presence", day))
     partial = days.where(F.col("status") == "partial")
-    for row in partial.select("date", F.size("missing_cameras"), F.size("missing_periods")).collect():
+    for row in partial.select("date", "absent_count", F.size("missing_periods")).collect():
         log.warning("%s is partial: %d cameras and %d periods are absent.", *row)
     return days
 
 
 def check_day_presence(lake: Lake, cameras: DataFrame, day: datetime.date, periods: Sequence[str] = PERIODS) -> Row:
-    """The presence of one day, read from its folder alone. Fails without a folder or rows."""
+    """The presence of one day, read from its folder alone, with absent cameras as a finding. Fails without rows."""
     sizes = materialise(checks.partition_sizes(lake.detections.read_one(folder_date(day))))
-    result = record_presence(lake, sizes, cameras, day, periods).first()
+    save(checks.absent_cameras(sizes, cameras, [folder_date(day)]), lake.findings("absent_cameras", day))
+    result = record_presence(lake, sizes, cameras, day, periods, name_cameras=False).first()
     if result.row_count == 0:
         raise NoDataError(f"No rows for {result.date}")
     return result
 
 
+def census_despite_drift(detections: DataFrame, files: DataFrame) -> DataFrame:
+    """The `partition_census`, without reading a column on the days with a drifted file, where that might fail.
+
+    Only the number of rows can still change the verdict of such a day.
+    """
+    drifted = dates_of(files.where(has_drifted()))
+    is_drifted = F.coalesce(F.col("date").isin(drifted), F.lit(False))
+    census = materialise(checks.partition_census(detections.where(~is_drifted)))
+    if not drifted:
+        return census
+    unread = detections.where(is_drifted).withColumns(dict.fromkeys(["track_id", "class_name"], F.lit(None)))
+    with defaults(detections.sparkSession, {"spark.sql.files.ignoreCorruptFiles": "true"}):
+        return census.union(materialise(checks.partition_census(unread)))
+
+
 def validate_day(lake: Lake, cameras: DataFrame, day: datetime.date, periods: Sequence[str] = PERIODS) -> Row:
     """Validate one stored day, footers included. Fails naming the check and what offends it."""
     date = folder_date(day)
     lake.detections.require(date)
     files = materialise(list_stored_files(lake.detections, [date]))
-    if files.where(has_drifted()).isEmpty():
-        rows = lake.detections.read([date])
-    else:
-        # Only the number of rows can still change the verdict, and reading any column might fail.
-        unread = dict.fromkeys(["track_id", "class_name"], F.lit(None))
-        rows = lake.detections.read([date], ignoreCorruptFiles="true").withColumns(unread)
-    verdict = checks.validation(checks.partition_census(rows), files, cameras, periods).first()
+    census = census_despite_drift(lake.detections.read([date]), files)
+    verdict = checks.validation(census, files, cameras, periods).drop(*checks.CAMERA_LISTS).first()
     if verdict is None:
         raise ValidationError(date, "empty", "no rows")
     if verdict.failed_check:
@@ -77,9 +94,10 @@ def write_reports(lake: Lake, detections: DataFrame, cameras: DataFrame, periods
     """
     census = materialise(report.census(detections))
     entries = materialise(report.entries(census))
-    coverage = checks.presence(census, cameras, dates_of(census), periods)
+    dates = dates_of(census)
+    coverage = checks.presence(census, cameras, dates, periods), checks.absent_cameras(census, cameras, dates)
     # Stored before the sort, whose sampling would otherwise scan the detections once more.
-    lines = materialise(report.lines(entries, coverage, detections))
+    lines = materialise(report.lines(entries, *coverage, detections))
     writer = lines.orderBy("date", *report.READING_ORDER).select("date", "line").write.partitionBy("date")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(lake.path("reports"))
     return entries

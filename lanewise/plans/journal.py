@@ -3,13 +3,15 @@
 import datetime
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.schemas import INT, STRING, TIMESTAMP, record
 from lanewise.sources import storage
+from lanewise.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
@@ -71,3 +73,55 @@ class Journal:
                 self.record(step, SUCCESS, attempt=attempt)
                 self._finished.add(step)
                 return
+
+
+@dataclass(frozen=True)
+class RunFolder:
+    """Where one run keeps its journal and whatever else a restart needs."""
+
+    spark: SparkSession
+    path: str
+
+    @classmethod
+    def named(cls, lake: Lake, run_id: str) -> "RunFolder":
+        """The run with this id, finished or not."""
+        return cls(lake.spark, lake.path("runs", run_id))
+
+    @classmethod
+    def next_of(cls, lake: Lake, series: str) -> "RunFolder":
+        """The latest run of a series if it is unfinished, and otherwise a new one."""
+        names = (name.rpartition(".") for name in storage.subfolders(lake.spark, lake.path("runs")))
+        number = max((int(suffix) for stem, _, suffix in names if stem == series and suffix.isdigit()), default=1)
+        latest = cls.named(lake, f"{series}.{number}")
+        return cls.named(lake, f"{series}.{number + 1}") if latest.is_finished() else latest
+
+    @classmethod
+    def all_finished(cls, lake: Lake) -> list["RunFolder"]:
+        """The lake's runs that came to their end."""
+        runs = (cls.named(lake, name) for name in storage.subfolders(lake.spark, lake.path("runs")))
+        return [run for run in runs if run.is_finished()]
+
+    def journal(self, retry_delay: float = 0) -> Journal:
+        """The run's journal, which is started if it is new."""
+        return Journal(self.spark, f"{self.path}/steps", retry_delay)
+
+    def is_finished(self) -> bool:
+        """Whether `finish` was called."""
+        return storage.exists(self.spark, f"{self.path}/finished")
+
+    def finish(self) -> None:
+        """Note that nothing is left to do."""
+        storage.mark(self.spark, f"{self.path}/finished")
+
+
+def together_or_day_by_day(dates: Sequence[str], action: Callable[[list[str]], object]) -> dict[str, str]:
+    """Do a repeatable action for all dates at once, or singly if that fails; the errors of those that still do."""
+    try:
+        if dates:
+            action(list(dates))
+    except Exception as error:
+        if len(dates) == 1:
+            return {dates[0]: f"{type(error).__name__}: {error}"}
+        log.warning("Going on day by day after: %s", error)
+        return {date: failure for date in dates for failure in together_or_day_by_day([date], action).values()}
+    return {}

@@ -8,28 +8,35 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.conventions import FOOTAGE_ROOT, PERIODS
+from lanewise.conventions import FOOTAGE_ROOT, PARTITION, PERIODS
 from lanewise.errors import DataError
 from lanewise.functions.naming import folder_date
+from lanewise.operators import manifest
 from lanewise.operators.calendar import dates_of
-from lanewise.operators.checks import VALIDATE, partition_census, validation
+from lanewise.operators.checks import CAMERA_LISTS, VALIDATE, validation
 from lanewise.plans import checks, intake, preprocess, summaries
 from lanewise.plans.box_sources import BoxSource
-from lanewise.plans.journal import FAILED, SKIPPED, Journal
+from lanewise.plans.journal import FAILED, SKIPPED, RunFolder, together_or_day_by_day
+from lanewise.schemas import STRING, record
 from lanewise.sources.lake import Lake
 from lanewise.sources.listings import list_stored_files
-from lanewise.sources.storage import materialise, save
+from lanewise.sources.storage import exists, materialise, save
 
 log = logging.getLogger(__name__)
 
+VIDEOS = record(**dict.fromkeys([*PARTITION, "video_path", "video_id"], STRING))
+
 
 class NightlyRun:
-    """Announce, preprocess, check and summarise one day, or all days at once.
+    """Announce, preprocess, check and summarise one day, or all days that are not done yet.
 
     Each step is retried once, and its outcome goes into the journal at runs/<run_id>. Starting
     the same run again skips the steps that succeeded. Every step can be repeated without doubling
     anything, so it does not matter where a run was stopped. To redo a finished day, give a new
     `run_id`.
+
+    Without a day or an id, an unfinished run of that kind is resumed. Otherwise a new one takes the
+    dates that have a video which no finished run has had.
     """
 
     def __init__(
@@ -47,25 +54,28 @@ class NightlyRun:
     ) -> None:
         self.lake, self.recordings, self.cameras, self.source = lake, recordings, cameras, source
         self.day, self.root, self.periods = day, root, periods
-        self.dates = [folder_date(day)] if day else None
-        run_id = run_id or (day.isoformat() if day else "all")
-        self.journal = Journal(lake.spark, lake.path("runs", run_id, "steps"), retry_delay)
+        self._skips_done_dates = not (run_id or day)
+        self._folder = RunFolder.next_of(lake, "all") if self._skips_done_dates else RunFolder.named(lake, run_id or str(day))
+        self.journal = self._folder.journal(retry_delay)
 
     def run(self, stop_on_failed_check: bool = False) -> DataFrame:
         """Run the steps that are still to do, and return the summary rows of this run.
 
-        The summary is appended whatever the checks say, unless `stop_on_failed_check` is set.
+        The summary is appended whatever the checks say, unless `stop_on_failed_check` is set. A day
+        whose files cannot be read holds up no other, but the run then ends with an error and stays unfinished.
         """
         self.journal.run("announce", self._announce)
         self.journal.run("preprocess", self._preprocess)
         try:
-            self._check()
+            if self.dates != []:
+                self._check()
         except Exception as error:
             self.journal.record("checks", FAILED, str(error))
             if stop_on_failed_check:
                 raise
             log.warning("Summarising in spite of failed checks: %s", error)
         self.journal.run("aggregate", self._aggregate)
+        self._folder.finish()
         return summaries.rows_of_run(self.lake.summary, self.journal.run_time, self.dates)
 
     def _check(self) -> None:
@@ -87,13 +97,33 @@ class NightlyRun:
             verdicts = self.lake.findings("validation", self.day)
             raise DataError(f"{', '.join(failed)} failed validation; see {verdicts}")
 
+    @cached_property
+    def _done_videos(self) -> DataFrame | None:
+        """The videos of the finished runs, if there are any and this run is to skip them."""
+        runs = RunFolder.all_finished(self.lake) if self._skips_done_dates else []
+        paths = [path for run in runs if exists(self.lake.spark, path := f"{run.path}/videos")]
+        return self.lake.spark.read.schema(VIDEOS).parquet(*paths) if paths else None
+
+    @cached_property
+    def dates(self) -> list[str] | None:
+        """The dates that the run checks and summarises after preprocessing; None for all that are stored."""
+        if self.day:
+            return [folder_date(self.day)]
+        if self._done_videos is None:
+            return None
+        return dates_of(self.lake.spark.read.schema(VIDEOS).parquet(f"{self._folder.path}/videos"))
+
     @cached_property
     def _detections(self) -> DataFrame:
         return self.lake.detections.read(self.dates)
 
     @cached_property
     def _census(self) -> DataFrame:
-        return materialise(partition_census(self._detections))
+        return checks.census_despite_drift(self._detections, self._files)
+
+    @cached_property
+    def _files(self) -> DataFrame:
+        return materialise(list_stored_files(self.lake.detections, self.dates))
 
     def _findings(self, name: str) -> DataFrame:
         return self.lake.spark.read.parquet(self.lake.findings(name, self.day))
@@ -102,18 +132,29 @@ class NightlyRun:
         intake.announce(self.lake, self.recordings, self.day, root=self.root, periods=self.periods, skip_announced=True)
 
     def _preprocess(self) -> None:
-        records = self.lake.log.read()
-        preprocess.preprocess_videos(self.lake, records, self.cameras, self.source, self.journal.run_time, self.day)
+        lake, run_time = self.lake, self.journal.run_time
+        videos = manifest.videos_of(intake.snapshot_manifest(lake, lake.log.read(), self.cameras, self.day or run_time.date()))
+        if self.day:
+            videos = videos.where(F.col("date") == folder_date(self.day))
+        elif self._done_videos is not None:
+            videos = videos.where(F.col("date").isin(dates_of(videos.join(self._done_videos, "video_id", "left_anti"))))
+        videos = save(videos, f"{self._folder.path}/videos")
+        if not videos.isEmpty():
+            preprocess.process_videos(lake, videos, self.source, run_time, self.day)
 
     def _presence(self) -> None:
-        checks.record_presence(self.lake, self._census, self.cameras, self.day, self.periods)
+        checks.record_presence(self.lake, self._census, self.cameras, self.day, self.periods, name_cameras=False)
 
     def _validate(self, dates: Sequence[str]) -> None:
-        verdicts = validation(self._census, list_stored_files(self.lake.detections, dates), self.cameras, self.periods)
-        save(verdicts, self.lake.findings("validation", self.day))
+        verdicts = validation(self._census, self._files.where(F.col("date").isin(*dates)), self.cameras, self.periods)
+        save(verdicts.drop(*CAMERA_LISTS), self.lake.findings("validation", self.day))
 
     def _report(self, dates: Sequence[str]) -> None:
         checks.write_reports(self.lake, self._detections.where(F.col("date").isin(*dates)), self.cameras, self.periods)
 
     def _aggregate(self) -> None:
-        summaries.append_summary(self.lake.summary, self._detections, self.journal.run_time, self.dates, self.periods)
+        def append(dates: Sequence[str]) -> None:
+            summaries.append_summary(self.lake.summary, self._detections, self.journal.run_time, dates, self.periods)
+
+        if broken := together_or_day_by_day([*filter(None, self.lake.detections.folders(self.dates))], append):
+            raise DataError(f"{', '.join(broken)} could not be summarised: {next(iter(broken.values()))}")

@@ -16,7 +16,7 @@ def check_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each calendar day, which cameras and periods have rows, and whether to validate it."""
     detections, cameras = read_tables(spark, data_dir, "detections", "cameras")
     sizes = materialise(checks.partition_sizes(detections))
-    return check_jobs.record_presence(Lake.scratch(spark, "presence"), sizes, cameras)
+    return check_jobs.record_presence(Lake.scratch(spark, "presence"), sizes, cameras).drop("absent_count")
 
 
 def validate_detections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def backfill_checks_and_summary(spark: SparkSession, data_dir: str) -> DataFrame
     first, last = day_span(detections)
     if first is None:
         return no_rows(spark, backfill.OUTCOME)
-    return backfill.backfill(Lake.scratch(spark, "backfill"), detections, files, cameras, first, last)
+    return backfill.backfill(Lake.scratch(spark, "backfill"), detections, files, cameras, first, last).outcomes
 
 
 def missing_partitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ class DatabaseSummary:
     """A JDBC table with the `read` and `append` of the folder-backed summary table.
 
     `options` go to Spark's JDBC source as they are: user, password, batchsize and so on.
-    `connections` limits how many tasks write at the same time.
+    `connections` limits how many tasks read or write at the same time.
     """
 
     spark: SparkSession
@@ -32,7 +33,17 @@ class DatabaseSummary:
         writer.options(url=self.url, dbtable=self.table, **self.options).mode("append").save()
 
     def read(self, dates: Collection[str] | None = None) -> DataFrame:
-        """The stored rows of some or all dates; filters on them run in the database."""
+        """The stored rows of some or all dates, which are dealt out to the connections. Filters run in the database."""
         self.append(no_rows(self.spark, schemas.SUMMARY))
-        rows = self.spark.read.format("jdbc").options(url=self.url, dbtable=self.table, **self.options).load()
-        return rows if dates is None else rows.where(F.col("date").isin(list(dates)))
+        chosen = sorted(self._stored_dates() if dates is None else set(dates))
+        shares = [F.col("date").isin(chosen[n :: self.connections]) for n in range(self.connections)]
+        if dates is None:
+            shares[0] |= F.col("date").isNull()
+        return reduce(DataFrame.union, map(self._load(dbtable=self.table).where, shares))
+
+    def _load(self, **source: str) -> DataFrame:
+        return self.spark.read.format("jdbc").options(url=self.url, **source, **self.options).load()
+
+    def _stored_dates(self) -> list[str]:
+        column = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier("date")
+        return [date for (date,) in self._load(query=f"SELECT DISTINCT {column} FROM {self.table}").dropna().collect()]

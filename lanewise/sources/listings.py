@@ -1,5 +1,6 @@
 """Listings of the footage store and of the detection table's files, made by the executors."""
 
+import datetime
 import re
 from collections.abc import Collection, Iterator, Sequence
 from itertools import batched
@@ -7,12 +8,14 @@ from itertools import batched
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
+from pyspark.errors import PySparkTypeError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema, to_arrow_type
 
 from lanewise import schemas
 from lanewise.conventions import PARTITION
+from lanewise.functions.naming import folder_date
 from lanewise.session import spread
 from lanewise.sources import storage
 from lanewise.sources.tables import PartitionedTable, folder_value
@@ -30,6 +33,10 @@ def open_location(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return file_system, base.rstrip("/") + path
 
 
+def _everything_below(folder: str) -> pyarrow.fs.FileSelector:
+    return pyarrow.fs.FileSelector(folder, allow_not_found=True, recursive=True)
+
+
 def list_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
     """Every file below the named folders of `root`, empty ones included, with its path from `root` on."""
     location, output = storage.qualified(spark, root), to_arrow_schema(FILES)
@@ -40,7 +47,7 @@ def list_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFr
             {"path": entry.path.removeprefix(base), "modified_at": entry.mtime, "size_bytes": entry.size}
             for batch in batches
             for folder in batch["folder"].to_pylist()
-            for entry in file_system.get_file_info(pyarrow.fs.FileSelector(f"{base}/{folder}", recursive=True))
+            for entry in file_system.get_file_info(_everything_below(f"{base}/{folder}"))
             if entry.is_file
         )
         for some in batched(files, FILES_PER_BATCH):
@@ -50,9 +57,18 @@ def list_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFr
     return names.mapInArrow(walk, FILES)
 
 
-def list_footage(spark: SparkSession, root: str) -> DataFrame:
-    """The files in the camera folders of `root` as RECORDINGS rows, without fps and frame_total."""
-    files = list_files(spark, root, storage.subfolders(spark, root))
+def list_footage(spark: SparkSession, root: str, day: datetime.date | None = None) -> DataFrame:
+    """The files in the camera folders of `root` as RECORDINGS rows, without fps and frame_total.
+
+    For a `day`, only its folders are listed, and each camera folder gets a row of its own to show that it exists.
+    """
+    cameras = storage.subfolders(spark, root)
+    if day is None:
+        files = list_files(spark, root, cameras)
+    else:
+        folders = spark.createDataFrame(pa.table({"path": pa.array([f"/{name}/" for name in cameras], pa.string())}))
+        files = list_files(spark, root, [f"{name}/Video_{folder_date(day)}" for name in cameras])
+        files = files.unionByName(folders, allowMissingColumns=True)
     return files.withColumn("path", F.concat(F.lit(root), "path")).to(schemas.RECORDINGS)
 
 
@@ -75,16 +91,26 @@ def list_stored_files(table: PartitionedTable, dates: Collection[str] | None = N
     )
 
 
+def _type_name(kind: pa.DataType) -> str:
+    """Spark's name for a type, or Arrow's for one that Spark does not have."""
+    try:
+        return from_arrow_type(kind).simpleString()
+    except PySparkTypeError:
+        return str(kind)
+
+
 def _footer_fields(paths: pa.Array) -> pa.Array:
     def fields(location: str) -> list[dict] | None:
         file_system, path = open_location(location)
         try:
             footer = pq.read_schema(path, filesystem=file_system)
-        except pa.ArrowInvalid:
+        except (pa.ArrowInvalid, pa.ArrowNotImplementedError):
             return None
-        return [
-            {"name": field.name, "type": from_arrow_type(field.type).simpleString(), "nullable": field.nullable}
-            for field in footer
-        ]
+        except OSError as error:
+            # A garbled footer is reported with the same class as a store that is down, which a retry may mend.
+            if "thrift" in str(error):
+                return None
+            raise
+        return [{"name": field.name, "type": _type_name(field.type), "nullable": field.nullable} for field in footer]
 
     return pa.array([fields(location) for location in paths.to_pylist()], to_arrow_type(schemas.FILE_FIELDS))

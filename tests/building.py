@@ -42,6 +42,19 @@ def add_file(folder: Path, name: str, rows: list[dict]) -> None:
     pq.write_table(arrow_table(name, rows), target / f"part-{len(list(target.iterdir())):03}.parquet")
 
 
+DAMAGES = ["string", "double", "uint32", "no footer", "garbled footer"]
+
+
+def add_damaged_file(partition: Path, damage: str) -> Path:
+    """A file that is spoilt on purpose: its track_id has another type, or its footer is made-up bytes."""
+    file, rows = partition / "part-damaged.parquet", arrow_table("detections", [detection()]).select(DETECTION_FILE.names)
+    if damage.endswith("footer"):
+        file.write_bytes(b"not a Parquet file" if damage == "no footer" else b"PAR1" + b"\xff" * 9 + b"\x09\0\0\0PAR1")
+    else:
+        pq.write_table(rows.set_column(7, "track_id", rows["track_id"].cast(damage)), file)
+    return file
+
+
 def cameras(*names: str) -> list[dict]:
     return [{"camera": name, "topic": f"{name}_data"} for name in names]
 

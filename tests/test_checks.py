@@ -46,7 +46,8 @@ def test_a_day_without_rows_is_an_error(lake, cameras, job, error):
 def test_a_partial_day_warns_and_is_handed_on(spark, lake, cameras, caplog):
     store(lake, [detection()])
     day = checks.check_day_presence(lake, cameras, DAY)
-    assert (day.status, day.missing_cameras, day.missing_periods) == ("partial", ["camera2"], [TEN])
+    assert (day.status, day.absent_count, day.missing_periods) == ("partial", 1, [TEN])
+    assert spark.read.parquet(lake.findings("absent_cameras", DAY)).collect() == [(DATE, "camera2")]
     assert f"{DATE} is partial" in caplog.text
     assert spark.read.parquet(lake.findings("presence", DAY)).first().next_step == "validate_schema"
 
@@ -54,7 +55,7 @@ def test_a_partial_day_warns_and_is_handed_on(spark, lake, cameras, caplog):
 def test_untracked_boxes_and_numeric_camera_names_pass_validation(spark, lake):
     store(lake, [detection(camera="001", track_id=NAN)])
     verdict = checks.validate_day(lake, building.table(spark, "cameras", building.cameras("001", "002")), DAY)
-    assert (verdict.status, verdict.cameras, verdict.schema_valid) == ("success", ["001"], True)
+    assert (verdict.status, verdict.row_count, verdict.schema_valid) == ("success", 1, True)
 
 
 @pytest.mark.parametrize(
@@ -79,12 +80,11 @@ def test_one_file_with_a_missing_column_fails_validation(lake, cameras):
         checks.validate_day(lake, cameras, DAY)
 
 
-def test_a_file_that_spark_cannot_read_fails_validation_instead_of_breaking_it(lake, cameras):
+@pytest.mark.parametrize("damage", building.DAMAGES)
+def test_a_file_that_spark_cannot_read_fails_validation_instead_of_breaking_it(lake, cameras, damage):
     store(lake, [detection()])
-    retyped = building.arrow_table("detections", [detection()]).drop_columns(list(PARTITION))
-    retyped = retyped.set_column(7, "track_id", [["one"]])
-    pq.write_table(retyped, data_files(lake.detections.path)[0].parent / "part-retyped.parquet")
-    with pytest.raises(ValidationError, match="schema.*part-retyped"):
+    building.add_damaged_file(data_files(lake.detections.path)[0].parent, damage)
+    with pytest.raises(ValidationError, match="schema.*part-damaged"):
         checks.validate_day(lake, cameras, DAY)
 
 
@@ -96,7 +96,7 @@ def test_the_report_has_its_sections_in_order_however_many_tasks_write_it(spark,
     assert len(data_files(lake.path("reports"))) > 1
     text = " ".join(report_text(lake).split())
     expected = [
-        f"absent cameras: camera2; absent periods: {TEN}",
+        f"absent periods: {TEN}; absent cameras: 1 camera2",
         "frame_id int 31 1.0",
         "track_id float 1 0.03",
         "rows 30 0.96",

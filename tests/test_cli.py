@@ -7,6 +7,7 @@ from lanewise.cli import main
 from lanewise.queries.catalogue import all_queries
 from tests import building
 from tests.building import DATE, NINE
+from tests.comparing import data_files
 
 
 @pytest.fixture
@@ -57,6 +58,18 @@ def test_absent_data_gives_exit_code_one(run, caplog):
     assert f"No folder for date {DATE}" in caplog.text
 
 
+def test_an_absent_model_ends_the_night_before_it_starts(run, tmp_path, caplog):
+    assert run("nightly", "--model", f"{tmp_path}/absent.onnx") == (1, "")
+    assert "No model at" in caplog.text and not (tmp_path / "lake").exists()
+
+
+def test_a_backfill_that_leaves_a_day_open_shows_it_and_gives_exit_code_one(run, lake):
+    building.store(lake, [building.detection()])
+    building.add_damaged_file(data_files(lake.detections.path)[0].parent, "double")
+    code, output = run("backfill", "2026-03-02", "2026-03-02")
+    assert code == 1 and "failed" in output
+
+
 def test_a_query_by_name_is_written_as_parquet(spark, awkward_dir, tmp_path):
     assert main(["query", "step_outcomes", "--data", awkward_dir, "--output", f"{tmp_path}/result"]) == 0
     assert "recovered" in pq.read_table(tmp_path / "result")["status"].to_pylist()

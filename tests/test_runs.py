@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from lanewise.errors import DataError
+from lanewise.operators.history import latest_rows
 from lanewise.plans import backfill, intake, summaries
 from lanewise.plans.box_sources import tracker_output
 from lanewise.plans.journal import Journal
@@ -18,15 +19,20 @@ from tests.failures import stopping_at
 
 BAD_DAY, BAD_DATE = datetime.date(2026, 3, 3), "03-03-2026"
 LAST_DAY, LAST_DATE = datetime.date(2026, 3, 4), "04-03-2026"
+FIRST_BACKFILL = f"backfill-{DAY}-{LAST_DAY}.1"
 
 
 @pytest.fixture
 def nightly(spark, lake, cameras, classes):
     """Runs over a clean day, and a day that fails validation because of an unknown class."""
-    recordings = building.table(spark, "recordings", [recording(), recording(date=BAD_DATE)])
-    frames = [raw_frame(0, raw_box()), raw_frame(0, raw_box(class_id=99.0), date=BAD_DATE)]
+    frames = [raw_frame(0, raw_box(class_id=99.0 * (date == BAD_DATE)), date=date) for date in (DATE, BAD_DATE, LAST_DATE)]
     source = tracker_output(building.table(spark, "tracker_frames", frames), classes)
-    return lambda day=None: NightlyRun(lake, recordings, cameras, source, day)
+
+    def new_run(day=None, dates=(DATE, BAD_DATE)):
+        recordings = building.table(spark, "recordings", [recording(date=date) for date in dates])
+        return NightlyRun(lake, recordings, cameras, source, day)
+
+    return new_run
 
 
 def steps(journal) -> list[tuple]:
@@ -57,6 +63,27 @@ def test_a_day_that_fails_validation_is_summarised_but_gets_no_report(lake, nigh
     assert [step for step, status in steps(run.journal) if status == "failed"] == ["checks"]
 
 
+def test_a_later_run_for_all_dates_takes_only_the_new_day_and_its_restart_doubles_nothing(lake, nightly):
+    nightly(dates=[DATE]).run()
+    files = data_files(lake.detections.path)
+    with stopping_at(summaries, "append_summary", after=True):
+        nightly(dates=[DATE, LAST_DATE]).run()
+    assert rows_of(nightly(dates=[DATE, LAST_DATE]).run(), "date") == [(LAST_DATE,)]
+    assert nightly(dates=[DATE, LAST_DATE]).run(stop_on_failed_check=True).isEmpty()
+    assert sorted(rows_of(lake.summary.read(), "date")) == [(DATE,), (LAST_DATE,)]
+    assert set(files) < set(data_files(lake.detections.path))
+
+
+def test_a_retyped_file_gets_a_verdict_and_the_night_finishes_the_other_days(spark, lake, nightly):
+    store(lake, [detection(camera="camera2", date=BAD_DATE)])
+    building.add_damaged_file(data_files(lake.detections.path)[0].parent, "double")
+    with pytest.raises(DataError, match=f"{BAD_DATE} could not be summarised"):
+        nightly().run()
+    verdicts = spark.read.parquet(lake.findings("validation")).select("date", "failed_check")
+    assert_same_rows(verdicts, [(DATE, None), (BAD_DATE, "schema")])
+    assert (reported_dates(lake), rows_of(lake.summary.read(), "date")) == ([DATE], [(DATE,)])
+
+
 def test_a_failed_check_can_stop_the_summary(lake, nightly):
     with pytest.raises(DataError, match=BAD_DATE):
         nightly(BAD_DAY).run(stop_on_failed_check=True)
@@ -77,8 +104,9 @@ def test_a_failed_step_is_retried_once(spark, tmp_path):
     assert steps(journal) == [("flaky", "failed"), ("flaky", "success"), ("broken", "failed"), ("broken", "failed")]
 
 
-def run_backfill(lake, cameras):
-    return backfill.backfill(lake, lake.detections.read(), list_stored_files(lake.detections), cameras, DAY, LAST_DAY)
+def run_backfill(lake, cameras, run_id=None):
+    inputs = lake.detections.read(), list_stored_files(lake.detections), cameras
+    return backfill.backfill(lake, *inputs, DAY, LAST_DAY, run_id=run_id)
 
 
 def test_a_restarted_backfill_appends_nothing_twice_and_then_skips_its_days(lake, cameras):
@@ -90,16 +118,31 @@ def test_a_restarted_backfill_appends_nothing_twice_and_then_skips_its_days(lake
         (BAD_DATE, "partial", "failed", False, 1),
         (LAST_DATE, "no_data", "skipped", False, 0),
     ]
-    assert_same_rows(run_backfill(lake, cameras), outcomes)
+    assert_same_rows(run_backfill(lake, cameras).outcomes, outcomes)
     files = data_files(lake.root)
-    assert_same_rows(run_backfill(lake, cameras), outcomes)
+    assert_same_rows(run_backfill(lake, cameras, FIRST_BACKFILL).outcomes, outcomes)
     assert data_files(lake.root) == files
     assert (reported_dates(lake), lake.summary.read().count()) == ([DATE], 2)
 
 
-def test_a_day_that_breaks_does_not_hold_up_the_others(spark, lake, cameras):
+def test_the_figures_of_a_later_backfill_win(lake, cameras):
+    for vehicles in 1, 3:
+        store(lake, [detection(track_id=float(number)) for number in range(vehicles)])
+        run_backfill(lake, cameras)
+    assert rows_of(latest_rows(lake.summary.read()), "vehicle_count") == [(3,)]
+
+
+@pytest.mark.parametrize("damage", ["uint32", "no footer"])
+def test_a_day_that_breaks_gets_its_row_and_stays_open_until_it_is_mended(spark, lake, cameras, damage):
     store(lake, [detection(), detection(date=BAD_DATE)])
-    # A made-up corrupt file.
-    (data_files(lake.detections.path)[-1].parent / "part-broken.parquet").write_bytes(b"not a Parquet file")
-    assert sorted(rows_of(run_backfill(lake, cameras), "date", "summary_rows")) == [(DATE, 1), (LAST_DATE, 0)]
-    assert steps(Journal(spark, lake.path("runs", "backfill", "steps"))) == [(BAD_DATE, "failed")]
+    damaged = building.add_damaged_file(data_files(lake.detections.path)[-1].parent, damage)
+    others = [(DATE, "partial", "passed", True, 1), (LAST_DATE, "no_data", "skipped", False, 0)]
+    outcomes, open_dates = run_backfill(lake, cameras)
+    assert_same_rows(outcomes, [*others, (BAD_DATE, "partial", "failed", False, 0)])
+    assert open_dates == [BAD_DATE]
+    assert steps(Journal(spark, lake.path("runs", FIRST_BACKFILL, "steps"))) == [(BAD_DATE, "failed")]
+
+    damaged.unlink()
+    outcomes, open_dates = run_backfill(lake, cameras)
+    assert_same_rows(outcomes, [*others, (BAD_DATE, "partial", "passed", True, 1)])
+    assert (open_dates, lake.summary.read().count()) == ([], 2)

@@ -39,6 +39,14 @@ def test_each_run_appends_once_and_leaves_earlier_rows(site):
     assert_same_rows(site.summary.read().select("date", "class_name", "timestamp"), of_first_run + of_later_run)
 
 
+def test_a_database_is_read_over_several_connections(spark):
+    table = DatabaseSummary(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
+    rows = building.table(spark, "summary_history", [summary(date=f"0{day}-03-2026") for day in range(1, 7)])
+    table.append(rows)
+    assert_same_rows(table.read(), rows)
+    assert [count for _, count in table.read().groupBy(F.spark_partition_id()).count().collect()] == [2, 2, 2]
+
+
 def test_an_absent_day_cannot_be_summarised(lake):
     with pytest.raises(NoDataError):
         summaries.aggregate_traffic(lake, NOON, DAY)
