@@ -51,21 +51,21 @@ _COPYRIGHT_LINE = (
 _LIST_MARKER = r"\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)]\h(?!\d)"
 
 
-def canonical_lines(text: Column) -> Column:
-    """The text with only the letters and digits of its terms, in lower case and one spelling, line by line."""
+def canonical(text: Column) -> Column:
+    """Only the letters and digits of a text's terms, in lower case and one spelling: first whole, then by line."""
     terms = F.regexp_replace(F.lower(text), f"(?m){_MARGIN}(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})", "")
     bare = F.regexp_replace(F.replace(terms, F.lit("&"), F.lit("and")), r"[^\p{L}\p{N}\n]+", "")
     spellings = {variant.replace(" ", ""): usual.replace(" ", "") for variant, usual in EQUIVALENT_SPELLINGS.items()}
 
-    def respelt(plain: Column) -> Column:
-        replaced = reduce(lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)), spellings.items(), plain)
-        return F.when(plain.rlike("|".join(spellings)), replaced).otherwise(plain)
+    def respelt(part: Column) -> Column:
+        return reduce(lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)), spellings.items(), part)
 
-    return let(bare, respelt)
+    def with_one_spelling(parts: Column) -> Column:
+        return F.when(parts[0].rlike("|".join(spellings)), F.transform(parts, respelt)).otherwise(parts)
 
-
-def _digest(lines: Column) -> Column:
-    return F.sha2(F.replace(lines, F.lit("\n")), 256)
+    # Lines are joined before they are respelt, so that the result does not depend on where they wrap.
+    parts = let(F.split(bare, "\n"), lambda lines: F.array_prepend(lines, F.concat_ws("", lines)))
+    return let(parts, with_one_spelling)
 
 
 def built_in_catalogue(spark: SparkSession) -> DataFrame:
@@ -82,18 +82,18 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     Null and empty texts have the digest of the empty text and match nothing. Rows without id and
     repeated rows are all returned, and no rows give no rows. Only digests are shuffled.
     """
-    known = catalogue.select("licence", canonical_lines(F.col("text")).alias("lines")).where("lines rlike '[^\\n]'")
-    known = settle(known.groupBy(_digest(F.col("lines")).alias("part")).agg(F.min("licence").alias("licence")), "licences")
+    entries = catalogue.select("licence", canonical(F.col("text"))[0].alias("terms")).where(F.col("terms") != "")
+    known = entries.groupBy(F.sha2("terms", 256).alias("part")).agg(F.min("licence").alias("licence"))
 
-    lines = F.col("lines")
-    each_line = F.transform(F.array_distinct(F.split(lines, "\n")), lambda line: F.sha2(line, 256))
-    canonical = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), canonical_lines(whole_text()).alias("lines"))
-    digested = canonical.select("doc_id", "text_hash", _digest(lines).alias("digest"), each_line.alias("each_line"))
+    digests = F.transform(canonical(whole_text()), lambda part: F.sha2(part, 256))
+    digested = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), digests.alias("digests"))
     document = ["doc_id", "text_hash", "digest"]
-    parts = digested.select(*document, F.posexplode(F.array_prepend("each_line", F.col("digest"))).alias("place", "part"))
+    parts = digested.withColumn("digest", F.col("digests")[0]).select(
+        *document, F.posexplode_outer("digests").alias("place", "part")
+    )
 
     whole, licence = F.col("place") == 0, F.col("licence")
-    found = look_up(parts, known, ["part"], "doc_id").where(whole | licence.isNotNull())
+    found = look_up(parts, settle(known, "licences"), ["part"], "doc_id").where(whole | licence.isNotNull())
     verdicts = found.groupBy(*document).agg(
         F.count_if(whole).cast("int").alias("rows"),
         F.min(F.when(whole, licence)).alias("licence"),

@@ -12,7 +12,8 @@ def scan(spark, rows, catalogue=None):
 
 
 def rewrapped(text, width, margin):
-    paragraphs = text.replace("\n1. ", "\n\n* ").replace("\n2. ", "\n\n(b) ").replace("\n3. ", "\n\niii) ").split("\n\n")
+    relisted = text.replace("\n1. ", "\n\n* ").replace("\n2. ", "\n\n(b) ").replace("\n3. ", "\n\niii) ")
+    paragraphs = relisted.split("\n\n")
     return textwrap.indent("\n\n".join(textwrap.fill(paragraph, width) for paragraph in paragraphs), margin)
 
 
@@ -22,8 +23,9 @@ def test_a_licence_is_recognised_however_it_is_dressed(spark):
         str.upper,
         lambda text: f"Copyright (c) 2019-2021 Jane Roe\r\nAll rights reserved.\r\n\r\n{text}",
         lambda text: f"© Example Ltd\nCopyright The Example Authors\n{text}",
-        lambda text: text.replace("icense", "icence").replace(" and ", " & ").replace('"', "“").replace("http:", "https:"),
-        lambda text: text.replace("COPYRIGHT HOLDER ", "COPYRIGHT OWNER "),
+        lambda text: text.replace("icense", "icence").replace(" and ", " & ").replace("http:", "https:"),
+        lambda text: text.replace('"', "“").replace(",", ";"),
+        lambda text: text.replace("COPYRIGHT HOLDER ", "COPYRIGHT\nOWNER "),
         *(lambda text, width=width: f"/*\n{rewrapped(text, width, ' * ')}\n */" for width in range(45, 100, 3)),
     ]
     cases = [(licence, dress(text)) for licence, text in TEXTS.items() if len(text) > 100 for dress in dresses]
