@@ -115,7 +115,8 @@ class CodeReader:
             block, skipped = divmod(start, RANK_BITS)
             bitmap = self._read_at(-(-(skipped + count) // 8), level.bitmap_at + block * RANK_BITS // 8)
             bits = np.unpackbits(np.frombuffer(bitmap, np.uint8), bitorder="little").view(bool)
-            rank = int.from_bytes(self._read_at(4, level.directory_at + 4 * block), "little") + int(bits[:skipped].sum())
+            before_block = int.from_bytes(self._read_at(4, level.directory_at + 4 * block), "little")
+            rank = before_block + int(bits[:skipped].sum())
             longer = np.flatnonzero(bits[skipped : skipped + count])
             ids[longer] |= self._from_level(depth + 1, rank, len(longer)) << np.uint32(level.width)
         return ids

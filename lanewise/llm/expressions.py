@@ -28,7 +28,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """Each element combined with all before it, in log n passes instead of one array copy per element."""
 
     def one_pass(partial: Column, stride: Column) -> Column:
-        return F.transform(partial, lambda x, i: F.when(i < stride, x).otherwise(combine(F.get(partial, i - stride), x)))
+        def step(value: Column, place: Column) -> Column:
+            return F.when(place < stride, value).otherwise(combine(F.get(partial, place - stride), value))
+
+        return F.transform(partial, step)
 
     def scan(array: Column) -> Column:
         powers = F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int"))

@@ -56,7 +56,7 @@ def _spare(side: str, threshold: Threshold) -> Column:
 
 
 def _meetings(probes: DataFrame, postings: DataFrame, threshold: Threshold) -> DataFrame:
-    """Probes `a` and postings `b` of different components, on a token that can be the first that two linked sets share."""
+    """Probes `a` and postings `b` of different components, on a token that linked sets could share first."""
     met = _in_every_tile(probes).alias("a").join(postings.alias("b"), ["token", "tile"])
     early_a, early_b = (F.col(f"{side}.position") <= _spare(side, threshold) + 1 for side in "ab")
     return met.where((F.col("a.component") != F.col("b.component")) & early_a & early_b)
@@ -98,9 +98,11 @@ def _with_both(pairs: DataFrame, table: DataFrame, value: Column) -> DataFrame:
 
 def _with_enough_matches(pairs: DataFrame, sets: DataFrame, threshold: Threshold) -> DataFrame:
     """The pairs whose prefixes share a token for each that both have beyond the shingles they can spare."""
-    both = _with_both(pairs, sets, F.struct("doc_id", "size", "unshared", "tokens")).selectExpr("of_a a", "of_b b", "tile")
+    prefix = F.struct("doc_id", "size", "unshared", "tokens")
+    both = _with_both(pairs, sets, prefix).selectExpr("of_a AS a", "of_b AS b", "tile")
     needed = F.least(*(F.col(f"{side}.unshared") + F.size(f"{side}.tokens") - _spare(side, threshold) for side in "ab"))
-    return both.where(F.size(F.array_intersect("a.tokens", "b.tokens")) >= needed).selectExpr("a.doc_id a", "b.doc_id b", "tile")
+    enough = F.size(F.array_intersect("a.tokens", "b.tokens")) >= needed
+    return both.where(enough).selectExpr("a.doc_id AS a", "b.doc_id AS b", "tile")
 
 
 def _verified(pairs: DataFrame, profiled: DataFrame, threshold: Threshold) -> DataFrame:

@@ -79,7 +79,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs
     key, size = F.col("key"), F.col("size")
     last_epoch = F.when(key < F.col("cut_key"), size).when(key == F.col("cut_key"), F.col("cut_words")).otherwise(0)
     taken = F.col("epochs") * size + last_epoch
-    return look_up(keyed, cuts, ["source_key"], "key").select("row", size, "source_size", "target", taken.alias("taken"))
+    planned = look_up(keyed, cuts, ["source_key"], "key")
+    return planned.select("row", size, "source_size", "target", taken.alias("taken"))
 
 
 def _first_words(text: Column, count: Column) -> Column:

@@ -84,7 +84,8 @@ def _mentions(marked: DataFrame, reach: int) -> DataFrame:
 
         def around(terms: Column, span: Column, place: Column) -> Column:
             first = F.greatest(place - reach, F.lit(0))
-            return F.struct(entity(span).alias("entity"), F.slice(terms, first + 1, place + reach - first).alias("near"))
+            near = F.slice(terms, first + 1, place + reach - first)
+            return F.struct(entity(span).alias("entity"), near.alias("near"))
 
         return let(F.flatten(between), lambda terms: F.zip_with(found, places, lambda s, p: around(terms, s, p)))
 

@@ -86,7 +86,8 @@ def _rare_ids(marked: DataFrame, frequent: Broadcast, rare: DataFrame, borders)
     def request(batches):
         for slab in slabs(batches):
             chunks, firsts = chunks_of(slab["text"], borders)
-            missed = pc.indices_nonzero(pc.invert(pc.is_in(chunks, frequent.value["chunk"]))).to_numpy().astype(np.int64)
+            is_frequent = pc.is_in(chunks, frequent.value["chunk"])
+            missed = np.flatnonzero(~is_frequent.to_numpy(zero_copy_only=False))
             row = np.searchsorted(firsts, missed, side="right") - 1
             position = pa.array(missed - firsts[row], pa.int32())
             columns = [*slab.select(_DOCUMENT).take(row).columns, position, chunks.take(missed)]

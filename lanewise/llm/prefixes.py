@@ -76,7 +76,8 @@ def profiles(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
     parts = max(task_count(docs.sparkSession), math.ceil(total / block_bytes))
 
     def count_block(block: pa.Table) -> pa.Table:
-        cells, counts = np.unique(_cells(shingle_sets(block["text"].combine_chunks(), width), parts), return_counts=True)
+        sets = shingle_sets(block["text"].combine_chunks(), width)
+        cells, counts = np.unique(_cells(sets, parts), return_counts=True)
         buckets, lengths = np.unique(cells >> np.uint64(32), return_counts=True)
         lists = {
             "bucket": buckets.astype(np.int32),

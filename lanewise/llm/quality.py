@@ -91,7 +91,9 @@ def allowed_errors(trials: Column, risk: float, significance: Column) -> Column:
         )
 
     start = F.struct(
-        (trials * math.log1p(-risk)).alias("log_term"), F.lit(0.0).alias("tail"), F.lit(-1).cast("long").alias("allowed")
+        (trials * math.log1p(-risk)).alias("log_term"),
+        F.lit(0.0).alias("tail"),
+        F.lit(-1).cast("long").alias("allowed"),
     )
     return F.aggregate(F.sequence(F.lit(0), F.floor(trials * risk)), start, add_term)["allowed"]
 

@@ -60,7 +60,8 @@ def _slice_block(rows: pa.Table) -> pa.Table:
 
 
 def _best_in_block(meeting: pa.StructScalar, k: int) -> pa.RecordBatch:
-    ids, floors, queries = meeting["ids"].values.to_numpy(), meeting["floors"].values.to_numpy(), meeting["queries"].values
+    ids, floors = (meeting[name].values.to_numpy() for name in ("ids", "floors"))
+    queries = meeting["queries"].values
     slices = np.frombuffer(meeting["slices"].as_py(), np.uint64).reshape(-1, len(floors), -(-len(ids) // 64))
     query_ids, weights = queries.field("vec_id").to_numpy(), _matrix(queries.field("levels"), len(floors))
     bases = weights.astype(object) @ floors.astype(object)

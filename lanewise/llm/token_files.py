@@ -97,7 +97,7 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Per stored document: doc_id, its `start` in the sequence, n_tokens, and `ids` as little-endian unsigned 32 bits."""
+    """Per document: doc_id, its `start` in the sequence, n_tokens, and `ids` as little-endian unsigned 32 bits."""
     shards_uri = qualified(spark, f"{folder}/shards")
 
     def read(batches):
@@ -114,7 +114,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
                     }
                     yield pa.record_batch(documents)
 
-    return spread(read_index(spark, folder), "shard").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    shards = spread(read_index(spark, folder), "shard")
+    return shards.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
@@ -134,7 +135,8 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
 
     covered = F.expr(f"sequence(start div {PAGE_TOKENS}, (start + n_tokens - 1) div {PAGE_TOKENS})")
     paged = read_index(spark, folder).withColumn("page", F.explode(covered))
-    pages = settle(paged.groupBy("page").agg(F.collect_list(F.struct("shard", "start", "n_tokens")).alias("on")), "pages")
+    on_page = F.collect_list(F.struct("shard", "start", "n_tokens")).alias("on")
+    pages = settle(paged.groupBy("page").agg(on_page), "pages")
     position = F.col("position")
     asked = positions.select(position.cast("long"), F.expr(f"position div {PAGE_TOKENS}").alias("page"))
     holder = F.get(F.filter("on", lambda one: (one.start <= position) & (position < one.start + one.n_tokens)), 0)

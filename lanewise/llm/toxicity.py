@@ -39,10 +39,11 @@ def _count_terms(batches):
         vocabulary, codes, firsts = words_of(slab["text"])
         forms = plain_forms(vocabulary)[0].dictionary_encode()
         text_no = np.repeat(np.arange(slab.num_rows), np.diff(firsts))
-        uses = pa.table({"term": forms.indices.take(codes), "text": text_no}).group_by(["term", "text"], use_threads=False)
-        uses = uses.aggregate([])
-        labelled = pa.table({"term": uses["term"], **{name: slab[name].take(uses["text"]) for name in ("fold", "label")}})
-        counts = labelled.group_by(["term", "fold"], use_threads=False).aggregate([("label", "count"), ("label", "sum")])
+        every_use = pa.table({"term": forms.indices.take(codes), "text": text_no})
+        term, text = every_use.group_by(["term", "text"], use_threads=False).aggregate([]).columns
+        labelled = pa.table({"term": term, "fold": slab["fold"].take(text), "label": slab["label"].take(text)})
+        groups = labelled.group_by(["term", "fold"], use_threads=False)
+        counts = groups.aggregate([("label", "count"), ("label", "sum")])
         columns = [forms.dictionary.take(counts["term"]), counts["fold"], counts["label_count"], counts["label_sum"]]
         yield from pa.table(columns, ["term", "fold", "documents", "toxic"]).to_batches()
 
@@ -125,19 +126,19 @@ def train(
     is toxic. Without examples of both kinds there are no trees, or no calibration if its fold lacks one.
     """
     labelled = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
-    sample = labelled.agg((F.max("toxic") > 0).cast("int").alias("label")).orderBy(F.xxhash64("doc_id")).limit(max_labels)
+    verdicts = labelled.agg((F.max("toxic") > 0).cast("int").alias("label"))
+    sample = verdicts.orderBy(F.xxhash64("doc_id")).limit(max_labels)
     fold = F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int")
     calibrates = F.col("fold") == CALIBRATION_FOLD
     with released_stashes(docs.sparkSession):
         examples = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(sample), "doc_id")
         examples = settle(examples.withColumn("fold", fold), "examples")
-        base_rate, fitting_rate, calibrating_rate = examples.agg(
-            *(F.coalesce(F.avg(F.when(part, F.col("label"))), F.lit(0.0)) for part in (F.lit(True), ~calibrates, calibrates))
-        ).first()
+        rates = examples.agg(*(F.avg(F.when(part, F.col("label"))) for part in (F.lit(True), ~calibrates, calibrates)))
+        base_rate, fitting_rate, calibrating_rate = (rate or 0.0 for rate in rates.first())
         if not 0 < fitting_rate < 1:
             return ToxicityModel(base_rate)
         lexicon = _learn_lexicon(examples, base_rate)
-        # Boosting makes many short passes over these few megabytes. One ordered partition keeps it quick and repeatable.
+        # Boosting passes over these few megabytes many times. One ordered partition keeps it quick and repeatable.
         described = settle(_with_features(examples, lexicon), "features").coalesce(1).sortWithinPartitions("doc_id")
         booster = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.3, maxBins=64, minInstancesPerNode=3, seed=0)
         forest = booster.fit(described.where(~calibrates))

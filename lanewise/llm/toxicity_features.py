@@ -76,7 +76,7 @@ def _closeness(abusive: np.ndarray, pronouns: np.ndarray, text_no: np.ndarray) -
 
 
 def dense_features(texts: pa.Array, terms: pa.Array, weights: np.ndarray, edition: np.ndarray) -> np.ndarray:
-    """The FEATURES of each text. The learnt lexicon has `weights` (term, edition), and each text reads its `edition`."""
+    """The FEATURES of each text, by its `edition` of the learnt lexicon, which has `weights` (term, edition)."""
     vocabulary, codes, firsts = words_of(texts)
     forms, disguised = plain_forms(vocabulary)
     text_no = np.repeat(np.arange(len(texts)), np.diff(firsts))

@@ -39,7 +39,7 @@ ODD_TEXTS = [
 
 # Odd texts, then a null id, a repeated row, and an id with two texts.
 ODD_ROWS = [
-    *((number, text, None if number % 3 else "en", None if number % 2 else "a") for number, text in enumerate(ODD_TEXTS)),
+    *((n, text, None if n % 3 else "en", None if n % 2 else "a") for n, text in enumerate(ODD_TEXTS)),
     (None, prose(1, 80), "en", "a"),
     (50, prose(2, 80), "en", "b"),
     (50, prose(2, 80), "en", "b"),

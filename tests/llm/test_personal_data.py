@@ -57,7 +57,8 @@ def test_the_sample_corpus_has_the_spans_of_plain_regular_expressions(spark, dat
 
 def test_odd_rows_and_random_fragments_have_the_spans_of_plain_regular_expressions(spark):
     draw = random.Random(0)
-    fragments = [*"a_@@....+- ()é\U0001f600", "1", "255", "256", "0007", "9" * 12, "4111 1111-1111 1111", "x@y.z", "1.2.3"]
+    numbers = ["1", "255", "256", "0007", "9" * 12, "4111 1111-1111 1111"]
+    fragments = [*"a_@@....+- ()é\U0001f600", *numbers, "x@y.z", "1.2.3"]
     rows = [*ODD_ROWS, *((None, "".join(draw.choices(fragments, k=40))) for _ in range(1500))]
     expected = [(row[0], base_listing(row[1])) for row in rows]
     assert all(any(kind in listing for _, listing in expected) for kind in RULES)

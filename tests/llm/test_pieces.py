@@ -25,7 +25,7 @@ def sha256(text):
 
 def test_the_sample_corpus_gets_the_ids_and_texts_of_the_library(spark, data_dir, library):
     encoded = [(doc["doc_id"], library.encode(doc["text"])) for doc in stored(data_dir)]
-    expected = [(doc_id, len(ids), sha256(",".join(map(str, ids))), sha256(library.decode(ids))) for doc_id, ids in encoded]
+    expected = [(i, len(ids), sha256(",".join(map(str, ids))), sha256(library.decode(ids))) for i, ids in encoded]
     assert pieces.splits_at_words(library)
     assert unordered(queries.piece_round_trip(spark, data_dir).collect()) == unordered(expected)
 
@@ -44,4 +44,4 @@ def test_odd_rows_and_random_spacing_get_the_ids_of_the_library_by_any_route(
 
 def test_a_corpus_without_rows_or_without_text_has_no_ids(spark, model):
     assert pieces.decode(pieces.encode(documents(spark, []), model), model).count() == 0
-    assert unordered(pieces.decode(pieces.encode(documents(spark, [(1, None)]), model), model).collect()) == [(1, [], "")]
+    assert pieces.decode(pieces.encode(documents(spark, [(1, None)]), model), model).collect() == [(1, [], "")]

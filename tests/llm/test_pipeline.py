@@ -24,7 +24,7 @@ def folder(spark, tmp_path_factory):
 def test_every_decision_reaches_the_token_ids(spark, folder):
     library = SentencePieceProcessor(model_file=str(tokenizer_file(PIECE_MODEL)))
     decoded = sorted((row.doc_id, library.decode(row.ids)) for row in corpus_pipeline.run(spark, folder).collect())
-    assert decoded == [*((number, prose(number, 100)) for number in range(300)), (404, f"{prose(404, 100)} token=[SECRET]")]
+    assert decoded == [*((n, prose(n, 100)) for n in range(300)), (404, f"{prose(404, 100)} token=[SECRET]")]
 
 
 KEPT_ODD_IDS = {

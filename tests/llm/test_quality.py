@@ -67,7 +67,10 @@ def test_the_true_rejection_rate_is_controlled_across_strata_where_labels_overla
     draw, rules = random.Random(0), {"x": "x", "y": "y"}
     sizes = {**{f"s{number}": 1200 for number in range(12)}, "small": 60, None: 1200}
     rows = [(stratum, number % 2) for stratum, size in sizes.items() for number in range(size)]
-    values = [(n, s, n, False, *(draw.random() ** (1 if good else 0.1) for _ in rules)) for n, (s, good) in enumerate(rows)]
+    values = [
+        (number, stratum, number, False, *(draw.random() ** (1 if good else 0.1) for _ in rules))
+        for number, (stratum, good) in enumerate(rows)
+    ]
     schema = "doc_id long, stratum string, text_hash long, base_failed boolean, x double, y double"
     verdicts = labels(spark, [(number, good, 0) for number, (_, good) in enumerate(rows)])
     surviving = {}

@@ -48,7 +48,7 @@ def test_odd_rows_and_borders_have_the_spans_of_plain_regular_expressions(spark)
 def test_only_what_many_owners_hold_in_many_repositories_is_an_example(spark):
     copied = [(number, f"use {TOKEN} here", "en", f"owner{number % 5}") for number in range(10)]
     one_owner = [(100 + number, f"use {OTHER_TOKEN} here", "en", "busy") for number in range(40)]
-    few_repositories = [(200 + number % 9, "secret: 'q8Zk2mWx7Rt4'", "en", f"owner{number % 9}") for number in range(27)]
+    few_repositories = [(200 + n % 9, "secret: 'q8Zk2mWx7Rt4'", "en", f"owner{n % 9}") for n in range(27)]
     others = [(300, "password = your_password_here"), (301, "anOrdinaryButVeryLongIdentifier2024"), (302, None)]
     scanned = {row.doc_id: row for row in scan(spark, copied + one_owner + few_repositories + others).collect()}
 

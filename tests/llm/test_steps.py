@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from lanewise.llm import spans, steps
 from lanewise.llm.expressions import running
-from tests.llm.corpora import unordered
 
 
 def test_prefix_sums_run_across_ranges_but_not_across_groups(spark):

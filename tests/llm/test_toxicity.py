@@ -45,7 +45,8 @@ def test_features_see_through_disguises_and_stay_within_their_text():
 
 def test_an_unlisted_slur_is_learnt_and_found_at_the_very_end_of_a_text_and_odd_rows_are_scored(spark):
     rows = [(100 + n, prose(n, 20 + 7 * (n % 50)) + " grobnak" * (n % 5 == 0)) for n in range(400)]
-    verdicts = labels(spark, [*((100 + n, 1, int(n % 5 == 0)) for n in range(400)), (None, 1, 1), (0, 1, 0), (1, 1, None)])
+    odd_labels = [(None, 1, 1), (0, 1, 0), (1, 1, None)]
+    verdicts = labels(spark, [*((100 + n, 1, int(n % 5 == 0)) for n in range(400)), *odd_labels])
     model = toxicity.train(documents(spark, [*rows, *ODD_ROWS]), verdicts, max_labels=350, trees=5)
     assert model.lexicon["term"][0].as_py() == "grobnak"
     scores = model.score(documents(spark, [*ODD_ROWS, (99, prose(999, 300) + " Grobnak!")])).collect()
@@ -58,4 +59,5 @@ def test_an_unlisted_slur_is_learnt_and_found_at_the_very_end_of_a_text_and_odd_
 @pytest.mark.parametrize("verdicts, score", [([], 0.0), ([(50, 1, 1)], 1.0)])
 def test_without_examples_of_both_kinds_every_text_gets_the_base_rate(spark, verdicts, score):
     docs = documents(spark, ODD_ROWS)
-    assert [row.score for row in toxicity.train(docs, labels(spark, verdicts)).score(docs).collect()] == [score] * len(ODD_ROWS)
+    scored = toxicity.train(docs, labels(spark, verdicts)).score(docs)
+    assert [row.score for row in scored.collect()] == [score] * len(ODD_ROWS)
