@@ -35,7 +35,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Replace live credentials by [SECRET], and leave widely copied examples. Every row stays, and a null text null."""
     rows = docs.select(F.struct("*").alias("document"), "doc_id", "source", "text")
     scanned = secret_scan.scan_secrets(rows, repository="doc_id", owner="source")
-    return _recounted(scanned.select(F.col("document").withField("text", F.col("redacted")).alias("row")).select("row.*"))
+    redacted = F.col("document").withField("text", F.col("redacted"))
+    return _recounted(scanned.select(redacted.alias("row")).select("row.*"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,9 +63,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the STAGES to the `documents` table, each written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    with released_stashes(spark):
-        for number, (name, stage) in enumerate(STAGES, 1):
-            docs = stash(stage(spark, docs, sf_dir), name, keep=number == len(STAGES))
-    return docs
+    """Apply the STAGES to the `documents` table. Each result is stored until the next one is."""
+
+    def after(count: int) -> DataFrame:
+        if not count:
+            return read_table(spark, sf_dir, "documents")
+        name, stage = STAGES[count - 1]
+        with released_stashes(spark):
+            return stash(stage(spark, after(count - 1), sf_dir), name, keep=True)
+
+    return after(len(STAGES))
