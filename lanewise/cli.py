@@ -75,7 +75,7 @@ class Site:
 
     @cached_property
     def boxes(self) -> BoxSource:
-        """The user's network if one is named, with its own class names if it has any; else the stored tracker output."""
+        """The user's network if one is named, with its own class names if any; else the stored tracker output."""
         if not self.args.model:
             return tracker_output(self.table("tracker_frames"), self.table("object_classes"))
         detector = OnnxDetector(qualified(self.spark, self.args.model))

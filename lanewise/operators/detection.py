@@ -178,7 +178,8 @@ def detect_in_recordings(
 def raw_frames(batches: DataFrame) -> DataFrame:
     """The frames in which the detector found something, as TRACKER_FRAMES."""
     frames = batches.select("video_id", "start", F.posexplode("matrices").alias("place", "raw"))
-    return frames.where(F.size("raw") > 0).select("video_id", (F.col("start") + F.col("place")).alias("frame_id"), "raw")
+    frame_id = (F.col("start") + F.col("place")).alias("frame_id")
+    return frames.where(F.size("raw") > 0).select("video_id", frame_id, "raw")
 
 
 def _outcomes(videos: DataFrame, batches: DataFrame, is_cut_off: Column) -> DataFrame:

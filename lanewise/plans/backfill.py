@@ -95,9 +95,12 @@ def _run_days(
     def report(some: Sequence[str]) -> None:
         write_reports(lake, detections.where(F.col("date").isin(some)), cameras, periods)
 
+    def summarise(some: Sequence[str]) -> None:
+        append_summary(lake.summary, detections, run_time, some, periods)
+
     passed = F.col("validation") == "passed"
     unreported = together_or_day_by_day(dates_of(days.where(passed)), report)
-    unsummed = together_or_day_by_day(dates, lambda some: append_summary(lake.summary, detections, run_time, some, periods))
+    unsummed = together_or_day_by_day(dates, summarise)
     counts = rows_of_run(lake.summary, run_time, dates).groupBy("date").agg(F.count("*").alias("summary_rows"))
     days = days.withColumn("report_written", passed & ~F.col("date").isin(list(unreported)))
     return days.join(counts, "date", "left").fillna(0, "summary_rows"), unreported | unsummed

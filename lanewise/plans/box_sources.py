@@ -19,7 +19,7 @@ from lanewise.vision.video import VideoReader
 
 
 class Delivery(NamedTuple):
-    """Boxes with date, camera, period, frame_id, box_no and the fields of BOX, and the ids of the videos with frames."""
+    """Boxes with date, camera, period, frame_id, box_no and the fields of BOX; the ids of the videos with frames."""
 
     boxes: DataFrame
     video_ids: DataFrame

@@ -55,7 +55,10 @@ class NightlyRun:
         self.lake, self.recordings, self.cameras, self.source = lake, recordings, cameras, source
         self.day, self.root, self.periods = day, root, periods
         self._skips_done_dates = not (run_id or day)
-        self._folder = RunFolder.next_of(lake, "all") if self._skips_done_dates else RunFolder.named(lake, run_id or str(day))
+        if self._skips_done_dates:
+            self._folder = RunFolder.next_of(lake, "all")
+        else:
+            self._folder = RunFolder.named(lake, run_id or day.isoformat())
         self.journal = self._folder.journal(retry_delay)
 
     def run(self, stop_on_failed_check: bool = False) -> DataFrame:
@@ -133,7 +136,8 @@ class NightlyRun:
 
     def _preprocess(self) -> None:
         lake, run_time = self.lake, self.journal.run_time
-        videos = manifest.videos_of(intake.snapshot_manifest(lake, lake.log.read(), self.cameras, self.day or run_time.date()))
+        snapshot = intake.snapshot_manifest(lake, lake.log.read(), self.cameras, self.day or run_time.date())
+        videos = manifest.videos_of(snapshot)
         if self.day:
             videos = videos.where(F.col("date") == folder_date(self.day))
         elif self._done_videos is not None:

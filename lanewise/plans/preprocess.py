@@ -58,7 +58,8 @@ def preprocess_clips(
     named = materialise(clips.select("video_id").withColumns(naming.video_id_parts()))
     misnamed = named.where(F.col("period").isNull()).select("video_id")
     save_findings(misnamed, lake.findings("misnamed_clips"), "clips have an id that names no partition")
-    return process_videos(lake, named.where(F.col("period").isNotNull()), clip_output(clips, detector, classes), run_time)
+    videos = named.where(F.col("period").isNotNull())
+    return process_videos(lake, videos, clip_output(clips, detector, classes), run_time)
 
 
 def process_videos(

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
+OBJECT_STORES = ("s3", "s3a", "gs", "oss", "wasb", "wasbs")
+
 # The folders stashed so far in each open `released_stashes` block, innermost first.
 _open_blocks: ContextVar[tuple[list[str], ...]] = ContextVar("open_blocks", default=())
 
@@ -56,6 +58,11 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Cannot rename {path} to {new_path}")
 
 
+def renames_atomically(spark: SparkSession, path: str) -> bool:
+    """False on object stores, where renaming a folder copies every file in it."""
+    return qualified(spark, path).partition(":")[0] not in OBJECT_STORES
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that `spark.checkpoint.dir` names. Only a local session may go without one."""
     context = spark.sparkContext

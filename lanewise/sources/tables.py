@@ -110,9 +110,10 @@ class PartitionedTable:
         """Replace the partitions that get rows and leave all others untouched.
 
         Each partition arrives by renaming a finished folder, so after a stop it is whole or absent.
-        Spark does that one partition at a time; a table's first load needs only a single renaming.
+        Spark does that one partition at a time; a table's first load needs only a single renaming,
+        where the store can do that without copying.
         """
-        if storage.exists(self.spark, self.path):
+        if storage.exists(self.spark, self.path) or not storage.renames_atomically(self.spark, self.path):
             self._write(self._balanced(rows), "overwrite", partitionOverwriteMode="dynamic")
         else:
             draft = replace(self, path=f"{self.path}.draft-{uuid.uuid4().hex}")

@@ -31,7 +31,8 @@ def tail_topics(
     watch: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Append every record of the subscribed topics, decoded, to a table as it arrives, and hand it to `watch`."""
-    return runner.append_and_watch(manifest.decoded_records(manifest.subscribed(records, cameras)), folder, watch, every)
+    decoded = manifest.decoded_records(manifest.subscribed(records, cameras))
+    return runner.append_and_watch(decoded, folder, watch, every)
 
 
 def take_in_manifest(records: DataFrame, cameras: DataFrame, folder: str, every: str | None = None) -> DataFrame:

@@ -88,7 +88,8 @@ def track_motion(frames: DataFrame, folder: str, every: str | None = None, bucke
         known = known.select(*key, *BOX.names, F.struct(*MOTION.names).alias("stored"), "only_leads_in")
         boxes = arrived.join(known, key, "left_anti").unionByName(known, allowMissingColumns=True)
         is_settled = F.col("only_leads_in").eqNullSafe(True) | F.col("stored").eqNullSafe(F.struct(*MOTION.names))
-        changed = with_motion(boxes).where(~is_settled).withColumn("hour", layout.frame_hour()).withColumns(in_partition)
+        changed = with_motion(boxes).where(~is_settled)
+        changed = changed.withColumn("hour", layout.frame_hour()).withColumns(in_partition)
         table.upsert(save(changed.select(*MOVING_BOXES.names), f"{folder}/changes"), key)
 
     runner.for_each_batch(frames.drop("timestamp"), folder, apply, every, condense=distinct_frames)
@@ -98,10 +99,13 @@ def track_motion(frames: DataFrame, folder: str, every: str | None = None, bucke
 def _hours_needed(touched: DataFrame, listed: DataFrame) -> DataFrame:
     """Of each track's hours, the touched ones and their neighbours. One that `only_leads_in` cannot change."""
     both = touched.withColumn("touched", F.lit(True)).unionByName(listed.withColumn("touched", F.lit(False)))
-    hours = both.groupBy(*TRACK_HOURS.names).agg(F.bool_or("touched").alias("touched"), F.every("touched").alias("is_new"))
+    hours = both.groupBy(*TRACK_HOURS.names).agg(
+        F.bool_or("touched").alias("touched"), F.bool_and("touched").alias("is_new")
+    )
     in_order = Window.partitionBy(*TRACK).orderBy("hour")
     may_change = F.col("touched") | F.lag("touched", default=False).over(in_order)
-    marked = hours.withColumns({"only_leads_in": ~may_change, "leads_in": F.lead("touched", default=False).over(in_order)})
+    leads_in = F.lead("touched", default=False).over(in_order)
+    marked = hours.withColumns({"only_leads_in": ~may_change, "leads_in": leads_in})
     return marked.where(F.col("leads_in") | ~F.col("only_leads_in"))
 
 
@@ -118,7 +122,8 @@ def track_visits(
     table = PartitionedTable(frames.sparkSession, f"{folder}/table", VISITS, _BY_TRACK, order_by=["video_id"])
 
     def merge(batch: DataFrame) -> DataFrame:
-        arrived = save(_with_track_place(_short_visits(batch, max_gap), bucket).select(*VISITS.names), f"{folder}/arrived")
+        placed = _with_track_place(_short_visits(batch, max_gap), bucket)
+        arrived = save(placed.select(*VISITS.names), f"{folder}/arrived")
         stored, tracks = table.read_around(arrived), arrived.select(*TRACK).distinct()
         intervals = stored.join(tracks, list(TRACK), "left_semi").unionByName(arrived)
         return _merge_visits(intervals, max_gap).unionByName(stored.join(tracks, list(TRACK), "left_anti"))

@@ -123,5 +123,6 @@ class OnnxDetector:
         batch = batch if isinstance(batch, int) else len(pictures)
         padded = np.zeros((len(pictures) + -len(pictures) % batch, channels, PICTURE_SIZE, PICTURE_SIZE), np.float32)
         padded[: len(pictures)] = resize(planes / 255)
-        outputs = [self._session.run(None, {model_input.name: feed})[0] for feed in np.split(padded, len(padded) // batch)]
+        feeds = np.split(padded, len(padded) // batch)
+        outputs = [self._session.run(None, {model_input.name: feed})[0] for feed in feeds]
         return decode_head(np.concatenate(outputs)[: len(pictures)], self.min_confidence)

@@ -47,7 +47,8 @@ DAMAGES = ["string", "double", "uint32", "no footer", "garbled footer"]
 
 def add_damaged_file(partition: Path, damage: str) -> Path:
     """A file that is spoilt on purpose: its track_id has another type, or its footer is made-up bytes."""
-    file, rows = partition / "part-damaged.parquet", arrow_table("detections", [detection()]).select(DETECTION_FILE.names)
+    file = partition / "part-damaged.parquet"
+    rows = arrow_table("detections", [detection()]).select(DETECTION_FILE.names)
     if damage.endswith("footer"):
         file.write_bytes(b"not a Parquet file" if damage == "no footer" else b"PAR1" + b"\xff" * 9 + b"\x09\0\0\0PAR1")
     else:

@@ -190,7 +190,8 @@ def test_speeds_use_the_recordings_rate_or_else_thirty(check):
         "detections": track(1, *points) + track(1, *points, period=TEN),
         "recordings": [recording(fps=31.0), recording(period=TEN, fps=0.0)],
     }
-    check("clock_speeds", "fps step_count mean_speed max_speed", [(31, 2, 70.0, 310), (30, 2, 2100 / 31, 300)], **tables)
+    expected = [(31, 2, 70.0, 310), (30, 2, 2100 / 31, 300)]
+    check("clock_speeds", "fps step_count mean_speed max_speed", expected, **tables)
 
 
 def test_minutes_start_every_1800_frames_and_quiet_ones_count(check):
@@ -227,7 +228,8 @@ def test_weeks_run_from_monday_to_sunday_over_the_latest_rows(spark, tmp_path):
 
 
 def test_congestion_ranks_by_magnitude_then_vehicles_then_name(check):
-    scores = [("a", 5.0, 1), ("c", 5.0, 2), ("b", -5.0, 2), ("d", -9.0, 1), ("e", INF, 1), ("f", 99.0, 1), (None, 99.0, 1)]
+    scores = [("a", 5.0, 1), ("c", 5.0, 2), ("b", -5.0, 2), ("d", -9.0, 1)]
+    scores += [("e", INF, 1), ("f", 99.0, 1), (None, 99.0, 1)]
     rows = [on(2, vehicles, camera=camera, congestion_score=score) for camera, score, vehicles in scores]
     rows.append(on(2, camera="f", congestion_score=None, timestamp=LATER))
     expected = [(1, "d", -9, 4), (2, "b", -5, 4), (3, "c", 5, 4)]

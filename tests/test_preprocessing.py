@@ -63,7 +63,11 @@ def test_resuming_after_a_stop_leaves_stored_videos_alone(lake, records, cameras
 
 def test_resuming_counts_the_rows_that_really_reached_the_table(lake, records, cameras, frames, classes, monkeypatch):
     write = PartitionedTable.replace_partitions
-    monkeypatch.setattr(PartitionedTable, "replace_partitions", lambda table, rows: write(table, rows.where("frame_id = 0")))
+
+    def write_first_frames(table, rows):
+        write(table, rows.where("frame_id = 0"))
+
+    monkeypatch.setattr(PartitionedTable, "replace_partitions", write_first_frames)
     states = preprocess.resume_preprocessing(lake, records, cameras, tracker_output(frames, classes), NOON)
     assert rows_of(states.where("state = 'processed'"), "row_count") == [(1,), (1,)]
 
@@ -98,10 +102,12 @@ def test_a_write_that_fails_while_the_result_is_compacted_again_loses_no_partiti
     compacted = detection_table(spark, lake.path("compacted_detections"))
     maintenance.compact(lake, rows.union(rows))
     with monkeypatch.context() as patched, pytest.raises(Exception, match="disk is full"):
-        patched.setattr(maintenance, "spread", lambda rows, *_: rows.withColumn("frame_id", F.raise_error("disk is full").cast("int")))
+        failing = F.raise_error("disk is full").cast("int")
+        patched.setattr(maintenance, "spread", lambda rows, *_: rows.withColumn("frame_id", failing))
         maintenance.compact(lake, compacted.read())
     assert_same_rows(compacted.read(), rows)
-    assert rows_of(maintenance.compact(lake, compacted.read()), "rows_before", "rows_after", "file_count") == [(2, 2, 1)] * 3
+    figures = maintenance.compact(lake, compacted.read())
+    assert rows_of(figures, "rows_before", "rows_after", "file_count") == [(2, 2, 1)] * 3
     assert_same_rows(compacted.read(), rows)
 
 

@@ -4,6 +4,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lanewise.queries.catalogue import all_queries, all_statements
 from tests.comparing import assert_matches_sql, plan_of
@@ -15,7 +16,29 @@ DOES_NOT_SCALE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|Exchange S
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir, awkward_dir):
+def unsound_steps(spark):
+    """Collects the plans that don't scale among all that are written or checkpointed on the way to a result."""
+    found = []
+
+    def watch(patch, owner, name, rows_of):
+        original = getattr(owner, name)
+
+        def watched(self, *arguments, **options):
+            if DOES_NOT_SCALE.search(plan := plan_of(rows_of(self))):
+                found.append(plan)
+            return original(self, *arguments, **options)
+
+        patch.setattr(owner, name, watched)
+
+    with pytest.MonkeyPatch.context() as patch:
+        watch(patch, type(spark.range(0)), "checkpoint", lambda rows: rows)
+        for name in "parquet", "text":
+            watch(patch, DataFrameWriter, name, lambda writer: writer._df)
+        yield found
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, awkward_dir, unsound_steps):
     """Starts the selected queries a few at a time; one alone would leave most cores idle."""
     folders = {"sample": data_dir, "awkward": awkward_dir}
 
@@ -31,7 +54,8 @@ def results(request, spark, data_dir, awkward_dir):
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_returns_what_its_sql_returns(results, name, tables):
+def test_query_returns_what_its_sql_returns(results, unsound_steps, name, tables):
     plan, rows, folder = results[name, tables].result()
     assert assert_matches_sql(rows, STATEMENTS[name], folder) > 0
     assert not DOES_NOT_SCALE.search(plan)
+    assert not unsound_steps, unsound_steps.pop()

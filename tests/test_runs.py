@@ -25,7 +25,8 @@ FIRST_BACKFILL = f"backfill-{DAY}-{LAST_DAY}.1"
 @pytest.fixture
 def nightly(spark, lake, cameras, classes):
     """Runs over a clean day, and a day that fails validation because of an unknown class."""
-    frames = [raw_frame(0, raw_box(class_id=99.0 * (date == BAD_DATE)), date=date) for date in (DATE, BAD_DATE, LAST_DATE)]
+    class_ids = {DATE: 0.0, BAD_DATE: 99.0, LAST_DATE: 0.0}
+    frames = [raw_frame(0, raw_box(class_id=class_id), date=date) for date, class_id in class_ids.items()]
     source = tracker_output(building.table(spark, "tracker_frames", frames), classes)
 
     def new_run(day=None, dates=(DATE, BAD_DATE)):

@@ -14,7 +14,7 @@ from lanewise.sources.tables import PartitionedTable
 from lanewise.streaming import announcements, frames, summary
 from lanewise.streaming.layout import FRAMES_PER_HOUR, TRACKS_PER_RANGE
 from tests import awkward, building
-from tests.building import DATE, NINE, TEN, box, detection, frame, message, raw_box, raw_frame
+from tests.building import NINE, TEN, box, detection, frame, message, raw_box, raw_frame
 from tests.comparing import assert_matches_sql, assert_same_rows, data_files
 from tests.failures import stopping_at
 
@@ -97,7 +97,7 @@ def test_one_new_frame_costs_the_same_whatever_other_cameras_and_earlier_hours_h
         return rows
 
     def deliver(*sightings) -> tuple[int, int]:
-        """Runs a batch of (camera, hour) with one box each; the stored rows that it read and the files that it wrote."""
+        """Runs a batch with a box per (camera, hour); the stored rows that it read and the files that it wrote."""
         offset = next(offsets)
         rows = [
             detection(hour * FRAMES_PER_HOUR + offset, camera=camera, track_id=float(hour * TRACKS_PER_RANGE))
