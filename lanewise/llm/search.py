@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanewise.functions.numbers import is_finite
 from lanewise.llm.bit_slices import to_bitmaps, to_slices, top_rows, values_at, weighted_sums
 from lanewise.llm.steps import settle
 from lanewise.session import spread, task_count
@@ -22,8 +23,8 @@ QUERIES_PER_BLOCK = 256
 # Queries are summed together until their terms take this many 64-bit words, which a processor's cache holds.
 WORDS_AT_ONCE = 2**19
 
-# No inner product of two vectors below this squared length leaves the range of a long.
-MAX_SQUARED_LENGTH = 2.0**62
+# Levels and scores stop at these magnitudes, so that they and the difference of two levels fit into a long.
+MAX_LEVEL, MAX_SCORE = 2**61, 2**63 - 1
 
 _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
@@ -31,14 +32,14 @@ _HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int
 def quantise(vectors: DataFrame, scale: int = 256) -> DataFrame:
     """Rows (vec_id, embedding) as (vec_id, levels), with floor(scale * x) for each component x.
 
-    Left out are rows without id, null vectors, vectors with a null or non-finite component, and
-    vectors so long that a score might not fit into a long.
+    Left out are rows without id, null vectors, and vectors with a null or non-finite component.
     """
-    scaled = F.transform("embedding", lambda x: scale * x.cast("double"))
-    usable = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x) < MAX_SQUARED_LENGTH
-    return vectors.where(F.col("vec_id").isNotNull() & usable).select(
-        F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("levels")
-    )
+
+    def level(x: Column) -> Column:
+        return F.floor(F.greatest(F.least(scale * x.cast("double"), F.lit(MAX_LEVEL)), F.lit(-MAX_LEVEL)))
+
+    usable = vectors.where(F.col("vec_id").isNotNull() & F.forall("embedding", lambda x: is_finite(x)))
+    return usable.select(F.col("vec_id").cast("long"), F.transform("embedding", level).alias("levels"))
 
 
 def _matrix(levels: pa.ListArray, width: int) -> np.ndarray:
@@ -71,8 +72,8 @@ def _best_in_block(meeting: pa.StructScalar, k: int) -> pa.RecordBatch:
         sums, excess = weighted_sums(slices, weights[some])
         for number, rows in enumerate(top_rows(sums, to_bitmaps(ids != query_ids[some, None]), k)):
             query_id, base = query_ids[first + number], bases[first + number] - excess[number]
-            scored = zip(ids[rows], values_at(sums[:, number], rows))
-            hits += [{"query_id": query_id, "vec_id": vec_id, "score": base + value} for vec_id, value in scored]
+            scores = (min(max(base + value, -MAX_SCORE), MAX_SCORE) for value in values_at(sums[:, number], rows))
+            hits += [{"query_id": query_id, "vec_id": i, "score": score} for i, score in zip(ids[rows], scores)]
     return pa.RecordBatch.from_pylist(hits, _HITS)
 
 

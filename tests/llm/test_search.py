@@ -40,11 +40,17 @@ def test_ties_signs_and_uneven_lengths_rank_as_in_comparing_all_pairs(spark, val
 
 def test_unusable_vectors_take_no_part_and_few_candidates_give_few_rows(spark):
     usable = [(1, [1.0, 2.0]), (2, [0.5, -1.0]), (3, [])]
-    unusable = [(4, None), (5, [1.0, None]), (6, [math.nan]), (7, [-math.inf]), (8, [3e38]), (None, [1.0])]
+    unusable = [(4, None), (5, [1.0, None]), (6, [math.nan]), (7, [-math.inf]), (None, [1.0])]
     rows = vectors(spark, [*usable, *unusable, usable[0], (2, [0.25, 9.0])])
     assert unordered(search.top_k(rows, rows, 5).collect()) == all_products(usable, 5)
 
 
+def test_huge_components_take_part_and_scores_stop_at_the_range_of_a_long(spark):
+    rows = vectors(spark, [(1, [2.0**40]), (2, [1.0]), (3, [-3e38])])
+    found = search.top_k(rows.where("vec_id = 2"), rows, 5).collect()
+    assert unordered(found) == [(2, 1, 1, 2**56), (2, 2, 3, -search.MAX_SCORE)]
+
+
 def test_no_queries_or_no_other_candidates_give_no_rows(spark):
     one, none = vectors(spark, [(1, [1.0])]), vectors(spark, [])
     assert [search.top_k(*inputs, 5).count() for inputs in ((one, none), (none, one), (one, one))] == [0, 0, 0]
