@@ -37,7 +37,9 @@ def announce(
     if day:
         messages = messages.where(F.col("date") == folder_date(day))
     if skip_announced:
-        messages = messages.join(manifest.ready_messages(lake.log.read()), ["topic", "video_path"], "left_anti")
+        # A day's own messages spell out its date, so no others need to be parsed.
+        records = lake.log.read().where(F.col("value").cast("string").contains(folder_date(day) if day else ""))
+        messages = messages.join(manifest.ready_messages(records), ["topic", "video_path"], "left_anti")
     lake.log.publish(messages.select("topic", encode_message().alias("value")))
 
     cameras = footage.day_folders(recordings, root).select("camera").distinct()

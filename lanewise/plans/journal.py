@@ -1,13 +1,18 @@
 """A run's record of its own steps, which lets a restart pick up where it stopped."""
 
 import datetime
+import io
 import logging
 import time
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from lanewise.schemas import INT, STRING, TIMESTAMP, record
 from lanewise.sources import storage
@@ -51,9 +56,9 @@ class Journal:
     def record(self, step: str, status: str, detail: str | None = None, attempt: int = 1) -> datetime.datetime:
         """Add an entry and return its time."""
         moment = now()
-        values = zip(ENTRY, (step, attempt, status, detail, moment))
-        entry = [F.lit(value).cast(field.dataType).alias(field.name) for field, value in values]
-        self.spark.range(1, numPartitions=1).select(*entry).write.mode("append").parquet(self.path)
+        entry, file = dict(zip(ENTRY.names, (step, attempt, status, detail, moment))), io.BytesIO()
+        pq.write_table(pa.Table.from_pylist([entry], to_arrow_schema(ENTRY)), file)
+        storage.put(self.spark, self.path, f"part-{uuid.uuid4().hex}.parquet", file.getvalue())
         return moment
 
     def run(self, step: str, action: Callable[[], object]) -> None:

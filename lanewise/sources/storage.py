@@ -50,6 +50,17 @@ def mark(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def put(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
+    """Add a small file to a folder without a Spark job. Readers see it whole or not at all."""
+    file_system, hidden = _locate(spark, f"{folder}/_{name}")
+    stream = file_system.create(hidden)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+    rename(spark, f"{folder}/_{name}", f"{folder}/{name}")
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     file_system, location = _locate(spark, path)
