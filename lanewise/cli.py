@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.conventions import FOOTAGE_ROOT, PERIODS
-from lanewise.errors import DataError
+from lanewise.errors import DataError, OpenDaysError
 from lanewise.operators.calendar import dates_between
 from lanewise.plans import backfill, checks, intake, maintenance, preprocess, summaries
 from lanewise.plans.box_sources import BoxSource, detector_output, tracker_output
@@ -168,7 +168,7 @@ def _backfill(site: Site, args: argparse.Namespace) -> None:
     outcomes, open_dates = backfill.backfill(site.lake, *inputs, args.first, args.last, **options)
     outcomes.show(len(dates), truncate=False)
     if open_dates:
-        raise DataError(f"These days stay open: {', '.join(open_dates)}")
+        raise OpenDaysError(open_dates)
 
 
 def _compact(site: Site, args: argparse.Namespace) -> None:

@@ -19,3 +19,11 @@ class ValidationError(DataError):
     def __init__(self, date: str, check: str, problem: str) -> None:
         super().__init__(f"{date} failed the {check} check: {problem}")
         self.check = check
+
+
+class OpenDaysError(DataError):
+    """A job finished its other days, but could not finish these `dates`."""
+
+    def __init__(self, dates: list[str]) -> None:
+        super().__init__(f"These days stay open: {', '.join(dates)}")
+        self.dates = dates

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.conventions import FOOTAGE_ROOT, PARTITION, PERIODS
-from lanewise.errors import DataError
+from lanewise.errors import DataError, OpenDaysError
 from lanewise.functions.naming import folder_date
 from lanewise.operators import manifest
 from lanewise.operators.calendar import dates_of
@@ -65,7 +65,7 @@ class NightlyRun:
         """Run the steps that are still to do, and return the summary rows of this run.
 
         The summary is appended whatever the checks say, unless `stop_on_failed_check` is set. A day
-        whose files cannot be read holds up no other, but the run then ends with an error and stays unfinished.
+        whose files cannot be read holds up no other, but the run then ends with an error, and the next tries it again.
         """
         self.journal.run("announce", self._announce)
         self.journal.run("preprocess", self._preprocess)
@@ -77,10 +77,23 @@ class NightlyRun:
             if stop_on_failed_check:
                 raise
             log.warning("Summarising in spite of failed checks: %s", error)
-        self.journal.run("aggregate", self._aggregate)
+        try:
+            self.journal.run("aggregate", self._aggregate)
+        except OpenDaysError as error:
+            if self._skips_done_dates:
+                self._finish_without(error.dates)
+            raise
         self._folder.finish()
         return summaries.rows_of_run(self.lake.summary, self.journal.run_time, self.dates)
 
+    def _finish_without(self, dates: Sequence[str]) -> None:
+        """Leave some dates to the next run. Were this one to stay open for them, it would keep new days waiting."""
+        save(materialise(self._videos().where(~F.col("date").isin(*dates))), f"{self._folder.path}/videos")
+        self._folder.finish()
+
+    def _videos(self) -> DataFrame:
+        return self.lake.spark.read.schema(VIDEOS).parquet(f"{self._folder.path}/videos")
+
     def _check(self) -> None:
         """Presence, then validation of the days with rows, then reports for the days that pass."""
         self.journal.run("presence", self._presence)
@@ -112,9 +125,7 @@ class NightlyRun:
         """The dates that the run checks and summarises after preprocessing; None for all that are stored."""
         if self.day:
             return [folder_date(self.day)]
-        if self._done_videos is None:
-            return None
-        return dates_of(self.lake.spark.read.schema(VIDEOS).parquet(f"{self._folder.path}/videos"))
+        return None if self._done_videos is None else dates_of(self._videos())
 
     @cached_property
     def _detections(self) -> DataFrame:
@@ -161,4 +172,6 @@ class NightlyRun:
             summaries.append_summary(self.lake.summary, self._detections, self.journal.run_time, dates, self.periods)
 
         if broken := together_or_day_by_day([*filter(None, self.lake.detections.folders(self.dates))], append):
-            raise DataError(f"{', '.join(broken)} could not be summarised: {next(iter(broken.values()))}")
+            for date, error in broken.items():
+                self.journal.record(date, FAILED, error)
+            raise OpenDaysError(list(broken))

@@ -2,8 +2,9 @@
 
 from lanewise.operators.frames import flatten_frames
 from lanewise.operators.motion import detections_from_frames, with_motion
-from lanewise.operators.summary import merge_tallies, summarise_traffic, tally_traffic
-from lanewise.sources.datasets import read_table
+from lanewise.operators.summary import summarise_traffic
+from lanewise.sources.datasets import read_table, stream_table
+from lanewise.streaming.summary import traffic_summary
 from tests import building
 from tests.building import NAN, box, detection, frame
 from tests.comparing import assert_same_rows
@@ -49,7 +50,9 @@ def test_summary_counts_vehicles_and_frames_and_scores_them(spark):
     )
 
 
-def test_tallies_of_parts_merge_into_the_summary_of_the_whole(spark, awkward_dir):
+def test_running_totals_of_parts_add_up_to_the_summary_of_the_whole(spark, awkward_dir, tmp_path):
     detections = read_table(spark, awkward_dir, "detections")
-    first, second = (tally_traffic(detections.where(f"frame_id % 2 = {rest}")) for rest in (0, 1))
-    assert_same_rows(merge_tallies(first.union(second)), merge_tallies(tally_traffic(detections), are_distinct=True))
+    for rest in 0, 1:
+        detections.where(f"frame_id % 2 = {rest}").write.mode("append").parquet(f"{tmp_path}/detections.parquet")
+        so_far = traffic_summary(stream_table(spark, str(tmp_path), "detections"), f"{tmp_path}/state")
+    assert_same_rows(so_far, summarise_traffic(detections.distinct()))

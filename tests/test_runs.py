@@ -77,13 +77,17 @@ def test_a_later_run_for_all_dates_takes_only_the_new_day_and_its_restart_double
 
 def test_a_retyped_file_gets_a_verdict_and_the_night_finishes_the_other_days(spark, lake, nightly):
     store(lake, [detection(camera="camera2", date=BAD_DATE)])
-    building.add_damaged_file(data_files(lake.detections.path)[0].parent, "double")
-    with pytest.raises(DataError, match=f"{BAD_DATE} could not be summarised"):
+    damaged = building.add_damaged_file(data_files(lake.detections.path)[0].parent, "double")
+    with pytest.raises(DataError, match=f"stay open: {BAD_DATE}"):
         nightly().run()
     verdicts = spark.read.parquet(lake.findings("validation")).select("date", "failed_check")
     assert_same_rows(verdicts, [(DATE, None), (BAD_DATE, "schema")])
     assert (reported_dates(lake), rows_of(lake.summary.read(), "date")) == ([DATE], [(DATE,)])
 
+    damaged.unlink()
+    next_night = nightly(dates=[DATE, BAD_DATE, LAST_DATE]).run()
+    assert sorted(rows_of(next_night, "date")) == [(BAD_DATE,)] * 2 + [(LAST_DATE,)]
+
 
 def test_a_failed_check_can_stop_the_summary(lake, nightly):
     with pytest.raises(DataError, match=BAD_DATE):
