@@ -95,7 +95,9 @@ def _rare_ids(marked: DataFrame, frequent: Broadcast, rare: DataFrame, borders)
 
     requests = marked.mapInArrow(request, "id_key long, text_hash long, position int, chunk binary")
     in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))
-    return requests.join(rare, "chunk").groupBy(*_DOCUMENT).agg(in_order.alias("rare"))
+    # Stored, so that the join's shuffle is freed before the next. Lists begun ahead of that one would only enlarge it.
+    answers = settle(requests.join(rare, "chunk").drop("chunk"), "answers")
+    return answers.repartition(*_DOCUMENT).groupBy(*_DOCUMENT).agg(in_order.alias("rare"))
 
 
 def _compressed(marked: DataFrame) -> DataFrame:
