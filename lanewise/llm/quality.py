@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lanewise.llm.expressions import WORD, matches, whole_text
 from lanewise.llm.steps import group_key, settle
-from lanewise.operators.lookups import look_up
+from lanewise.operators.lookups import fits_broadcast, look_up
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -31,13 +31,14 @@ LEVELS = 1000
 
 
 def measure(docs: DataFrame, stratum: str = "lang") -> DataFrame:
-    """Per row: doc_id, stratum, text_hash, n_lines, the MEASURES and base_failed, without any shuffle.
+    """Each `row` as a struct with doc_id, stratum, text_hash, n_lines, the MEASURES and base_failed. No shuffle.
 
     `n_dup_lines` counts lines with a word that equal an earlier line, and `n_repeat_words` the words
     in three-word windows that occur more than once.
     """
     text, words, lines = whole_text(), F.col("words"), F.col("lines")
     split = docs.select(
+        F.struct("*").alias("row"),
         "doc_id",
         F.col(stratum).alias("stratum"),
         F.xxhash64(text).alias("text_hash"),
@@ -175,13 +176,17 @@ def judge_quality(
     without id has no label but is judged, repeated rows are each judged, and a level equal to its
     cutoff passes. Without labels only the base rules act, and no rows give no rows.
     """
-    measured = settle(measure(docs, stratum), "measures")
+    measured = settle(measure(docs, stratum).drop("row"), "measures")
     return apply_cutoffs(measured, calibrate(measured, labels, risk, confidence))
 
 
 def kept_rows(docs: DataFrame, labels: DataFrame, stratum: str = "lang") -> DataFrame:
-    """The rows of `docs` that `judge_quality` keeps, with all their columns."""
-    rejected = judge_quality(docs, labels, stratum).where(~F.col("kept"))
-    keys = settle(rejected.select(F.struct("doc_id", "stratum", "text_hash").alias("key")), "rejected")
-    key = F.struct("doc_id", F.col(stratum).alias("stratum"), F.xxhash64(whole_text()).alias("text_hash"))
-    return docs.select(key.alias("key"), F.struct("*").alias("row")).join(keys, "key", "left_anti").select("row.*")
+    """The rows of `docs` that `judge_quality` keeps, with all their columns, and without shuffling any text.
+
+    The cutoffs come first, from the labelled rows alone if their ids are few enough to pick them out.
+    """
+    labelled = labels.select("doc_id")
+    holdout = docs.join(F.broadcast(labelled), "doc_id", "left_semi") if fits_broadcast(labelled) else docs
+    cutoffs = calibrate(settle(measure(holdout, stratum).drop("row"), "measures"), labels)
+    # A filter would be pushed below the measures, and compute a text's windows anew for each of its words.
+    return apply_cutoffs(measure(docs, stratum), cutoffs).select(F.inline(F.when(F.col("kept"), F.array("row"))))

@@ -6,6 +6,8 @@ from fractions import Fraction
 from pyspark.sql import functions as F
 
 from lanewise.llm import quality, queries
+from lanewise.llm.tables import read_table
+from tests.comparing import plan_of
 from tests.llm.corpora import ODD_ROWS, documents, labels, prose, stored, unordered, words
 
 
@@ -42,6 +44,15 @@ def test_odd_rows_and_borders_are_each_judged_by_the_base_rules_alone_without_la
     assert [measures(text)[-1] for text in borders] == [True, False, False, True]
 
 
+def test_filtering_keeps_just_the_rows_that_are_judged_good_and_shuffles_none(spark, large_data_dir):
+    docs, verdicts = (read_table(spark, large_data_dir, name) for name in ("documents", "labels"))
+    docs = docs.where("n_chars < 1500")
+    kept, judged = quality.kept_rows(docs, verdicts), quality.judge_quality(docs, verdicts)
+    assert kept.dtypes == docs.dtypes and "hashpartitioning" not in plan_of(kept)
+    assert plan_of(kept).count("sort_array") == 1 and judged.where("NOT kept AND NOT base_failed").count() > 0
+    assert unordered(kept.collect()) == unordered(docs.join(judged.where("kept"), "doc_id", "left_semi").collect())
+
+
 def test_no_rows_give_no_rows(spark):
     assert quality.judge_quality(documents(spark, []), labels(spark, [])).count() == 0
 
