@@ -51,14 +51,14 @@ class BatchTokenizer:
         return cuts
 
     def _encode_each(self, chunks: pa.Array) -> pa.Array:
-        """Each chunk's ids, packed. A chunk's tokens are told from the next one's by their lengths in bytes."""
-
-        def encode(first: int) -> list[int]:
-            some = chunks.slice(first, CHUNKS_PER_CALL).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            return self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)[0].ids
-
-        ids = np.fromiter(chain.from_iterable(map(encode, range(0, len(chunks), CHUNKS_PER_CALL))), np.uint32)
-        return binaries(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), content_of(chunks)[1]))
+        """Each chunk's ids, packed. Chunks are encoded in runs, and told apart again by their tokens' lengths."""
+        data, offsets = content_of(chunks)
+        starts_run = np.append(~self._before_words(data, offsets)[offsets[:-1]], True)
+        starts_run[::CHUNKS_PER_CALL] = True
+        runs = binaries(data, offsets[starts_run]).cast(pa.string()).to_pylist()
+        each = (self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids for run in runs)
+        ids = np.fromiter(chain.from_iterable(each), np.uint32)
+        return binaries(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
 
 def _is_plain_byte_bpe(tokenizer: Tokenizer) -> bool:
