@@ -4,12 +4,14 @@ With shingles ordered by rarity, two similar sets share k of their first size -
 Candidates are the pairs that pass for k = 1. Each document lengthens its prefix to a k of its own by
 estimated cost (see `prefixes`), and a pair's whole sets are fetched only if it passes for the smaller k.
 
-A group of n near copies has n * n links, but n of them connect it. So documents are first compared
-with one hub each, and after that only pairs that still lie in different components are looked at.
+A group of n near copies has n * n links, but n of them connect it. So `similarity_classes` first compares
+documents with one hub each, and after that looks only at pairs that still lie in different components.
+`similarity_join` gives the links themselves, between one representative of each distinct set.
 """
 
 import math
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from lanewise.llm.prefixes import profiles
 from lanewise.llm.shingles import Threshold
 from lanewise.llm.steps import settle
 from lanewise.operators.components import roots_of
+from lanewise.operators.lookups import look_up
 from lanewise.sources.storage import released_stashes
 
 # The documents of a frequent token are dealt into tiles of about this many, which are joined apart.
@@ -29,6 +32,13 @@ MAX_TILES = 4096
 PAIRS_PER_TOKEN = 64
 
 
+class SimilarityJoin(NamedTuple):
+    """Links (a, b) between representatives, and members (doc_id, n_shingles, representative, n_links)."""
+
+    links: DataFrame
+    members: DataFrame
+
+
 def _postings(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """A row per token of the shortest prefix, with its `position` in the set from 1 and its `tile` of `tiles`."""
     entries = sets.select("*", F.posexplode(F.arrays_zip("tokens", "frequencies")).alias("index", "entry"))
@@ -106,21 +116,25 @@ def _with_enough_matches(pairs: DataFrame, sets: DataFrame, threshold: Threshold
 
 
 def _verified(pairs: DataFrame, profiled: DataFrame, threshold: Threshold) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
+    """The pairs (a, b, tile) whose whole sets are similar enough."""
 
     def keep_links(batches):
         for batch in batches:
             sides = zip(batch["of_a"], batch["of_b"])
             linked = [threshold.links(*(np.frombuffer(side.as_buffer(), np.uint64) for side in both)) for both in sides]
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            yield batch.select(["a", "b", "tile"]).filter(pa.array(linked, pa.bool_()))
+
+    return _with_both(pairs, profiled, F.col("shingles")).mapInArrow(keep_links, "a long, b long, tile long")
 
-    return _with_both(pairs, profiled, F.col("shingles")).mapInArrow(keep_links, "a long, b long")
+
+def _joinable(profiled: DataFrame) -> DataFrame:
+    """The profiles that carry a set. Blocks have merged their own copies, so a digest has at most one per block."""
+    return profiled.where(F.col("digest").isNotNull() & F.col("copy_of").isNull())
 
 
 def _components(profiled: DataFrame, threshold: Threshold) -> DataFrame:
     """Rows (node, root) for the documents that are linked, directly or not, with one of a smaller id."""
-    joinable = profiled.where(F.col("digest").isNotNull())
-    # Blocks have merged their own copies, so a digest has at most one row per block.
+    joinable = _joinable(profiled)
     first = joinable.drop("shingles").withColumn("copy_of", F.min("doc_id").over(Window.partitionBy("digest")))
     first = settle(first, "prefixes")
     sets = first.where(F.col("doc_id") == F.col("copy_of"))
@@ -128,7 +142,8 @@ def _components(profiled: DataFrame, threshold: Threshold) -> DataFrame:
 
     def merged(known: DataFrame, candidates: DataFrame) -> DataFrame:
         promising = settle(_with_enough_matches(candidates, sets, threshold), "candidates")
-        return roots_of(settle(known.toDF("a", "b").union(_verified(promising, joinable, threshold)), "links"))
+        found = _verified(promising, joinable, threshold).drop("tile")
+        return roots_of(settle(known.toDF("a", "b").union(found), "links"))
 
     postings = _postings(sets.withColumn("component", F.col("doc_id")), threshold)
     roots = merged(copies, _hub_candidates(postings, postings, threshold, F.col("commonness")))
@@ -145,6 +160,12 @@ def _components(profiled: DataFrame, threshold: Threshold) -> DataFrame:
         pairs_before = pairs
 
 
+def _checked_threshold(width: int, percent: int) -> Threshold:
+    if not 0 < percent <= 100 or width < 1:
+        raise ValueError("Shingles need a width of at least 1 and a similarity from 1 to 100 percent.")
+    return Threshold(percent)
+
+
 def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """For each row of (doc_id, text): doc_id, n_shingles and component_id, the smallest id that links lead to.
 
@@ -154,9 +175,7 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
     Null texts and texts without words have no shingles and no links. A row without id has no links
     and a null component. Rows with the same id are all returned, in the same component. No rows give no rows.
     """
-    if not 0 < percent <= 100 or width < 1:
-        raise ValueError("Shingles need a width of at least 1 and a similarity from 1 to 100 percent.")
-    threshold = Threshold(percent)
+    threshold = _checked_threshold(width, percent)
     with released_stashes(docs.sparkSession):
         profiled = settle(profiles(docs, width, threshold), "profiles")
         roots = _components(profiled, threshold)
@@ -164,3 +183,58 @@ def similarity_classes(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
             "doc_id", F.col("size").alias("n_shingles"), F.coalesce("root", "doc_id").alias("component_id")
         )
         return settle(classes, "classes", keep=True)
+
+
+def _distinct_sets(profiled: DataFrame) -> DataFrame:
+    """A profile per digest, with its `representative` and `copies`. Numbered anew, as an id may have two texts."""
+    holders = profiled.where(F.col("digest").isNotNull()).groupBy("digest")
+    groups = holders.agg(F.min("doc_id").alias("representative"), F.count("*").alias("copies"))
+    sets = _joinable(profiled).dropDuplicates(["digest"]).join(groups, "digest")
+    return settle(sets.withColumn("doc_id", F.monotonically_increasing_id()), "sets")
+
+
+def _all_links(sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """Every link between `_distinct_sets`, with each end's (digest, representative, copies) in `of_a` and `of_b`."""
+    postings = _postings(sets.withColumn("component", F.col("doc_id")), threshold).withColumn("outsider", F.lit(True))
+    promising = settle(_with_enough_matches(_all_candidates(postings, threshold), sets, threshold), "candidates")
+    found = settle(_verified(promising, sets, threshold), "verified")
+    ends = _with_both(found, sets, F.struct("digest", "representative", "copies"))
+    return settle(ends.select("of_a", "of_b"), "ends")
+
+
+def _members(profiled: DataFrame, sets: DataFrame, ends: DataFrame) -> DataFrame:
+    """Each document's links are to the other copies of its set, and to all copies of the sets linked with that."""
+    towards = (F.struct(f"of_{own}.digest", f"of_{other}.copies") for own, other in ("ab", "ba"))
+    partners = ends.select(F.inline(F.array(*towards))).groupBy("digest").agg(F.sum("copies").alias("partners"))
+    n_links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
+    groups = sets.join(partners, "digest", "left").select("digest", "representative", n_links.alias("n_links"))
+    return look_up(profiled.select("doc_id", "size", "digest"), settle(groups, "groups"), ["digest"], "doc_id").select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.coalesce("representative", "doc_id").alias("representative"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    )
+
+
+def similarity_join(docs: DataFrame, width: int = 5, percent: int = 80) -> SimilarityJoin:
+    """All the links behind `similarity_classes`, without spelling out those of copies.
+
+    Rows with equal sets share a `representative`, their smallest id. `links` has a row for every two
+    different sets that link, with a <= b. `members` has a row for each of (doc_id, text), whose `n_links`
+    counts the other rows that it links with, copies included. The work grows with the links, so
+    `similarity_classes` is the one to use where only the groups matter.
+
+    Null texts and texts without words represent themselves and have no links. A row without id has no
+    links and a null representative. Repeated rows are copies, an id with several texts may represent each
+    of them, and no rows give no rows.
+    """
+    threshold = _checked_threshold(width, percent)
+    with released_stashes(docs.sparkSession):
+        profiled = settle(profiles(docs, width, threshold), "profiles")
+        sets = _distinct_sets(profiled)
+        ends = _all_links(sets, threshold)
+        ids = "of_a.representative", "of_b.representative"
+        return SimilarityJoin(
+            settle(ends.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")), "links", keep=True),
+            settle(_members(profiled, sets, ends), "members", keep=True),
+        )

@@ -68,8 +68,8 @@ def profiles(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
     """A PROFILE for each row of (doc_id, text). Only doc_id and size are filled where no link is possible.
 
     The prefix has size - least overlap + `matches_to_require` shingles. Its first `unshared` ones occur
-    nowhere else, and the others are the `tokens`. A set that its block has had before only names that
-    document in `copy_of`.
+    nowhere else, and the others are the `tokens`. A set that its block has had before has only its
+    `digest`, and names that document in `copy_of`.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     block_bytes = np.clip(math.sqrt(total * BYTES_PER_LIST), *BLOCK_BYTES)
@@ -104,7 +104,7 @@ def profiles(docs: DataFrame, width: int, threshold: Threshold) -> DataFrame:
         for doc_id, shingles, (first, stop) in zip(block["doc_id"].to_pylist(), sets, stretches):
             fields = {} if doc_id is None else _prefix(shingles, frequencies[first:stop], threshold)
             if fields.get("digest") in seen:
-                fields = {"copy_of": seen[fields["digest"]]}
+                fields = {"digest": fields["digest"], "copy_of": seen[fields["digest"]]}
             elif fields:
                 seen[fields["digest"]] = doc_id
             rows.append({"doc_id": doc_id, "size": len(shingles), **fields})

@@ -8,7 +8,7 @@ import pytest
 
 from lanewise.llm import jaccard, queries
 from lanewise.llm.shingles import Threshold, matches_to_require
-from lanewise.operators import components
+from lanewise.operators import components, lookups
 from tests.llm.corpora import ODD_ROWS, documents, prose, stored, unordered, words
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -34,6 +34,30 @@ def classes(spark, rows, width, percent):
     return unordered(jaccard.similarity_classes(documents(spark, rows), width, percent).collect())
 
 
+def plain_join(rows, width, percent):
+    def linked(one, other):
+        return 100 * len(one & other) >= percent * len(one | other)
+
+    sets = [(row[0], frozenset(shingles(row[1], width))) for row in rows]
+    holders = defaultdict(list)
+    for doc_id, own in sets:
+        if doc_id is not None and own:
+            holders[own].append(doc_id)
+
+    def member(doc_id, own):
+        if doc_id is None or not own:
+            return doc_id, len(own), doc_id, 0
+        similar = sum(len(ids) for other, ids in holders.items() if linked(own, other))
+        return doc_id, len(own), min(holders[own]), similar - 1
+
+    links = [sorted(min(holders[own]) for own in pair) for pair in combinations(holders, 2) if linked(*pair)]
+    return unordered(links), unordered(member(*entry) for entry in sets)
+
+
+def joined(spark, rows, width, percent):
+    return tuple(unordered(part.collect()) for part in jaccard.similarity_join(documents(spark, rows), width, percent))
+
+
 def edited(text, draw, edits, vocabulary):
     changed = text.split()
     for _ in range(edits):
@@ -42,6 +66,13 @@ def edited(text, draw, edits, vocabulary):
     return " ".join(changed)
 
 
+def drifting_copies(width, vocabulary):
+    draw, texts = random.Random(width), [prose(seed, 15 * width + seed, vocabulary) for seed in range(25)]
+    while len(texts) < 400:
+        texts.append(edited(draw.choice(texts), draw, draw.randrange(9), vocabulary))
+    return list(zip(draw.sample(range(-200, 200), 400), texts))
+
+
 def test_the_sample_corpus_has_the_classes_of_comparing_all_pairs(spark, data_dir):
     rows = [(doc["doc_id"], doc["text"]) for doc in stored(data_dir)]
     assert unordered(queries.jaccard_components(spark, data_dir).collect()) == all_pairs(rows, 4, 85)
@@ -50,10 +81,7 @@ def test_the_sample_corpus_has_the_classes_of_comparing_all_pairs(spark, data_di
 @pytest.mark.parametrize("width, percent, vocabulary", [(1, 70, 40), (2, 80, 12), (4, 85, 3000)])
 def test_drifting_copies_around_the_threshold_lose_no_link(spark, monkeypatch, width, percent, vocabulary):
     monkeypatch.setattr(jaccard, "TILE_DOCUMENTS", 8)
-    draw, texts = random.Random(width), [prose(seed, 15 * width + seed, vocabulary) for seed in range(25)]
-    while len(texts) < 400:
-        texts.append(edited(draw.choice(texts), draw, draw.randrange(9), vocabulary))
-    rows = list(zip(draw.sample(range(-200, 200), 400), texts))
+    rows = drifting_copies(width, vocabulary)
     expected = all_pairs(rows, width, percent)
     assert 20 < len({component for _, _, component in expected}) < 350
     assert classes(spark, rows, width, percent) == expected
@@ -94,6 +122,29 @@ def test_a_corpus_without_rows_or_without_words_has_no_links(spark):
     assert classes(spark, [(1, None), (2, "")], 5, 80) == [(1, 0, 1), (2, 0, 2)]
 
 
+@pytest.mark.parametrize("width, percent, vocabulary", [(1, 70, 40), (4, 85, 3000)])
+def test_the_join_has_the_links_and_counts_of_comparing_all_pairs(spark, monkeypatch, width, percent, vocabulary):
+    monkeypatch.setattr(jaccard, "TILE_DOCUMENTS", 8)
+    rows = drifting_copies(width, vocabulary)
+    links, members = plain_join(rows, width, percent)
+    assert len(links) > 50 and any(doc_id != representative for doc_id, _, representative, _ in members)
+    assert joined(spark, rows, width, percent) == (links, members)
+
+
+def test_the_join_counts_the_links_of_copies_without_listing_them(spark):
+    texts = [prose(0, 60)] * 300 + [prose(0, 60) + " more"] * 200
+    links, members = joined(spark, list(enumerate(texts)), 5, 80)
+    assert links == [(0, 300)]
+    assert members == unordered((n, 56, 0, 499) if n < 300 else (n, 57, 300, 499) for n in range(500))
+
+
+def test_the_join_takes_odd_rows_and_no_rows_without_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", -1)
+    rows = [*ODD_ROWS, (60, prose(1, 80)), (61, prose(3, 80)), (62, prose(4, 80) + " more"), (62, prose(4, 79))]
+    assert joined(spark, rows, 4, 85) == plain_join(rows, 4, 85)
+    assert joined(spark, [], 4, 85) == ([], [])
+
+
 def test_prefixes_grow_with_the_candidates_that_they_save():
     def matches(*runs):
         return matches_to_require(np.concatenate([np.full(*run) for run in runs]), Threshold(80))
