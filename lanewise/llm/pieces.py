@@ -7,6 +7,7 @@ broadcast of bounded size, which also takes all skew away, and the rare ones thr
 """
 
 import re
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -28,6 +29,7 @@ FREQUENT_BYTES = 16 * 2**20
 _MARKER = "▁"
 _SPACE, _MARKER_END = ord(" "), _MARKER.encode()[-1]
 _DOCUMENT = ["id_key", "text_hash"]
+_DECODED = "doc_id long, ids array<int>, text string"
 
 
 def splits_at_words(processor: SentencePieceProcessor) -> bool:
@@ -112,14 +114,9 @@ def _compressed(marked: DataFrame) -> DataFrame:
     return marked.mapInArrow(compress, "doc_id long, id_key long, text_hash long, text binary")
 
 
-def encode(docs: DataFrame, model_file: str | Path, frequent_bytes: int = FREQUENT_BYTES) -> DataFrame:
-    """For each row of (doc_id, text): doc_id and the `ids` that the library gives the text, without begin or end id.
-
-    A model whose pieces may cross markers gets whole texts as chunks, with the same result. Null and
-    empty texts have no ids. Rows without id and repeated rows are all encoded, and no rows give no rows.
-    """
+def _assembly(docs: DataFrame, model: Broadcast, frequent_bytes: int) -> tuple[DataFrame, Callable]:
+    """The texts joined with their rare chunks' ids, and the function that turns their batches into (doc_id, ids)."""
     context = docs.sparkSession.sparkContext
-    model = context.broadcast(Path(model_file).read_bytes())
     processor = SentencePieceProcessor(model_proto=model.value)
     borders = _before_spaces if splits_at_words(processor) else _nowhere
     id_type = np.min_scalar_type(processor.get_piece_size())
@@ -149,19 +146,37 @@ def encode(docs: DataFrame, model_file: str | Path, frequent_bytes: int = FREQUE
             ids = pa.ListArray.from_arrays(offsets[firsts] // id_type.itemsize, packed.view(id_type).astype(np.int32))
             yield pa.record_batch([slab["doc_id"], ids], ["doc_id", "ids"])
 
-    return _compressed(marked).join(rare, _DOCUMENT, "left").mapInArrow(assemble, "doc_id long, ids array<int>")
+    return _compressed(marked).join(rare, _DOCUMENT, "left"), assemble
+
+
+def _with_text(batches: Iterable[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
+    processor = SentencePieceProcessor(model_proto=model.value)
+    for batch in batches:
+        ids = batch["ids"].values.to_numpy()
+        texts = [processor.decode(ids[a:b].tolist()) for a, b in pairwise(batch["ids"].offsets.to_pylist())]
+        yield batch.append_column("text", pa.array(texts, pa.string()))
+
+
+def encode(docs: DataFrame, model_file: str | Path, frequent_bytes: int = FREQUENT_BYTES) -> DataFrame:
+    """For each row of (doc_id, text): doc_id and the `ids` that the library gives the text, without begin or end id.
+
+    A model whose pieces may cross markers gets whole texts as chunks, with the same result. Null and
+    empty texts have no ids. Rows without id and repeated rows are all encoded, and no rows give no rows.
+    """
+    model = docs.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
+    joined, assemble = _assembly(docs, model, frequent_bytes)
+    return joined.mapInArrow(assemble, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, model_file: str | Path) -> DataFrame:
     """Rows (doc_id, ids) with the `text` that the library decodes the ids to. Null ids count as none."""
     model = encoded.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
+    rows = encoded.select(F.col("doc_id").cast("long"), F.coalesce("ids", F.array()).cast("array<int>").alias("ids"))
+    return rows.mapInArrow(lambda batches: _with_text(batches, model), _DECODED)
 
-    def to_text(batches):
-        processor = SentencePieceProcessor(model_proto=model.value)
-        for batch in batches:
-            ids = batch["ids"].values.to_numpy()
-            texts = [processor.decode(ids[a:b].tolist()) for a, b in pairwise(batch["ids"].offsets.to_pylist())]
-            yield batch.append_column("text", pa.array(texts, pa.string()))
 
-    rows = encoded.select(F.col("doc_id").cast("long"), F.coalesce("ids", F.array()).cast("array<int>").alias("ids"))
-    return rows.mapInArrow(to_text, "doc_id long, ids array<int>, text string")
+def round_trip(docs: DataFrame, model_file: str | Path, frequent_bytes: int = FREQUENT_BYTES) -> DataFrame:
+    """What `decode` gives for the result of `encode`, but with one Python worker per task instead of two."""
+    model = docs.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
+    joined, assemble = _assembly(docs, model, frequent_bytes)
+    return joined.mapInArrow(lambda batches: _with_text(assemble(batches), model), _DECODED)

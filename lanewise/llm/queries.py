@@ -90,8 +90,7 @@ def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece ids and of the text that they decode to."""
-    model = tokenizer_file(PIECE_MODEL)
-    return pieces.decode(pieces.encode(read_table(spark, data_dir, "documents"), model), model).select(
+    return pieces.round_trip(read_table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
