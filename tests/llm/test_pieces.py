@@ -39,9 +39,12 @@ def test_odd_rows_and_random_spacing_get_the_ids_of_the_library_by_any_route(
     rows = [*ODD_ROWS, *((100 + n, "".join(draw.choices(fragments, k=n % 12))) for n in range(600))]
     round_trip = pieces.decode(pieces.encode(documents(spark, rows), model, frequent_bytes), model)
     encoded = [(row[0], library.encode(row[1] or "")) for row in rows]
-    assert unordered(round_trip.collect()) == unordered((doc_id, ids, library.decode(ids)) for doc_id, ids in encoded)
+    expected = unordered((doc_id, ids, library.decode(ids)) for doc_id, ids in encoded)
+    assert unordered(round_trip.collect()) == expected
+    assert unordered(pieces.round_trip(documents(spark, rows), model, frequent_bytes).collect()) == expected
 
 
 def test_a_corpus_without_rows_or_without_text_has_no_ids(spark, model):
     assert pieces.decode(pieces.encode(documents(spark, []), model), model).count() == 0
     assert pieces.decode(pieces.encode(documents(spark, [(1, None)]), model), model).collect() == [(1, [], "")]
+    assert pieces.round_trip(documents(spark, []), model).count() == 0
