@@ -104,17 +104,13 @@ def _document_frequencies(docs: DataFrame, wanted: DataFrame, generalise: Callab
     return terms.groupBy("term").agg(F.count("*").alias("with_term"))
 
 
-def _disclosures(
-    docs: DataFrame, mentions: DataFrame, min_texts: int, generalise: Callable[[Column], Column]
-) -> DataFrame:
+def _disclosures(docs: DataFrame, mentions: DataFrame, generalise: Callable[[Column], Column]) -> DataFrame:
     """Rows (entity, term, disclosed): the share of the entity's information that the term gives away."""
     texts = mentions.groupBy("entity", "text_hash").agg(F.count("*").alias("copies"), F.first("near").alias("near"))
     pairs = texts.select("entity", "copies", F.explode(_with_broader(F.col("near"), generalise)).alias("term"))
-    together = pairs.groupBy("entity", "term").agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
-    together = settle(together.where(F.col("texts") >= min_texts), "co-occurrences")
+    together = settle(pairs.groupBy("entity", "term").agg(F.sum("copies").alias("together")), "co-occurrences")
 
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    entities = settle(entities.where(F.col("with_entity") >= min_texts), "entities")
+    entities = settle(mentions.groupBy("entity").agg(F.count("*").alias("with_entity")), "entities")
     terms = settle(_document_frequencies(docs, together.select("term"), generalise), "terms")
     counted = look_up(look_up(together, entities, ["entity"], "term"), terms, ["term"], "entity")
 
@@ -148,14 +144,13 @@ def sanitise(
     docs: DataFrame,
     max_disclosure: float = 0.8,
     reach: int = 5,
-    min_texts: int = 2,
     generalise: Callable[[Column], Column] = abbreviate,
 ) -> DataFrame:
     """`docs` with the columns `findings` and `sanitised`, which replace any of those names.
 
     The protected entities are the `identifiers`, and each becomes its kind in brackets. A term occurs
-    with an entity when it is within `reach` terms of a mention. If it does so in at least `min_texts`
-    different texts and discloses `max_disclosure` of the entity's information or more, it is replaced
+    with an entity when it is within `reach` terms of a mention. If it does so, even in one text only,
+    and discloses `max_disclosure` of the entity's information or more, it is replaced
     throughout those documents: by its generalisation if that stays below the threshold, else by [TERM].
     `findings` lists (start, end, kind, substitute) by start, with the kind `term` for these.
 
@@ -168,7 +163,7 @@ def sanitise(
     marked = settle(scanned.where(F.size("found") > 0).withColumn("row_no", F.monotonically_increasing_id()), "marked")
     with released_stashes(docs.sparkSession):
         mentions = settle(_mentions(marked, reach), "mentions")
-        disclosures = _disclosures(docs, mentions, min_texts, generalise)
+        disclosures = _disclosures(docs, mentions, generalise)
         revealing = settle(disclosures.where(F.col("disclosed") >= max_disclosure).drop("disclosed"), "revealing")
         added = settle(_revealing_spans(marked, mentions, revealing, generalise), "revealing-spans", keep=True)
 

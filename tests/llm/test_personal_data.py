@@ -86,12 +86,22 @@ def test_terms_that_give_an_entity_away_are_generalised_or_else_removed(spark, m
     sanitised = dict(personal_data.sanitise(documents(spark, rows)).select("doc_id", "sanitised").collect())
     assert sanitised == {
         **dict(rows),
-        1: "Write to ma* [TERM] at [EMAIL] today. One two three four five six, says [TERM].",
+        1: "Write to ma* [TERM] [TERM] [EMAIL] to*. [TERM] [TERM] th* [TERM] five six, says [TERM].",
         2: "the ma* [TERM]: [EMAIL]",
-        3: "Unique neighbour [PHONE]",
-        4: "Unique neighbour [PHONE]",
+        3: "[TERM] [TERM] [PHONE]",
+        4: "[TERM] [TERM] [PHONE]",
     }
 
 
+def sanitised_texts(spark, texts):
+    found = personal_data.sanitise(documents(spark, list(enumerate(texts))))
+    return [text for _, text in sorted(found.select("doc_id", "sanitised").collect())]
+
+
+def test_an_entity_that_only_one_text_mentions_is_protected(spark):
+    others = ["ask at home"] * 30
+    assert sanitised_texts(spark, ["ask Qzyx at q@mail.example", *others]) == ["ask [TERM] at [EMAIL]", *others]
+
+
 def test_no_rows_give_no_rows(spark):
     assert listed(spark, []) == []
