@@ -5,16 +5,16 @@ carries log(N / n) of information, and a term discloses as much of that as its p
 information with the entity. Both are counted over the whole corpus, with SQL functions only.
 """
 
-import operator
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanewise.llm import spans
-from lanewise.llm.expressions import let, matches, running, whole_text
+from lanewise.llm.expressions import let, matches, whole_text
 from lanewise.llm.steps import settle
-from lanewise.operators.lookups import fits_broadcast, look_up
+from lanewise.operators.lookups import look_up
+from lanewise.session import defaults
 from lanewise.sources.storage import released_stashes
 
 _MAILBOX = "[A-Za-z0-9._%+-]"
@@ -71,101 +71,95 @@ def _with_broader(terms: Column, generalise: Callable[[Column], Column]) -> Colu
     return let(F.array_distinct(terms), lambda own: F.array_union(own, F.transform(own, lambda t: generalise(t))))
 
 
-def _mentions(marked: DataFrame, reach: int) -> DataFrame:
-    """Per row and entity, the distinct terms within `reach` terms of its mentions."""
-    text, found = F.col("row.text"), F.col("found")
+def _terms(text: Column, generalise: Callable[[Column], Column]) -> Column:
+    """The distinct terms of a text and their generalisations."""
+    return _with_broader(F.transform(F.array_distinct(matches(text, TERM)), lambda term: F.lower(term)), generalise)
 
-    def entity(span: Column) -> Column:
-        spelling = F.when(span.kind.isin("card", "phone"), _digits(span.value)).otherwise(F.lower(span.value))
-        return F.unhex(F.md5(F.concat(span.kind, spelling)))
 
-    def contexts(between: Column) -> Column:
-        places = F.slice(running(F.transform(between, lambda terms: F.size(terms)), operator.add), 1, F.size(found))
+def _mentions(marked: DataFrame) -> DataFrame:
+    """Rows (row_no, entity, with_entity): the entities of each row, and how many rows mention them.
 
-        def around(terms: Column, span: Column, place: Column) -> Column:
-            first = F.greatest(place - reach, F.lit(0))
-            near = F.slice(terms, first + 1, place + reach - first)
-            return F.struct(entity(span).alias("entity"), near.alias("near"))
-
-        return let(F.flatten(between), lambda terms: F.zip_with(found, places, lambda s, p: around(terms, s, p)))
+    Entities that stand in the very same rows score alike with every term, so one stands for them all.
+    A long list of addresses then costs no more pairs than one address.
+    """
 
-    between = F.transform(spans.gaps(text, found), lambda gap: matches(F.lower(gap), TERM))
-    # Every 64-bit hash is compared only with those of the texts that mention the same entity.
-    each = marked.select("row_no", F.xxhash64(text).alias("text_hash"), let(between, contexts).alias("contexts"))
-    grouped = each.select("row_no", "text_hash", F.inline("contexts")).groupBy("row_no", "text_hash", "entity")
-    return grouped.agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
+    def entity(span: Column) -> Column:
+        spelling = F.when(span.kind.isin("card", "phone"), _digits(span.value)).otherwise(F.lower(span.value))
+        return F.unhex(F.md5(F.concat(span.kind, spelling)))
 
+    distinct = F.array_distinct(F.transform("found", entity))
+    each = settle(marked.select("row_no", F.explode(distinct).alias("entity")), "entities")
+    # Every 64-bit hash is compared only with those of as many rows that begin with the same one.
+    row_sets = each.groupBy("entity").agg(
+        F.count("*").alias("with_entity"), F.min("row_no").alias("first"), F.bit_xor(F.xxhash64("row_no")).alias("hash")
+    )
+    leaders = row_sets.groupBy("with_entity", "first", "hash").agg(F.min("entity").alias("entity"))
+    return look_up(each, settle(leaders.select("entity", "with_entity"), "leaders"), ["entity"], "row_no", "inner")
 
-def _document_frequencies(docs: DataFrame, wanted: DataFrame, generalise: Callable[[Column], Column]) -> DataFrame:
-    """In how many documents each term occurs. A short list of wanted terms spares counting the others."""
-    terms = docs.select(F.explode(_with_broader(matches(F.lower("text"), TERM), generalise)).alias("term"))
-    if fits_broadcast(wanted):
-        terms = terms.join(F.broadcast(wanted), "term", "left_semi")
-    return terms.groupBy("term").agg(F.count("*").alias("with_term"))
 
+def _pairs(scanned: DataFrame, marked: DataFrame, generalise: Callable[[Column], Column]) -> DataFrame:
+    """`_mentions` with every `term` of their rows outside the identifiers, and how many rows hold it: `with_term`."""
+    text, term = F.col("row.text"), F.explode("terms").alias("term")
+    own = settle(marked.select("row_no", _terms(spans.blank(text, F.col("found")), generalise).alias("terms")), "terms")
+    others = scanned.where(F.size("found") == 0).select(F.explode(_terms(text, generalise)))
+    counts = settle(own.select(term).union(others).groupBy("term").agg(F.count("*").alias("with_term")), "frequencies")
+    mentions = settle(_mentions(marked), "mentions")
+    # The counts are stored, so Spark can split a common term over many tasks.
+    return mentions.join(own, "row_no").select(*mentions.columns, term).join(counts, "term")
 
-def _disclosures(docs: DataFrame, mentions: DataFrame, generalise: Callable[[Column], Column]) -> DataFrame:
-    """Rows (entity, term, disclosed): the share of the entity's information that the term gives away."""
-    texts = mentions.groupBy("entity", "text_hash").agg(F.count("*").alias("copies"), F.first("near").alias("near"))
-    pairs = texts.select("entity", "copies", F.explode(_with_broader(F.col("near"), generalise)).alias("term"))
-    together = settle(pairs.groupBy("entity", "term").agg(F.sum("copies").alias("together")), "co-occurrences")
 
-    entities = settle(mentions.groupBy("entity").agg(F.count("*").alias("with_entity")), "entities")
-    terms = settle(_document_frequencies(docs, together.select("term"), generalise), "terms")
-    counted = look_up(look_up(together, entities, ["entity"], "term"), terms, ["term"], "entity")
+def _revealing_terms(pairs: DataFrame, total: int, max_disclosure: float) -> DataFrame:
+    """Rows (row_no, term): the terms that give away `max_disclosure` or more of an entity of their row."""
 
-    information = F.log(docs.count() / F.col("with_entity"))
-    mutual = information + F.log(F.col("together") / F.greatest("with_term", "together"))
-    return counted.select("entity", "term", F.try_divide(mutual, information).alias("disclosed"))
+    def reveals(together: Column) -> Column:
+        information = F.log(total / F.col("with_entity"))
+        return F.try_divide(information + F.log(together / F.col("with_term")), information) >= max_disclosure
 
+    # Two cannot share more rows than the rarer has. A pair that is harmless even then need not be counted.
+    possible = settle(pairs.where(reveals(F.least("with_term", "with_entity"))), "pairs")
+    counted = possible.groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("together"))
+    revealing = settle(counted.where(reveals(F.col("together"))).select("entity", "term"), "revealing-pairs")
+    return possible.join(revealing, ["entity", "term"]).select("row_no", "term").distinct()
 
-def _revealing_spans(
-    marked: DataFrame, mentions: DataFrame, revealing: DataFrame, generalise: Callable[[Column], Column]
-) -> DataFrame:
-    """Per row, as `added`, every occurrence of the terms that reveal an entity beside which they stand."""
-    term = F.col("term")
-    near = mentions.select("row_no", "entity", F.explode("near").alias("own"))
-    forms = near.withColumn("term", F.explode(F.array("own", generalise(F.col("own")))))
-    hits = look_up(forms, revealing, ["entity", "term"], "row_no", "inner")
-    verdicts = hits.groupBy("row_no", "own").agg(
-        F.bool_or(term == F.col("own")).alias("reveals"), F.bool_or(term == generalise(F.col("own"))).alias("broadly")
-    )
-    substitute = F.coalesce(F.when(~F.col("broadly"), generalise(F.col("own"))), F.lit("[TERM]"))
-    chosen = settle(verdicts.where("reveals").select("row_no", "own", substitute.alias("substitute")), "substitutes")
 
-    affected = marked.join(chosen.select("row_no").distinct(), "row_no")
+def _revealing_spans(marked: DataFrame, revealing: DataFrame, generalise: Callable[[Column], Column]) -> DataFrame:
+    """Per row, as `added`, every occurrence of its revealing terms."""
+    revealing = revealing.repartition("row_no")
+    affected = marked.repartition("row_no").join(revealing.select("row_no").distinct(), "row_no")
     all_terms = let(spans.blank(F.col("row.text"), F.col("found")), lambda rest: spans.find(rest, "term", TERM))
-    occurrences = affected.select("row_no", F.inline(all_terms)).withColumn("own", F.lower("value"))
-    finding = F.struct("start", "end", "kind", "substitute")
-    return occurrences.join(chosen, ["row_no", "own"]).groupBy("row_no").agg(F.collect_list(finding).alias("added"))
+    occurrences = affected.select("row_no", F.inline(all_terms)).withColumn("term", F.lower("value"))
+    hits = occurrences.join(revealing, ["row_no", "term"]).withColumn("broader", generalise(F.col("term")))
+    unsafe = revealing.select("row_no", F.col("term").alias("broader"), F.lit(True).alias("unsafe"))
+    substitute = F.coalesce(F.when(F.col("unsafe").isNull(), F.col("broader")), F.lit("[TERM]"))
+    finding = F.struct("start", "end", "kind", substitute.alias("substitute"))
+    judged = hits.join(unsafe, ["row_no", "broader"], "left")
+    return judged.groupBy("row_no").agg(F.collect_list(finding).alias("added"))
 
 
 def sanitise(
-    docs: DataFrame,
-    max_disclosure: float = 0.8,
-    reach: int = 5,
-    generalise: Callable[[Column], Column] = abbreviate,
+    docs: DataFrame, max_disclosure: float = 0.8, generalise: Callable[[Column], Column] = abbreviate
 ) -> DataFrame:
     """`docs` with the columns `findings` and `sanitised`, which replace any of those names.
 
     The protected entities are the `identifiers`, and each becomes its kind in brackets. A term occurs
-    with an entity when it is within `reach` terms of a mention. If it does so, even in one text only,
-    and discloses `max_disclosure` of the entity's information or more, it is replaced
-    throughout those documents: by its generalisation if that stays below the threshold, else by [TERM].
+    with an entity when a document holds both, at any distance; one document is enough. If it discloses
+    `max_disclosure` of the entity's information or more, it is replaced throughout the documents that
+    mention the entity: by its generalisation if that reveals none of their entities, else by [TERM].
     `findings` lists (start, end, kind, substitute) by start, with the kind `term` for these.
 
-    A null text has no findings and stays null. Repeated rows are all returned; they count as documents
-    but as one text. An entity that every document mentions has no information to disclose. No rows give
+    A null text has no findings and stays null. Repeated rows are all returned, and each counts as a
+    document. An entity that every document mentions has no information to disclose. No rows give
     no rows. Texts without an identifier are neither changed nor shuffled.
     """
     docs = docs.drop("findings", "sanitised")
     scanned = docs.select(F.struct("*").alias("row"), identifiers(whole_text()).alias("found"))
     marked = settle(scanned.where(F.size("found") > 0).withColumn("row_no", F.monotonically_increasing_id()), "marked")
     with released_stashes(docs.sparkSession):
-        mentions = settle(_mentions(marked, reach), "mentions")
-        disclosures = _disclosures(docs, mentions, generalise)
-        revealing = settle(disclosures.where(F.col("disclosed") >= max_disclosure).drop("disclosed"), "revealing")
-        added = settle(_revealing_spans(marked, mentions, revealing, generalise), "revealing-spans", keep=True)
+        pairs = _pairs(scanned, marked, generalise)
+        revealing = settle(_revealing_terms(pairs, docs.count(), max_disclosure), "revealing")
+        # Texts and their revealing terms meet by row, so single occurrences need no shuffle.
+        with defaults(docs.sparkSession, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+            added = settle(_revealing_spans(marked, revealing, generalise), "revealing-spans", keep=True)
 
     def removed(span: Column) -> Column:
         return span.dropFields("value").withField("substitute", F.concat(F.lit("["), F.upper(span.kind), F.lit("]")))

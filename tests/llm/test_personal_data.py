@@ -1,6 +1,7 @@
 """Every name, address and number here is made up for the test."""
 
 import hashlib
+import math
 import random
 import re
 
@@ -86,7 +87,7 @@ def test_terms_that_give_an_entity_away_are_generalised_or_else_removed(spark, m
     sanitised = dict(personal_data.sanitise(documents(spark, rows)).select("doc_id", "sanitised").collect())
     assert sanitised == {
         **dict(rows),
-        1: "Write to ma* [TERM] [TERM] [EMAIL] to*. [TERM] [TERM] th* [TERM] five six, says [TERM].",
+        1: "Write to ma* [TERM] [TERM] [EMAIL] to*. [TERM] [TERM] th* [TERM] [TERM] [TERM], [TERM] [TERM].",
         2: "the ma* [TERM]: [EMAIL]",
         3: "[TERM] [TERM] [PHONE]",
         4: "[TERM] [TERM] [PHONE]",
@@ -103,5 +104,40 @@ def test_an_entity_that_only_one_text_mentions_is_protected(spark):
     assert sanitised_texts(spark, ["ask Qzyx at q@mail.example", *others]) == ["ask [TERM] at [EMAIL]", *others]
 
 
+def test_a_name_counts_and_is_replaced_however_far_it_stands_from_the_entity(spark):
+    filler = "one two three four five six seven"
+    letters = ["{} {}", "{} one {}", *[f"{{}} {filler} {{}}"] * 8, *[filler] * 60]
+    found = sanitised_texts(spark, [letter.format("Qzyx", "q@mail.example") for letter in letters])
+    assert found == [letter.format("[TERM]", "[EMAIL]") for letter in letters]
+
+
+@pytest.mark.parametrize("limit", [0, lookups.BROADCAST_BYTES])
+def test_the_result_is_that_of_scoring_every_pair_of_entity_and_term(spark, monkeypatch, limit):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", limit)
+    draw = random.Random(1)
+    names = ["".join(draw.choices("abcdefghijklmnop", k=4)) for _ in range(200)]
+    texts = [draw.choices(names, k=6) for _ in range(200)]
+    for text in texts[:80]:
+        for name in draw.choices(names[:50], k=draw.randint(1, 3)):
+            text += [f"{name}@mail.example", f"{name}@work.example", name][: draw.randint(2, 3)]
+        draw.shuffle(text)
+    forms = [{*text, *(f"{word[:2]}*" for word in text if "@" not in word)} for text in texts]
+
+    def share(*wanted):
+        return sum(own.issuperset(wanted) for own in forms) / len(forms)
+
+    def disclosed(term, entity):
+        return math.log(share(term, entity) / share(term) / share(entity)) / -math.log(share(entity))
+
+    def substitute(word, text):
+        entities = [other for other in text if "@" in other]
+        safe = (form for form in (word, f"{word[:2]}*") if all(disclosed(form, entity) < 0.8 for entity in entities))
+        return "[EMAIL]" if "@" in word else next(safe, "[TERM]")
+
+    expected = [" ".join(substitute(word, text) for word in text) for text in texts]
+    assert all(any(mark in text for text in expected) for mark in ("*", "[TERM]"))
+    assert sanitised_texts(spark, map(" ".join, texts)) == expected
+
+
 def test_no_rows_give_no_rows(spark):
     assert listed(spark, []) == []
