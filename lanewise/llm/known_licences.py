@@ -1,6 +1,7 @@
-"""The built-in catalogue: the wording of short licences, standard headers, and one-line notices, by SPDX id."""
+"""The built-in catalogue: the wording of entire licences, standard headers, and one-line notices, by SPDX id."""
 
 from collections.abc import Iterator
+from importlib.resources import files
 
 # The published texts of the licences, with the passages that several of them share named once.
 _MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -109,8 +110,21 @@ _NOTICE_OPENINGS = ["SPDX-License-Identifier:", "License:"] + [
 ]
 
 
+def published_texts() -> dict[str, str]:
+    """The licences that are kept word for word as files, each named by its id."""
+    entries = (files("lanewise.llm") / "licence_texts").iterdir()
+    return {entry.name.removesuffix(".txt"): entry.read_text("utf-8") for entry in entries}
+
+
 def wordings() -> Iterator[tuple[str, str]]:
-    """Pairs (licence, text): each text bare and under its titles, and each name in every form of notice."""
+    """Pairs (licence, text): each text bare and under its titles, and each name in every form of notice.
+
+    A published text also counts without the appendix on how to apply it, which copies often leave out.
+    """
+    for licence, text in published_texts().items():
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        for wording in dict.fromkeys((text, terms + end, terms)):
+            yield licence, wording
     for licence, text in TEXTS.items():
         yield licence, text
         for name in NAMES.get(licence, []):

@@ -2,7 +2,7 @@ import hashlib
 import textwrap
 
 from lanewise.llm import licences, queries
-from lanewise.llm.known_licences import TEXTS
+from lanewise.llm.known_licences import TEXTS, published_texts
 from tests.llm.corpora import ODD_ROWS, documents, stored, unordered
 
 
@@ -34,6 +34,17 @@ def test_a_licence_is_recognised_however_it_is_dressed(spark):
     assert [row.licence for row in found] == [licence for licence, _ in cases]
 
 
+def test_long_licences_are_recognised_with_or_without_appendix_unless_their_terms_change(spark):
+    texts = published_texts()
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= set(texts)
+    cases = [*texts.items(), *((licence, text.split("END OF TERMS")[0].upper()) for licence, text in texts.items())]
+    cases += [(None, text.replace(" any ", " no ")) for text in texts.values()]
+    # The copyright holder is made up for the test.
+    cases += [("Apache-2.0", texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Jane Roe"))]
+    found = sorted(scan(spark, [(number, text) for number, (_, text) in enumerate(cases)]))
+    assert [row.licence for row in found] == [licence for licence, _ in cases]
+
+
 def test_changed_terms_and_mere_mentions_do_not_match(spark):
     texts = [
         TEXTS["MIT"].replace("without restriction", "with restriction"),
