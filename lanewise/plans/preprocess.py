@@ -91,7 +91,7 @@ def resume_preprocessing(
     announced = materialise(manifest.videos_of(manifest.manifest(records, cameras)))
 
     def with_stored_rows(videos: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
-        sizes = partition_sizes(lake.detections.read_around(wanted.select("date")))
+        sizes = lake.detections.sizes_around(wanted.select("date"))
         return videos.join(sizes.withColumnRenamed("row_count", name), list(PARTITION), "left")
 
     with released_stashes(lake.spark):

@@ -1,6 +1,7 @@
 """Paths on any Hadoop file system, and the cluster's shared folder for intermediate results."""
 
 import logging
+import os
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -44,6 +45,24 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def mounted(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for `path`, if it has one and folders beside it can be renamed into it."""
+    scheme, _, name = qualified(spark, path).partition(":")
+    return name if scheme == "file" and not (os.path.islink(name) or os.path.ismount(name)) else None
+
+
+@contextmanager
+def draft_beside(spark: SparkSession, path: str) -> Iterator[str]:
+    """Make a folder with a unique name beside `path`, and remove what is left of it once the block ends."""
+    draft = f"{qualified(spark, path)}.draft-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, draft)
+    file_system.mkdirs(location)
+    try:
+        yield draft
+    finally:
+        file_system.delete(location, True)
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, location = _locate(spark, path)

@@ -13,11 +13,11 @@ from lanewise import schemas
 from lanewise.conventions import PARTITION
 from lanewise.errors import NoDataError
 from lanewise.operators.keys import join_on_key, without_keys
-from lanewise.session import defaults, task_count
-from lanewise.sources import storage
+from lanewise.session import defaults, spread, task_count
+from lanewise.sources import small_files, storage
+from lanewise.sources.small_files import NULL_FOLDER
 
-# Folder names for a null value (Spark's own) and for empty text, which Spark would turn into null.
-NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# The folder name for empty text, which Spark would turn into null.
 EMPTY_FOLDER = "__EMPTY__"
 
 # Up to this many partitions are picked out by a filter on literal values; more by a join.
@@ -30,7 +30,8 @@ class PartitionedTable:
 
     Rows in a file follow `order_by`; with `shuffle_ties`, rows that tie on it are in a
     pseudo-random order that is the same on every run. A job can `deal` the rows out to the
-    writing tasks itself, and limit the `rows_per_file`.
+    writing tasks itself, and limit the `rows_per_file`. Where a table of `many_folders` lies on
+    a mounted file system, tasks add, list and count its files themselves (see `small_files`).
     """
 
     spark: SparkSession
@@ -41,6 +42,7 @@ class PartitionedTable:
     shuffle_ties: bool = False
     deal: Callable[[DataFrame], DataFrame] | None = None
     rows_per_file: int | None = None
+    many_folders: bool = False
 
     def folders(self, values: Collection[str | None] | None = None) -> dict[str | None, str]:
         """The paths of all or some top-level partitions, by their value."""
@@ -98,6 +100,18 @@ class PartitionedTable:
         # The filters above are the ones that prune quickly; this one rules out their other combinations.
         return stored.where(label.isin([row.label for row in named])) if lower else stored
 
+    def sizes_around(self, rows: DataFrame) -> DataFrame:
+        """The `row_count` of each stored partition that has rows and agrees with one of `rows`, as in `read_around`."""
+        if not self._mounted:
+            return self.read_around(rows).groupBy(*self.partition_by).agg(F.count("*").alias("row_count"))
+        top, *lower = [name for name in self.partition_by if name in rows.columns]
+        touched = rows.where(_is_one_of(top, self.folders().keys())).select(top, *lower)
+        files = self._files({value for (value,) in touched.select(top).distinct().collect()})
+        if lower:
+            files = spread(join_on_key(files, touched.distinct(), [top, *lower], "left_semi"), "path")
+        filled = small_files.with_row_counts(files).where(F.col("row_count") > 0)
+        return filled.groupBy(*self.partition_by).agg(F.sum("row_count").alias("row_count"))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave all stored ones as they are."""
         self._write(self._balanced(rows), "append")
@@ -162,6 +176,18 @@ class PartitionedTable:
     def _staged_rows(self) -> str:
         return f"{self.path}.revisions/rows"
 
+    @property
+    def _mounted(self) -> str | None:
+        """The table's path in the operating system, if its files are left to `small_files`."""
+        is_suited = self.many_folders and small_files.codec(self.spark) in small_files.CODECS
+        return storage.mounted(self.spark, self.path) if is_suited else None
+
+    def _files(self, values: Collection[str | None] | None = None) -> DataFrame:
+        root = self._mounted
+        folders = [root + path.removeprefix(self.path) for path in self.folders(values).values()]
+        files = small_files.data_files(self.spark, folders)
+        return files.withColumns({name: folder_value("path", name) for name in self.partition_by})
+
     def _marker(self, change: str, state: str) -> str:
         return f"{self.path}.revisions/{state}/{change}"
 
@@ -179,12 +205,35 @@ class PartitionedTable:
     def _write(self, placed: DataFrame, mode: str, **options: str) -> None:
         # The outer explode changes no value; it makes every column nullable in the footers.
         rows = placed.select(F.inline_outer(F.array(F.struct(*self._renamed("", EMPTY_FOLDER)))))
-        ties = [F.xxhash64(*self.schema.names)] if self.shuffle_ties else []
-        writer = rows.sortWithinPartitions(*self.partition_by, *self.order_by, *ties).write
-        writer = writer.option("maxRecordsPerFile", self.rows_per_file) if self.rows_per_file else writer
         # Every file takes time to create however small it is, so few bytes can still be worth a task.
         with defaults(self.spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}):
-            writer.partitionBy(*self.partition_by).mode(mode).options(**options).parquet(self.path)
+            (self._write_by_draft if self._mounted else self._write_in_place)(rows, mode, **options)
+
+    def _sorted(self, rows: DataFrame, *first: Column) -> DataFrame:
+        ties = [F.xxhash64(*self.schema.names)] if self.shuffle_ties else []
+        return rows.sortWithinPartitions(*first, *self.partition_by, *self.order_by, *ties)
+
+    def _write_in_place(self, rows: DataFrame, mode: str, **options: str) -> None:
+        writer = self._sorted(rows).write
+        writer = writer.option("maxRecordsPerFile", self.rows_per_file) if self.rows_per_file else writer
+        writer.partitionBy(*self.partition_by).mode(mode).options(**options).parquet(self.path)
+
+    def _write_by_draft(self, rows: DataFrame, mode: str, **options: str) -> None:
+        """Write new files beside the table and move them in. Only Spark's overwrite mode replaces stored ones."""
+        spark, root = self.spark, self._mounted
+        replaced_in = root if options.get("partitionOverwriteMode") == "dynamic" else None
+        # A partition's rows only have to be together, and one number is compared faster than several texts.
+        grouped = self._sorted(rows, F.xxhash64(*self.partition_by))
+        with storage.draft_beside(spark, self.path) as draft:
+            draft_root = storage.mounted(spark, draft)
+            rest = small_files.write(grouped, draft_root, self.partition_by, self.rows_per_file, replaced_in)
+            if storage.exists(spark, self.path):
+                self._write_in_place(rest, mode, **options)
+                small_files.publish(spark, draft_root, storage.subfolders(spark, draft), root)
+            else:
+                small_files.run(rest)
+                storage.mark(spark, f"{draft}/_SUCCESS")
+                storage.rename(spark, draft, self.path)
 
 
 def _is_one_of(name: str, values: Collection[str | None]) -> Column:
@@ -201,7 +250,9 @@ def folder_value(path: Column | str, name: str) -> Column:
 
 def detection_table(spark: SparkSession, path: str) -> PartitionedTable:
     """One row per box in date/camera/period folders, in frame order and shuffled within a frame."""
-    return PartitionedTable(spark, path, schemas.DETECTIONS, PARTITION, order_by=["frame_id"], shuffle_ties=True)
+    return PartitionedTable(
+        spark, path, schemas.DETECTIONS, PARTITION, order_by=["frame_id"], shuffle_ties=True, many_folders=True
+    )
 
 
 def summary_table(spark: SparkSession, path: str) -> PartitionedTable:
