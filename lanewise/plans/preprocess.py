@@ -116,7 +116,7 @@ def load_frames(lake: Lake, nested_frames: DataFrame) -> DataFrame:
     has_row = F.exists("detections", lambda box: box["track_id"].isNotNull())
     loaded = nested_frames.where(has_row).select("video_id").distinct().withColumns(naming.video_id_parts())
     partitions = materialise(loaded.select(*PARTITION).distinct())
-    old = join_on_key(partitions, partition_sizes(lake.detections.read_around(partitions)), PARTITION, "left")
+    old = join_on_key(partitions, lake.detections.sizes_around(partitions), PARTITION, "left")
     origin = F.when(F.col("row_count").isNull(), "added").otherwise("replaced")
     origins = materialise(old.select(*PARTITION, origin.alias("origin")))
     lake.detections.replace_partitions(motion.detections_from_frames(nested_frames))

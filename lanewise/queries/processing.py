@@ -55,7 +55,7 @@ def replace_reprocessed_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the nested frames into the stored table; each partition's origin and size afterwards."""
     lake = _lake_with_detections(spark, data_dir, "reload")
     origins = preprocess.load_frames(lake, read_table(spark, data_dir, "nested_frames"))
-    sizes = lake.detections.read().groupBy(*PARTITION).agg(
+    sizes = lake.detections.scan("frame_id", "track_id").groupBy(*PARTITION).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("frame_id").alias("frame_count"),
         F.count_distinct("track_id").alias("track_count"),

@@ -17,6 +17,8 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lanewise.schemas import LONG, STRING, record
 from lanewise.session import spread
@@ -169,3 +171,23 @@ def with_row_counts(files: DataFrame) -> DataFrame:
             yield batch.append_column("row_count", pa.array(map(rows_in, batch["path"].to_pylist()), pa.int64()))
 
     return files.mapInArrow(count, record(files.schema, row_count=LONG))
+
+
+def read(files: DataFrame, columns: StructType) -> DataFrame:
+    """Replace each `path` by the `columns` of all rows of its file. A column that a file lacks is null."""
+    labels, wanted = files.drop("path").schema, to_arrow_schema(columns)
+
+    def rows_of(path: str, values: Sequence[pa.Scalar]) -> Iterator[pa.RecordBatch]:
+        with pa.OSFile(path) as file:
+            for rows in pq.ParquetFile(file).iter_batches(columns=wanted.names, use_threads=False):
+                found = dict(zip(rows.column_names, rows.columns))
+                stored = [found.get(field.name, pa.nulls(len(rows))).cast(field.type) for field in wanted]
+                repeated = [pa.repeat(value, len(rows)) for value in values]
+                yield pa.record_batch([*repeated, *stored], [*labels.names, *wanted.names])
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, *values in zip(batch["path"].to_pylist(), *batch.select(labels.names).columns):
+                yield from rows_of(path, values)
+
+    return files.mapInArrow(read_files, record(labels, columns))

@@ -112,6 +112,13 @@ class PartitionedTable:
         filled = small_files.with_row_counts(files).where(F.col("row_count") > 0)
         return filled.groupBy(*self.partition_by).agg(F.sum("row_count").alias("row_count"))
 
+    def scan(self, *columns: str) -> DataFrame:
+        """Every row's partition, a `file` number and a few stored `columns`, for figures on the whole table."""
+        if not self._mounted:
+            return self.read().select(*self.partition_by, F.xxhash64(F.input_file_name()).alias("file"), *columns)
+        files = self._files().withColumn("file", F.xxhash64("path"))
+        return small_files.read(files, StructType([self.schema[name] for name in columns]))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows and leave all stored ones as they are."""
         self._write(self._balanced(rows), "append")

@@ -12,10 +12,11 @@ from lanewise.conventions import PARTITION
 from lanewise.operators.checks import partition_sizes
 from lanewise.plans import preprocess
 from lanewise.plans.box_sources import tracker_output
+from lanewise.queries import processing
 from lanewise.session import defaults
 from lanewise.sources import small_files
 from tests import building
-from tests.building import NINE, NOON, TEN, detection, message, raw_box, raw_frame, store
+from tests.building import DATE, NINE, NOON, TEN, box, detection, frame, message, raw_box, raw_frame, store
 from tests.comparing import assert_same_rows, data_files
 from tests.failures import stopping_at
 
@@ -82,3 +83,23 @@ def test_resuming_neither_indexes_nor_commits_files_in_one_place(spark, lake, ca
     states = preprocess.resume_preprocessing(lake, records, cameras, tracker_output(frames, classes), NOON)
     assert_same_rows(states.select("period", "state", "row_count"), [(NINE, "done", 2), (TEN, "processed", 1)])
     assert not indexed and not committed_by_hadoop(lake.detections.path)
+
+
+def test_reloading_replaces_and_counts_without_indexing_the_table(spark, tmp_path, indexed):
+    building.add_file(tmp_path, "detections", [detection(n, camera=camera) for camera in "ab" for n in (7, 8, 8)])
+    building.add_file(tmp_path, "nested_frames", [frame(0, [box()], f"{camera}_{DATE}_{NINE}") for camera in "bc"])
+    figures = processing.replace_reprocessed_videos(spark, str(tmp_path)).drop("date", "period")
+    assert_same_rows(figures, [("a", "kept", 3, 2, 1), ("b", "replaced", 1, 1, 1), ("c", "added", 1, 1, 1)])
+    assert not indexed
+
+
+def test_a_scan_sees_what_sparks_own_reader_sees(lake):
+    assert lake.detections.scan("frame_id").isEmpty()
+    store(lake, [detection(n, camera=camera) for camera in ODD_CAMERAS for n in range(2)])
+    file = data_files(lake.detections.path)[0]
+    for name in "part-older.parquet", ".part-hidden.parquet", "_part-hidden.parquet":
+        pq.write_table(pq.ParquetFile(file).read().drop_columns("track_id"), file.with_name(name))
+    file.with_name("part-empty.parquet").touch()
+    expected = lake.detections.read().select(*PARTITION, "frame_id", "track_id")
+    for table in lake.detections, replace(lake.detections, many_folders=False):
+        assert_same_rows(table.scan("frame_id", "track_id").drop("file"), expected)
