@@ -46,8 +46,7 @@ def compact(lake: Lake, detections: DataFrame, rows_per_file: int = ROWS_PER_FIL
             in_few_files.replace_partitions(detections.distinct())
 
     after = (
-        target.read()
-        .withColumn("file", F.input_file_name())
+        target.scan("frame_id")
         .groupBy(*PARTITION)
         .agg(
             F.count("*").alias("rows_after"),

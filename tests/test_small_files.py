@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameReader
 
 from lanewise.conventions import PARTITION
 from lanewise.operators.checks import partition_sizes
-from lanewise.plans import preprocess
+from lanewise.plans import maintenance, preprocess
 from lanewise.plans.box_sources import tracker_output
 from lanewise.queries import processing
 from lanewise.session import defaults
@@ -103,3 +103,10 @@ def test_a_scan_sees_what_sparks_own_reader_sees(lake):
     expected = lake.detections.read().select(*PARTITION, "frame_id", "track_id")
     for table in lake.detections, replace(lake.detections, many_folders=False):
         assert_same_rows(table.scan("frame_id", "track_id").drop("file"), expected)
+
+
+def test_compaction_neither_indexes_nor_commits_files_in_one_place(spark, lake, indexed):
+    rows = building.table(spark, "detections", [detection(n, camera=camera) for camera in "ab" for n in (7, 9, 9)])
+    figures = maintenance.compact(lake, rows).drop("date", "period")
+    assert_same_rows(figures, [(camera, 3, 2, 7, 9, 1) for camera in "ab"])
+    assert not indexed and not committed_by_hadoop(lake.path("compacted_detections"))
