@@ -1,7 +1,8 @@
 """The Spark session: the settings that the jobs are written for, and the tasks that it offers."""
 
+import re
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -14,6 +15,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# As many as Spark's default sizes allow.
+SMALL_FILES_PER_TASK = 32
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create the session. Sizes, storage access and the master are the deployment's to set."""
@@ -34,6 +38,43 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
             spark.conf.unset(name)
 
 
+@contextmanager
+def _overrides(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def _bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+
+
+def small_tasks(spark: SparkSession, size: int) -> AbstractContextManager[None]:
+    """For the length of a block, aim at `size` bytes of files or shuffle per task, or less if the user chose less."""
+    limits = {
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.files.openCostInBytes": size // SMALL_FILES_PER_TASK,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": size,
+    }
+    return _overrides(spark, {name: limit for name, limit in limits.items() if _bytes(spark.conf.get(name)) > limit})
+
+
+def wide_shuffles(spark: SparkSession, tasks: int) -> AbstractContextManager[None]:
+    """For the length of a block, shuffle into at least as many partitions as `tasks`."""
+    name = "spark.sql.shuffle.partitions"
+    return _overrides(spark, {name: tasks} if int(spark.conf.get(name)) < tasks else {})
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage needs to keep the cluster busy."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

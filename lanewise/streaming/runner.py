@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from lanewise.session import defaults
+from lanewise.session import defaults, wide_shuffles
 from lanewise.sources.storage import read_if_present, save
 from lanewise.sources.tables import PartitionedTable
 
@@ -59,14 +59,18 @@ def for_each_batch(
     """Call `apply` with the new or updated rows of each batch, after `condense`, and its number.
 
     The rows are written out first. So `apply` may read them often without moving the stream's
-    state again, and its joins are planned adaptively from their real size.
+    state again, and its joins are planned adaptively from their real size. A batch that is condensed
+    is shuffled by as many tasks as read it, so a larger one gets more tasks instead of larger ones.
     """
     spark, landing = stream.sparkSession, f"{folder}/batch"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = condense(batch) if condense else batch
-        rows.write.mode("overwrite").parquet(landing)
-        apply(spark.read.schema(rows.schema).parquet(landing), batch_id)
+        tasks = batch.rdd.getNumPartitions() if condense else 0
+        # The batch belongs to the stream's own copy of the session.
+        with wide_shuffles(batch.sparkSession, tasks), wide_shuffles(spark, tasks):
+            rows.write.mode("overwrite").parquet(landing)
+            apply(spark.read.schema(rows.schema).parquet(landing), batch_id)
 
     _run(spark, stream.writeStream.outputMode("update").foreachBatch(handle), folder, every)
 

@@ -10,10 +10,14 @@ from lanewise.functions.numbers import fingerprint
 from lanewise.operators.keys import without_keys
 from lanewise.operators.summary import VELOCITY_TOTALS, traffic_from_totals
 from lanewise.schemas import INT, LONG, STRING, TRAFFIC, record
+from lanewise.session import small_tasks
 from lanewise.sources.storage import no_rows, save
 from lanewise.sources.tables import PartitionedTable
 from lanewise.streaming import layout, runner
 
+# A task compares or sorts its marks in memory, where they take many times the bytes that it reads.
+BYTES_PER_TASK = 16 * 2**20
+
 _KEY = record(**dict.fromkeys(SUMMARY_KEY, STRING))
 _PLACE = ("date", "period", "bucket", "span")
 
@@ -89,5 +93,6 @@ def traffic_summary(
         fingerprint(*detections.columns),
         *("frame_id", "track_id", "x_velocity", "y_velocity"),
     )
-    runner.for_each_batch(rows, folder, apply, every, condense=_marks)
+    with small_tasks(spark, BYTES_PER_TASK):
+        runner.for_each_batch(rows, folder, apply, every, condense=_marks)
     return table.read().select(*TRAFFIC.names)

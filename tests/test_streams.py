@@ -3,6 +3,7 @@
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,3 +132,16 @@ def test_a_finished_video_is_never_processed_again(spark, tmp_path, lake, camera
     assert first_file in data_files(lake.detections.path)
     stored = lake.detections.read().select("period", "class_name", "x_delta")
     assert_same_rows(stored, [(period, "car", delta) for period in (NINE, TEN) for delta in (0, 3)])
+
+
+def test_a_large_batch_of_detections_gets_more_tasks_instead_of_larger_ones(spark, tmp_path, monkeypatch):
+    for number in [*range(20), 0]:
+        building.add_file(tmp_path, "detections", [detection(n, camera=f"camera{number}") for n in range(250)])
+    monkeypatch.setattr(summary, "BYTES_PER_TASK", 8192, raising=False)
+    state, settings = tmp_path / "state", spark.conf.getAll
+    result = summary.traffic_summary(stream_table(spark, str(tmp_path), "detections"), str(state), buckets=1)
+    assert spark.conf.getAll == settings
+    assert_matches_sql(result, all_statements()["stream_traffic_summary"], str(tmp_path))
+    for step in "batch", "seen":
+        marks_per_task = [pq.read_metadata(file).num_rows for file in data_files(state / step)]
+        assert max(marks_per_task) < sum(marks_per_task) / 5
