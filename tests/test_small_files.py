@@ -110,3 +110,12 @@ def test_compaction_neither_indexes_nor_commits_files_in_one_place(spark, lake,
     figures = maintenance.compact(lake, rows).drop("date", "period")
     assert_same_rows(figures, [(camera, 3, 2, 7, 9, 1) for camera in "ab"])
     assert not indexed and not committed_by_hadoop(lake.path("compacted_detections"))
+
+
+def test_the_clean_table_is_written_by_the_tasks_in_a_rerun_too(spark, lake, cameras):
+    clean = replace(lake.detections, path=lake.path("clean_detections"))
+    for camera in "camera1", "camera2":
+        rows = building.table(spark, "detections", [detection(camera=camera), detection(camera="gone")])
+        assert_same_rows(maintenance.quarantine(lake, rows, cameras).select("camera", "reason"), [("gone", "camera")])
+        assert_same_rows(clean.read().select("camera"), [(camera,)])
+        assert not committed_by_hadoop(clean.path)
