@@ -38,7 +38,7 @@ def compact(lake: Lake, detections: DataFrame, rows_per_file: int = ROWS_PER_FIL
         shares = F.coalesce(F.ceil(F.col("rows_before") / rows_per_file), F.lit(1))
         return spread(join_on_key(rows, large, PARTITION, "left"), *PARTITION, F.pmod(block_of("frame_id"), shares))
 
-    in_few_files = replace(target, deal=deal, rows_per_file=rows_per_file)
+    in_few_files = replace(target.fed_from(detections), deal=deal, rows_per_file=rows_per_file)
     with released_stashes(lake.spark):
         if target.folders():
             in_few_files.revise(detections.distinct)
@@ -70,5 +70,6 @@ def quarantine(lake: Lake, detections: DataFrame, cameras: DataFrame, periods: S
     than to store in between.
     """
     judged = with_quarantine_reason(detections, cameras, periods)
-    detection_table(lake.spark, lake.path("clean_detections")).overwrite(judged.where(F.col("reason").isNull()))
+    clean = detection_table(lake.spark, lake.path("clean_detections")).fed_from(detections)
+    clean.overwrite(judged.where(F.col("reason").isNull()))
     return save(judged.where(F.col("reason").isNotNull()), lake.path("quarantine", "detections"))

@@ -18,8 +18,8 @@ from lanewise.vision.detectors import bright_regions
 
 
 def _lake_with_detections(spark: SparkSession, data_dir: str, name: str) -> Lake:
-    lake = Lake.scratch(spark, name)
-    lake.detections.append(read_table(spark, data_dir, "detections"))
+    lake, detections = Lake.scratch(spark, name), read_table(spark, data_dir, "detections")
+    lake.detections.fed_from(detections).append(detections)
     return lake
 
 

@@ -31,6 +31,12 @@ ESCAPED = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 CODECS = ("none", "snappy", "gzip", "zstd")
 BATCHES_PER_ROW_GROUP = 32
 
+# In a compressed file with fewer rows, dictionaries take a quarter of the time and save next to no room.
+MIN_DICTIONARY_ROWS = 1000
+
+# Under any lower limit, Spark measures a whole Arrow batch again for each row that it adds.
+BATCHES_BY_ROW_COUNT = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+
 
 def codec(spark: SparkSession) -> str:
     """The session's compression for Parquet files."""
@@ -47,6 +53,10 @@ def _folder_name(name: str, value: str | None) -> str:
     return f"{name}={text}"
 
 
+def _nullable(batch: pa.RecordBatch) -> pa.RecordBatch:
+    return pa.record_batch(batch.columns, schema=pa.schema([field.with_nullable(True) for field in batch.schema]))
+
+
 def _pieces(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str], rows_per_file: int
 ) -> Iterator[tuple[str, int, pa.RecordBatch]]:
@@ -72,6 +82,7 @@ def write(
 
     The result holds the rows that were not written, because `unless_in` has a folder for them.
     A file gets its name once it is whole, and the same name from every attempt, so retries double nothing.
+    Every column is nullable in the footers.
     """
     spark, write_id = rows.sparkSession, uuid.uuid4().hex
     compression, stored = codec(spark), [name for name in rows.columns if name not in keys]
@@ -83,11 +94,14 @@ def write(
         hidden = f"{folder}/.{name}.{task.taskAttemptId()}"
         groups = (pa.Table.from_batches(some).select(stored) for some in batched(pieces, BATCHES_PER_ROW_GROUP))
         first = next(groups)
+        use_dictionary = compression == "none" or len(first) >= MIN_DICTIONARY_ROWS
         os.makedirs(folder, exist_ok=True)
         with (
             pa.OSFile(hidden, "wb") as file,
             pa.BufferedOutputStream(file, 2**16) as sink,
-            pq.ParquetWriter(sink, first.schema, compression=compression, store_schema=False) as writer,
+            pq.ParquetWriter(
+                sink, first.schema, compression=compression, use_dictionary=use_dictionary, store_schema=False
+            ) as writer,
         ):
             writer.write_table(first)
             for group in groups:
@@ -95,14 +109,14 @@ def write(
         os.rename(hidden, f"{folder}/{name}")
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (folder, number), found in groupby(_pieces(batches, keys, limit), itemgetter(0, 1)):
+        for (folder, number), found in groupby(_pieces(map(_nullable, batches), keys, limit), itemgetter(0, 1)):
             pieces = map(itemgetter(2), found)
             if unless_in and os.path.isdir(f"{unless_in}/{folder}"):
                 yield from pieces
             else:
                 write_file(f"{draft}/{folder}", number, pieces)
 
-    return rows.mapInArrow(write_files, rows.schema)
+    return rows.mapInArrow(write_files, rows.schema.toNullable())
 
 
 def _expand(paths: DataFrame, find: Callable[[str], Iterable[str]]) -> DataFrame:

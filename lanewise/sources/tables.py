@@ -23,6 +23,9 @@ EMPTY_FOLDER = "__EMPTY__"
 # Up to this many partitions are picked out by a filter on literal values; more by a join.
 MAX_NAMED_PARTITIONS = 200
 
+# By default a split of files is twice the size of a shuffle partition, and a shuffle about triples its bytes.
+SHUFFLE_PARTITIONS_PER_SPLIT = 8
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -43,6 +46,15 @@ class PartitionedTable:
     deal: Callable[[DataFrame], DataFrame] | None = None
     rows_per_file: int | None = None
     many_folders: bool = False
+    source_splits: int | None = None
+
+    def fed_from(self, stored: DataFrame) -> "PartitionedTable":
+        """This table, with its writes fitted to rows that come straight from a `stored` one.
+
+        The shuffle widens with the source. Spark would otherwise cut overfull shuffle partitions by
+        where their rows came from, and every piece would write its own file into the same folders.
+        """
+        return replace(self, source_splits=stored.rdd.getNumPartitions())
 
     def folders(self, values: Collection[str | None] | None = None) -> dict[str | None, str]:
         """The paths of all or some top-level partitions, by their value."""
@@ -207,21 +219,28 @@ class PartitionedTable:
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Each small partition in one task and so in one file; a large one split over several."""
         rows = rows.select(*self.schema.names)
-        return self.deal(rows) if self.deal else rows.hint("rebalance", *self.partition_by)
+        if self.deal:
+            return self.deal(rows)
+        if not self.source_splits:
+            return rows.hint("rebalance", *self.partition_by)
+        width = max(task_count(self.spark), SHUFFLE_PARTITIONS_PER_SPLIT * self.source_splits)
+        return rows.hint("rebalance", width, *self.partition_by)
 
     def _write(self, placed: DataFrame, mode: str, **options: str) -> None:
-        # The outer explode changes no value; it makes every column nullable in the footers.
-        rows = placed.select(F.inline_outer(F.array(F.struct(*self._renamed("", EMPTY_FOLDER)))))
+        rows = placed.select(*self._renamed("", EMPTY_FOLDER))
         # Every file takes time to create however small it is, so few bytes can still be worth a task.
         with defaults(self.spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}):
             (self._write_by_draft if self._mounted else self._write_in_place)(rows, mode, **options)
 
-    def _sorted(self, rows: DataFrame, *first: Column) -> DataFrame:
-        ties = [F.xxhash64(*self.schema.names)] if self.shuffle_ties else []
-        return rows.sortWithinPartitions(*first, *self.partition_by, *self.order_by, *ties)
+    def _sorted(self, rows: DataFrame, **first: Column) -> DataFrame:
+        """Hashes become columns for the sort, which would otherwise compute them anew in every comparison."""
+        ties = {"_tie": F.xxhash64(*self.schema.names)} if self.shuffle_ties else {}
+        keyed = rows.withColumns(first | ties)
+        return keyed.sortWithinPartitions(*first, *self.partition_by, *self.order_by, *ties).select(*rows.columns)
 
     def _write_in_place(self, rows: DataFrame, mode: str, **options: str) -> None:
-        writer = self._sorted(rows).write
+        # The outer explode changes no value; it makes every column nullable in the footers.
+        writer = self._sorted(rows.select(F.inline_outer(F.array(F.struct("*"))))).write
         writer = writer.option("maxRecordsPerFile", self.rows_per_file) if self.rows_per_file else writer
         writer.partitionBy(*self.partition_by).mode(mode).options(**options).parquet(self.path)
 
@@ -230,8 +249,10 @@ class PartitionedTable:
         spark, root = self.spark, self._mounted
         replaced_in = root if options.get("partitionOverwriteMode") == "dynamic" else None
         # A partition's rows only have to be together, and one number is compared faster than several texts.
-        grouped = self._sorted(rows, F.xxhash64(*self.partition_by))
-        with storage.draft_beside(spark, self.path) as draft:
+        grouped = self._sorted(rows, _partition=F.xxhash64(*self.partition_by))
+        # Rows of unknown origin may pass through Python as pixels first, where batches need their limit in bytes.
+        batching = small_files.BATCHES_BY_ROW_COUNT if self.source_splits else {}
+        with storage.draft_beside(spark, self.path) as draft, defaults(spark, batching):
             draft_root = storage.mounted(spark, draft)
             rest = small_files.write(grouped, draft_root, self.partition_by, self.rows_per_file, replaced_in)
             if storage.exists(spark, self.path):

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrameReader
+from pyspark.sql import functions as F
 
 from lanewise.conventions import PARTITION
 from lanewise.operators.checks import partition_sizes
@@ -15,9 +16,10 @@ from lanewise.plans.box_sources import tracker_output
 from lanewise.queries import processing
 from lanewise.session import defaults
 from lanewise.sources import small_files
+from lanewise.sources.datasets import read_table
 from tests import building
 from tests.building import DATE, NINE, NOON, TEN, box, detection, frame, message, raw_box, raw_frame, store
-from tests.comparing import assert_same_rows, data_files
+from tests.comparing import assert_same_rows, data_files, plan_of
 from tests.failures import stopping_at
 
 ODD_CAMERAS = ["001", "", None, "caméra 2", "_x", ".x", "a=b%20+c", "x/y\\z", "{[*?]}^", "\"#'\t\x7f"]
@@ -119,3 +121,41 @@ def test_the_clean_table_is_written_by_the_tasks_in_a_rerun_too(spark, lake, cam
         assert_same_rows(maintenance.quarantine(lake, rows, cameras).select("camera", "reason"), [("gone", "camera")])
         assert_same_rows(clean.read().select("camera"), [(camera,)])
         assert not committed_by_hadoop(clean.path)
+
+
+def test_a_video_scattered_over_a_large_input_gets_one_clean_file(spark, lake, cameras, tmp_path):
+    days = [f"day {n}" for n in range(96)]
+    for start in range(0, 120, 20):
+        boxes = [detection(n, date=day) for n in range(start, start + 20) for day in days]
+        building.add_file(tmp_path, "detections", boxes)
+    rows = read_table(spark, str(tmp_path), "detections")
+    sizes = {"spark.sql.files.maxPartitionBytes": "96k", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "48k"}
+    with defaults(spark, sizes):
+        assert maintenance.quarantine(lake, rows, cameras).isEmpty()
+    clean = replace(lake.detections, path=lake.path("clean_detections"))
+    assert len(data_files(clean.path)) == len(days)
+    assert_same_rows(clean.read(), rows)
+
+
+def test_stored_rows_are_written_without_rehashing_or_remeasuring(spark, lake, cameras, monkeypatch):
+    limit, limits, run = "spark.sql.execution.arrow.maxBytesPerBatch", [], small_files.run
+
+    def watched(steps):
+        [sort] = [line for line in plan_of(steps).splitlines() if "Sort [" in line]
+        assert "xxhash64" not in sort
+        limits.append(spark.conf.get(limit, None))
+        run(steps)
+
+    monkeypatch.setattr(small_files, "run", watched)
+    store(lake, [detection(1), detection(2)])
+    maintenance.quarantine(lake, lake.detections.read(), cameras)
+    assert limits == [None, str(2**31 - 1)]
+    assert spark.conf.get(limit, None) is None
+
+
+def test_footers_are_nullable_and_only_larger_files_get_dictionaries(spark, lake):
+    boxes = [detection(camera="a"), *(detection(n, camera="b") for n in range(1000))]
+    lake.detections.append(building.table(spark, "detections", boxes).withColumn("class_name", F.lit("car")))
+    files = [pq.ParquetFile(file) for file in data_files(lake.detections.path)]
+    assert all(field.nullable for file in files for field in file.schema_arrow)
+    assert [file.metadata.row_group(0).column(0).has_dictionary_page for file in files] == [False, True]
