replace_reprocessed_videos: stop reshuffling frames

Symptom: Reloading videos from 0.06 GB of tables wrote 327 MB of shuffle and read 365 MB.
Evidence: Frames were shuffled to drop repeats (39 MB, read twice), their boxes again for motion (76 MB), and a row per stored frame to count the table (21 MB).
Fix: Frames are dealt out once by video and minute, and repeats and motion are handled in those tasks; the table's frames are counted 64 to a row, as in the traffic summary.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1079 -> 955 s, shuffle 3.53 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.71 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3910 -> 3407 s, shuffle 22.73 -> 13.63 GB, spill 7.29 -> 7.69 GB, read 4.11 -> 4.23 GB, longest task 23 -> 28 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 977 -> 1073 s, shuffle 3.60 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.72 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -1,10 +1,13 @@
 """The three shapes of detector output: raw matrices, frames with nested boxes, and flat boxes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from lanewise.conventions import CORNERS, FRAME
+from lanewise.operators.sequences import BLOCK, block_of, deal_blocks
 from lanewise.schemas import BOX, NESTED_FRAMES
 
 # A raw row is four corners, track id, confidence and class id; without tracking it lacks the id.
@@ -14,6 +17,9 @@ UNTRACKED_WIDTH = 6
 # Room for the boxes of one frame in a `box_key`.
 KEYS_PER_FRAME = 2**31
 
+# A block with more rows than this holds frames that were sent over and over, not just retried.
+MAX_BLOCK_ROWS = 4 * BLOCK
+
 
 def box_key() -> Column:
     """One number that identifies a box within its video and orders by frame_id, then box_no."""
@@ -27,6 +33,17 @@ def distinct_frames(frames: DataFrame) -> DataFrame:
     return frames.dropDuplicates(sorted(plain, key=lambda name: name != "frame_id"))
 
 
+def frames_in_blocks(frames: DataFrame, video: Sequence[str] = ("video_id",)) -> DataFrame:
+    """Deal frames out by video and one-minute `_block`, so that `distinct_frames` and motion share one shuffle.
+
+    The frames are read once more to count each block's rows, so they should be stored. If copies
+    would pile up in one task, they are dropped first, by a shuffle of their own.
+    """
+    blocked = frames.withColumn("_block", block_of("frame_id"))
+    fullest = blocked.groupBy(*video, "_block").count().agg(F.max("count")).first()[0]
+    return deal_blocks(distinct_frames(blocked) if (fullest or 0) > MAX_BLOCK_ROWS else blocked, video)
+
+
 def raw_width() -> Column:
     """The width of a frame's raw matrix; null if it has no rows."""
     return F.array_size(F.get("raw", 0))

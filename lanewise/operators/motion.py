@@ -29,18 +29,20 @@ def with_motion(
 
     A track's boxes follow each other by frame_id and box_no, whatever the gap. The move is 0 when
     there is no previous centre. Boxes with a null track are dropped. The untracked (NaN) boxes of
-    a video count as one track, or are dropped too with `nan_as_null`.
+    a video count as one track, or are dropped too with `nan_as_null`. Boxes that come from
+    `frames_in_blocks` keep its blocks and are not shuffled again.
     """
     has_track = is_number("track_id") if nan_as_null else F.col("track_id").isNotNull()
     centres = {axis: stored_centre(axis) for axis in AXES}
     placed = boxes.where(has_track).withColumns({"box_key": box_key(), **centres})
-    paired = with_previous(placed, track, "box_key", AXES, block=block * KEYS_PER_FRAME)
+    dealt_by = [name for name in track if name != "track_id"] if "_block" in boxes.columns else ()
+    paired = with_previous(placed, track, "box_key", AXES, block=block * KEYS_PER_FRAME, dealt_by=dealt_by)
     motion = {}
     for axis in AXES:
         before = F.col("previous")[axis]
         motion[f"{axis}_delta"] = F.when(before.isNull(), 0.0).otherwise(F.col(axis) - before)
         motion[f"{axis}_velocity"] = motion[f"{axis}_delta"] / divisor
-    return paired.select(*boxes.columns, *(motion[name].alias(name) for name in MOTION.names))
+    return paired.select(*boxes.drop("_block").columns, *(motion[name].alias(name) for name in MOTION.names))
 
 
 def as_detections(boxes: DataFrame) -> DataFrame:

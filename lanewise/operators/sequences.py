@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lanewise.functions.numbers import column
+from lanewise.session import task_count
 
 # One minute of frames. With 32-bit frame ids a sequence has at most 1.2 million such blocks.
 BLOCK = 1800
@@ -36,15 +37,31 @@ def _partitioned_by(*keys: str) -> WindowSpec:
     return Window.partitionBy(F.xxhash64(*keys), *keys)
 
 
+def deal_blocks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each `_block` of a key into one task, where steps within the block need no shuffle of their own."""
+    # Such a task sorts for two steps, so it gets half the usual share of the rows.
+    return rows.repartition(2 * task_count(rows.sparkSession), *keys, "_block")
+
+
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], position: str, carry: Sequence[str] = (), *, block: int = BLOCK
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    carry: Sequence[str] = (),
+    *,
+    block: int = BLOCK,
+    dealt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Add `previous`: the position and `carry` columns of the row before, null for the first.
 
     A position may occur only once per key. The last row of every block is found by an aggregate
     and handed to the next block that has rows, however far away that is.
+
+    Rows that `deal_blocks` has `dealt_by` some of the keys keep their blocks and stay in their tasks:
+    the handed rows are dealt alike, and Spark does not shuffle a union of equally dealt sides.
     """
-    blocked = rows.withColumns({"_block": block_of(position, block), "_leads_in": F.lit(False)})
+    own_block = F.col("_block") if dealt_by else block_of(position, block)
+    blocked = rows.withColumns({"_block": own_block, "_leads_in": F.lit(False)})
     next_block = F.lead("_block").over(_partitioned_by(*keys).orderBy("_block"))
     lead_ins = (
         blocked.groupBy(*keys, "_block")
@@ -52,6 +69,8 @@ def with_previous(
         .withColumns({"_block": next_block, "_leads_in": F.lit(True)})
         .where(F.col("_block").isNotNull())
     )
+    if dealt_by:
+        lead_ins = deal_blocks(lead_ins, dealt_by)
     return _lag_in_blocks(blocked.unionByName(lead_ins, allowMissingColumns=True), keys, position, carry)
 
 

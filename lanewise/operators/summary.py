@@ -66,6 +66,24 @@ def _tally(detections: DataFrame) -> DataFrame:
     )
 
 
+def count_contents(detections: DataFrame) -> DataFrame:
+    """Rows, distinct frames and distinct tracks per partition, from a row per track and word of frames as in `_tally`.
+
+    Null is neither a frame nor a track, and NaN is one track.
+    """
+    boxes = detections.withColumns({"word": F.shiftright("frame_id", 6), "bit": F.expr("shiftleft(1L, frame_id & 63)")})
+    by_word, by_track = [*PARTITION, "word"], [*PARTITION, "track_id"]
+    tallies = boxes.groupingSets([by_word, by_track], *PARTITION, "track_id", "word").agg(
+        F.when(F.grouping("word") == 0, F.count("*")).alias("rows"),
+        F.when(F.grouping("word") == 0, F.bit_or("bit")).alias("frames"),
+    )
+    return tallies.groupBy(*PARTITION).agg(
+        F.sum("rows").alias("row_count"),
+        F.coalesce(F.sum(F.bit_count("frames")), F.lit(0)).alias("frame_count"),
+        F.count("track_id").alias("track_count"),
+    )
+
+
 def traffic_from_totals(totals: DataFrame) -> DataFrame:
     """Add the means and scores to rows with vehicle_count, frame_count and VELOCITY_TOTALS."""
     means = {f"avg_{axis}_velocity": snap_to_zero(F.try_divide(f"{axis}_sum", f"{axis}_count")) for axis in "xy"}

@@ -9,6 +9,7 @@ from lanewise.conventions import PARTITION
 from lanewise.functions import naming
 from lanewise.operators import manifest, motion
 from lanewise.operators.checks import partition_sizes
+from lanewise.operators.frames import frames_in_blocks
 from lanewise.operators.keys import join_on_key
 from lanewise.plans.box_sources import BoxSource, clip_output
 from lanewise.plans.intake import snapshot_manifest
@@ -119,5 +120,5 @@ def load_frames(lake: Lake, nested_frames: DataFrame) -> DataFrame:
     old = join_on_key(partitions, lake.detections.sizes_around(partitions), PARTITION, "left")
     origin = F.when(F.col("row_count").isNull(), "added").otherwise("replaced")
     origins = materialise(old.select(*PARTITION, origin.alias("origin")))
-    lake.detections.replace_partitions(motion.detections_from_frames(nested_frames))
+    lake.detections.replace_partitions(motion.detections_from_frames(frames_in_blocks(nested_frames)))
     return origins

@@ -8,6 +8,7 @@ from lanewise.operators import frames, motion
 from lanewise.operators.detection import MEASUREMENTS
 from lanewise.operators.keys import join_on_key
 from lanewise.operators.sequences import block_of
+from lanewise.operators.summary import count_contents
 from lanewise.plans import decoding, maintenance, preprocess
 from lanewise.plans.box_sources import tracker_output
 from lanewise.plans.journal import now
@@ -55,11 +56,7 @@ def replace_reprocessed_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the nested frames into the stored table; each partition's origin and size afterwards."""
     lake = _lake_with_detections(spark, data_dir, "reload")
     origins = preprocess.load_frames(lake, read_table(spark, data_dir, "nested_frames"))
-    sizes = lake.detections.scan("frame_id", "track_id").groupBy(*PARTITION).agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("frame_id").alias("frame_count"),
-        F.count_distinct("track_id").alias("track_count"),
-    )
+    sizes = count_contents(lake.detections.scan("frame_id", "track_id"))
     partitions = join_on_key(sizes, origins, PARTITION, "left").fillna("kept", "origin")
     return partitions.select(*PARTITION, "origin", "row_count", "frame_count", "track_count")
 
