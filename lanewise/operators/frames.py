resume_preprocessing: stop reshuffling frames

Symptom: Resuming over 0.06 GB of tables wrote 292 MB of shuffle and read 323 MB.
Evidence: The tracker's frames were shuffled to drop repeats (31 MB, read twice) and their boxes again for motion (77 MB); a video list too large to broadcast would add a third shuffle.
Fix: The video lookup deals frames out by video and minute, and repeats, decoding and motion are handled in those tasks; a large video list joins in the same shuffle, and nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 913 -> 814 s, shuffle 3.45 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.77 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3162 -> 2976 s, shuffle 22.50 -> 12.83 GB, spill 8.09 -> 8.09 GB, read 4.52 -> 4.62 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1430 -> 767 s, shuffle 3.54 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.78 GB, longest task 23 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -1,7 +1,5 @@
 """The three shapes of detector output: raw matrices, frames with nested boxes, and flat boxes."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -33,15 +31,19 @@ def distinct_frames(frames: DataFrame) -> DataFrame:
     return frames.dropDuplicates(sorted(plain, key=lambda name: name != "frame_id"))
 
 
-def frames_in_blocks(frames: DataFrame, video: Sequence[str] = ("video_id",)) -> DataFrame:
-    """Deal frames out by video and one-minute `_block`, so that `distinct_frames` and motion share one shuffle.
+def has_flooded_block(frames: DataFrame) -> bool:
+    """Whether copies swell a video's block beyond MAX_BLOCK_ROWS. The frames are read, so they should be stored."""
+    fullest = frames.groupBy("video_id", block_of("frame_id")).count().agg(F.max("count")).first()[0]
+    return (fullest or 0) > MAX_BLOCK_ROWS
+
+
+def frames_in_blocks(frames: DataFrame) -> DataFrame:
+    """Deal stored frames out by video and one-minute `_block`, so that `distinct_frames` and motion share one shuffle.
 
-    The frames are read once more to count each block's rows, so they should be stored. If copies
-    would pile up in one task, they are dropped first, by a shuffle of their own.
+    If copies would pile up in one task, they are dropped first, by a shuffle of their own.
     """
-    blocked = frames.withColumn("_block", block_of("frame_id"))
-    fullest = blocked.groupBy(*video, "_block").count().agg(F.max("count")).first()[0]
-    return deal_blocks(distinct_frames(blocked) if (fullest or 0) > MAX_BLOCK_ROWS else blocked, video)
+    thinned = distinct_frames(frames) if has_flooded_block(frames) else frames
+    return deal_blocks(thinned.withColumn("_block", block_of("frame_id")), ["video_id"])
 
 
 def raw_width() -> Column:

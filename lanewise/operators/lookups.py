@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanewise.operators.sequences import block_of, deal_blocks
 from lanewise.session import task_count
 
 # No table is broadcast that is larger than this when written out as JSON.
@@ -18,15 +19,30 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def look_up(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Column | str,
+    how: str = "left",
+    in_blocks: bool = False,
 ) -> DataFrame:
     """Join `rows` to a stored table with one row per key, however many of them share a key.
 
     A table that is measured to be small is broadcast. Otherwise the rows are salted by `spread_by`,
     and each row of the table is copied only for the salts with which its key occurs.
+
+    With `in_blocks`, `spread_by` is a position and its `_block` is the salt. The rows then come out as
+    `deal_blocks` leaves them, after one shuffle whatever the size of the table.
     """
+    if in_blocks:
+        rows = rows.withColumn("_block", block_of(spread_by))
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
+        joined = rows.join(F.broadcast(table), list(keys), how)
+        return deal_blocks(joined, keys) if in_blocks else joined
+    if in_blocks:
+        copies = rows.select(*keys, "_block").distinct().join(table, list(keys))
+        # A task gets one copy per block, so hashing them takes far less than sorting its rows would.
+        return deal_blocks(rows, keys).join(deal_blocks(copies, keys).hint("shuffle_hash"), [*keys, "_block"], how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(task_count(rows.sparkSession))))
     copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

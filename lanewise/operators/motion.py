@@ -29,13 +29,13 @@ def with_motion(
 
     A track's boxes follow each other by frame_id and box_no, whatever the gap. The move is 0 when
     there is no previous centre. Boxes with a null track are dropped. The untracked (NaN) boxes of
-    a video count as one track, or are dropped too with `nan_as_null`. Boxes that come from
-    `frames_in_blocks` keep its blocks and are not shuffled again.
+    a video count as one track, or are dropped too with `nan_as_null`. Boxes that were dealt out
+    by video_id and `_block` keep these blocks and are not shuffled again; `track` must then include video_id.
     """
     has_track = is_number("track_id") if nan_as_null else F.col("track_id").isNotNull()
     centres = {axis: stored_centre(axis) for axis in AXES}
     placed = boxes.where(has_track).withColumns({"box_key": box_key(), **centres})
-    dealt_by = [name for name in track if name != "track_id"] if "_block" in boxes.columns else ()
+    dealt_by = ["video_id"] if "_block" in boxes.columns else ()
     paired = with_previous(placed, track, "box_key", AXES, block=block * KEYS_PER_FRAME, dealt_by=dealt_by)
     motion = {}
     for axis in AXES:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lanewise.conventions import PARTITION
 from lanewise.operators.detection import COMPLETE, CUT_OFF
-from lanewise.operators.frames import decode_boxes, distinct_frames, has_known_width
+from lanewise.operators.frames import decode_boxes, distinct_frames, has_flooded_block, has_known_width
 from lanewise.operators.lookups import look_up
 from lanewise.operators.suppression import MAX_OVERLAP
 from lanewise.plans.decoding import DEFAULT_TRACKER, DetectorRun, run_on_clips, run_on_recordings, track_objects
@@ -19,7 +19,10 @@ from lanewise.vision.video import VideoReader
 
 
 class Delivery(NamedTuple):
-    """Boxes with date, camera, period, frame_id, box_no and the fields of BOX; the ids of the videos with frames."""
+    """Boxes with date, camera, period, frame_id, box_no and the fields of BOX; the ids of the videos with frames.
+
+    Boxes that were dealt out by video_id and `_block` keep both, so that motion is added without another shuffle.
+    """
 
     boxes: DataFrame
     video_ids: DataFrame
@@ -33,7 +36,9 @@ def tracker_output(tracker_frames: DataFrame, classes: DataFrame) -> BoxSource:
     """Boxes from the stored raw output of a detector and tracker that ran elsewhere."""
 
     def deliver(lake: Lake, videos: DataFrame) -> Delivery:
-        frames = distinct_frames(_in_partitions(tracker_frames.where(has_known_width()), videos))
+        # A flood of copies would pile up in its block's task, so it is left to a shuffle that thins it out first.
+        in_blocks = not has_flooded_block(tracker_frames)
+        frames = distinct_frames(_in_partitions(tracker_frames.where(has_known_width()), videos, in_blocks))
         return Delivery(decode_boxes(frames, classes), tracker_frames.select("video_id").distinct())
 
     return deliver
@@ -79,6 +84,7 @@ def _tracked(
     return Delivery(_in_partitions(boxes, videos.join(video_ids, "video_id", "left_semi")), video_ids)
 
 
-def _in_partitions(rows: DataFrame, videos: DataFrame) -> DataFrame:
-    """The rows of the videos, with each video's partition in place of its id."""
-    return look_up(rows, videos.select("video_id", *PARTITION), ["video_id"], "frame_id", "inner").drop("video_id")
+def _in_partitions(rows: DataFrame, videos: DataFrame, in_blocks: bool = False) -> DataFrame:
+    """The rows of the videos, with each video's partition. Only rows dealt out `in_blocks` still need its id."""
+    found = look_up(rows, videos.select("video_id", *PARTITION), ["video_id"], "frame_id", "inner", in_blocks)
+    return found if in_blocks else found.drop("video_id")

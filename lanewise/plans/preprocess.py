@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanewise.conventions import PARTITION
+from lanewise.conventions import PARTITION, TRACK
 from lanewise.functions import naming
 from lanewise.operators import manifest, motion
 from lanewise.operators.checks import partition_sizes
@@ -25,7 +25,7 @@ def store_videos(lake: Lake, videos: DataFrame, source: BoxSource, run_time: dat
 
 
 def _store_boxes(lake: Lake, boxes: DataFrame, run_time: datetime.datetime) -> None:
-    moving = motion.with_motion(boxes, [*PARTITION, "track_id"])
+    moving = motion.with_motion(boxes, [name for name in (*PARTITION, *TRACK) if name in boxes.columns])
     stamped = moving.withColumns({"video_id": naming.video_id(), "timestamp": naming.iso_time(run_time)})
     lake.detections.replace_partitions(motion.as_detections(stamped))
 

@@ -6,15 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanewise.conventions import PARTITION
+from lanewise.operators import lookups
 from lanewise.operators.frames import MAX_BLOCK_ROWS, frames_in_blocks
 from lanewise.operators.motion import detections_from_frames
 from lanewise.operators.summary import count_contents
 from lanewise.plans import preprocess
+from lanewise.plans.box_sources import tracker_output
 from lanewise.queries import processing
+from lanewise.session import defaults
 from lanewise.sources.datasets import read_table
 from lanewise.sources.tables import PartitionedTable
 from tests import building
-from tests.building import NAN, box, detection, frame
+from tests.building import NAN, NINE, NOON, TEN, box, detection, frame, message, raw_box, raw_frame, store
 from tests.comparing import assert_same_rows, plan_of
 
 
@@ -38,7 +41,7 @@ def shuffles_before_writing(monkeypatch):
 
 def assert_frames_are_shuffled_once(keys: list[set[str]]) -> None:
     assert any("_block" in key for key in keys)
-    assert not any("frame_id" in key or {"track_id", "_block"} <= key for key in keys)
+    assert not any(key & {"frame_id", "_salt"} or {"track_id", "_block"} <= key for key in keys)
 
 
 def test_loading_drops_repeats_and_adds_motion_after_one_shuffle(spark, lake, shuffles_before_writing):
@@ -80,3 +83,55 @@ def test_the_reloaded_table_is_counted_without_shuffling_each_frame(spark, tmp_p
     building.add_file(tmp_path, "nested_frames", [frame(0, [box()])])
     keys = shuffle_keys(processing.replace_reprocessed_videos(spark, str(tmp_path)))
     assert keys and not any("frame_id" in key for key in keys)
+
+
+@pytest.mark.parametrize("limit", [0, lookups.BROADCAST_BYTES])
+def test_resuming_finds_videos_drops_repeats_and_adds_motion_with_one_shuffle(
+    spark, lake, cameras, classes, shuffles_before_writing, monkeypatch, limit
+):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", limit)
+    records = building.table(spark, "manifest_log", building.records(message()))
+    rows = [raw_frame(frame_id, raw_box(x)) for frame_id, x in [(0, 100), (1799, 103), (1800, 109), (90_000, 139)]]
+    source = tracker_output(building.table(spark, "tracker_frames", rows * 2), classes)
+    preprocess.resume_preprocessing(lake, records, cameras, source, NOON)
+    assert_frames_are_shuffled_once(shuffles_before_writing)
+    assert_same_rows(lake.detections.read().select("frame_id", "x_delta"), [(0, 0), (1799, 3), (1800, 6), (90_000, 30)])
+
+
+@pytest.mark.parametrize("limit", [0, lookups.BROADCAST_BYTES])
+def test_resuming_stores_odd_frames_alike_with_and_without_broadcasts(
+    spark, lake, cameras, classes, monkeypatch, limit
+):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", limit)
+    store(lake, [detection(period=TEN), detection(camera=None, period=TEN)] * 2)
+    records = building.table(spark, "manifest_log", building.records(message(), message(period=TEN), None))
+    rows = [
+        raw_frame(0, raw_box(100), raw_box(104, class_id=99.0)),
+        *(raw_frame(frame_id, [x - 20, 90.0, x + 20, 110.0, 0.75, 1.0]) for frame_id, x in [(1, 50), (7200, 57)]),
+        raw_frame(1800),
+        raw_frame(1801, [1.0] * 5),
+        raw_frame(1802) | {"raw": None},
+        raw_frame(1803, raw_box()) | {"video_id": None},
+        raw_frame(1804, raw_box(), period=TEN),
+        raw_frame(3600, raw_box(110)),
+    ]
+    source = tracker_output(building.table(spark, "tracker_frames", rows * 2), classes)
+    with defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit)}):
+        states = preprocess.resume_preprocessing(lake, records, cameras, source, NOON)
+    assert_same_rows(states.select("period", "state", "row_count"), [(NINE, "processed", 5), (TEN, "done", 2)])
+    stored = lake.detections.read().where(F.col("period") == NINE)
+    assert_same_rows(
+        stored.select("frame_id", "track_id", "class_name", "x_delta"),
+        [(0, 1, "car", 0), (0, 1, None, 4), (3600, 1, "car", 6), (1, NAN, "bus", 0), (7200, NAN, "bus", 7)],
+    )
+
+
+def test_a_flood_of_raw_frames_is_thinned_out_before_it_is_shuffled(
+    spark, lake, cameras, classes, shuffles_before_writing
+):
+    records = building.table(spark, "manifest_log", building.records(message()))
+    rows = [raw_frame(0, raw_box(100))] * MAX_BLOCK_ROWS + [raw_frame(1, raw_box(103))]
+    source = tracker_output(building.table(spark, "tracker_frames", rows), classes)
+    preprocess.resume_preprocessing(lake, records, cameras, source, NOON)
+    assert any("frame_id" in key for key in shuffles_before_writing)
+    assert_same_rows(lake.detections.read().select("frame_id", "x_delta"), [(0, 0), (1, 3)])
