compact_detections: bound the rows a task holds

Symptom: Tasks grew with the table and its largest video; a local run over 27 million rows spilled 177 MB.
Evidence: All spill came from the sort before writing, where one task held a whole video; at 2.7 million rows that sort, and the step that drops copies, already held 151 MB in a task.
Fix: Rows are dealt out once, about 50,000 to a task, and copies are dropped there; a larger partition is sorted minute by minute and streamed into its one file. Where Spark's own writer is needed, a file is still sorted by one task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 964 -> 861 s, shuffle 4.38 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 940 -> 210 MB; at 6 GB of input CPU 4659 -> 3401 s, shuffle 28.47 -> 8.45 GB, spill 10.38 -> 0.00 GB, read 2.83 -> 3.15 GB, longest task 54 -> 14 s, peak JVM execution memory of a task 1242 -> 210 MB; with hot keys, at 1 GB of input CPU 1041 -> 956 s, shuffle 4.54 -> 1.50 GB, spill 0.18 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 872 -> 487 MB.

@@ -1,6 +1,7 @@
 """Jobs that rewrite stored detections into a better table."""
 
 import datetime
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -11,14 +12,21 @@ from lanewise.conventions import PARTITION, PERIODS
 from lanewise.functions.naming import folder_date
 from lanewise.operators.checks import partition_sizes, with_quarantine_reason
 from lanewise.operators.keys import join_on_key
-from lanewise.operators.sequences import block_of
-from lanewise.session import spread
+from lanewise.operators.sequences import BLOCK, block_of
+from lanewise.session import small_tasks, spread, wide_shuffles
 from lanewise.sources.lake import Lake
 from lanewise.sources.storage import materialise, released_stashes, save, stash
 from lanewise.sources.tables import detection_table
 
 ROWS_PER_FILE = 5_000_000
 
+# A row takes some 300 bytes in memory, many times its size in a file, and a task both hashes and sorts it.
+ROWS_PER_TASK = 50_000
+BYTES_PER_TASK = 8 * 2**20
+
+# The section of rows without a frame, which come first in a file.
+BEFORE_ALL_FRAMES = -(2**31)
+
 
 def compact(lake: Lake, detections: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Write one of each set of identical rows to compacted_detections; return figures per partition.
@@ -26,24 +34,46 @@ def compact(lake: Lake, detections: DataFrame, rows_per_file: int = ROWS_PER_FIL
     A partition becomes one file, unless it has more than `rows_per_file` rows; then tasks share it.
     Partitions that are there already are replaced only once all rows are staged, so a stop midway loses
     nothing, even where `detections` is the compacted table itself.
+
+    Tasks grow in number with the rows. Where the table `takes_sections`, a partition that is too large
+    for one task is sorted minute by minute in many, and only streamed into its file.
     """
     target = detection_table(lake.spark, lake.path("compacted_detections"))
     is_own = bool(target.folders()) and set(detections.inputFiles()) == set(target.read().inputFiles())
     if target.finish_revision() and is_own:
         detections = target.read()
     before = materialise(partition_sizes(detections).withColumnRenamed("row_count", "rows_before"))
+    total, largest = before.agg(F.sum("rows_before"), F.max("rows_before")).fillna(0).first()
+    tasks = math.ceil(total / ROWS_PER_TASK)
+
+    def with_size_above(rows: DataFrame, limit: int) -> DataFrame:
+        large = stash(before.where(F.col("rows_before") > limit), "large")
+        return join_on_key(rows, large, PARTITION, "left")
 
     def deal(rows: DataFrame) -> DataFrame:
-        large = stash(before.where(F.col("rows_before") > rows_per_file), "large")
         shares = F.coalesce(F.ceil(F.col("rows_before") / rows_per_file), F.lit(1))
-        return spread(join_on_key(rows, large, PARTITION, "left"), *PARTITION, F.pmod(block_of("frame_id"), shares))
+        return spread(with_size_above(rows, rows_per_file), *PARTITION, F.pmod(block_of("frame_id"), shares))
+
+    def distinct_in_sections(rows: DataFrame) -> DataFrame:
+        """Copies share a section, so the shuffle that places the rows also brings the copies together."""
+        start = F.coalesce(block_of("frame_id") * BLOCK, F.lit(BEFORE_ALL_FRAMES))
+        section = F.when(F.col("rows_before").isNotNull(), start).alias("section")
+        cut = with_size_above(rows, min(ROWS_PER_TASK, rows_per_file)).select(*rows.columns, section)
+        with wide_shuffles(lake.spark, tasks):
+            return spread(cut, *PARTITION, "section").distinct()
 
     in_few_files = replace(target.fed_from(detections), deal=deal, rows_per_file=rows_per_file)
-    with released_stashes(lake.spark):
-        if target.folders():
-            in_few_files.revise(detections.distinct)
+    with released_stashes(lake.spark), small_tasks(lake.spark, BYTES_PER_TASK):
+        if target.takes_sections:
+            # Only copies can swell one minute beyond a file; they are dropped before they would meet in one task.
+            is_flooded = largest > ROWS_PER_FILE and _fullest_block(detections) > ROWS_PER_FILE
+            in_few_files.create_from_sections(distinct_in_sections(detections.distinct() if is_flooded else detections))
         else:
-            in_few_files.replace_partitions(detections.distinct())
+            with wide_shuffles(lake.spark, tasks):
+                if target.folders():
+                    in_few_files.revise(detections.distinct)
+                else:
+                    in_few_files.replace_partitions(detections.distinct())
 
     after = (
         target.scan("frame_id")
@@ -58,6 +88,10 @@ def compact(lake: Lake, detections: DataFrame, rows_per_file: int = ROWS_PER_FIL
     return join_on_key(before, after, PARTITION)
 
 
+def _fullest_block(detections: DataFrame) -> int:
+    return detections.groupBy(*PARTITION, block_of("frame_id")).count().agg(F.max("count")).first()[0]
+
+
 def compact_day(lake: Lake, day: datetime.date) -> None:
     """Compact one day of the detection table in place. After a stop, running it again finishes it."""
     lake.detections.revise(lambda: lake.detections.read_one(folder_date(day)).distinct())

@@ -153,6 +153,33 @@ class PartitionedTable:
             draft.append(rows)
             storage.rename(self.spark, draft.path, self.path)
 
+    @property
+    def takes_sections(self) -> bool:
+        """Whether `create_from_sections` can be used: the table is not there yet, and tasks write its files."""
+        return bool(self._mounted) and not storage.exists(self.spark, self.path)
+
+    def create_from_sections(self, placed: DataFrame) -> None:
+        """Make the table in one step from rows that are dealt out already, with no task sorting a whole large file.
+
+        A partition's rows are either in one task and have a null `section`, or are cut into ranges of the
+        first `order_by` column, each in one task and with its start as `section`. Tasks sort and store their
+        sections beside the table. The table's `deal` then assigns these to files, into which they are streamed.
+        """
+        with storage.draft_beside(self.spark, self.path) as draft:
+            sections = replace(
+                _Sections(**vars(self)),
+                path=f"{draft}/sections",
+                schema=schemas.record(self.schema, section=schemas.STRING),
+                partition_by=["section", *self.partition_by],
+                deal=lambda rows: rows,
+            )
+            sections.replace_partitions(placed.withColumn("section", F.col("section").cast("string")))
+            whole = f"{sections.path}/section={NULL_FOLDER}"
+            if starts := sections.folders().keys() - {None}:
+                self._join_sections(sections._files(starts), whole)
+            storage.mark(self.spark, f"{whole}/_SUCCESS")
+            storage.rename(self.spark, whole, self.path)
+
     def revise(self, build: Callable[[], DataFrame], change_id: int | None = None) -> None:
         """Replace partitions by rows that `build` derives from the table itself.
 
@@ -238,6 +265,18 @@ class PartitionedTable:
         keyed = rows.withColumns(first | ties)
         return keyed.sortWithinPartitions(*first, *self.partition_by, *self.order_by, *ties).select(*rows.columns)
 
+    def _join_sections(self, files: DataFrame, folder: str) -> None:
+        """Copy the sorted files of sections, one after another, into their partitions' files below `folder`."""
+        start = self.order_by[0]
+        placed = self.deal(files.withColumn(start, F.col("section").cast("long")))
+        # The files of one section differ only in their number, so a longer path is a later one.
+        in_order = placed.sortWithinPartitions(*self.partition_by, start, F.length("path"), "path")
+        stored = StructType([field for field in self.schema if field.name not in self.partition_by])
+        rows = small_files.read(in_order.select("path", *self.partition_by), stored)
+        named, root = rows.select(*self._renamed("", EMPTY_FOLDER)), storage.mounted(self.spark, folder)
+        with defaults(self.spark, small_files.BATCHES_BY_ROW_COUNT):
+            small_files.run(small_files.write(named, root, self.partition_by, self.rows_per_file))
+
     def _write_in_place(self, rows: DataFrame, mode: str, **options: str) -> None:
         # The outer explode changes no value; it makes every column nullable in the footers.
         writer = self._sorted(rows.select(F.inline_outer(F.array(F.struct("*"))))).write
@@ -264,6 +303,13 @@ class PartitionedTable:
                 storage.rename(spark, draft, self.path)
 
 
+class _Sections(PartitionedTable):
+    """A table with `section` as its last column, which has no say in the order of tied rows."""
+
+    def _sorted(self, rows: DataFrame, **first: Column) -> DataFrame:
+        return PartitionedTable._sorted(replace(self, schema=self.schema[:-1]), rows, **first)
+
+
 def _is_one_of(name: str, values: Collection[str | None]) -> Column:
     is_listed = F.col(name).isin([value for value in values if value is not None])
     return is_listed | F.col(name).isNull() if None in values else is_listed
